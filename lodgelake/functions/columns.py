@@ -18,9 +18,9 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    """The top-level columns with exactly these names."""
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """The top-level columns with exactly these names, as arguments for `select`, `groupBy` and the like."""
+    return [quoted(name) for name in names]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql.types import StringType, StructType, TimestampType
 
 from lodgelake.functions.columns import all_filled
 from lodgelake.jobs.concurrency import concurrently
-from lodgelake.offers import OFFER_RULES, flat_rooms, typed_offers
+from lodgelake.offers import OFFER_RULES, typed_offers
 from lodgelake.operators.checks import CORRUPTED_INPUT, Check, DataQualityError, check_column_count
 from lodgelake.operators.cleaning import Cleaning, CleaningReport, CleaningRules, clean_each
-from lodgelake.operators.conform import UNREADABLE_VALUES, conform, mark_unreadable
-from lodgelake.operators.nested import unnest_json
+from lodgelake.operators.conform import conform, is_readable, mark_unreadable
+from lodgelake.operators.nested import unnest, unnest_json
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD, OFFERS, ROOM_FIELDS, SILVER
 from lodgelake.sources.landing import file_pages, is_loadable, newest_path, read_landing, room_field_names
 from lodgelake.sources.scratch import materialize
@@ -89,8 +89,9 @@ def load_json_rows(
     rows: DataFrame, payload: str, members: StructType, warehouse: Warehouse, table: str, rules: CleaningRules
 ) -> Table:
     """Unnest, convert and clean any data set whose column `payload` holds JSON objects, into a silver table."""
-    typed = conform(unnest_json(rows, payload, members), members)
-    target = warehouse.silver.table(TableSpec(table, typed.schema.toNullable()))
+    # Both passes of the cleaning read the typed rows, which is much cheaper than parsing twice.
+    typed = materialize(conform(unnest_json(rows, payload, members), members), "typed")
+    target = warehouse.silver.table(TableSpec(table, typed.schema))
     store_clean(Cleaning(typed, rules, table), target)
     return target
 
@@ -100,15 +101,20 @@ def quarantine(pages: DataFrame, warehouse: Warehouse) -> tuple[Table, Table]:
 
     Quarantined rows keep their raw text for repair, and name the failing columns in `unreadable_values`.
     """
-    marked = materialize(mark_unreadable(flat_rooms(pages), OFFERS), "rooms")
-    is_readable = F.size(UNREADABLE_VALUES) == 0
-    accepted = conform(marked.where(is_readable).drop(UNREADABLE_VALUES), OFFERS)
+    # A page's own fields are judged and converted before its rooms multiply them.
+    visits = unnest(pages, "record")
+    readable_visit = is_readable(visits, OFFERS)
+    rooms = unnest(conform(visits.where(readable_visit), OFFERS), "room_type")
+    readable_room = is_readable(rooms, OFFERS)
+    accepted = conform(rooms.where(readable_room), OFFERS)
+    raw_rooms = unnest(visits.withColumn("readable_visit", readable_visit), "room_type")
+    rejected = raw_rooms.where(~(F.col("readable_visit") & readable_room)).drop("readable_visit")
+    rejected = mark_unreadable(rejected, OFFERS)
+
     accepted_table = warehouse.silver.table(TableSpec("accepted_offers", accepted.schema.toNullable()))
-    quarantine_table = warehouse.audit.table(TableSpec("quarantined_offers", marked.schema.toNullable()))
-    concurrently(
-        warehouse.spark,
-        [partial(accepted_table.overwrite, accepted), partial(quarantine_table.overwrite, marked.where(~is_readable))],
-    )
+    quarantine_table = warehouse.audit.table(TableSpec("quarantined_offers", rejected.schema.toNullable()))
+    writes = [partial(accepted_table.overwrite, accepted), partial(quarantine_table.overwrite, rejected)]
+    concurrently(warehouse.spark, writes)
     return accepted_table, quarantine_table
 
 

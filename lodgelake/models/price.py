@@ -1,17 +1,18 @@
 """Predict a room's price, to fill missing prices instead of dropping their rows.
 
-The log price is the sum of three parts: a market-wide regression on the room's words, the terms and
-the dates; the hotel's own level; and that room's level within the hotel. The regression has a fixed
-size. The levels grow with the hotels, so they are tables that are joined, never collected.
+A log price is the room's level plus market-wide effects of the site, the terms and the dates. A room
+that its hotel has not offered before takes the hotel's level plus the effects of the words in its
+name, and an unknown hotel takes the typical level. Everything is fitted by grouped means.
+
+The effects are few and travel inside the query. The levels grow with the hotels, so they stay tables.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,76 +20,83 @@ from lodgelake.functions.dates import lead_days
 from lodgelake.functions.text import room_words, telling_words
 from lodgelake.models.holdout import Evaluation, evaluate, on_test_rows, split_by_crawl
 from lodgelake.operators.joins import lookup
+from lodgelake.sources.scratch import materialize
+from lodgelake.sources.storage import Storage
 
-_FEATURE_SLOTS = 1024
-_RIDGE = 0.01
-# A room's own level counts for half once it has this many rows; below that the hotel's level prevails.
-_ROOM_PRIOR_ROWS = 2
+# The size of the model's vocabulary, of conditions and of words. Rarer ones have no effect of their own.
+_MOST_COMMON = 1000
+# An effect or level counts for half once this many observations back it.
+_PRIOR_OBSERVATIONS = 2
 # Beyond this the exponential of a prediction would be zero or infinite.
 _LARGEST_LOG = 700.0
 
+Effects = dict[str, dict[str, float]]
+
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A fitted model, as loaded from its folder."""
+    """`effects` are by kind ('site', 'word' ...) and value. `mean_log_price` serves the baseline."""
 
-    market: LinearRegressionModel
+    effects: Effects
+    typical_level: float
+    mean_log_price: float
     hotels: DataFrame
     rooms: DataFrame
-    mean_log_price: float
 
-    @staticmethod
-    def train(training: DataFrame, folder: str) -> None:
-        """Fit on rows with a positive price and save the model in a new folder."""
-        spark = training.sparkSession
+    @classmethod
+    def fit(cls, training: DataFrame) -> PriceModel | None:
+        """Fit on rows with a positive price; None if there are none."""
         rows = training.withColumn("log_price", F.log("room_type_price"))
-        means = rows.groupBy("hotel_id").agg(F.avg("log_price").alias("hotel_mean"), F.count("*").alias("weight"))
-        means.write.parquet(f"{folder}/means")
-        means = spark.read.parquet(f"{folder}/means")
-
-        deviations = _with_features(lookup(rows, means, ["hotel_id"], "weight"))
-        regression = LinearRegression(regParam=_RIDGE, solver="normal", predictionCol="market")
-        market = regression.fit(deviations.selectExpr("features", "log_price - hotel_mean AS label"))
-        market.save(f"{folder}/market")
-
-        residuals = market.transform(_with_features(rows)).groupBy("hotel_id", "room")
-        rooms = residuals.agg(F.expr("avg(log_price - market) AS room_level"), F.count("*").alias("weight"))
-        rooms.write.parquet(f"{folder}/rooms")
-        levels = spark.read.parquet(f"{folder}/rooms").groupBy("hotel_id")
-        hotels = levels.agg(F.expr("sum(room_level * weight) / sum(weight) AS hotel_level"))
-        hotels.join(means, "hotel_id").write.parquet(f"{folder}/hotels")
+        effects = _market_effects(rows)
+        if not effects:
+            return None
+        rooms = materialize(_room_levels(rows, effects), "room-levels")
+        effects |= _word_effects(rooms)
+        hotels = rooms.groupBy("hotel_id").agg(
+            F.avg(F.col("room_level") - _word_effect(effects)).alias("hotel_level"),
+            (F.sum("log_total") / F.sum("rows")).alias("hotel_mean"),
+            F.sum("rows").alias("rows"),
+        )
+        overall = hotels.selectExpr("avg(hotel_level)", "sum(hotel_mean * rows) / sum(rows)").first()
+        return cls(effects, *overall, hotels, rooms.drop("log_total"))
+
+    def save(self, folder: str) -> None:
+        """Write the model into a folder that holds none yet."""
+        self.hotels.write.parquet(f"{folder}/hotels")
+        self.rooms.write.parquet(f"{folder}/rooms")
+        market = {"effects": self.effects, "typical_level": self.typical_level, "mean_log_price": self.mean_log_price}
+        Storage(self.hotels.sparkSession, folder).write_text(f"{folder}/market.json", json.dumps(market))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
-        hotels = spark.read.parquet(f"{folder}/hotels")
-        mean = hotels.selectExpr("sum(hotel_mean * weight) / sum(weight)").first()[0]
-        return cls(LinearRegressionModel.load(f"{folder}/market"), hotels, spark.read.parquet(f"{folder}/rooms"), mean)
+        market = json.loads(Storage(spark, folder).read_text(f"{folder}/market.json"))
+        return cls(**market, hotels=spark.read.parquet(f"{folder}/hotels"), rooms=spark.read.parquet(f"{folder}/rooms"))
 
     def score(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_price`, and as `baseline_price` what the hotel's mean log price alone would give."""
-        trust = F.col("weight") / (F.col("weight") + _ROOM_PRIOR_ROWS)
-        rows = self.market.transform(_with_features(offers)).drop("features")
-        rows = lookup(rows, self.hotels, ["hotel_id"], "weight")
-        rows = lookup(rows, self.rooms.withColumn("trust", trust), ["hotel_id", "room"], "weight")
-        level = F.coalesce(
-            F.expr("trust * room_level + (1 - trust) * hotel_level"), "hotel_level", F.lit(self.mean_log_price)
-        )
-        log_price = F.greatest(F.least(F.col("market") + level, F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
-        baseline = F.coalesce("hotel_mean", F.lit(self.mean_log_price))
-        return rows.select(
-            *offers.columns, F.exp(log_price).alias("predicted_price"), F.exp(baseline).alias("baseline_price")
+        rooms = self.rooms.withColumn("trust", F.expr(f"rows / (rows + {_PRIOR_OBSERVATIONS})"))
+        rows = lookup(offers.withColumn("words", _words()), self.hotels, ["hotel_id"], weight="rows")
+        rows = lookup(rows, rooms, ["hotel_id", "words"], weight="rows")
+        expected = F.coalesce("hotel_level", F.lit(self.typical_level)) + _word_effect(self.effects)
+        level = F.expr("coalesce(trust * room_level + (1 - trust) * expected, expected)")
+        log_price = F.greatest(F.least(level + _market_effect(self.effects), F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
+        return rows.withColumn("expected", expected).select(
+            *offers.columns,
+            F.exp(log_price).alias("predicted_price"),
+            F.exp(F.coalesce("hotel_mean", F.lit(self.mean_log_price))).alias("baseline_price"),
         )
 
 
 def backtest_prices(offers: DataFrame, cutoff: date, folder: str) -> Evaluation:
-    """Train on crawls before the cutoff, save to `folder`, and score later and missing prices with the reloaded model.
+    """Train on crawls before the cutoff, save to `folder`, and score later and missing prices with the saved model.
 
     The measure is the mean absolute error of the log price.
     """
     training, wanted = split_by_crawl(offers, "room_type_price", cutoff)
-    if training.isEmpty():
+    model = PriceModel.fit(training)
+    if model is None:
         return Evaluation(wanted.withColumn("predicted_price", F.lit(None).cast("double")), None, None)
-    PriceModel.train(training, folder)
+    model.save(folder)
     scored = PriceModel.load(offers.sparkSession, folder).score(wanted)
 
     def error(prediction: str) -> Column:
@@ -97,20 +105,73 @@ def backtest_prices(offers: DataFrame, cutoff: date, folder: str) -> Evaluation:
     return evaluate(scored, "log price error", error("predicted_price"), error("baseline_price"))
 
 
-def _with_features(offers: DataFrame) -> DataFrame:
-    """Add `room`, the room's name in a form common to all sites, and the regression's `features`."""
-    conditions = {
+def _conditions() -> dict[str, Column]:
+    """What moves a room's price from row to row, as text."""
+    values = {
         "site": F.col("ota"),
         "breakfast": F.lower(F.trim("room_type_breakfast")),
         "refund": F.lower(F.trim("room_type_cancellation")),
-        "persons": F.col("room_type_occupancy"),
         "month": F.month("checkin_date"),
         "weekday": F.weekday("checkin_date"),
         "lead": F.floor(F.sqrt(F.abs(lead_days()))),
     }
-    tags = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in conditions.items()))
-    tagged = offers.withColumn("words", telling_words(room_words(F.col("room_type_name")))).withColumns(
-        {"room": F.array_join("words", " "), "tags": F.concat("words", tags)}
+    return {kind: F.concat_ws("", value) for kind, value in values.items()}
+
+
+def _words() -> Column:
+    return F.array_join(telling_words(room_words(F.col("room_type_name"))), " ")
+
+
+def _market_effects(rows: DataFrame) -> Effects:
+    """How far prices under each condition lie from the mean of their own room."""
+    room = ["hotel_id", "room_type_name"]
+    means = rows.groupBy(room).agg(F.avg("log_price").alias("room_mean"), F.count("*").alias("rows"))
+    conditions = [F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in _conditions().items()]
+    compared = lookup(rows, materialize(means, "room-means"), room, weight="rows")
+    return _mean_effects(compared.select(F.expr("log_price - room_mean AS deviation"), F.inline(F.array(*conditions))))
+
+
+def _room_levels(rows: DataFrame, effects: Effects) -> DataFrame:
+    """Each room's mean log price, market effects taken out. The sites' spellings of a room fall together."""
+    spellings = rows.groupBy("hotel_id", "room_type_name").agg(
+        F.count("*").alias("rows"), F.sum("log_price").alias("log_total"), F.sum(_market_effect(effects)).alias("market")
     )
-    hashing = HashingTF(inputCol="tags", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
-    return hashing.transform(tagged).drop("words", "tags")
+    return spellings.groupBy("hotel_id", _words().alias("words")).agg(
+        F.expr("sum(log_total - market) / sum(rows) AS room_level"),
+        F.sum("rows").alias("rows"),
+        F.sum("log_total").alias("log_total"),
+    )
+
+
+def _word_effects(rooms: DataFrame) -> Effects:
+    """How far rooms with a word in their name lie from the other rooms of their hotel."""
+    hotels = rooms.groupBy("hotel_id").agg(F.sum("room_level").alias("levels"), F.count("*").alias("siblings"))
+    compared = lookup(rooms, hotels.withColumn("weight", F.col("siblings")), ["hotel_id"], "weight")
+    return _mean_effects(
+        compared.where("siblings > 1 AND words != ''").selectExpr(
+            "room_level - (levels - room_level) / (siblings - 1) AS deviation",
+            "'word' AS kind",
+            "explode(split(words, ' ')) AS value",
+        )
+    )
+
+
+def _mean_effects(deviations: DataFrame) -> Effects:
+    totals = deviations.groupBy("kind", "value").agg(F.sum("deviation"), F.count("*").alias("support"))
+    effects = {}
+    for kind, value, total, support in totals.orderBy(F.desc("support"), "kind", "value").take(_MOST_COMMON):
+        effects.setdefault(kind, {})[value] = total / (support + _PRIOR_OBSERVATIONS)
+    return effects
+
+
+def _market_effect(effects: Effects) -> Column:
+    return sum(_effect(effects, kind, value) for kind, value in _conditions().items())
+
+
+def _word_effect(effects: Effects) -> Column:
+    return F.aggregate(F.split("words", " "), F.lit(0.0), lambda total, word: total + _effect(effects, "word", word))
+
+
+def _effect(effects: Effects, kind: str, value: Column) -> Column:
+    known = F.from_json(F.lit(json.dumps(effects.get(kind, {}))), "map<string, double>")
+    return F.coalesce(known[value], F.lit(0.0))

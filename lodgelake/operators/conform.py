@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lodgelake.functions.columns import column
+from lodgelake.functions.columns import all_of, column
 from lodgelake.functions.dates import as_utc_instant, utc_date
 from lodgelake.functions.parsing import (
     DATE_PATTERN,
@@ -38,6 +38,12 @@ def conform(rows: DataFrame, schema: StructType, patterns: Mapping[str, str] | N
     return rows.withColumns(converted) if converted else rows
 
 
+def is_readable(rows: DataFrame, schema: StructType, patterns: Mapping[str, str] | None = None) -> Column:
+    """Whether `conform` would lose no value of the row. A value that is missing already is not lost."""
+    conversions = _conversions(rows, schema, patterns or {})
+    return all_of(column(name).isNull() | value.isNotNull() for name, value in conversions.items())
+
+
 def mark_unreadable(rows: DataFrame, schema: StructType, patterns: Mapping[str, str] | None = None) -> DataFrame:
     """Add `unreadable_values`, a map from column to raw text of the values that `conform` would lose."""
     lost = [

@@ -5,23 +5,25 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from lodgelake.functions.columns import column
+from lodgelake.functions.columns import column, quoted
 
 
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types. Columns that `rows` lacks are null."""
     present = {field.name: field.dataType for field in rows.schema}
-    selected = []
-    for field in schema:
+
+    def fitted(field: StructField) -> Column | str:
+        if present.get(field.name) == field.dataType:
+            return quoted(field.name)
         value = column(field.name) if field.name in present else F.lit(None)
-        fits = present.get(field.name) == field.dataType
-        selected.append(value if fits else value.cast(field.dataType).alias(field.name))
-    return rows.select(selected)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select([fitted(field) for field in schema])
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelake.functions.columns import all_of, column, columns
-
-# How many of a lookup table's most used rows are broadcast, whatever the size of the table.
-HEAVY_KEYS = 1000
+from lodgelake.functions.columns import columns, quoted
 
 
 def absent(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `known`, of which only the key columns are read."""
-    return rows.join(_renamed(known, key, "known").distinct(), _matches(key, "known"), "left_anti")
+    return rows.join(_marked(known.select(columns(key)).distinct(), key, "known"), _matches(key, "known"), "left_anti")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -24,36 +21,35 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def attach(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of `table` to the rows with the same key."""
     others = [name for name in table.columns if name not in key]
-    joined = rows.join(_renamed(table, key, "attached", *columns(others)), _matches(key, "attached"), how)
+    joined = rows.join(_marked(table, key, "attached"), _matches(key, "attached"), how)
     return joined.select(columns([*rows.columns, *others]))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str) -> DataFrame:
-    """`attach` for skewed rows. `table` has one row per key, whose `weight` says how much it is used.
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str, heavy_keys: int = 1000) -> DataFrame:
+    """A left `attach` for skewed rows. `table` has one row per key, whose `weight` says how much it is used.
 
-    The `HEAVY_KEYS` heaviest keys are answered from a broadcast. Their rows then cross the shuffle of
-    the main join salted with the partition they came from, so no key piles up in one task. Each
-    other key holds under a thousandth of the total weight.
+    The `heavy_keys` heaviest keys are answered from a broadcast, whose size is thus fixed. Their rows
+    cross the shuffle of the main join salted with the partition they came from, so no key piles up in
+    one task. Each other key holds less than one in `heavy_keys` of the total weight.
     """
     values = [name for name in table.columns if name not in (*key, weight)]
-    heaviest = table.orderBy(column(weight).desc(), *columns(key)).limit(HEAVY_KEYS)
-    heavy = _renamed(heaviest, [*key, *values], "heavy", F.lit(True).alias("_is_heavy"))
-    light = _renamed(table, [*key, *values], "light", F.lit(-1).alias("_no_salt"))
-    found = [F.coalesce(column(f"_heavy_{name}"), column(f"_light_{name}")).alias(name) for name in values]
+    heaviest = table.orderBy(F.desc(quoted(weight)), *columns(key)).limit(heavy_keys)
+    heavy = _marked(heaviest, table.columns, "heavy").withColumn("_is_heavy", F.lit(True))
+    light = _marked(table, table.columns, "light").withColumn("_no_salt", F.lit(-1))
+    found = [F.coalesce(quoted(f"_heavy_{name}"), quoted(f"_light_{name}")).alias(name) for name in values]
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .join(F.broadcast(heavy), _matches(key, "heavy"), "left")
-        .withColumn("_salt", F.when(F.col("_is_heavy"), F.col("_origin")).otherwise(-1))
-        .join(light, _matches(key, "light") & (F.col("_salt") == F.col("_no_salt")), "left")
+        .join(light, _matches(key, "light") & F.expr("if(_is_heavy, _origin, -1) = _no_salt"), "left")
         .select(*columns(rows.columns), *found)
     )
 
 
-def _renamed(table: DataFrame, names: Sequence[str], side: str, *others: Column) -> DataFrame:
-    return table.select(*(column(name).alias(f"_{side}_{name}") for name in names), *others)
+def _marked(table: DataFrame, names: Sequence[str], side: str) -> DataFrame:
+    return table.toDF(*(f"_{side}_{name}" if name in names else name for name in table.columns))
 
 
 def _matches(key: Sequence[str], side: str) -> Column:
     if not key:
         raise ValueError("a join needs at least one key column")
-    return all_of(column(name).eqNullSafe(column(f"_{side}_{name}")) for name in key)
+    return F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(f'_{side}_{name}')}" for name in key))

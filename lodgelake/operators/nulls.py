@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelake.functions.columns import column
+from lodgelake.functions.columns import column, columns
 from lodgelake.functions.numbers import exceeds_percent, percent
 from lodgelake.operators.frames import local_frame
 
@@ -114,7 +114,7 @@ def null_drift(rows: DataFrame, day: str, threshold: float) -> DataFrame:
 
 
 def _tallies(names: Sequence[str]) -> list[Column]:
-    return [F.count("*"), *(F.count(column(name)) for name in names)]
+    return [F.count("*"), *map(F.count, columns(names))]
 
 
 def _as_counts(names: Sequence[str], tallies: Sequence[int]) -> NullCounts:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgelake.functions.columns import column, columns
 from lodgelake.functions.numbers import magnitude_band
 from lodgelake.operators.frames import local_frame
-from lodgelake.operators.joins import attach
+from lodgelake.operators.joins import attach, lookup
 from lodgelake.sources.scratch import materialize
 
 # Bigints fall into fewer than 2 * 64 * 256 = 32,768 such bands.
@@ -32,10 +32,9 @@ def rank_descending(rows: DataFrame, value: str, alias: str) -> DataFrame:
 
     in_band = _running(Window.partitionBy("_band").orderBy(column(value).desc()))
     ties = banded.groupBy("_band", column(value)).agg(F.count("*").alias("_ties"))
-    ranks = attach(ties, F.broadcast(offsets), ["_band"]).select(
-        column(value), (F.col("_above") + F.sum("_ties").over(in_band) - F.col("_ties") + 1).alias(alias)
-    )
-    return attach(banded.drop("_band"), ranks, [value])
+    rank = F.col("_above") + F.sum("_ties").over(in_band) - F.col("_ties") + 1
+    ranks = attach(ties, F.broadcast(offsets), ["_band"]).select(column(value), rank.alias(alias), "_ties")
+    return lookup(banded.drop("_band"), ranks, [value], weight="_ties")
 
 
 def lower_median(rows: DataFrame, key: Sequence[str], value: str, alias: str) -> DataFrame:

@@ -14,8 +14,8 @@ from lodgelake.operators.nulls import NullCounts, share
 
 log = logging.getLogger(__name__)
 
-# Text of more bytes than this crosses the shuffle as its SHA-256 digest.
-_LONG_TEXT = 256
+# Text crosses the shuffle as its SHA-512 digest unless it is shorter than one, and so cannot be taken for one.
+_DIGEST_LENGTH = 128
 
 _SWEEP_COLUMNS = (
     "layer string, table_name string, column_name string, row_count bigint, null_count bigint, "
@@ -117,7 +117,5 @@ def _comparable(field: StructField) -> Column:
     if isinstance(field.dataType, VariantType):
         return F.to_json(value)
     if isinstance(field.dataType, StringType):
-        # The leading mark keeps a digest apart from a short text that happens to spell it.
-        digest = F.concat(F.lit("#"), F.sha2(value, 256))
-        return F.when(F.octet_length(value) > _LONG_TEXT, digest).otherwise(F.concat(F.lit("="), value))
+        return F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(F.sha2(value, 512))
     return value

@@ -42,15 +42,23 @@ UNION ALL
 SELECT file_path, 'ignored', NULL, NULL, false, NULL FROM landing_files WHERE NOT {LOADABLE}
 """
 
-INFER_DOCUMENT_SCHEMA = rf"""
-SELECT regexp_replace(replace(substr(node.fullkey, 3), '"', ''), '\[[0-9]+\]', '[]', 'g') AS field_path,
-    CASE node.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
-        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+INFER_DOCUMENT_SCHEMA = f"""
+WITH RECURSIVE nodes (file_path, modified_at, path, node) AS (
+    SELECT file_path, modified_at, '', document FROM ({DOCUMENTS}) WHERE json_type(document) = 'OBJECT'
+    UNION ALL
+    SELECT file_path, modified_at, path || coalesce('.' || member, '[]'), child
+    FROM (
+        SELECT file_path, modified_at, path, unnest(json_keys(node)) AS member,
+            unnest(CASE json_type(node) WHEN 'OBJECT' THEN node -> '$.*' ELSE node -> '$[*]' END) AS child
+        FROM nodes WHERE json_type(node) IN ('OBJECT', 'ARRAY')
+    )
+)
+SELECT substr(path, 2) AS field_path,
+    CASE coalesce(json_type(node), 'NULL') WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+        WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
     count(*) AS occurrences, count(DISTINCT file_path) AS files,
     min(modified_at) AS first_seen, max(modified_at) AS last_seen
-FROM (SELECT * FROM ({DOCUMENTS}) WHERE json_type(document) = 'OBJECT'), json_tree(document) AS node
-WHERE node.fullkey <> '$'
-GROUP BY ALL
+FROM nodes WHERE path <> '' GROUP BY ALL
 """
 
 FLATTEN_PAGES = PAGE_ROOMS

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgelake.jobs.silver import SILVER_TABLE
 from lodgelake.schemas import DELIVERY, HOTEL_KEY, OFFER_KEY, SILVER
+from lodgelake.session import configured, grouped_file_lookups
 from lodgelake.sources.datasets import read_table, table_path
 from lodgelake.sources.replay import replay_landing, replay_rows, stream_inbox
 from lodgelake.sources.scratch import scratch_folder
@@ -29,7 +30,7 @@ _INPUT_BYTES_PER_PARTITION = 1 << 30
 def stream_folder_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after ingesting the landing files as they arrive: each complete row exactly once."""
     options = _options(spark, table_path(data_dir, "landing_files"))
-    with trial_warehouse(spark) as warehouse:
+    with trial_warehouse(spark) as warehouse, configured(spark, grouped_file_lookups(spark)):
         for landing in replay_landing(spark, table_path(data_dir, "landing_files"), WAVES):
             start_ingest(landing, warehouse, options).awaitTermination()
         return warehouse.silver.table(SILVER_TABLE).read()

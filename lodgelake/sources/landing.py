@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from lodgelake.functions.json_text import is_valid_json, lossless_leaves, parse_strictly, text_leaves
 from lodgelake.operators.frames import local_frame
@@ -25,17 +25,12 @@ _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint,
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def _page_of(room: DataType) -> StructType:
-    record = StructType([*RECORD_FIELDS, StructField("room_type", ArrayType(room))])
-    return StructType([StructField("pageurl", StringType()), StructField("record", record)])
-
-
 def _document_of(page: DataType) -> StructType:
     return StructType([StructField("root", StructType([StructField("page", ArrayType(page))]))])
 
 
-_ROOM = StructType(list(ROOM_FIELDS))
-_PAGE = _page_of(_ROOM)
+_RECORD = StructType([*RECORD_FIELDS, StructField("room_type", ArrayType(StructType(list(ROOM_FIELDS))))])
+_PAGE = StructType([StructField("pageurl", StringType()), StructField("record", _RECORD)])
 
 # A landing document with every leaf as text: {"root": {"page": [{"pageurl": ..., "record": {...}}]}}
 DOCUMENT = text_leaves(_document_of(_PAGE))
@@ -85,8 +80,12 @@ def newest_path(files: DataFrame) -> str | None:
 def parse_files(files: DataFrame) -> DataFrame:
     """Add each file's `pages`, with all leaves as text, or else the `problem` that leaves it without."""
     text = _document_text()
-    regular = parse_strictly(text, lossless_leaves(_document_of(_PAGE)))["root"]["page"]
-    pages = F.coalesce(regular, _salvaged_pages(text)).cast(text_leaves(ArrayType(_PAGE)))
+
+    def pages_as(page: DataType) -> Column:
+        return parse_strictly(text, _document_of(page))["root"]["page"].try_cast(text_leaves(ArrayType(_PAGE)))
+
+    # The second, slower reading serves documents with a value of the wrong kind, which then costs only its own place.
+    pages = F.coalesce(pages_as(lossless_leaves(_PAGE)), pages_as(VariantType()))
     problem = F.when(is_valid_json(text), WRONG_SHAPE).otherwise(UNREADABLE)
     return files.withColumn("pages", pages).withColumn("problem", F.when(F.col("pages").isNull(), problem))
 
@@ -108,20 +107,6 @@ def _document_text() -> Column:
     return F.ltrim(F.col("file_text"), F.lit(_BYTE_ORDER_MARK))
 
 
-def _salvaged_pages(text: Column) -> Column:
-    """Parse page by page and room by room, so that a value of the wrong kind costs only its own place."""
-
-    def parse_page(page: Column) -> Column:
-        return F.from_json(page, lossless_leaves(_page_of(StringType())))
-
-    def parse_rooms(page: Column) -> Column:
-        rooms = F.transform(page["record"]["room_type"], lambda room: F.from_json(room, lossless_leaves(_ROOM)))
-        return page.withField("record.room_type", rooms)
-
-    page_texts = parse_strictly(text, _document_of(StringType()))["root"]["page"]
-    return F.transform(F.transform(page_texts, parse_page), parse_rooms)
-
-
 def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 

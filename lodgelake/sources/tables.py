@@ -18,6 +18,7 @@ import json
 import logging
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -66,7 +67,7 @@ class _Version:
     partitions: Mapping[str, int] = field(default_factory=dict)
 
 
-class _StoredTable:
+class _StoredTable(ABC):
     """What plain and partitioned tables share: staging, publishing and the catalog entry."""
 
     def __init__(self, spark: SparkSession, database: str, location: str, spec: TableSpec, file_format: str):
@@ -76,9 +77,10 @@ class _StoredTable:
         self._format = file_format
         self._storage = Storage(spark, location)
         self.location = self._storage.qualified(location)
-        version = self._current()
-        self._storage.make_folder(self._folder(version.number))
-        self._announce(version)
+        listed = self._in_catalog()
+        if not self._version_numbers():
+            self._publish(self._new_staging(), _Version(0, spec.schema))
+        self._announce(self._current(), listed)
 
     @property
     def schema(self) -> StructType:
@@ -101,9 +103,7 @@ class _StoredTable:
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name))
 
     def _current(self) -> _Version:
-        number = max(self._version_numbers(), default=0)
-        if number == 0:
-            return _Version(0, self.spec.schema)
+        number = self._version_numbers()[-1]
         notes = json.loads(self._storage.read_text(f"{self._folder(number)}/{_NOTES_FILE}"))
         return _Version(number, StructType.fromJson(notes["schema"]), notes["progress"], notes["partitions"])
 
@@ -139,9 +139,9 @@ class _StoredTable:
         self._storage.write_text(f"{staging}/{_NOTES_FILE}", json.dumps(notes))
         self._storage.rename(staging, self._folder(version.number))
 
-    def _announce(self, version: _Version) -> None:
+    @abstractmethod
+    def _announce(self, version: _Version, listed: bool) -> None:
         """Bring the catalog in line with the folder, which also repairs a stop just after a rename."""
-        raise NotImplementedError
 
     def _in_catalog(self) -> bool:
         if not self.spark.catalog.tableExists(self.name):
@@ -207,26 +207,30 @@ class Table(_StoredTable):
         staging = self._new_staging()
         counts = self._write(rows, schema, f"{staging}/snapshot")
         self._publish(staging, version)
-        self._announce(version)
+        if schema == current.schema:
+            self._point_at(version)
+        else:
+            self._announce(version, listed=True)
         return Written(*counts, f"{self._folder(version.number)}/snapshot")
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions, oldest first."""
         return [self._folder(number) for number in self._version_numbers()[:-1]]
 
-    def _announce(self, version: _Version) -> None:
-        folder = self._folder(version.number)
-        if self._in_catalog():
-            listed = [row[0] for row in self.spark.sql(f"SHOW COLUMNS IN {self.name}").collect()]
-            if listed == version.schema.names[: len(listed)]:
-                added = version.schema[len(listed) :]
-                if added:
+    def _announce(self, version: _Version, listed: bool) -> None:
+        if listed:
+            names = [row[0] for row in self.spark.sql(f"SHOW COLUMNS IN {self.name}").collect()]
+            if names == version.schema.names[: len(names)]:
+                if added := version.schema[len(names) :]:
                     self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
+                self._point_at(version)
                 return
             # The catalog cannot drop a column in place. The table is external, so its files stay.
             self.spark.sql(f"DROP TABLE {self.name}")
-        self._create(version.schema, "OPTIONS (recursiveFileLookup 'true')", folder)
+        self._create(version.schema, "OPTIONS (recursiveFileLookup 'true')", self._folder(version.number))
+
+    def _point_at(self, version: _Version) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._folder(version.number))}")
 
 
 class PartitionedTable(_StoredTable):
@@ -253,8 +257,7 @@ class PartitionedTable(_StoredTable):
         current = self._current()
         number = current.number + 1
         staging = self._new_staging()
-        # Rebalancing writes few files per partition and still splits a partition that is large.
-        counts = self._write(rows.hint("rebalance", column(self.by)), current.schema, staging, self.by)
+        counts = self._write(rows, current.schema, staging, self.by)
         expected = {f"{_PARTITION_FOLDER}={day}" for day in days}
         found = {name for name in self._storage.names(staging) if name.startswith(_PARTITION_FOLDER)}
         if found - expected:
@@ -282,9 +285,8 @@ class PartitionedTable(_StoredTable):
             for day, number in sorted(version.partitions.items())
         }
 
-    def _announce(self, version: _Version) -> None:
+    def _announce(self, version: _Version, listed: bool) -> None:
         folders = self._partition_folders(version)
-        listed = self._in_catalog()
         if not listed:
             self._create(version.schema, f"PARTITIONED BY ({quoted(self.by)})", self._folder(0))
         self._add_partitions(folders)

@@ -1,5 +1,6 @@
 """Start a stream that hands each micro-batch to a function."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ONE_START_AT_A_TIME = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -54,8 +57,10 @@ def start_stream(
         sink(Batch(batch, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", options.checkpoint).trigger(**trigger)
+    settings = dict(_STATE_STORE)
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     # The query copies the session's settings as it starts.
-    with configured(spark, {**_STATE_STORE, **partitions}):
+    with _ONE_START_AT_A_TIME, configured(spark, settings):
         return writer.foreachBatch(handle).start()
