@@ -1,0 +1,169 @@
+"""The `lodgelake` command: run a job on a warehouse, or try a plan on exported tables."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lodgelake.jobs import gold, runs, silver
+from lodgelake.offers import OFFER_RULES
+from lodgelake.operators.checks import DataQualityError
+from lodgelake.operators.cleaning import CleaningRules
+from lodgelake.plans import all_plans
+from lodgelake.session import build_session
+from lodgelake.sources.warehouse import Warehouse
+from lodgelake.streaming.runner import StreamOptions
+from lodgelake.streaming.silver import start_ingest
+
+log = logging.getLogger(__name__)
+
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+
+def create_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the silver table and the three gold tables unless they exist."""
+    runs.create_tables(_warehouse(spark, options))
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """The scheduled run: the newest landing file becomes silver, and gold gains the hotels it lacked."""
+    finished = runs.run_scheduled(options.landing, _warehouse(spark, options), _rules(options))
+    return finished.findings if finished else None
+
+
+def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace silver with all JSON files of the landing folder."""
+    silver.backfill(options.landing, _warehouse(spark, options), _rules(options))
+
+
+def stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the never-seen rows of arriving landing files to silver."""
+    settings = StreamOptions(options.checkpoint, options.interval)
+    start_ingest(options.landing, _warehouse(spark, options), settings, options.max_files).awaitTermination()
+
+
+def load_gold(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append to gold the hotels of silver that it lacks."""
+    tables = runs.create_tables(_warehouse(spark, options))
+    gold.load_all(tables["silver"].read(), tables)
+
+
+def catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the deliveries of a table of crawled pages that were not loaded yet."""
+    runs.catch_up(spark.read.parquet(options.pages), _warehouse(spark, options), _rules(options))
+
+
+def rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Replace silver and gold from a table of all crawled pages."""
+    return runs.rebuild(spark.read.parquet(options.pages), _warehouse(spark, options), _rules(options))
+
+
+def sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report the nulls and duplicate rows of every silver and gold table."""
+    warehouse = _warehouse(spark, options)
+    # Without a metastore, the catalog of a new session lists a table only once it has been opened.
+    runs.create_tables(warehouse)
+    return runs.sweep_layers(warehouse, "silver", "gold")
+
+
+def load_json(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Unnest, convert and clean JSON files of any other data set into a silver table."""
+    types = StructType.fromDDL(options.types) if options.types else StructType()
+    rules = _rules(options, CleaningRules(protected=tuple(options.protect)))
+    silver.load_json_files(options.files, options.unnest, types, _warehouse(spark, options), options.table, rules)
+
+
+def plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a report, a model or a trial of a job on a folder of exported tables."""
+    return all_plans()[options.name](spark, options.data)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands and their options."""
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--warehouse", required=True, help="folder that holds the silver, gold and audit databases")
+    target.add_argument("--prefix", default="", help="put before the database names, such as 'test_'")
+    target.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="file format of the tables")
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("--landing", required=True, help="folder in which the crawler drops its JSON files")
+    pages = argparse.ArgumentParser(add_help=False)
+    pages.add_argument("--pages", required=True, help="Parquet table of crawled pages")
+    checks = argparse.ArgumentParser(add_help=False)
+    checks.add_argument(
+        "--threshold", type=float, default=OFFER_RULES.threshold, help="drop columns with more nulls, in percent"
+    )
+    checks.add_argument("--strict", action="store_true", help="write nothing and exit with 1 if an input check fails")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder to save the whole result in, as Parquet, instead of showing it")
+    result.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the result to show")
+
+    parser = argparse.ArgumentParser(prog="lodgelake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = command.__name__.replace("_", "-")
+        own = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
+        own.set_defaults(command=command)
+        return own
+
+    add(create_tables, target)
+    add(run, landing, target, checks, result)
+    add(backfill, landing, target, checks)
+    add(load_gold, target)
+    add(catch_up, pages, target, checks)
+    add(rebuild, pages, target, checks, result)
+    add(sweep, target, result)
+
+    streaming = add(stream, landing, target)
+    streaming.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
+    streaming.add_argument("--interval", help="such as '5 minutes'; without it the stream ends once it has caught up")
+    streaming.add_argument("--max-files", type=int, help="most files in one batch")
+
+    other = add(load_json, target, checks)
+    other.add_argument("files", nargs="+", help="multi-line JSON files, folders or patterns")
+    other.add_argument("--table", required=True, help="silver table to overwrite")
+    other.add_argument("--unnest", nargs="+", default=[], metavar="NAME", help="structs and lists to open, in order")
+    other.add_argument("--types", help="columns to convert, such as 'id bigint, sold_on date'")
+    other.add_argument("--protect", nargs="+", default=[], metavar="NAME", help="columns that are never dropped")
+
+    names = add(plan).add_subparsers(required=True, dest="name", metavar="PLAN")
+    for name, function in all_plans().items():
+        purpose = inspect.getdoc(function)
+        trial = names.add_parser(name, parents=[result], help=purpose.replace("%", "%%"), description=purpose)
+        trial.add_argument("--data", required=True, help="folder of exported tables, named <table>.parquet")
+    return parser
+
+
+def execute(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a parsed command, save or show its result, and return the exit code."""
+    try:
+        result = options.command(spark, options)
+    except DataQualityError as error:
+        log.error("%s", error)
+        return 1
+    if result is not None and options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(options.show, truncate=40)
+    return 0
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """The entry point of the installed command and of `python -m lodgelake`."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
+    logging.getLogger("lodgelake").setLevel(logging.INFO)
+    with build_session() as spark:
+        return execute(spark, options)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse.at(spark, options.warehouse, options.prefix, options.format)
+
+
+def _rules(options: argparse.Namespace, defaults: CleaningRules = OFFER_RULES) -> CleaningRules:
+    return replace(defaults, threshold=options.threshold, strict=options.strict)

@@ -25,9 +25,8 @@ def utc_midnight(day: date) -> Column:
 
 def as_utc_instant(wall_clock: Column) -> Column:
     """Read a date or a timestamp without time zone as UTC."""
-    clock = wall_clock.cast("timestamp_ntz")
-    fields = [part(clock) for part in (F.year, F.month, F.day, F.hour, F.minute)]
-    return F.make_timestamp(*fields, F.extract(F.lit("SECOND"), clock), F.lit("UTC"))
+    since_epoch = wall_clock.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20, 6)"))
 
 
 def lead_days(checkin: str = "checkin_date", crawled: str = "crawled_date") -> Column:

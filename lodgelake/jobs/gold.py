@@ -39,7 +39,8 @@ def gold_tables(warehouse: Warehouse, *extra: StructField) -> GoldTables:
 
 def insert_if_absent(rows: DataFrame, target: Table, key: Sequence[str]) -> Written:
     """Append the rows whose key the target lacks. A null matches a null."""
-    return target.append(absent(rows, target.read(), key))
+    nullable = any(target.schema[name].nullable for name in key)
+    return target.append(absent(rows, target.read(), key, nullable))
 
 
 def load_report(offers: DataFrame, report: GoldReport, target: Table) -> Written:
@@ -68,7 +69,7 @@ def replace_all(offers: DataFrame, tables: GoldTables) -> None:
 
 def refresh_hotels(offers: DataFrame, report: GoldReport, target: Table) -> Written:
     """In one change, swap all stored rows of the hotel ids in `offers` for fresh ones."""
-    others = absent(target.read(), offers, GOLD_KEY)
+    others = absent(target.read(), offers, GOLD_KEY, nullable=False)
     return target.overwrite(others.unionByName(report.of(offers), allowMissingColumns=True))
 
 

@@ -27,7 +27,7 @@ from lodgelake.operators.rollup import roll_up
 from lodgelake.operators.sketches import distinct_sketch, merged_estimate
 from lodgelake.reports.gold import ROOM_AVERAGES, ROOM_KEY, room_columns, room_totals
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD, OFFER_KEY, OFFER_KEY_FIELDS, OFFERS, ROOMS
-from lodgelake.sources.scratch import materialize
+from lodgelake.sources.scratch import staged
 from lodgelake.sources.tables import PartitionedTable, Table, TableSpec
 from lodgelake.sources.warehouse import Warehouse
 
@@ -76,15 +76,15 @@ def accumulate_rooms(offers: DataFrame, overview: Table) -> list[date]:
     days = deliveries(pending)
     if not days:
         return []
-    additions = room_totals(pending, [DELIVERY]).withColumn("deliveries", F.lit(1))
-    additions = materialize(additions, "room-totals", partition_by=DELIVERY)
+    per_delivery = room_totals(pending, [DELIVERY]).withColumn("deliveries", F.lit(1))
     sums = [F.sum(field.name).alias(field.name) for field in _ROOM_SUMS]
     averages = room_columns()
-    for day in days:
-        merged.append(day)
-        totals = stack([overview.read(), additions.where(F.col(DELIVERY) == day)]).groupBy(*ROOM_KEY).agg(*sums)
-        overview.overwrite(totals.withColumns(averages), progress=_progress(merged))
-        log.info("%s: added the delivery of %s", overview.spec.name, day)
+    with staged(per_delivery, "room-totals", partition_by=DELIVERY) as additions:
+        for day in days:
+            merged.append(day)
+            totals = stack([overview.read(), additions.where(F.col(DELIVERY) == day)]).groupBy(*ROOM_KEY).agg(*sums)
+            overview.overwrite(totals.withColumns(averages), progress=_progress(merged))
+            log.info("%s: added the delivery of %s", overview.spec.name, day)
     return days
 
 
@@ -106,13 +106,13 @@ def merge_current_offers(offers: DataFrame, current: PartitionedTable) -> list[d
     merged = merged_deliveries(current)
     pending = priced_offers(offers, "crawled_date").where(~F.col(DELIVERY).isin(merged))
     rows = pending.select("*", F.col("crawled_date").alias("first_crawled"), F.col(DELIVERY).alias("batch"))
-    batches = materialize(_latest(rows, "batch"), "latest-offers", partition_by="batch")
-    touched = sorted(batches.groupBy("batch").agg(F.collect_set(SEASON)).collect())
-    for day, seasons in touched:
-        merged.append(day)
-        both = stack([current.read(seasons), batches.where(F.col("batch") == day)])
-        current.replace(_latest(both), seasons, progress=_progress(merged))
-        log.info("%s: merged the delivery of %s", current.spec.name, day)
+    with staged(_latest(rows, "batch"), "latest-offers", partition_by="batch") as batches:
+        touched = sorted(batches.groupBy("batch").agg(F.collect_set(SEASON)).collect())
+        for day, seasons in touched:
+            merged.append(day)
+            both = stack([current.read(seasons), batches.where(F.col("batch") == day)])
+            current.replace(_latest(both), seasons, progress=_progress(merged))
+            log.info("%s: merged the delivery of %s", current.spec.name, day)
     return [day for day, _ in touched]
 
 
@@ -132,7 +132,7 @@ def sketch_coverage(offers: DataFrame, sketches: PartitionedTable) -> None:
 
 
 def estimate_coverage(sketches: PartitionedTable) -> DataFrame:
-    """Distinct hotels and hotel nights per site and delivery, per site, per delivery and in total, from sketches alone."""
+    """Distinct hotels and hotel nights per site and delivery, per either and in total, from the sketches alone."""
     estimates = [merged_estimate(name).alias(name) for name in _SKETCHED]
     return roll_up(sketches.read(), _COVERAGE_LEVELS, F.sum("row_count").alias("row_count"), *estimates)
 

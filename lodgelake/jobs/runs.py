@@ -18,7 +18,7 @@ from lodgelake.operators.frames import local_frame
 from lodgelake.operators.quality import sweep
 from lodgelake.reports.gold import GOLD_REPORTS
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD
-from lodgelake.sources.scratch import materialize
+from lodgelake.sources.scratch import staged
 from lodgelake.sources.tables import Table, TableSpec, Written
 from lodgelake.sources.warehouse import Warehouse, database_tables
 
@@ -86,20 +86,20 @@ def catch_up(pages: DataFrame, warehouse: Warehouse, rules: CleaningRules = OFFE
     silver, gold = warehouse.silver.table(SILVER_TABLE), gold_tables(warehouse, DELIVERY_FIELD)
     finished = deliveries(ledger.read())
     pending = pages.where(~F.col(DELIVERY).isin(finished)).select("pageurl", "record", DELIVERY)
-    snapshots, dropped = clean_each(typed_offers(pending), DELIVERY, rules)
+    clean, dropped = clean_each(typed_offers(pending), DELIVERY, rules)
     if not dropped:
         return []
-    snapshots = materialize(snapshots, "snapshots")
-
-    writes = []
-    for report in GOLD_REPORTS:
-        target = gold[report.name]
-        writes.append(partial(target.append, report.first_seen(target.read(), snapshots, DELIVERY)))
-    newest = max([*finished, *dropped])
-    if newest in dropped:
-        snapshot = snapshots.where(F.col(DELIVERY) == newest).drop(DELIVERY, *dropped[newest])
-        writes.append(partial(silver.overwrite, snapshot))
-    concurrently(warehouse.spark, writes)
+
+    with staged(clean, "snapshots") as snapshots:
+        writes = []
+        for report in GOLD_REPORTS:
+            target = gold[report.name]
+            writes.append(partial(target.append, report.first_seen(target.read(), snapshots, DELIVERY)))
+        newest = max([*finished, *dropped])
+        if newest in dropped:
+            snapshot = snapshots.where(F.col(DELIVERY) == newest).drop(DELIVERY, *dropped[newest])
+            writes.append(partial(silver.overwrite, snapshot))
+        concurrently(warehouse.spark, writes)
 
     ledger.append(local_frame(warehouse.spark, dropped.items(), FINISHED_DELIVERIES.schema))
     log.info("caught up on %d deliveries, through %s", len(dropped), max(dropped))

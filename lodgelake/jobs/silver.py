@@ -1,6 +1,7 @@
 """Jobs that turn landing files and crawled pages into silver tables."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,15 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from lodgelake.functions.columns import all_filled
-from lodgelake.jobs.concurrency import concurrently
 from lodgelake.offers import OFFER_RULES, typed_offers
 from lodgelake.operators.checks import CORRUPTED_INPUT, Check, DataQualityError, check_column_count
 from lodgelake.operators.cleaning import Cleaning, CleaningReport, CleaningRules, clean_each
-from lodgelake.operators.conform import conform, is_readable, mark_unreadable
+from lodgelake.operators.conform import conform
 from lodgelake.operators.nested import unnest, unnest_json
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD, OFFERS, ROOM_FIELDS, SILVER
-from lodgelake.sources.landing import file_pages, is_loadable, newest_path, read_landing, room_field_names
-from lodgelake.sources.scratch import materialize
+from lodgelake.sources.landing import (
+    file_pages,
+    is_loadable,
+    newest_path,
+    read_documents,
+    read_landing,
+    room_field_names,
+)
+from lodgelake.sources.scratch import staged
 from lodgelake.sources.tables import PartitionedTable, Table, TableSpec
 from lodgelake.sources.warehouse import Warehouse
 
@@ -56,17 +63,16 @@ def load_newest_file(landing: str, warehouse: Warehouse, rules: CleaningRules =
     newest = files.where(F.col("file_path") == path).observe(shape, F.max(F.size(room_field_names())).alias("fields"))
     pages = file_pages(newest).observe(outcome, F.max("problem").alias("problem"))
     # One task has to parse the document. It does so once, and all later steps share out its pages.
-    pages = materialize(pages.select("pageurl", "record").hint("rebalance"), "pages")
-    if problem := outcome.get["problem"]:
-        Check(False, CORRUPTED_INPUT, problem).report(path, rules.strict)
-        return None
-
-    cleaning = Cleaning(typed_offers(pages), rules, path)
-    if not cleaning.counts.rows:
-        return None
-    found_columns = len(OFFERS) - len(ROOM_FIELDS) + shape.get["fields"]
-    check_column_count(found_columns, len(OFFERS)).report(f"fields of {path}", rules.strict)
-    return store_clean(cleaning, warehouse.silver.table(SILVER_TABLE))
+    with staged(pages.select("pageurl", "record").hint("rebalance"), "pages") as parsed:
+        if problem := outcome.get["problem"]:
+            Check(False, CORRUPTED_INPUT, problem).report(path, rules.strict)
+            return None
+        cleaning = Cleaning(typed_offers(parsed), rules, path)
+        if not cleaning.counts.rows:
+            return None
+        found_columns = len(OFFERS) - len(ROOM_FIELDS) + shape.get["fields"]
+        check_column_count(found_columns, len(OFFERS)).report(f"fields of {path}", rules.strict)
+        return store_clean(cleaning, warehouse.silver.table(SILVER_TABLE))
 
 
 def backfill(landing: str, warehouse: Warehouse, rules: CleaningRules = OFFER_RULES) -> CleaningReport | None:
@@ -75,47 +81,37 @@ def backfill(landing: str, warehouse: Warehouse, rules: CleaningRules = OFFER_RU
     Files that cannot be read are listed in the audit table `unreadable_files`. If no file gives a
     room, silver stays as it is and the result is None.
     """
-    spark = warehouse.spark
-    pages = materialize(file_pages(read_landing(spark, landing).where(is_loadable())), "pages")
-    unreadable = pages.where(F.col("problem").isNotNull()).select(UNREADABLE_FILES.schema.names)
-    set_aside = warehouse.audit.table(UNREADABLE_FILES).overwrite(unreadable)
-    if set_aside.stored:
-        log.warning("backfill: set %d unreadable files aside", set_aside.stored)
-    cleaning = Cleaning(typed_offers(pages.select("pageurl", "record")), rules, "backfill")
-    return store_clean(cleaning, warehouse.silver.table(SILVER_TABLE)) if cleaning.counts.rows else None
+    files = read_landing(warehouse.spark, landing).where(is_loadable())
+    with staged(file_pages(files), "pages") as pages:
+        unreadable = pages.where(F.col("problem").isNotNull()).select(UNREADABLE_FILES.schema.names)
+        set_aside = warehouse.audit.table(UNREADABLE_FILES).overwrite(unreadable)
+        if set_aside.stored:
+            log.warning("backfill: set %d unreadable files aside", set_aside.stored)
+        cleaning = Cleaning(typed_offers(pages.select("pageurl", "record")), rules, "backfill")
+        return store_clean(cleaning, warehouse.silver.table(SILVER_TABLE)) if cleaning.counts.rows else None
 
 
 def load_json_rows(
     rows: DataFrame, payload: str, members: StructType, warehouse: Warehouse, table: str, rules: CleaningRules
 ) -> Table:
     """Unnest, convert and clean any data set whose column `payload` holds JSON objects, into a silver table."""
-    # Both passes of the cleaning read the typed rows, which is much cheaper than parsing twice.
-    typed = materialize(conform(unnest_json(rows, payload, members), members), "typed")
-    target = warehouse.silver.table(TableSpec(table, typed.schema))
-    store_clean(Cleaning(typed, rules, table), target)
-    return target
+    return _load_typed(conform(unnest_json(rows, payload, members), members), warehouse, table, rules)
 
 
-def quarantine(pages: DataFrame, warehouse: Warehouse) -> tuple[Table, Table]:
-    """Split the rooms into a typed table of accepted rows and a table of rows that have an unreadable value.
+def load_json_files(
+    paths: str | list[str],
+    nesting: Sequence[str],
+    types: StructType,
+    warehouse: Warehouse,
+    table: str,
+    rules: CleaningRules,
+) -> Table:
+    """The same for multi-line JSON files of any data set, whose schema Spark infers.
 
-    Quarantined rows keep their raw text for repair, and name the failing columns in `unreadable_values`.
+    `nesting` names the structs and lists to open, from the outside in. `types` declares the columns to convert.
     """
-    # A page's own fields are judged and converted before its rooms multiply them.
-    visits = unnest(pages, "record")
-    readable_visit = is_readable(visits, OFFERS)
-    rooms = unnest(conform(visits.where(readable_visit), OFFERS), "room_type")
-    readable_room = is_readable(rooms, OFFERS)
-    accepted = conform(rooms.where(readable_room), OFFERS)
-    raw_rooms = unnest(visits.withColumn("readable_visit", readable_visit), "room_type")
-    rejected = raw_rooms.where(~(F.col("readable_visit") & readable_room)).drop("readable_visit")
-    rejected = mark_unreadable(rejected, OFFERS)
-
-    accepted_table = warehouse.silver.table(TableSpec("accepted_offers", accepted.schema.toNullable()))
-    quarantine_table = warehouse.audit.table(TableSpec("quarantined_offers", rejected.schema.toNullable()))
-    writes = [partial(accepted_table.overwrite, accepted), partial(quarantine_table.overwrite, rejected)]
-    concurrently(warehouse.spark, writes)
-    return accepted_table, quarantine_table
+    documents = read_documents(warehouse.spark, paths, schema=None)
+    return _load_typed(conform(unnest(documents, *nesting), types), warehouse, table, rules)
 
 
 def history_table(warehouse: Warehouse) -> PartitionedTable:
@@ -136,3 +132,12 @@ def dropped_by_delivery(history: PartitionedTable) -> dict[date, list[str]]:
     """The columns that each stored delivery lost for being too often null."""
     recorded = history.progress().get("dropped_columns", {})
     return {date.fromisoformat(day): names for day, names in recorded.items()}
+
+
+def _load_typed(rows: DataFrame, warehouse: Warehouse, table: str, rules: CleaningRules) -> Table:
+    # Both passes of the cleaning read the typed rows, which is much cheaper than parsing twice.
+    with staged(rows, "typed") as typed:
+        cleaning = Cleaning(typed, rules, table)
+        target = warehouse.silver.table(TableSpec(table, cleaning.rows.schema))
+        store_clean(cleaning, target)
+    return target

@@ -20,7 +20,7 @@ from lodgelake.functions.dates import lead_days
 from lodgelake.functions.text import room_words, telling_words
 from lodgelake.models.holdout import Evaluation, evaluate, on_test_rows, split_by_crawl
 from lodgelake.operators.joins import lookup
-from lodgelake.sources.scratch import materialize
+from lodgelake.sources.scratch import materialize, staged
 from lodgelake.sources.storage import Storage
 
 # The size of the model's vocabulary, of conditions and of words. Rarer ones have no effect of their own.
@@ -30,6 +30,8 @@ _PRIOR_OBSERVATIONS = 2
 # Beyond this the exponential of a prediction would be zero or infinite.
 _LARGEST_LOG = 700.0
 
+_ROOM = ["hotel_id", "room_type_name"]
+
 Effects = dict[str, dict[str, float]]
 
 
@@ -74,15 +76,21 @@ class PriceModel:
 
     def score(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_price`, and as `baseline_price` what the hotel's mean log price alone would give."""
-        rooms = self.rooms.withColumn("trust", F.expr(f"rows / (rows + {_PRIOR_OBSERVATIONS})"))
-        rows = lookup(offers.withColumn("words", _words()), self.hotels, ["hotel_id"], weight="rows")
-        rows = lookup(rows, rooms, ["hotel_id", "words"], weight="rows")
+        wanted = offers.groupBy(_ROOM).agg(F.count("*").alias("uses"))
+        rows = lookup(offers, materialize(self._levels(wanted), "price-levels"), _ROOM, weight="uses")
+        log_price = F.col("level") + _market_effect(self.effects)
+        bounded = F.greatest(F.least(log_price, F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
+        return rows.select(*offers.columns, F.exp(bounded).alias("predicted_price"), "baseline_price")
+
+    def _levels(self, rooms: DataFrame) -> DataFrame:
+        """Give each room its `level`: its own as far as rows back it, and else what its hotel and name suggest."""
+        trusted = self.rooms.withColumn("trust", F.expr(f"rows / (rows + {_PRIOR_OBSERVATIONS})"))
+        known = lookup(rooms.withColumn("words", _words()), self.hotels, ["hotel_id"], weight="rows")
+        known = lookup(known, trusted, ["hotel_id", "words"], weight="rows")
         expected = F.coalesce("hotel_level", F.lit(self.typical_level)) + _word_effect(self.effects)
-        level = F.expr("coalesce(trust * room_level + (1 - trust) * expected, expected)")
-        log_price = F.greatest(F.least(level + _market_effect(self.effects), F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
-        return rows.withColumn("expected", expected).select(
-            *offers.columns,
-            F.exp(log_price).alias("predicted_price"),
+        return known.withColumn("expected", expected).select(
+            *rooms.columns,
+            F.expr("coalesce(trust * room_level + (1 - trust) * expected, expected)").alias("level"),
             F.exp(F.coalesce("hotel_mean", F.lit(self.mean_log_price))).alias("baseline_price"),
         )
 
@@ -106,8 +114,8 @@ def backtest_prices(offers: DataFrame, cutoff: date, folder: str) -> Evaluation:
 
 
 def _conditions() -> dict[str, Column]:
-    """What moves a room's price from row to row, as text."""
-    values = {
+    """What moves a room's price from row to row."""
+    return {
         "site": F.col("ota"),
         "breakfast": F.lower(F.trim("room_type_breakfast")),
         "refund": F.lower(F.trim("room_type_cancellation")),
@@ -115,7 +123,11 @@ def _conditions() -> dict[str, Column]:
         "weekday": F.weekday("checkin_date"),
         "lead": F.floor(F.sqrt(F.abs(lead_days()))),
     }
-    return {kind: F.concat_ws("", value) for kind, value in values.items()}
+
+
+def _as_text(value: Column | str) -> Column:
+    """The value under which an effect is filed; null is filed as empty text."""
+    return F.concat_ws("", value)
 
 
 def _words() -> Column:
@@ -124,17 +136,24 @@ def _words() -> Column:
 
 def _market_effects(rows: DataFrame) -> Effects:
     """How far prices under each condition lie from the mean of their own room."""
-    room = ["hotel_id", "room_type_name"]
-    means = rows.groupBy(room).agg(F.avg("log_price").alias("room_mean"), F.count("*").alias("rows"))
-    conditions = [F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in _conditions().items()]
-    compared = lookup(rows, materialize(means, "room-means"), room, weight="rows")
-    return _mean_effects(compared.select(F.expr("log_price - room_mean AS deviation"), F.inline(F.array(*conditions))))
+    means = rows.groupBy(_ROOM).agg(F.avg("log_price").alias("room_mean"), F.count("*").alias("rows"))
+    conditions = _conditions()
+    singly = [F.struct(F.lit(kind).alias("kind"), _as_text(kind).alias("value")) for kind in conditions]
+    with staged(means, "room-means") as stored_means:
+        combinations = (
+            lookup(rows, stored_means, _ROOM, weight="rows")
+            .groupBy(*(value.alias(kind) for kind, value in conditions.items()))
+            .agg(F.expr("sum(log_price - room_mean) AS deviation"), F.count("*").alias("support"))
+        )
+        return _mean_effects(combinations.select("deviation", "support", F.inline(F.array(*singly))))
 
 
 def _room_levels(rows: DataFrame, effects: Effects) -> DataFrame:
     """Each room's mean log price, market effects taken out. The sites' spellings of a room fall together."""
-    spellings = rows.groupBy("hotel_id", "room_type_name").agg(
-        F.count("*").alias("rows"), F.sum("log_price").alias("log_total"), F.sum(_market_effect(effects)).alias("market")
+    spellings = rows.groupBy(_ROOM).agg(
+        F.count("*").alias("rows"),
+        F.sum("log_price").alias("log_total"),
+        F.sum(_market_effect(effects)).alias("market"),
     )
     return spellings.groupBy("hotel_id", _words().alias("words")).agg(
         F.expr("sum(log_total - market) / sum(rows) AS room_level"),
@@ -150,6 +169,7 @@ def _word_effects(rooms: DataFrame) -> Effects:
     return _mean_effects(
         compared.where("siblings > 1 AND words != ''").selectExpr(
             "room_level - (levels - room_level) / (siblings - 1) AS deviation",
+            "1 AS support",
             "'word' AS kind",
             "explode(split(words, ' ')) AS value",
         )
@@ -157,7 +177,8 @@ def _word_effects(rooms: DataFrame) -> Effects:
 
 
 def _mean_effects(deviations: DataFrame) -> Effects:
-    totals = deviations.groupBy("kind", "value").agg(F.sum("deviation"), F.count("*").alias("support"))
+    """Per kind and value, the mean of the summed deviations, drawn towards zero where little supports it."""
+    totals = deviations.groupBy("kind", "value").agg(F.sum("deviation"), F.sum("support").alias("support"))
     effects = {}
     for kind, value, total, support in totals.orderBy(F.desc("support"), "kind", "value").take(_MOST_COMMON):
         effects.setdefault(kind, {})[value] = total / (support + _PRIOR_OBSERVATIONS)
@@ -165,7 +186,7 @@ def _mean_effects(deviations: DataFrame) -> Effects:
 
 
 def _market_effect(effects: Effects) -> Column:
-    return sum(_effect(effects, kind, value) for kind, value in _conditions().items())
+    return sum(_effect(effects, kind, _as_text(value)) for kind, value in _conditions().items())
 
 
 def _word_effect(effects: Effects) -> Column:

@@ -7,14 +7,16 @@ removes repeats, and the counts for the report are taken from it on the way.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import all_filled, all_of, column, columns, unused_name
+from lodgelake.functions.fingerprints import fingerprint
 from lodgelake.operators.checks import check_column_count, check_row_count
 from lodgelake.operators.frames import local_frame
 from lodgelake.operators.nulls import ABOVE, NullCounts, count_nulls, count_nulls_by, share
@@ -22,6 +24,8 @@ from lodgelake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+KeptColumns = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -110,6 +114,7 @@ class Cleaning:
         self.counts.report(subject, rules.threshold)
         kept = rules.kept(self.counts)
         self._copies = unused_name("copies", kept)
+        self._input = rows
         self._distinct = count_copies(drop_incomplete_rows(rows, kept), kept, alias=self._copies)
 
     @property
@@ -125,7 +130,8 @@ class Cleaning:
 
     def measure(self) -> CleaningReport:
         """Report what cleaning would remove, and write nothing."""
-        return self._report(*self._distinct.agg(*copy_totals(self._copies)).first())
+        kept = tuple(self.rules.kept(self.counts))
+        return self._report(*count_survivors(self._input, [kept])[kept])
 
     def _report(self, complete_rows: int, clean_rows: int) -> CleaningReport:
         report = CleaningReport(self.rules, self.counts, complete_rows, clean_rows)
@@ -201,30 +207,29 @@ def clean_each(rows: DataFrame, day: str, rules: CleaningRules) -> tuple[DataFra
     return rows.where(all_of(complete)).select(values).distinct(), dropped
 
 
+def count_survivors(rows: DataFrame, choices: Iterable[KeptColumns]) -> dict[KeptColumns, tuple[int, int]]:
+    """For each choice of kept columns, the rows without a null in them and the different ones among those."""
+    choices = list(dict.fromkeys(choices))
+
+    def if_complete(number: int, kept: KeptColumns) -> Column:
+        halves = [half.alias(name) for name, half in fingerprint(rows.schema[name] for name in kept).items()]
+        return F.when(all_filled(kept), F.struct(F.lit(number).alias("choice"), *halves))
+
+    complete = rows.select(F.inline(F.array(*starmap(if_complete, enumerate(choices))))).where("choice IS NOT NULL")
+    totals = count_copies(complete, complete.columns).groupBy("choice").agg(*copy_totals()).collect()
+    return dict.fromkeys(choices, (0, 0)) | {choices[number]: (before, after) for number, before, after in totals}
+
+
 def threshold_tradeoff(rows: DataFrame, rules: CleaningRules, thresholds: Sequence[int]) -> DataFrame:
     """What each threshold would cost in columns and rows. Thresholds that keep the same columns share the work."""
     counts = count_nulls(rows)
-    variants = {threshold: replace(rules, threshold=threshold) for threshold in thresholds}
-    choices = list(dict.fromkeys(tuple(variant.kept(counts)) for variant in variants.values()))
-    complete_under = F.array(*(F.when(all_filled(kept), number) for number, kept in enumerate(choices)))
-    choice = unused_name("choice", rows.columns)
-    kept_values = [
-        F.when(column(choice).isin([number for number, kept in enumerate(choices) if name in kept]), column(name))
-        for name in rows.columns
-    ]
-    totals = (
-        rows.select("*", F.explode(complete_under).alias(choice))
-        .where(column(choice).isNotNull())
-        .groupBy(column(choice), *(value.alias(f"value_{place}") for place, value in enumerate(kept_values)))
-        .agg(F.count("*").alias("copies"))
-        .groupBy(column(choice))
-        .agg(*copy_totals())
-    )
-    by_choice = {choices[number]: (complete, clean) for number, complete, clean in totals.collect()}
+    variants = [replace(rules, threshold=threshold) for threshold in thresholds]
+    survivors = count_survivors(rows, (tuple(variant.kept(counts)) for variant in variants))
     report = []
-    for threshold, variant in variants.items():
-        complete, clean = by_choice.get(tuple(variant.kept(counts)), (0, 0))
-        report.append((threshold, ",".join(variant.dropped(counts)), complete, clean, share(clean, counts.rows)))
+    for variant in variants:
+        complete, clean = survivors[tuple(variant.kept(counts))]
+        dropped = ",".join(variant.dropped(counts))
+        report.append((variant.threshold, dropped, complete, clean, share(clean, counts.rows)))
     return local_frame(
         rows.sparkSession,
         report,

@@ -1,6 +1,6 @@
 """Give columns their declared types, with null for values that cannot be converted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ from lodgelake.functions.parsing import (
 
 UNREADABLE_VALUES = "unreadable_values"
 
+# Per column, regular expressions and their replacements.
+Rewrites = Mapping[str, Sequence[tuple[str, str]]]
+
 
 def conform(rows: DataFrame, schema: StructType, patterns: Mapping[str, str] | None = None) -> DataFrame:
     """Convert the columns that `schema` declares with another type; the rest pass unchanged.
@@ -54,6 +57,15 @@ def mark_unreadable(rows: DataFrame, schema: StructType, patterns: Mapping[str,
     return rows.withColumn(UNREADABLE_VALUES, F.map_from_entries(entries))
 
 
+def rewrite(rows: DataFrame, rewrites: Rewrites) -> DataFrame:
+    """Apply each text column's rewrites in their order, to make other spellings readable for `conform`."""
+    texts = {name: column(name) for name in rewrites}
+    for name, steps in rewrites.items():
+        for pattern, replacement in steps:
+            texts[name] = F.regexp_replace(texts[name], pattern, replacement)
+    return rows.withColumns(texts) if texts else rows
+
+
 def _conversions(rows: DataFrame, schema: StructType, patterns: Mapping[str, str]) -> dict[str, Column]:
     wanted = {field.name: field.dataType for field in schema}
     return {

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from lodgelake.functions.columns import columns, quoted
 
 
-def absent(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `known`, of which only the key columns are read."""
-    return rows.join(_marked(known.select(columns(key)).distinct(), key, "known"), _matches(key, "known"), "left_anti")
+def absent(rows: DataFrame, known: DataFrame, key: Sequence[str], nullable: bool = True) -> DataFrame:
+    """The rows whose key does not occur in `known`, of which only the key columns are read.
+
+    Say so if the key is not `nullable` in `known`: Spark then reuses a shuffle by that key, which it
+    cannot do for a join in which nulls match.
+    """
+    keys = _marked(known.select(columns(key)).distinct(), key, "known")
+    return rows.join(keys, _matches(key, "known", "<=>" if nullable else "="), "left_anti")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,12 +40,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str, h
     values = [name for name in table.columns if name not in (*key, weight)]
     heaviest = table.orderBy(F.desc(quoted(weight)), *columns(key)).limit(heavy_keys)
     heavy = _marked(heaviest, table.columns, "heavy").withColumn("_is_heavy", F.lit(True))
-    light = _marked(table, table.columns, "light").withColumn("_no_salt", F.lit(-1))
+    # The salt of all other rows has to depend on the key: Spark would fold a constant out of the join keys.
+    unsalted = F.xxhash64(*columns(key))
+    light = _marked(table.withColumn("_salt", unsalted), [*table.columns, "_salt"], "light")
     found = [F.coalesce(quoted(f"_heavy_{name}"), quoted(f"_light_{name}")).alias(name) for name in values]
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .join(F.broadcast(heavy), _matches(key, "heavy"), "left")
-        .join(light, _matches(key, "light") & F.expr("if(_is_heavy, _origin, -1) = _no_salt"), "left")
+        .withColumn("_salt", F.when(F.col("_is_heavy"), F.col("_origin")).otherwise(unsalted))
+        .join(light, _matches([*key, "_salt"], "light"), "left")
         .select(*columns(rows.columns), *found)
     )
 
@@ -49,7 +57,7 @@ def _marked(table: DataFrame, names: Sequence[str], side: str) -> DataFrame:
     return table.toDF(*(f"_{side}_{name}" if name in names else name for name in table.columns))
 
 
-def _matches(key: Sequence[str], side: str) -> Column:
+def _matches(key: Sequence[str], side: str, equals: str = "<=>") -> Column:
     if not key:
         raise ValueError("a join needs at least one key column")
-    return F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(f'_{side}_{name}')}" for name in key))
+    return F.expr(" AND ".join(f"{quoted(name)} {equals} {quoted(f'_{side}_{name}')}" for name in key))

@@ -26,10 +26,9 @@ def field_census(documents: DataFrame, text: str, seen_at: str) -> DataFrame:
 
     def count_values(document: str | None) -> Counter:
         counts = Counter()
+        source = (document or "").lstrip("\N{BYTE ORDER MARK}")
         try:
-            top = json.loads(
-                (document or "").lstrip("\N{BYTE ORDER MARK}"), object_pairs_hook=tuple, parse_int=float, parse_constant=refuse
-            )
+            top = json.loads(source, object_pairs_hook=tuple, parse_int=float, parse_constant=refuse)
         except (ValueError, RecursionError):
             return counts
         pending = list(top) if isinstance(top, tuple) else []

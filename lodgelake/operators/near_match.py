@@ -5,7 +5,7 @@ Two different texts share a pattern exactly if one insertion, deletion or substi
 the other. So every candidate is a match, and the work follows the size of the answer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import column
@@ -51,25 +51,10 @@ def within_one_edit(rows: DataFrame, id_column: str, text_column: str, tile_size
 
 def _neighbours(texts: DataFrame) -> DataFrame:
     """The keys of texts one edit apart. A pattern has at most one text for each character that fills its hole."""
-    return (
-        texts.select("text_key", F.explode(_patterns(F.col("text"))).alias("pattern"))
-        .groupBy("pattern")
-        .agg(F.collect_set("text_key").alias("keys"))
-        .where(F.size("keys") > 1)
-        .select(F.explode("keys").alias("text_key"), "keys")
-        .select("text_key", F.explode("keys").alias("partner_key"))
-        .where(F.col("text_key") < F.col("partner_key"))
-        .distinct()
-    )
-
-
-def _patterns(text: Column) -> Column:
-    """Hashes of what is left and right of each hole, for holes that cover one character or none."""
-
-    def holes(width: int) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.length(text) - width),
-            lambda before: F.xxhash64(F.left(text, before), F.substr(text, before + width + 1)),
-        )
-
-    return F.concat(holes(0), holes(1))
+    # Even holes lie between two characters and odd ones cover one. A pattern is what is left and right of its hole.
+    holes = texts.withColumn("hole", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
+    pattern = F.expr("xxhash64(left(text, hole div 2), substr(text, (hole + 3) div 2))")
+    patterns = holes.select("text_key", pattern.alias("pattern"))
+    # Spark sizes the patterns like the far fewer texts, and would broadcast them without the hint.
+    partners = patterns.withColumnRenamed("text_key", "partner_key").hint("merge")
+    return patterns.join(partners, "pattern").where("text_key < partner_key").drop("pattern").distinct()

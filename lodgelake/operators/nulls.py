@@ -85,6 +85,18 @@ def null_profile(rows: DataFrame, thresholds: Sequence[int], subject: str = "tab
     )
 
 
+def null_status(rows: DataFrame, threshold: float) -> DataFrame:
+    """One row per bucket with its columns in table order, and the `status` that a run would log for it."""
+    counts = count_nulls(rows)
+    report = []
+    for bucket, status in {ABOVE: "warning", BELOW: "info", NONE: "ok"}.items():
+        names = counts.columns_in(bucket, threshold)
+        worst = max((counts.percent(name) or 0.0 for name in names), default=None)
+        report.append((bucket, len(names), ",".join(names), worst, status if names else "ok"))
+    schema = "bucket string, column_count int, column_names string, max_null_percent double, status string"
+    return local_frame(rows.sparkSession, report, schema)
+
+
 def null_drift(rows: DataFrame, day: str, threshold: float) -> DataFrame:
     """Each column's nulls per value of the date column `day`, and whether they crossed the threshold."""
     names = [name for name in rows.columns if name != day]

@@ -1,21 +1,22 @@
 """Report on the nulls, repeated rows and keys of stored tables, without changing them."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, VariantType
 
-from lodgelake.functions.columns import all_filled, column, unused_name
-from lodgelake.operators.cleaning import count_copies
+from lodgelake.functions.columns import all_filled, column, columns, quoted
+from lodgelake.functions.fingerprints import fingerprint
+from lodgelake.functions.numbers import percent
 from lodgelake.operators.frames import local_frame, stack
 from lodgelake.operators.nulls import NullCounts, share
 
 log = logging.getLogger(__name__)
 
-# Text crosses the shuffle as its SHA-512 digest unless it is shorter than one, and so cannot be taken for one.
-_DIGEST_LENGTH = 128
+# Which columns of a row are null crosses the shuffle as bits, this many to a bigint.
+_BITS_PER_MASK = 63
 
 _SWEEP_COLUMNS = (
     "layer string, table_name string, column_name string, row_count bigint, null_count bigint, "
@@ -50,23 +51,23 @@ def audit_keys(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
 
     A key is repeated if it has several rows, and conflicting if these are not all equal.
     """
-    copies = unused_name("copies", rows.columns)
-    used = list(dict.fromkeys(name for key in keys.values() for name in key))
+    content = fingerprint(rows.schema)
 
-    def under(kind: str, key: Sequence[str]) -> Column:
+    def key_fingerprint(kind: str, key: Sequence[str]) -> Column:
         # All rows with a null in the key form one group, whatever their other key columns hold.
-        filled = all_filled(key)
-        parts = [F.when(filled & F.lit(name in key), column(name)).alias(f"part_{i}") for i, name in enumerate(used)]
-        return F.struct(F.lit(kind).alias("key_kind"), filled.alias("filled"), *parts)
+        halves = fingerprint([rows.schema[name] for name in key], "key")
+        filled = [F.when(all_filled(key), half).alias(name) for name, half in halves.items()]
+        return F.struct(F.lit(kind).alias("key_kind"), *filled)
 
+    keyed = F.inline(F.array(*(key_fingerprint(kind, key) for kind, key in keys.items())))
+    rows_differ = F.greatest(*(F.min(half) != F.max(half) for half in content))
     per_key = (
-        count_copies(rows, rows.columns, alias=copies)
-        .select(column(copies).alias("copies"), F.inline(F.array(*(under(*named) for named in keys.items()))))
-        .groupBy("key_kind", "filled", *(f"part_{i}" for i in range(len(used))))
-        .agg(F.sum("copies").alias("size"), F.count("*").alias("variants"))
-        .select("key_kind", "filled", "size", "variants")
+        rows.select(*(half.alias(name) for name, half in content.items()), keyed)
+        .groupBy("key_kind", "key_high", "key_low")
+        .agg(F.count("*").alias("size"), rows_differ.alias("conflicting"))
+        .select("key_kind", F.col("key_high").isNotNull().alias("filled"), "size", "conflicting")
     )
-    every_kind = local_frame(rows.sparkSession, [(kind, False, 0, 0) for kind in keys], per_key.schema)
+    every_kind = local_frame(rows.sparkSession, [(kind, False, 0, False) for kind in keys], per_key.schema)
     filled, size = F.col("filled"), F.col("size")
     return (
         per_key.unionByName(every_kind)
@@ -76,12 +77,29 @@ def audit_keys(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
             F.sum(F.when(~filled, size)).alias("null_key_rows"),
             F.count_if(filled).alias("distinct_keys"),
             F.count_if(filled & (size > 1)).alias("repeated_keys"),
-            F.count_if(filled & (F.col("variants") > 1)).alias("conflicting_keys"),
+            F.count_if(filled & F.col("conflicting")).alias("conflicting_keys"),
             F.max(F.when(filled, size).otherwise(0)).alias("max_rows_per_key"),
         )
     )
 
 
+def count_violations(rows: DataFrame, rules: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and named rule, the rows that break it, all in one pass.
+
+    A rule is a condition that sound rows meet. Rows for which it is null are not checked.
+    """
+    outcomes = [
+        F.struct(F.lit(name).alias("rule"), F.count(met).alias("checked_rows"), F.count_if(~met).alias("violations"))
+        for name, met in rules.items()
+    ]
+    return (
+        rows.groupBy(columns(by))
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(*columns(by), F.inline("outcomes"))
+        .withColumn("violation_percent", percent(F.col("violations"), F.col("checked_rows")))
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column with the table's rows and the column's exact nulls and distinct values."""
     profiles = [
@@ -98,24 +116,16 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def _tally(rows: DataFrame) -> DataFrame:
     """One row: all rows, the different ones, and each column's nulls."""
-    values = [_comparable(field).alias(f"value_{place}") for place, field in enumerate(rows.schema)]
-
-    def copies_where(condition: str) -> str:
-        return f"coalesce(sum(copies) FILTER (WHERE {condition}), 0)"
-
-    nulls = ", ".join(copies_where(f"value_{place} IS NULL") for place in range(len(values)))
+    bits_by_mask, null_counts = defaultdict(list), []
+    for place, name in enumerate(rows.columns):
+        mask, bit = divmod(place, _BITS_PER_MASK)
+        bits_by_mask[f"nulls_{mask}"].append(f"if({quoted(name)} IS NULL, {1 << bit}L, 0L)")
+        null_counts.append(f"coalesce(sum(copies * getbit(nulls_{mask}, {bit})), 0)")
+    compared = fingerprint(rows.schema) | {mask: F.expr(" | ".join(bits)) for mask, bits in bits_by_mask.items()}
     return (
-        rows.groupBy(values)
+        rows.groupBy(*(value.alias(name) for name, value in compared.items()))
         .agg(F.count("*").alias("copies"))
-        .selectExpr(f"{copies_where('true')} AS total", "count(*) AS different", f"array({nulls}) AS nulls")
+        .selectExpr(
+            "coalesce(sum(copies), 0) AS total", "count(*) AS different", f"array({', '.join(null_counts)}) AS nulls"
+        )
     )
-
-
-def _comparable(field: StructField) -> Column:
-    """A stand-in that can be grouped by, is null where the column is, and equal where it is equal."""
-    value = column(field.name)
-    if isinstance(field.dataType, VariantType):
-        return F.to_json(value)
-    if isinstance(field.dataType, StringType):
-        return F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(F.sha2(value, 512))
-    return value

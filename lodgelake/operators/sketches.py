@@ -9,11 +9,13 @@ from lodgelake.functions.columns import all_filled, column, columns
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is a six-sigma event.
 _REGISTER_BITS = 14
+# Sketches of a whole table are merged in this many groups first, so that no task takes one from every input split.
+_MERGE_GROUPS = 256
 
 
 def distinct_sketch(*names: str) -> Column:
     """Aggregate a HyperLogLog sketch of the distinct combinations of columns, skipping those with a null."""
-    return F.hll_sketch_agg(F.when(all_filled(names), F.xxhash64(*columns(names))), _REGISTER_BITS)
+    return F.hll_sketch_agg(_hash(*names), _REGISTER_BITS)
 
 
 def merged_estimate(sketch: str) -> Column:
@@ -23,15 +25,21 @@ def merged_estimate(sketch: str) -> Column:
 
 def approx_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its exact number of values and an estimate of the different ones."""
+    slots = {f"value_{place}": name for place, name in enumerate(rows.columns)}
+    hashes = rows.select(_merge_group(), *(_hash(name).alias(slot) for slot, name in slots.items()))
+    partial = hashes.groupBy("merge_group").agg(
+        *(F.count(slot).alias(f"{slot}_count") for slot in slots),
+        *(F.hll_sketch_agg(slot, _REGISTER_BITS).alias(slot) for slot in slots),
+    )
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("filled_values"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            F.coalesce(F.sum(f"{slot}_count"), F.lit(0)).alias("filled_values"),
+            merged_estimate(slot).alias("distinct_estimate"),
         )
-        for name in rows.columns
+        for slot, name in slots.items()
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return partial.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def heavy_hitters(rows: DataFrame, name: str, share: float, error: float) -> DataFrame:
@@ -45,10 +53,23 @@ def heavy_hitters(rows: DataFrame, name: str, share: float, error: float) -> Dat
     # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
     counters = math.ceil(8 / error)
     candidates = min(counters, math.ceil(1 / (share - error)))
-    top = F.call_function("approx_top_k", column(name), F.lit(candidates), F.lit(counters))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     return (
-        rows.agg(top.alias("top"), F.count("*").alias("total_rows"))
+        rows.select(_merge_group(), column(name).alias("item"))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"), F.count("*").alias("rows"))
+        # Grouping by a constant gives no row for an empty table, for which there is no sketch to estimate from.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top"), "total_rows")
         .where(F.col("count") >= (share - error / 2) * F.col("total_rows"))
         .select(F.col("item").alias(name), F.col("count").alias("estimate"), "total_rows")
     )
+
+
+def _hash(*names: str) -> Column:
+    return F.when(all_filled(names), F.xxhash64(*columns(names)))
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")

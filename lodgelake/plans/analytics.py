@@ -32,6 +32,26 @@ def top_rooms_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.top_rooms(read_table(spark, data_dir, "silver_offers"))
 
 
+def site_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking site's share of the bookings and revenue of each check-in month."""
+    return revenue.by_site(read_table(spark, data_dir, "silver_offers"))
+
+
+def revenue_by_hotel_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue with one row per hotel, however often it was renamed or relisted."""
+    return revenue.by_hotel_group(read_table(spark, data_dir, "silver_offers"))
+
+
+def revenue_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's revenue with and without its impossible or wildly unusual prices."""
+    return prices.outlier_impact(read_table(spark, data_dir, "silver_offers"))
+
+
+def sold_out_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each hotel was sold out in each check-in month, which bookings alone do not show."""
+    return demand.sold_out(read_table(spark, data_dir, "crawl_pages"))
+
+
 def calendar_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per hotel with years kept apart and empty months filled."""
     return demand.on_calendar(read_table(spark, data_dir, "silver_offers"))
@@ -59,7 +79,14 @@ def site_price_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakfast_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hotel charges for breakfast, from otherwise identical offers."""
-    return prices.breakfast_markup(read_table(spark, data_dir, "silver_offers"))
+    offers = read_table(spark, data_dir, "silver_offers")
+    return prices.terms_markup(offers, "room_type_breakfast", better="Breakfast included", basic="Room only")
+
+
+def refund_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hotel charges for free cancellation, from otherwise identical offers."""
+    offers = read_table(spark, data_dir, "silver_offers")
+    return prices.terms_markup(offers, "room_type_cancellation", better="Free cancellation", basic="Non-refundable")
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +94,11 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.offer_changes(read_table(spark, data_dir, "offer_rows"))
 
 
+def hotel_retention_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the hotels that each delivery brought first the crawler still covers later."""
+    return deliveries.hotel_retention(read_table(spark, data_dir, "offer_rows"))
+
+
 def hotel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that split one hotel across gold rows, and the name to report it under."""
     return hotels.name_history(read_table(spark, data_dir, "silver_offers"))

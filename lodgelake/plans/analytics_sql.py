@@ -1,6 +1,20 @@
 """What the plans in `analytics` return, in DuckDB SQL."""
 
-from lodgelake.plans.shared_sql import CRAWL_DAY, LEAD, OFFER, OFFER_KEY, PRICE, demand, filled, revenue, rooms, whole
+from lodgelake.plans.shared_sql import (
+    CRAWL_DAY,
+    LEAD,
+    OFFER,
+    OFFER_KEY,
+    PRICE,
+    demand,
+    filled,
+    read_date,
+    read_instant,
+    read_whole,
+    revenue,
+    rooms,
+    whole,
+)
 
 _VALID_PRICE = "(isfinite(room_type_price) AND room_type_price > 0)"
 _REVENUE = whole(f"sum({PRICE})")
@@ -31,7 +45,8 @@ REVENUE_BY_PERIOD = " UNION ALL BY NAME ".join(
 )
 
 TOP_ROOMS_PER_HOTEL = f"""
-SELECT hotel_id, (row_number() OVER (PARTITION BY hotel_id ORDER BY revenue DESC NULLS LAST, room_name))::INTEGER AS place,
+SELECT hotel_id,
+    (row_number() OVER (PARTITION BY hotel_id ORDER BY revenue DESC NULLS LAST, room_name))::INTEGER AS place,
     room_name, bookings, revenue, {whole("sum(total) OVER (PARTITION BY hotel_id)")} AS hotel_revenue
 FROM (
     SELECT hotel_id, room_type_name AS room_name, count(*) AS bookings, {_REVENUE} AS revenue, sum({PRICE}) AS total
@@ -40,6 +55,32 @@ FROM (
 QUALIFY place <= 3
 """
 
+SITE_MARKET_SHARE = f"""
+SELECT *, 100 * bookings / sum(bookings) OVER (PARTITION BY month_start) AS booking_percent,
+    100 * revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY month_start), 0) AS revenue_percent
+FROM (
+    SELECT date_trunc('month', checkin_date)::DATE AS month_start, ota, count(DISTINCT hotel_id) AS hotels,
+        count(*) AS bookings, {_REVENUE} AS revenue
+    FROM silver_offers WHERE checkin_date IS NOT NULL GROUP BY ALL
+)
+"""
+
+SOLD_OUT_RATE = f"""
+WITH typed_pages AS (
+    SELECT {read_whole("record.hotel_id")} AS hotel_id, {read_date("record.checkin_date")} AS night, record.ota AS ota,
+        {read_instant("record.crawled_date")} AS crawled, coalesce(len(record.room_type), 0) AS rooms
+    FROM crawl_pages
+), visits AS (
+    SELECT hotel_id, night, crawled, max(rooms) = 0 AS sold_out,
+        row_number() OVER (PARTITION BY hotel_id, night ORDER BY crawled DESC, max(rooms) DESC) = 1 AS is_last
+    FROM typed_pages WHERE {filled(["hotel_id", "night", "ota", "crawled"])} GROUP BY hotel_id, night, ota, crawled
+)
+SELECT hotel_id, date_trunc('month', night)::DATE AS month_start, count(DISTINCT night) AS nights,
+    count(*) FILTER (sold_out AND is_last) AS sold_out_nights, count(*) AS visits,
+    count(*) FILTER (sold_out) AS sold_out_visits, 100 * sold_out_visits / count(*) AS sold_out_percent
+FROM visits GROUP BY 1, 2
+"""
+
 CALENDAR_DEMAND = """
 WITH booked AS (
     SELECT hotel_id, date_trunc('month', checkin_date)::DATE AS month_start, count(*) AS found
@@ -79,6 +120,15 @@ FROM silver_offers LEFT JOIN medians ON hotel = hotel_id AND room IS NOT DISTINC
 WHERE reason IS NOT NULL
 """
 
+REVENUE_WITHOUT_OUTLIERS = f"""
+WITH priced AS (SELECT hotel_id, room_type_price FROM silver_offers WHERE room_type_price IS NOT NULL),
+    plausible AS (FROM priced EXCEPT ALL SELECT hotel_id, room_type_price FROM ({PRICE_OUTLIERS}))
+SELECT hotel_id, priced_rows, priced_rows - coalesce(plausible_rows, 0) AS outlier_rows, revenue, plausible_revenue
+FROM (SELECT hotel_id, count(*) AS priced_rows, {_REVENUE} AS revenue FROM priced GROUP BY ALL)
+LEFT JOIN (SELECT hotel_id, count(*) AS plausible_rows, {_REVENUE} AS plausible_revenue FROM plausible GROUP BY ALL)
+    USING (hotel_id)
+"""
+
 OFFER_PRICE_HISTORY = f"""
 WITH instants AS (
     SELECT {OFFER}, crawled_date, min(room_type_price) AS price
@@ -110,20 +160,26 @@ WHERE a.ota < b.ota
 GROUP BY ALL
 """
 
-BREAKFAST_PREMIUM = f"""
-WITH crawls AS (
-    SELECT hotel_id, ota, checkin_date, crawled_date, room_type_name, room_type_cancellation,
-        min({PRICE}) FILTER (lower(room_type_breakfast) = 'breakfast included') AS included,
-        min({PRICE}) FILTER (lower(room_type_breakfast) = 'room only') AS room_only
-    FROM silver_offers
-    WHERE {filled([*OFFER_KEY, "crawled_date"])} AND {_VALID_PRICE}
-        AND length(room_type_breakfast) = strlen(room_type_breakfast)
-    GROUP BY ALL
-)
-SELECT hotel_id, count(*) AS pairs, avg(included) AS avg_with, avg(room_only) AS avg_without,
-    avg_with / avg_without AS premium_ratio
-FROM crawls WHERE included IS NOT NULL AND room_only IS NOT NULL GROUP BY hotel_id
-"""
+
+def _premium(term: str, better: str, basic: str) -> str:
+    return f"""
+    WITH crawls AS (
+        SELECT {", ".join(name for name in OFFER_KEY if name != term)}, crawled_date,
+            min({PRICE}) FILTER (lower({term}) = '{better}') AS better,
+            min({PRICE}) FILTER (lower({term}) = '{basic}') AS basic
+        FROM silver_offers
+        WHERE {filled([*OFFER_KEY, "crawled_date"])} AND {_VALID_PRICE} AND length({term}) = strlen({term})
+        GROUP BY ALL
+    )
+    SELECT hotel_id, count(*) AS pairs, avg(better) AS avg_with, avg(basic) AS avg_without,
+        avg_with / avg_without AS premium_ratio
+    FROM crawls WHERE better IS NOT NULL AND basic IS NOT NULL GROUP BY hotel_id
+    """
+
+
+BREAKFAST_PREMIUM = _premium("room_type_breakfast", "breakfast included", "room only")
+
+REFUND_PREMIUM = _premium("room_type_cancellation", "free cancellation", "non-refundable")
 
 DELIVERY_DIFF = f"""
 WITH steps AS (
@@ -143,6 +199,17 @@ FULL JOIN (SELECT later, {OFFER}, price AS new_price FROM prices JOIN steps ON d
 GROUP BY ALL
 """
 
+HOTEL_RETENTION_BY_DELIVERY = """
+WITH firsts AS (
+    SELECT hotel_id, min(delivered_on) AS first_delivered_on FROM offer_rows WHERE hotel_id IS NOT NULL GROUP BY ALL
+)
+SELECT first_delivered_on, delivered_on, count(DISTINCT hotel_id) AS hotels, cohort_size,
+    100 * hotels / cohort_size AS retained_percent
+FROM offer_rows JOIN firsts USING (hotel_id)
+JOIN (SELECT first_delivered_on, count(*) AS cohort_size FROM firsts GROUP BY ALL) USING (first_delivered_on)
+GROUP BY first_delivered_on, delivered_on, cohort_size
+"""
+
 HOTEL_NAME_HISTORY = """
 SELECT *, count(*) OVER (PARTITION BY hotel_id) AS name_count,
     first_value(hotel_name) OVER (
@@ -170,6 +237,16 @@ FROM (SELECT hotel_id, min(other) AS group_id FROM reachable GROUP BY ALL)
 JOIN (SELECT hotel_id, count(*) AS bookings FROM silver_offers GROUP BY ALL) USING (hotel_id)
 """
 
+REVENUE_BY_HOTEL_GROUP = f"""
+WITH grouped AS (
+    SELECT *, count(*) OVER (PARTITION BY group_id, hotel_name) AS name_bookings
+    FROM silver_offers JOIN ({HOTEL_IDENTITY_GROUPS}) USING (hotel_id)
+)
+SELECT group_id, group_size, first(hotel_name ORDER BY name_bookings DESC, hotel_name) AS group_name,
+    count(*) AS bookings, {_REVENUE} AS revenue
+FROM grouped GROUP BY ALL
+"""
+
 CRAWL_GAPS = f"""
 SELECT *, lead(last_seen) OVER (PARTITION BY hotel_id ORDER BY last_seen) AS next_seen,
     date_diff('day', last_seen, coalesce(next_seen, max(last_seen) OVER ()))::INTEGER AS gap_days

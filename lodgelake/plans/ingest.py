@@ -5,28 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from lodgelake.jobs import silver
+from lodgelake.jobs.quarantine import quarantine, repair
 from lodgelake.offers import OFFER_RULES, flat_rooms, typed_offers
 from lodgelake.operators.cleaning import Cleaning, CleaningRules
 from lodgelake.operators.frames import align
 from lodgelake.operators.quality import column_profile
+from lodgelake.plans.inputs import landing_folder
 from lodgelake.reports import deliveries
 from lodgelake.schemas import DELIVERY, OFFERS, SILVER
-from lodgelake.sources.datasets import read_table, table_path
-from lodgelake.sources.replay import restore_landing
+from lodgelake.sources.datasets import read_table
 from lodgelake.sources.warehouse import trial_warehouse
 
 
 def latest_file_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after loading the newest JSON file of the landing folder; dropped columns are null."""
-    with trial_warehouse(spark) as warehouse:
-        silver.load_newest_file(restore_landing(spark, table_path(data_dir, "landing_files")), warehouse)
+    with trial_warehouse(spark) as warehouse, landing_folder(spark, data_dir) as landing:
+        silver.load_newest_file(landing, warehouse)
         return align(warehouse.silver.table(silver.SILVER_TABLE).read(), OFFERS)
 
 
 def backfill_folder_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after loading every readable JSON file of the landing folder; dropped columns are null."""
-    with trial_warehouse(spark) as warehouse:
-        silver.backfill(restore_landing(spark, table_path(data_dir, "landing_files")), warehouse)
+    with trial_warehouse(spark) as warehouse, landing_folder(spark, data_dir) as landing:
+        silver.backfill(landing, warehouse)
         return align(warehouse.silver.table(silver.SILVER_TABLE).read(), OFFERS)
 
 
@@ -63,10 +64,17 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that lose a value in conversion, and list the unreadable texts per column."""
     with trial_warehouse(spark) as warehouse:
-        _, quarantined = silver.quarantine(read_table(spark, data_dir, "crawl_pages"), warehouse)
+        _, quarantined = quarantine(read_table(spark, data_dir, "crawl_pages"), warehouse)
         return deliveries.unreadable_values(quarantined.read())
 
 
+def repair_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined rows won back by reading spellings like '1,200', '#111' or '24/02/2019'."""
+    with trial_warehouse(spark) as warehouse:
+        _, quarantined = quarantine(read_table(spark, data_dir, "crawl_pages"), warehouse)
+        return repair(quarantined.read(), warehouse).read()
+
+
 def overwrite_silver_merging_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite silver with the cleaned newest delivery, and profile each column with where it came from."""
     offers = read_table(spark, data_dir, "offer_rows")
@@ -97,8 +105,9 @@ def late_and_redelivered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same unnesting, conversion and cleaning on another data set: events with a JSON payload."""
+    """The same unnesting, conversion and cleaning on events with a JSON payload; dropped columns are null."""
     events = read_table(spark, data_dir, "events")
     members, rules = StructType().add("k", LongType()), CleaningRules(protected=("event_id",))
     with trial_warehouse(spark) as warehouse:
-        return silver.load_json_rows(events, "props", members, warehouse, "events", rules).read()
+        stored = silver.load_json_rows(events, "props", members, warehouse, "events", rules).read()
+    return align(stored, StructType([*events.drop("props").schema, *members]))

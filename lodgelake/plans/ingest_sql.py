@@ -1,5 +1,7 @@
 """What the plans in `ingest` return, in DuckDB SQL."""
 
+from functools import reduce
+
 from lodgelake.plans.shared_sql import (
     CONVERSIONS,
     CRAWL_DAY,
@@ -55,7 +57,8 @@ WITH RECURSIVE nodes (file_path, modified_at, path, node) AS (
 )
 SELECT substr(path, 2) AS field_path,
     CASE coalesce(json_type(node), 'NULL') WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+        WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+        ELSE 'number' END AS json_type,
     count(*) AS occurrences, count(DISTINCT file_path) AS files,
     min(modified_at) AS first_seen, max(modified_at) AS last_seen
 FROM nodes WHERE path <> '' GROUP BY ALL
@@ -94,6 +97,31 @@ SELECT column_name, raw_text, count(*) AS room_rows,
 FROM ({_LOST_VALUES}) GROUP BY ALL
 """
 
+
+def _rewritten(text: str, *steps: str) -> str:
+    return reduce(lambda inner, step: f"regexp_replace({inner}, {step})", steps, text) + f" AS {text}"
+
+
+_THOUSANDS = r"'^([1-9][0-9]{0,2}),([0-9]{3}([.][0-9]+)?)$', '\1\2'"
+_DECIMALS = r"'^([0-9]+),([0-9][0-9]?)$', '\1.\2'"
+_REWRITTEN = [
+    *(_rewritten(name, "'^#', ''") for name in ("hotel_id", "default_rank", "price_rank")),
+    _rewritten("review_count", "' reviews?$', ''", _THOUSANDS),
+    _rewritten("rating_count", "'/10$', ''", _DECIMALS),
+    _rewritten("checkin_date", r"'^(..)/(..)/(....)$', '\3-\2-\1'"),
+    _rewritten("crawled_date", r"'^(.{10})T(.{8})Z$', '\1 \2 +0000'"),
+    _rewritten("room_type_price", "'^€', ''", "' per night$', ''", _THOUSANDS, _DECIMALS),
+]
+_FAILING_COLUMNS = ", ".join(
+    f"CASE WHEN {name} IS NOT NULL AND ({converted}) IS NULL THEN '{name}' END"
+    for name, converted in CONVERSIONS.items()
+)
+REPAIR_QUARANTINED_ROWS = f"""
+WITH marked AS (SELECT *, concat_ws(',', {_FAILING_COLUMNS}) AS repaired_columns FROM ({PAGE_ROOMS})),
+    rewritten AS (SELECT * REPLACE ({", ".join(_REWRITTEN)}) FROM marked WHERE repaired_columns <> '')
+{typed(f"FROM rewritten WHERE concat_ws(',', {_FAILING_COLUMNS}) = ''")}
+"""
+
 _SNAPSHOT_COLUMN = f"""
 SELECT '@' AS column_name, '@' IN {SILVER_COLUMNS} AS declared,
     (SELECT coalesce(bool_and(keep_@), true) FROM flags) AS kept,

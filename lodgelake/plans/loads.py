@@ -1,5 +1,6 @@
 """Loads and merges into the gold tables, and audits of them."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,12 @@ from lodgelake.jobs.concurrency import concurrently
 from lodgelake.offers import mapped_offers
 from lodgelake.operators.frames import local_frame
 from lodgelake.operators.nulls import count_nulls
-from lodgelake.plans.inputs import all_gold_rows, copy_of_gold, copy_of_gold_table, stored_gold
+from lodgelake.plans.inputs import all_gold_rows, copy_of_gold, copy_of_gold_table, landing_folder, stored_gold
 from lodgelake.reports import audits
 from lodgelake.reports.gold import DEMAND_REPORT, REVENUE_REPORT, ROOMS_REPORT, GoldReport, side_by_side
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD, ROOMS
-from lodgelake.sources.datasets import read_table, table_path
-from lodgelake.sources.replay import restore_landing
-from lodgelake.sources.scratch import materialize
+from lodgelake.sources.datasets import read_table
+from lodgelake.sources.scratch import staged
 from lodgelake.sources.tables import Table, Written
 from lodgelake.sources.warehouse import trial_warehouse
 
@@ -36,14 +36,8 @@ ORDER_LINE_COLUMNS = {
 
 def latest_file_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scheduled run, from the newest landing file through silver; gives the rows appended to gold."""
-    with trial_warehouse(spark) as warehouse:
-        landing, tables = concurrently(
-            spark,
-            [
-                partial(restore_landing, spark, table_path(data_dir, "landing_files")),
-                partial(copy_of_gold, warehouse, data_dir),
-            ],
-        )
+    with trial_warehouse(spark) as warehouse, landing_folder(spark, data_dir) as landing:
+        tables = copy_of_gold(warehouse, data_dir)
         run = runs.run_scheduled(landing, warehouse)
         if run is None:
             return all_gold_rows(tables).where(F.lit(False))
@@ -148,7 +142,9 @@ def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         return current.read().drop(incremental.SEASON)
 
 
-def gold_reports_for_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_reports_for_suppliers(
+    spark: SparkSession, data_dir: str, mapping: Mapping[str, str] = ORDER_LINE_COLUMNS
+) -> DataFrame:
     """The three gold reports on another data set, order lines per supplier."""
     lines = (
         read_table(spark, data_dir, "lineitem")
@@ -156,9 +152,9 @@ def gold_reports_for_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(read_table(spark, data_dir, "supplier"), F.col("l_suppkey") == F.col("s_suppkey"))
         .where(F.col("s_name").isNotNull())
     )
-    with trial_warehouse(spark) as warehouse:
+    with trial_warehouse(spark) as warehouse, staged(mapped_offers(lines, mapping), "order-lines") as offers:
         tables = gold.gold_tables(warehouse)
-        gold.replace_all(materialize(mapped_offers(lines, ORDER_LINE_COLUMNS), "order-lines"), tables)
+        gold.replace_all(offers, tables)
         return all_gold_rows(tables)
 
 

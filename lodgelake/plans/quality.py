@@ -1,5 +1,7 @@
 """Cleaning, and reports on the quality of the tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from lodgelake.operators import cleaning, nulls
 from lodgelake.operators.frames import align, stack
 from lodgelake.operators.quality import audit_keys, sweep
 from lodgelake.plans.inputs import offer_columns
-from lodgelake.reports.audits import cleaning_loss
+from lodgelake.reports.audits import cleaning_loss, implausible_values
 from lodgelake.reports.gold import GOLD_REPORTS
 from lodgelake.schemas import DELIVERY, OFFERS
 from lodgelake.sources.datasets import read_table, table_path
@@ -44,6 +46,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return nulls.null_profile(offer_columns(spark, data_dir), (0, OFFER_RULES.threshold), "offer_rows")
 
 
+def null_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which offer columns lie above the cleaning threshold, which below it, and which have no nulls."""
+    return nulls.null_status(offer_columns(spark, data_dir), OFFER_RULES.threshold)
+
+
 def drop_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All offer rows, stored without the columns that are too often null; these are shown as null."""
     offers = read_table(spark, data_dir, "offer_rows")
@@ -81,6 +88,11 @@ def cleaning_loss_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_loss(offer_columns(spark, data_dir))
 
 
+def offer_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the filled but impossible values: prices, occupancies, ratings, ranks, dates and blank text."""
+    return implausible_values(read_table(spark, data_dir, "offer_rows"))
+
+
 def fill_from_earlier_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's reviews, rating and ranks, with gaps filled from the hotel's earlier crawls on that site."""
     return fill_sparse_columns(read_table(spark, data_dir, "offer_rows"))
@@ -105,7 +117,7 @@ def database_quality_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         return sweep_layers(warehouse, "silver", "gold")
 
 
-def shared_tables_quality_sweep(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = OTHER_TABLES) -> DataFrame:
+def shared_tables_quality_sweep(spark: SparkSession, data_dir: str, tables: Sequence[str] = OTHER_TABLES) -> DataFrame:
     """Nulls and duplicate rows of tables that have nothing to do with hotels, long texts and lists included."""
     findings = sweep(spark, {"shared": {name: read_table(spark, data_dir, name) for name in tables}})
     return findings.drop("layer", "has_nulls", "duplicate_percent")

@@ -1,6 +1,7 @@
 """What the plans in `quality` return, in DuckDB SQL."""
 
 from lodgelake.plans.shared_sql import (
+    CRAWL_DAY,
     OFFER_COLUMNS,
     PRICE,
     SPARSE_COLUMNS,
@@ -52,6 +53,18 @@ FROM (
 )
 """
 
+NULL_STATUS = f"""
+SELECT bucket, count(column_name)::INTEGER AS column_count,
+    coalesce(string_agg(column_name, ',' ORDER BY list_position({list(OFFER_COLUMNS)}, column_name)), '')
+        AS column_names,
+    max(coalesce(null_percent, 0)) FILTER (column_name IS NOT NULL) AS max_null_percent,
+    CASE WHEN column_count = 0 OR bucket = 'none' THEN 'ok' WHEN bucket = 'above' THEN 'warning' ELSE 'info' END
+        AS status
+FROM (SELECT unnest(['above', 'below', 'none']) AS bucket)
+LEFT JOIN (FROM ({NULL_PROFILE}) WHERE threshold = 10) USING (bucket)
+GROUP BY bucket
+"""
+
 DROP_NULL_COLUMNS = f"SELECT {kept_values()}, delivered_on FROM ({flagged('FROM offer_rows')})"
 
 DROP_NULL_ROWS = f"""
@@ -69,7 +82,7 @@ NULL_THRESHOLD_TRADEOFF = " UNION ALL ".join(
         concat_ws(',', {each("CASE WHEN NOT bool_and(keep_@) THEN '@' END", OFFER_COLUMNS)}) AS dropped_columns,
         count(*) FILTER (complete) AS complete_rows, count(DISTINCT {_KEPT_ROW}) FILTER (complete) AS clean_rows,
         100 * clean_rows / nullif(count(*), 0) AS kept_percent
-    FROM ({flagged("FROM offer_rows", limit=str(threshold))})
+    FROM ({flagged("FROM offer_rows", limit=threshold)})
     """
     for threshold in (0, 1, 5, 10, 15, 25, 100)
 )
@@ -89,6 +102,25 @@ SELECT hotel_id, count(*) AS rows_in, count(*) FILTER (NOT complete) AS lost_to_
 FROM ({flagged("FROM offer_rows")}) GROUP BY 1
 """
 
+_VIOLATIONS = {
+    "price_above_zero": "NOT isfinite(room_type_price) OR room_type_price <= 0",
+    "occupancy_above_zero": "room_type_occupancy <= 0",
+    "rating_from_0_to_10": "isnan(rating_count) OR rating_count < 0 OR rating_count > 10",
+    "ranks_from_one": "least(default_rank, price_rank) < 1",
+    "checkin_not_before_crawl": f"checkin_date < {CRAWL_DAY}",
+    "crawl_not_after_delivery": f"{CRAWL_DAY} > delivered_on",
+    "hotel_name_not_blank": "regexp_full_match(hotel_name, ' *')",
+    "breakfast_not_blank": "regexp_full_match(room_type_breakfast, ' *')",
+}
+OFFER_RULE_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT delivered_on, '{rule}' AS rule, count({broken}) AS checked_rows, count(*) FILTER ({broken}) AS violations,
+        100 * violations / nullif(checked_rows, 0) AS violation_percent
+    FROM offer_rows GROUP BY delivered_on
+    """
+    for rule, broken in _VIOLATIONS.items()
+)
+
 FILL_FROM_EARLIER_CRAWLS = f"""
 WITH crawls AS (
     SELECT hotel_id, ota, crawled_date, {each("max(@) FILTER (NOT isnan(@::DOUBLE)) AS own_@", SPARSE_COLUMNS)}

@@ -110,7 +110,7 @@ def typed(rooms: str) -> str:
 
 
 def flagged(
-    rows: str, names: Sequence[str] = OFFER_COLUMNS, protected: Sequence[str] = PROTECTED, by: str = "", limit: str = "10"
+    rows: str, names: Sequence[str] = OFFER_COLUMNS, protected: Sequence[str] = PROTECTED, by: str = "", limit: int = 10
 ) -> str:
     """The rows with a flag `keep_<name>` for each column, and `complete` if no kept column is null."""
     scope = f"OVER (PARTITION BY {by})" if by else "OVER ()"
@@ -138,8 +138,8 @@ def revenue(silver: str, price: str = PRICE, by: str = "") -> str:
 def demand(silver: str, by: str = "") -> str:
     return f"""
     SELECT hotel_id, hotel_name, bookings, month, quarter, printf('%02d', month) || '_' || quarter AS month_quarter,
-        bookings - lag(bookings, 1, 0) OVER (PARTITION BY hotel_id {by and ","} {by} ORDER BY month NULLS FIRST, hotel_name)
-            AS demand, {by}
+        bookings - lag(bookings, 1, 0)
+            OVER (PARTITION BY hotel_id {by and ","} {by} ORDER BY month NULLS FIRST, hotel_name) AS demand, {by}
     FROM (
         SELECT hotel_id, hotel_name, count(*)::INTEGER AS bookings, month(checkin_date)::INTEGER AS month,
             'Q' || coalesce(quarter(checkin_date), 4) AS quarter, {by}

@@ -1,4 +1,4 @@
-"""Audits of what cleaning and loading do to the hotels."""
+"""Audits of what cleaning and loading do to the hotels, and of what they let through."""
 
 from collections.abc import Mapping
 
@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import all_filled
-from lodgelake.functions.numbers import finite, rounded
+from lodgelake.functions.dates import lead_days, utc_date
+from lodgelake.functions.fingerprints import fingerprint
+from lodgelake.functions.numbers import finite, is_positive, rounded
 from lodgelake.offers import OFFER_RULES
 from lodgelake.operators.cleaning import CleaningRules
 from lodgelake.operators.frames import local_frame, stack
 from lodgelake.operators.nulls import count_nulls
+from lodgelake.operators.quality import count_violations
 from lodgelake.reports.gold import GOLD_REPORTS
-from lodgelake.schemas import HOTEL_KEY
+from lodgelake.schemas import DELIVERY, HOTEL_KEY
 
 
 def cleaning_loss(offers: DataFrame, rules: CleaningRules = OFFER_RULES) -> DataFrame:
@@ -20,7 +23,8 @@ def cleaning_loss(offers: DataFrame, rules: CleaningRules = OFFER_RULES) -> Data
     kept = rules.kept(count_nulls(offers))
     complete, copies = F.col("complete"), F.col("copies")
     # Blanking the incomplete rows folds those of a hotel into one before the shuffle.
-    compared = [F.when(complete, F.col(name)).alias(name) for name in kept if name != "hotel_id"]
+    halves = fingerprint(offers.schema[name] for name in kept)
+    compared = [F.when(complete, half).alias(name) for name, half in halves.items()]
     lost_price = F.when(~complete, finite(F.col("room_type_price")))
     return (
         offers.withColumn("complete", all_filled(kept))
@@ -37,6 +41,21 @@ def cleaning_loss(offers: DataFrame, rules: CleaningRules = OFFER_RULES) -> Data
     )
 
 
+def implausible_values(offers: DataFrame) -> DataFrame:
+    """Per delivery and rule, the values that are filled, and so survive cleaning, but cannot be right."""
+    rules = {
+        "price_above_zero": is_positive(F.col("room_type_price")),
+        "occupancy_above_zero": F.col("room_type_occupancy") > 0,
+        "rating_from_0_to_10": F.col("rating_count").between(0, 10),
+        "ranks_from_one": F.least("default_rank", "price_rank") >= 1,
+        "checkin_not_before_crawl": lead_days() >= 0,
+        "crawl_not_after_delivery": utc_date(F.col("crawled_date")) <= F.col(DELIVERY),
+        "hotel_name_not_blank": F.trim("hotel_name") != "",
+        "breakfast_not_blank": F.trim("room_type_breakfast") != "",
+    }
+    return count_violations(offers, rules, [DELIVERY])
+
+
 def load_guards(offers: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
     """For each report and each rule of "insert if absent": the rows it would load, hold back or double.
 

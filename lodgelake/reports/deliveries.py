@@ -116,3 +116,21 @@ def offer_changes(offers: DataFrame) -> DataFrame:
         .groupBy(F.col("compared_on").alias(DELIVERY), "hotel_id")
         .agg(*(F.count_if(change).alias(name) for name, change in changes.items()))
     )
+
+
+def hotel_retention(offers: DataFrame) -> DataFrame:
+    """Of the hotel ids that each delivery brought first, how many every later delivery still had.
+
+    Both windows hold at most one row for each delivery.
+    """
+    cohort = Window.partitionBy("first_delivered_on")
+    return (
+        offers.where(F.col("hotel_id").isNotNull())
+        .select("hotel_id", DELIVERY)
+        .distinct()
+        .withColumn("first_delivered_on", F.min(DELIVERY).over(Window.partitionBy("hotel_id")))
+        .groupBy("first_delivered_on", DELIVERY)
+        .agg(F.count("*").alias("hotels"))
+        .withColumn("cohort_size", F.max("hotels").over(cohort))
+        .withColumn("retained_percent", percent(F.col("hotels"), F.col("cohort_size")))
+    )

@@ -1,11 +1,14 @@
-"""Demand over the calendar and over the time before check-in."""
+"""Demand over the calendar, over the time before check-in, and beyond what hotels had to offer."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import all_filled
 from lodgelake.functions.dates import lead_days, month_number, month_start
-from lodgelake.functions.numbers import finite
+from lodgelake.functions.numbers import finite, percent
+from lodgelake.operators.conform import conform
+from lodgelake.operators.nested import unnest
+from lodgelake.schemas import OFFERS
 
 
 def on_calendar(offers: DataFrame) -> DataFrame:
@@ -41,3 +44,33 @@ def by_lead_week(offers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("bookings"), F.avg(finite(F.col("room_type_price"))).alias("avg_price"))
         .withColumn("cumulative_share", seen_by_then / F.sum("bookings").over(hotel))
     )
+
+
+def sold_out(pages: DataFrame) -> DataFrame:
+    """Per hotel and check-in month, how often visits found no room, and the nights that ended so.
+
+    Sold-out pages give no silver row, so gold shows the highest demand as none at all. A visit counts
+    once however often it was delivered. A night ended sold out if its last visit on any site was.
+    """
+    visit = ["hotel_id", "checkin_date", "ota", "crawled_date"]
+    has_rooms, crawled = F.col("has_rooms"), F.col("crawled_date")
+    return (
+        conform(unnest(pages, "record"), OFFERS)
+        .where(all_filled(visit))
+        .groupBy(visit)
+        .agg(F.bool_or(F.coalesce(F.array_size("room_type"), F.lit(0)) > 0).alias("has_rooms"))
+        .groupBy("hotel_id", "checkin_date")
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if(~has_rooms).alias("sold_out_visits"),
+            F.max(F.when(has_rooms, crawled)).eqNullSafe(F.max(crawled)).alias("ended_open"),
+        )
+        .groupBy("hotel_id", F.trunc("checkin_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("nights"),
+            F.count_if(~F.col("ended_open")).alias("sold_out_nights"),
+            F.sum("visits").alias("visits"),
+            F.sum("sold_out_visits").alias("sold_out_visits"),
+        )
+        .withColumn("sold_out_percent", percent(F.col("sold_out_visits"), F.col("visits")))
+    )

@@ -106,17 +106,18 @@ class GoldReport:
 
     def missing_from(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
         """The rows that a load would add to `stored`."""
-        return self._finish(absent(self.totals(offers, ()), stored, self.guard))
+        return self._finish(absent(self.totals(offers, ()), stored, self.guard, nullable=False))
 
     def first_seen(self, stored: DataFrame, snapshots: DataFrame, day: str) -> DataFrame:
         """The rows that loading each `day`'s snapshot in turn would add, found in one pass, with that day."""
-        unknown = absent(self.totals(snapshots, [day]), stored, self.guard)
+        unknown = absent(self.totals(snapshots, [day]), stored, self.guard, nullable=False)
         dated = unknown.withColumn("_first", F.min(day).over(Window.partitionBy(*self.guard)))
         return self._finish(dated.where(F.col(day) == F.col("_first")), day)
 
     def _finish(self, totals: DataFrame, *by: str) -> DataFrame:
         derived = self.derived(by)
-        return totals.select(*(derived[name].alias(name) if name in derived else name for name in self.schema.names), *by)
+        shown = [derived[name].alias(name) if name in derived else name for name in self.schema.names]
+        return totals.select(*shown, *by)
 
 
 REVENUE_REPORT = GoldReport("revenue", REVENUE, HOTEL_KEY, HOTEL_KEY, revenue_totals, lambda by: {})

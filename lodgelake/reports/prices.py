@@ -1,11 +1,13 @@
-"""Prices compared within a room, over time, between sites and between breakfast terms."""
+"""Prices compared within a room, over time, between sites and between terms."""
+
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import all_filled
 from lodgelake.functions.dates import utc_date
-from lodgelake.functions.numbers import is_finite, is_positive
+from lodgelake.functions.numbers import finite, is_finite, is_positive, rounded
 from lodgelake.offers import price_observations
 from lodgelake.operators.joins import lookup
 from lodgelake.operators.ordering import lower_median
@@ -16,16 +18,39 @@ from lodgelake.sources.scratch import materialize
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
-def outliers(offers: DataFrame, factor: float = 5) -> DataFrame:
-    """Rows whose price is 'invalid', or more than `factor` times above ('high') or below ('low') its room's median."""
+def judge_prices(offers: DataFrame, factor: float = 5) -> DataFrame:
+    """The rows with a price, with their room's `median_price` and the `reason`, if any, to doubt it.
+
+    A price is 'invalid', or more than `factor` times above ('high') or below ('low') the median.
+    """
     room = ["hotel_id", "room_type_name"]
     valid = is_positive(F.col("room_type_price"))
     medians = materialize(lower_median(offers.where(valid), room, "room_type_price", "median_price"), "medians")
     price, median = F.col("room_type_price").cast("double"), F.col("median_price").cast("double")
     reason = F.when(~valid, "invalid").when(price > median * factor, "high").when(price * factor < median, "low")
     priced = offers.where(F.col("room_type_price").isNotNull())
-    shown = priced.select("uniq_id", *room, "checkin_date", "crawled_date", "room_type_price")
-    return lookup(shown, medians, room, weight="value_count").withColumn("reason", reason).where("reason IS NOT NULL")
+    return lookup(priced, medians, room, weight="value_count").withColumn("reason", reason)
+
+
+def outliers(offers: DataFrame, factor: float = 5) -> DataFrame:
+    """The rows whose price `judge_prices` doubts."""
+    shown = offers.select("uniq_id", "hotel_id", "room_type_name", "checkin_date", "crawled_date", "room_type_price")
+    return judge_prices(shown, factor).where(F.col("reason").isNotNull())
+
+
+def outlier_impact(offers: DataFrame, factor: float = 5) -> DataFrame:
+    """Per hotel id, its revenue as gold reports it and as it would be without the doubted prices."""
+    price, is_plausible = finite(F.col("room_type_price")), F.col("reason").isNull()
+    return (
+        judge_prices(offers.select("hotel_id", "room_type_name", "room_type_price"), factor)
+        .groupBy("hotel_id")
+        .agg(
+            F.count("*").alias("priced_rows"),
+            F.count("reason").alias("outlier_rows"),
+            rounded(F.sum(price)).alias("revenue"),
+            rounded(F.sum(F.when(is_plausible, price))).alias("plausible_revenue"),
+        )
+    )
 
 
 def history(offers: DataFrame) -> DataFrame:
@@ -62,21 +87,24 @@ def site_parity(offers: DataFrame) -> DataFrame:
     )
 
 
-def breakfast_markup(offers: DataFrame) -> DataFrame:
-    """Per hotel, the mean prices of offers that one crawl showed both with and without breakfast."""
-    same_but_breakfast = [*(name for name in OFFER_KEY if name != "room_type_breakfast"), "crawled_date"]
+def terms_markup(offers: DataFrame, term: str, better: str, basic: str) -> DataFrame:
+    """Per hotel, the mean prices of offers that one crawl showed under both values of the column `term`.
+
+    The values are matched without regard to ASCII case. Each side's price is its lowest.
+    """
+    same_but_term = [*(name for name in OFFER_KEY if name != term), "crawled_date"]
 
-    def lowest(terms: str) -> Column:
+    def lowest(value: str) -> Column:
         # Unlike `lower`, this flag folds ASCII letters only.
-        return F.min(F.when(F.col("room_type_breakfast").rlike(rf"(?i)\A{terms}\z"), F.col("room_type_price")))
+        return F.min(F.when(F.col(term).rlike(rf"(?i)\A{re.escape(value)}\z"), F.col("room_type_price")))
 
     return (
-        offers.where(all_filled(same_but_breakfast) & is_positive(F.col("room_type_price")))
-        .groupBy(same_but_breakfast)
-        .agg(lowest("Breakfast included").alias("included"), lowest("Room only").alias("room_only"))
-        .where(all_filled(["included", "room_only"]))
+        offers.where(all_filled(same_but_term) & is_positive(F.col("room_type_price")))
+        .groupBy(same_but_term)
+        .agg(lowest(better).alias("better"), lowest(basic).alias("basic"))
+        .where(all_filled(["better", "basic"]))
         .groupBy("hotel_id")
-        .agg(F.count("*").alias("pairs"), F.avg("included").alias("avg_with"), F.avg("room_only").alias("avg_without"))
+        .agg(F.count("*").alias("pairs"), F.avg("better").alias("avg_with"), F.avg("basic").alias("avg_without"))
         .withColumn("premium_ratio", F.col("avg_with") / F.col("avg_without"))
     )
 

@@ -1,12 +1,14 @@
-"""Revenue seen by rank, by period and by room."""
+"""Revenue seen by rank, period, room, site and group of relisted hotels."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelake.functions.numbers import is_finite, rounded
+from lodgelake.functions.numbers import is_finite, percent, rounded
 from lodgelake.operators.ordering import rank_descending
 from lodgelake.operators.rollup import roll_up
 from lodgelake.reports.gold import REVENUE_REPORT, price_total
+from lodgelake.reports.hotels import identity_groups
+from lodgelake.schemas import HOTEL_KEY
 
 _PERIOD_LEVELS = {
     "hotel_quarter": ("hotel_id", "checkin_year", "checkin_quarter"),
@@ -50,3 +52,36 @@ def top_rooms(offers: DataFrame, places: int = 3) -> DataFrame:
         .join(hotels, "hotel_id")
         .select("hotel_id", "place", "room_name", "bookings", "revenue", "hotel_revenue")
     )
+
+
+def by_site(offers: DataFrame) -> DataFrame:
+    """Per check-in month and site, its hotels, bookings and revenue, and its percentage of the month's."""
+    month = Window.partitionBy("month_start")
+    bookings, revenue = F.col("bookings"), F.col("revenue").cast("double")
+    return (
+        offers.where(F.col("checkin_date").isNotNull())
+        .groupBy(F.trunc("checkin_date", "month").alias("month_start"), "ota")
+        .agg(
+            F.count_distinct("hotel_id").alias("hotels"),
+            F.count("*").alias("bookings"),
+            rounded(price_total()).alias("revenue"),
+        )
+        .withColumn("booking_percent", percent(bookings, F.sum(bookings).over(month)))
+        .withColumn("revenue_percent", percent(revenue, F.sum(revenue).over(month)))
+    )
+
+
+def by_hotel_group(offers: DataFrame) -> DataFrame:
+    """Bookings and revenue per hotel over all its ids and names, under its smallest id and most booked name."""
+    names = offers.groupBy(*HOTEL_KEY).agg(F.count("*").alias("bookings"), price_total().alias("total"))
+    return (
+        names.join(identity_groups(offers), "hotel_id")
+        .groupBy("group_id", "group_size", "hotel_name")
+        .agg(F.sum("bookings").alias("bookings"), F.sum("total").alias("total"))
+        .groupBy("group_id", "group_size")
+        .agg(
+            F.min_by("hotel_name", F.struct(-F.col("bookings"), "hotel_name")).alias("group_name"),
+            F.sum("bookings").alias("bookings"),
+            rounded(F.sum("total")).alias("revenue"),
+        )
+    )

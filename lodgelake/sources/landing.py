@@ -130,7 +130,8 @@ def _as_files(contents: DataFrame, folder: str) -> DataFrame:
 def _empty_files(scan: DataFrame, storage: Storage) -> DataFrame:
     """The files of zero bytes, which Spark lists but does not scan.
 
-    Without them, a run whose newest export came out empty would load an older one in its place.
+    Without them, a run whose newest export came out empty would load an older one in its place. Only
+    names are handled here, and Spark's file index holds all of those already.
     """
     spark = scan.sparkSession
     listed = local_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string")

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgelake.sources.landing import read_landing
-from lodgelake.sources.scratch import scratch_folder
+from lodgelake.sources.scratch import temporary_folder
 from lodgelake.sources.storage import Storage
 
 _WAVE = "replay_wave"
@@ -29,44 +30,45 @@ def replay_rows(rows: DataFrame, arrival: Column, waves: int) -> Iterator[str]:
 
     Yields the inbox after each part, for the caller to let its stream catch up.
     """
-    spark = rows.sparkSession
-    root = scratch_folder(spark, "replay")
-    storage = Storage(spark, root)
-    waiting, inbox = f"{root}/waiting", f"{root}/inbox.parquet"
-    storage.make_folder(inbox)
-    rows.withColumn(_WAVE, _wave(rows, arrival, waves)).write.parquet(waiting, partitionBy=_WAVE)
-    for wave in range(waves):
-        if storage.exists(f"{waiting}/{_WAVE}={wave}"):
-            storage.rename(f"{waiting}/{_WAVE}={wave}", f"{inbox}/wave-{wave}")
-            yield inbox
+    with temporary_folder(rows.sparkSession, "replay") as root:
+        storage = Storage(rows.sparkSession, root)
+        waiting, inbox = f"{root}/waiting", f"{root}/inbox.parquet"
+        storage.make_folder(inbox)
+        rows.withColumn(_WAVE, _wave(rows, arrival, waves)).write.parquet(waiting, partitionBy=_WAVE)
+        for wave in range(waves):
+            if storage.exists(f"{waiting}/{_WAVE}={wave}"):
+                storage.rename(f"{waiting}/{_WAVE}={wave}", f"{inbox}/wave-{wave}")
+                yield inbox
 
 
 def replay_landing(spark: SparkSession, packed: str, waves: int) -> Iterator[str]:
     """Deliver the files of a packed folder to a new landing location, oldest first, like `replay_rows`."""
     files = read_landing(spark, packed)
     arrival = F.unix_seconds("modified_at")
-    folder = _folder_for(files)
-    if folder is None:
-        yield from replay_rows(files, arrival, waves)
-        return
-    wave = _wave(files, arrival, waves)
-    for number in range(waves):
-        _write_files(files.where(wave == number), folder)
-        yield folder
+    with temporary_folder(spark, "landing") as folder:
+        if not _can_hold(folder, files):
+            yield from replay_rows(files, arrival, waves)
+            return
+        wave = _wave(files, arrival, waves)
+        for number in range(waves):
+            _write_files(files.where(wave == number), folder)
+            yield folder
 
 
-def restore_landing(spark: SparkSession, packed: str) -> str:
-    """Unpack a packed folder into scratch space and return the landing location to read.
+@contextmanager
+def unpacked_landing(spark: SparkSession, packed: str) -> Iterator[str]:
+    """Unpack a packed folder into scratch space for a `with` block, and give the landing location to read.
 
     Where that would lose something (an object store cannot set modification times, or a name is not a
-    plain one), the packed folder itself is returned, which the jobs read just as well.
+    plain one), it gives the packed folder itself, which the jobs read just as well.
     """
     files = read_landing(spark, packed)
-    folder = _folder_for(files)
-    if folder is None:
-        return packed
-    _write_files(files, folder)
-    return folder
+    with temporary_folder(spark, "landing") as folder:
+        if not _can_hold(folder, files):
+            yield packed
+            return
+        _write_files(files, folder)
+        yield folder
 
 
 def _wave(rows: DataFrame, arrival: Column, waves: int) -> Column:
@@ -76,16 +78,14 @@ def _wave(rows: DataFrame, arrival: Column, waves: int) -> Column:
     return sum((F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
 
 
-def _folder_for(files: DataFrame) -> str | None:
-    """A new scratch folder, if it can hold these files under their own names and times."""
-    spark = files.sparkSession
-    folder = scratch_folder(spark, "landing")
+def _can_hold(folder: str, files: DataFrame) -> bool:
+    """Whether the folder can hold these files under their own names and times."""
     plain = (
         F.col("file_path").rlike(_PLAIN_PATH)
         & F.unix_seconds("modified_at").between(1, _LAST_PLAIN_SECOND)
         & (F.col("modified_at") == F.date_trunc("millisecond", "modified_at"))
     )
-    return folder if Storage(spark, folder).mounted_path(folder) and files.where(~plain).isEmpty() else None
+    return Storage(files.sparkSession, folder).mounted_path(folder) is not None and files.where(~plain).isEmpty()
 
 
 def _write_files(files: DataFrame, folder: str) -> None:

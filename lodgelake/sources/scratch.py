@@ -1,7 +1,12 @@
-"""Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+"""Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+Writing rows there cuts their lineage in a way that survives lost executors. It also tells Spark their
+true size, so that a later join broadcasts them only if they are small.
+"""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,22 +16,30 @@ from lodgelake.sources.storage import Storage
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach. It lasts until the Spark application ends."""
     root = _shared_root(spark)
-    storage = Storage(spark, root)
-    folder = storage.qualified(f"{root}/lodgelake-{label}-{uuid.uuid4().hex}")
-    storage.make_temporary_folder(folder)
-    return folder
-
-
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Write rows to scratch space and read them back.
-
-    This cuts the lineage in a way that survives lost executors, and it tells Spark the true size of
-    the rows, so that a later join broadcasts them only if they are small.
-    """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Storage(spark, root).new_folder(root, f"lodgelake-{label}")
+
+
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A `scratch_folder` that lasts only until the `with` block ends."""
+    root = _shared_root(spark)
+    return Storage(spark, root).temporary_folder(root, f"lodgelake-{label}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and read them from scratch space until the Spark application ends."""
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Compute rows once and read them from scratch space until the `with` block ends."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield _written(rows, folder, partition_by)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:

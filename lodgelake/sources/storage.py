@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can reach, with the session's credentials."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -39,12 +43,22 @@ class Storage:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that must be new, and have it removed when the Spark application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
+    def new_folder(self, parent: str, label: str) -> str:
+        """Create a folder with a name of its own, which is removed when the Spark application ends."""
+        folder = self.qualified(f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Create a `new_folder` and remove it, and nothing else, when the `with` block ends."""
+        folder = self.new_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+            self._fs.cancelDeleteOnExit(self._path(folder))
 
     def rename(self, source: str, target: str) -> None:
         """Give a folder a name that is not taken yet."""

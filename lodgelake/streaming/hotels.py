@@ -73,7 +73,7 @@ def start_register(offers: DataFrame, known: DataFrame, register: Table, options
     known_ids = known.select("hotel_id").distinct().withColumn("kind", F.lit("new_name"))
 
     def add(batch: Batch) -> None:
-        unknown = absent(batch.rows.distinct(), stack([known, register.read()]), HOTEL_KEY)
+        unknown = absent(batch.rows.distinct(), stack([known, register.read()]), HOTEL_KEY, nullable=False)
         register.append(unknown.join(known_ids, "hotel_id", "left").fillna({"kind": "new_hotel"}), batch.load_id)
 
     return start_stream(offers.select(*HOTEL_KEY).where(all_filled(HOTEL_KEY)), add, options)

@@ -76,7 +76,9 @@ def start_null_monitor(
     return start_stream(counts.select(NULL_WINDOWS.schema.names), store, options, mode="update")
 
 
-def start_run_tracker(offers: DataFrame, runs: Table, options: StreamOptions, pause_minutes: int = 30) -> StreamingQuery:
+def start_run_tracker(
+    offers: DataFrame, runs: Table, options: StreamOptions, pause_minutes: int = 30
+) -> StreamingQuery:
     """Reconstruct each site's crawler runs, which a longer pause ends. A late row may join two runs.
 
     A session window would send all rows of the largest site to one task. Here the state is one row per

@@ -30,6 +30,11 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(sql, data_dir):
+    """The same result as a list of tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, data_dir).columns)))
+
+
 def assert_same_table(actual, expected):
     """The same columns, types and rows, in any order of rows. Only doubles may differ, in their last digits."""
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]

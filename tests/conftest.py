@@ -5,6 +5,7 @@ import pytest
 
 from lodgelake.session import build_session
 from lodgelake.sources.warehouse import trial_warehouse
+from tests.odd_data import OddRows, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -29,6 +31,18 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def folders(data_root, tmp_path_factory):
+    """Data folders by kind: three sizes of usual data, one full of awkward rows, and one without any rows."""
+    return {
+        "small": str(data_root / "sf0.001"),
+        "medium": str(data_root / "sf0.01"),
+        "large": str(data_root / "sf0.1"),
+        "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), **OddRows(seed=1).tables()),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def warehouse(spark):
     with trial_warehouse(spark) as empty:

@@ -108,7 +108,7 @@ class OddRows:
             "orders": [self._order(key) for key in range(12)],
             "lineitem": self._many(self._order_line, 300),
             "events": self._many(self._event, 300),
-            "documents": self._many(lambda: {"doc_id": 1, "text": self._pick(["", "x" * 999, "x" * 998 + "y"], 0.2)}, 9),
+            "documents": self._many(self._long_text, 9),
             "embeddings": self._many(self._embedding, 20),
         }
 
@@ -224,7 +224,8 @@ class OddRows:
         }
 
     def _event(self):
-        readable = ['{"k": 1}', '{"k": "-2.9"}', '{"k": 12345678.5}', f'{{"k": {LARGEST}}}', '{"a": {"k": 2}, "k": "+3"}']
+        readable = ['{"k": 1}', '{"k": "-2.9"}', '{"k": 12345678.5}', f'{{"k": {LARGEST}}}']
+        readable += ['{"a": {"k": 2}, "k": "+3"}']
         broken = ['{"k": 1', '{"k": 1} x', '[{"k": 1}]', '{"K": 1}', '{"k": true}', "{'k': 1}", "", '{"k": [1]}']
         return {
             "event_id": self._pick(range(5)),
@@ -235,6 +236,9 @@ class OddRows:
             "props": self._pick(readable, 0.01, [*broken, f'{{"k": {LARGEST + 1}}}'], 0.05),
         }
 
+    def _long_text(self):
+        return {"doc_id": 1, "text": self._pick(["", "x" * 999, "x" * 998 + "y"], 0.2)}
+
     def _embedding(self):
         vectors = [[], [None], [0.0, NAN], [-0.0, NAN], [1.0, 2.0], [2.0, 1.0]]
         return {"vec_id": 1, "embedding": self._pick(vectors, 0.1)}
