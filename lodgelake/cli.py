@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from lodgelake.jobs import gold, runs, silver
 from lodgelake.offers import OFFER_RULES
+from lodgelake.operators import quality
 from lodgelake.operators.checks import DataQualityError
 from lodgelake.operators.cleaning import CleaningRules
 from lodgelake.plans import all_plans
 from lodgelake.session import build_session
-from lodgelake.sources.warehouse import Warehouse
+from lodgelake.sources.warehouse import Warehouse, database_tables
 from lodgelake.streaming.runner import StreamOptions
 from lodgelake.streaming.silver import start_ingest
 
@@ -70,6 +71,11 @@ def sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return runs.sweep_layers(warehouse, "silver", "gold")
 
 
+def sweep_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report the nulls and duplicate rows of every table in any databases of the catalog."""
+    return quality.sweep(spark, {name: database_tables(spark, name) for name in options.databases})
+
+
 def load_json(spark: SparkSession, options: argparse.Namespace) -> None:
     """Unnest, convert and clean JSON files of any other data set into a silver table."""
     types = StructType.fromDDL(options.types) if options.types else StructType()
@@ -117,6 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(catch_up, pages, target, checks)
     add(rebuild, pages, target, checks, result)
     add(sweep, target, result)
+    add(sweep_database, result).add_argument("databases", nargs="+", metavar="DATABASE")
 
     streaming = add(stream, landing, target)
     streaming.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")

@@ -22,6 +22,11 @@ _AMOUNTS = ("room_type_price", "room_type_occupancy")
 _LARGEST_AMOUNT = 1e25
 
 
+def room_count() -> Column:
+    """The length of a page's list of rooms; null without a list. Only one narrow field of the rooms is read."""
+    return F.array_size("record.room_type.room_type_occupancy")
+
+
 def flat_rooms(pages: DataFrame, keep_roomless: bool = False) -> DataFrame:
     """One row per room of each page, values untouched. `keep_roomless` keeps a sold-out page as one row."""
     return unnest(pages, "record", "room_type", keep_empty=keep_roomless)

@@ -1,7 +1,7 @@
 """Exact ranks and medians that never sort a whole table, or a whole group, in one task.
 
-Both count equal values first and then work band by band on a logarithmic scale: the sizes of the
-bands tell how many rows lie before each, and only the distinct values inside a band are sorted.
+Both work band by band on a logarithmic scale: the sizes of the bands tell how many rows lie before
+each, and only the distinct values inside a band are sorted.
 """
 
 from collections.abc import Sequence
@@ -38,25 +38,27 @@ def rank_descending(rows: DataFrame, value: str, alias: str) -> DataFrame:
 
 
 def lower_median(rows: DataFrame, key: Sequence[str], value: str, alias: str) -> DataFrame:
-    """Per key, the middle one of the finite `value`s (the lower of two) and their number, `value_count`."""
-    counted = (
-        rows.groupBy(*columns(key), column(value))
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_band", magnitude_band(column(value), _MEDIAN_BANDS_PER_DOUBLING))
-    )
+    """Per key, the middle one of the finite `value`s (the lower of two) and their number, `value_count`.
+
+    A first pass finds the band that holds each key's middle, and a second looks at only that band.
+    """
+    band = magnitude_band(column(value), _MEDIAN_BANDS_PER_DOUBLING)
     group = Window.partitionBy(*columns(key))
-    middle_band = (
-        counted.groupBy(*columns(key), "_band")
-        .agg(F.sum("_copies").alias("_size"))
+    middles = (
+        rows.groupBy(*columns(key), band.alias("_band"))
+        .agg(F.count("*").alias("_size"))
         .withColumn("_before", F.sum("_size").over(_running(group.orderBy("_band"))) - F.col("_size"))
         .withColumn("value_count", F.sum("_size").over(group))
         .withColumn("_position", F.expr("(value_count + 1) div 2 - _before"))
         .where(F.col("_position").between(1, F.col("_size")))
+        .select(*columns(key), "_band", "_position", "value_count", F.col("value_count").alias("_weight"))
     )
-    in_band = _running(Window.partitionBy(*columns(key), "_band").orderBy(column(value)))
     return (
-        attach(counted, middle_band, [*key, "_band"], "inner")
-        .withColumn("_reached", F.sum("_copies").over(in_band))
+        lookup(rows.select(columns([*key, value])), materialize(middles, "middle-bands"), key, weight="_weight")
+        .where(band == F.col("_band"))
+        .groupBy(*columns([*key, value]), "_position", "value_count")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_reached", F.sum("_copies").over(_running(group.orderBy(column(value)))))
         .where("_reached - _copies < _position AND _position <= _reached")
         .select(*columns(key), column(value).alias(alias), "value_count")
     )

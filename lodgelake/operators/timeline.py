@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lodgelake.functions.columns import column, columns
 from lodgelake.functions.dates import SECONDS_PER_DAY, time_slice
 
-SLICE_SECONDS = 30 * SECONDS_PER_DAY
+# With times to the second, a key has at most 604,800 rows in such a slice.
+SLICE_SECONDS = 7 * SECONDS_PER_DAY
 
 
 def carry_forward(
@@ -23,7 +24,9 @@ def carry_forward(
     `rows` has one row per key and instant, and no null in either.
     """
     place = [*key, "_slice"]
-    sliced = rows.withColumn("_slice", time_slice(column(time), slice_seconds))
+    # Both sides of the join below read this one shuffle. For that, neither may gain a null filter of its own.
+    number = F.coalesce(time_slice(column(time), slice_seconds), F.lit(0))
+    sliced = rows.withColumn("_slice", number).repartition(*columns(place))
     so_far = Window.partitionBy(*columns(place)).orderBy(column(time)).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*columns(key)).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import all_filled
@@ -70,29 +70,28 @@ def load_guards(offers: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
         [keys(report.totals(offers, ()), report.name, report.grain, False) for report in GOLD_REPORTS]
         + [keys(gold[report.name], report.name, report.grain, True) for report in GOLD_REPORTS]
     )
-    stored, wanted = F.col("stored"), F.col("wanted")
+    present = F.col("present")
+    guards = {
+        "hotel_id": F.bool_or(present).over(Window.partitionBy("hotel_id", "report")),
+        "hotel_pair": F.bool_or(present).over(Window.partitionBy(*HOTEL_KEY, "report")),
+        "revenue_pair": F.bool_or(present & (F.col("report") == "revenue")).over(Window.partitionBy(*HOTEL_KEY)),
+        "grain": present,
+    }
+    # The windows share one shuffle, of at most six rows for each name of a hotel.
     per_pair = (
         all_keys.groupBy(all_keys.drop("stored").columns)
-        .agg(F.bool_or(stored).alias("grain"), F.bool_or(~stored).alias("wanted"))
-        .where(wanted)
-        .groupBy("report", *HOTEL_KEY, "grain")
-        .agg(F.count("*").alias("candidates"))
+        .agg(F.bool_or("stored").alias("present"), F.bool_or(~F.col("stored")).alias("wanted"))
+        .groupBy("report", *HOTEL_KEY, present)
+        .agg(F.count_if("wanted").alias("candidates"))
+        .repartition("hotel_id")
+        .withColumns({f"blocked_by_{guard}": blocked for guard, blocked in guards.items()})
     )
-    targets = stack(keys(gold[report.name], report.name, HOTEL_KEY, True) for report in GOLD_REPORTS)
-    for flag, known in {
-        "known_id": targets.select("report", "hotel_id"),
-        "known_pair": targets.select("report", *HOTEL_KEY),
-        "known_revenue": gold["revenue"].select(*HOTEL_KEY),
-    }.items():
-        per_pair = per_pair.join(known.distinct().withColumn(flag, F.lit(True)), known.columns, "left")
-
-    guards = {"hotel_id": "known_id", "hotel_pair": "known_pair", "revenue_pair": "known_revenue", "grain": "grain"}
 
     def candidates_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("candidates")).otherwise(0))
 
-    def outcome(guard: str, flag: str) -> Column:
-        blocked, present = F.col(flag).eqNullSafe(True), F.col("grain")
+    def outcome(guard: str) -> Column:
+        blocked = F.col(f"blocked_by_{guard}")
         return F.struct(
             F.lit(guard).alias("guard"),
             F.sum("candidates").alias("candidates"),
@@ -105,7 +104,7 @@ def load_guards(offers: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
     return (
         stack([per_pair, local_frame(offers.sparkSession, no_candidates, "report string, candidates bigint")])
         .groupBy("report")
-        .agg(F.array(*(outcome(guard, flag) for guard, flag in guards.items())).alias("outcomes"))
+        .agg(F.array(*map(outcome, guards)).alias("outcomes"))
         .select("report", F.inline("outcomes"))
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgelake.functions.dates import utc_date
 from lodgelake.functions.numbers import percent
 from lodgelake.functions.parsing import parse_instant
-from lodgelake.offers import deliveries, priced_offers
+from lodgelake.offers import deliveries, priced_offers, room_count
 from lodgelake.operators.conform import UNREADABLE_VALUES
 from lodgelake.operators.frames import local_frame
 from lodgelake.operators.joins import lookup
@@ -48,7 +48,7 @@ def document_fields(files: DataFrame) -> DataFrame:
 
 def roomless_pages(pages: DataFrame) -> DataFrame:
     """Per delivery and site, the pages that give no row when they are flattened, by cause."""
-    record, rooms = F.col("record"), F.array_size("record.room_type")
+    record, rooms = F.col("record"), room_count()
     causes = {"no_record": record.isNull(), "null_list": record.isNotNull() & rooms.isNull(), "empty_list": rooms == 0}
     room_rows = F.coalesce(rooms, F.lit(0))
     return pages.groupBy(DELIVERY, F.col("record.ota").alias("ota")).agg(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lodgelake.functions.columns import all_filled
 from lodgelake.functions.dates import lead_days, month_number, month_start
 from lodgelake.functions.numbers import finite, percent
+from lodgelake.offers import room_count
 from lodgelake.operators.conform import conform
-from lodgelake.operators.nested import unnest
 from lodgelake.schemas import OFFERS
 
 
@@ -55,10 +55,10 @@ def sold_out(pages: DataFrame) -> DataFrame:
     visit = ["hotel_id", "checkin_date", "ota", "crawled_date"]
     has_rooms, crawled = F.col("has_rooms"), F.col("crawled_date")
     return (
-        conform(unnest(pages, "record"), OFFERS)
+        conform(pages.select(*(f"record.{name}" for name in visit), room_count().alias("rooms")), OFFERS)
         .where(all_filled(visit))
         .groupBy(visit)
-        .agg(F.bool_or(F.coalesce(F.array_size("room_type"), F.lit(0)) > 0).alias("has_rooms"))
+        .agg(F.bool_or(F.coalesce("rooms", F.lit(0)) > 0).alias("has_rooms"))
         .groupBy("hotel_id", "checkin_date")
         .agg(
             F.count("*").alias("visits"),

@@ -37,19 +37,20 @@ def by_period(offers: DataFrame) -> DataFrame:
 
 def top_rooms(offers: DataFrame, places: int = 3) -> DataFrame:
     """The rooms that bring each hotel the most revenue, beside the revenue of all its rooms."""
-    rooms = (
-        offers.where(F.col("room_type_name").isNotNull() & is_finite(F.col("room_type_price")))
-        .groupBy("hotel_id", F.col("room_type_name").alias("room_name"))
-        .agg(F.count("*").alias("bookings"), price_total().alias("total"))
+    totals = (
+        offers.withColumnRenamed("room_type_name", "room_name")
+        .where(F.col("room_name").isNotNull() & is_finite(F.col("room_type_price")))
+        .groupingSets([["hotel_id", "room_name"], ["hotel_id"]], "hotel_id", "room_name")
+        .agg(F.count("*").alias("bookings"), rounded(price_total()).alias("revenue"))
     )
-    hotels = rooms.groupBy("hotel_id").agg(rounded(F.sum("total")).alias("hotel_revenue"))
-    # With a rank as its only function, Spark cuts the window to `places` rows in each task before the shuffle.
-    best_first = Window.partitionBy("hotel_id").orderBy(F.desc("revenue"), "room_name")
+    # A hotel's own total comes first. Spark cuts the window to the wanted rows in each task before the shuffle.
+    is_room = F.col("room_name").isNotNull()
+    best_first = Window.partitionBy("hotel_id").orderBy(is_room, F.desc("revenue"), "room_name")
     return (
-        rooms.withColumn("revenue", rounded(F.col("total")))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .join(hotels, "hotel_id")
+        totals.withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= places + 1)
+        .withColumns({"place": F.col("position") - 1, "hotel_revenue": F.first("revenue").over(best_first)})
+        .where(is_room)
         .select("hotel_id", "place", "room_name", "bookings", "revenue", "hotel_revenue")
     )
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from lodgelake.session import build_session
+from lodgelake.session import build_session, configured
 from lodgelake.sources.warehouse import trial_warehouse
 from tests.odd_data import OddRows, write_data_folder
 
@@ -47,3 +47,10 @@ def folders(data_root, tmp_path_factory):
 def warehouse(spark):
     with trial_warehouse(spark) as empty:
         yield empty
+
+
+@pytest.fixture
+def planned_for_scale(spark):
+    """Have Spark plan as it does for tables too large to broadcast or to merge into few partitions."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield

@@ -3,12 +3,8 @@ from pyspark.sql import functions as F
 
 from lodgelake.operators.frames import local_frame
 from lodgelake.operators.joins import absent, attach, lookup, upsert
-from lodgelake.session import configured
 from tests.builders import rows_of
 
-# Plans as they are for tables too large to broadcast or to merge into few partitions.
-AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-
 
 def named(spark, *rows):
     return local_frame(spark, rows, "id int, name string")
@@ -40,11 +36,11 @@ def test_lookup_equals_a_plain_left_join_however_many_keys_are_heavy(spark, heav
     assert rows_of(lookup(rows, table, ["id"], "uses", heavy_keys)) == expected
 
 
+@pytest.mark.usefixtures("planned_for_scale")
 def test_lookup_spreads_a_key_with_half_of_all_rows(spark):
     rows = spark.range(40_000, numPartitions=64).selectExpr("if(id % 2 = 0, 0, id) AS key")
     table = rows.groupBy("key").agg(F.count("*").alias("uses"), F.max("key").alias("value"))
-    with configured(spark, AT_SCALE):
-        joined = lookup(rows, table, ["key"], "uses").withColumn("task", F.spark_partition_id())
-        sizes = [size for (size,) in rows_of(joined.groupBy("task").agg(F.count("value").alias("size")), "size")]
+    joined = lookup(rows, table, ["key"], "uses").withColumn("task", F.spark_partition_id())
+    sizes = [size for (size,) in rows_of(joined.groupBy("task").agg(F.count("value").alias("size")), "size")]
     assert sum(sizes) == 40_000
     assert max(sizes) < 10_000
