@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lodgelake.jobs import gold, runs, silver
+from lodgelake.jobs import compaction, gold, runs, silver
 from lodgelake.offers import OFFER_RULES
 from lodgelake.operators import quality
 from lodgelake.operators.checks import DataQualityError
@@ -63,6 +63,12 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return runs.rebuild(spark.read.parquet(options.pages), _warehouse(spark, options), _rules(options))
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the silver table and the three gold tables in fewer files, ordered by hotel."""
+    for name, table in runs.create_tables(_warehouse(spark, options)).items():
+        compaction.compact(table, compaction.SILVER_ORDER if name == "silver" else gold.GOLD_KEY)
+
+
 def sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Report the nulls and duplicate rows of every silver and gold table."""
     warehouse = _warehouse(spark, options)
@@ -108,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the result to show")
 
     parser = argparse.ArgumentParser(prog="lodgelake", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -122,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(load_gold, target)
     add(catch_up, pages, target, checks)
     add(rebuild, pages, target, checks, result)
+    add(compact, target)
     add(sweep, target, result)
     add(sweep_database, result).add_argument("databases", nargs="+", metavar="DATABASE")
 
@@ -164,10 +172,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger("lodgelake").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session(settings=dict(options.conf)) as spark:
         return execute(spark, options)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse.at(spark, options.warehouse, options.prefix, options.format)
 

@@ -14,6 +14,7 @@ from lodgelake.offers import OFFER_RULES, typed_offers
 from lodgelake.operators.checks import CORRUPTED_INPUT, Check, DataQualityError, check_column_count
 from lodgelake.operators.cleaning import Cleaning, CleaningReport, CleaningRules, clean_each
 from lodgelake.operators.conform import conform
+from lodgelake.operators.frames import on_all_cores
 from lodgelake.operators.nested import unnest, unnest_json
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD, OFFERS, ROOM_FIELDS, SILVER
 from lodgelake.sources.landing import (
@@ -95,7 +96,7 @@ def load_json_rows(
     rows: DataFrame, payload: str, members: StructType, warehouse: Warehouse, table: str, rules: CleaningRules
 ) -> Table:
     """Unnest, convert and clean any data set whose column `payload` holds JSON objects, into a silver table."""
-    return _load_typed(conform(unnest_json(rows, payload, members), members), warehouse, table, rules)
+    return _load_typed(conform(unnest_json(on_all_cores(rows), payload, members), members), warehouse, table, rules)
 
 
 def load_json_files(

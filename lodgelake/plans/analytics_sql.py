@@ -6,6 +6,7 @@ from lodgelake.plans.shared_sql import (
     OFFER,
     OFFER_KEY,
     PRICE,
+    VALID_PRICE,
     demand,
     filled,
     read_date,
@@ -16,7 +17,6 @@ from lodgelake.plans.shared_sql import (
     whole,
 )
 
-_VALID_PRICE = "(isfinite(room_type_price) AND room_type_price > 0)"
 _REVENUE = whole(f"sum({PRICE})")
 
 REVENUE_RANKED = f"""
@@ -111,10 +111,10 @@ PRICE_OUTLIERS = f"""
 WITH medians AS (
     SELECT hotel_id AS hotel, room_type_name AS room,
         list_sort(list(room_type_price))[(count(*) + 1) // 2] AS median_price
-    FROM silver_offers WHERE {_VALID_PRICE} GROUP BY ALL
+    FROM silver_offers WHERE {VALID_PRICE} GROUP BY ALL
 )
 SELECT uniq_id, hotel_id, room_type_name, checkin_date, crawled_date, room_type_price, median_price,
-    CASE WHEN NOT {_VALID_PRICE} THEN 'invalid' WHEN room_type_price > 5 * median_price::DOUBLE THEN 'high'
+    CASE WHEN NOT {VALID_PRICE} THEN 'invalid' WHEN room_type_price > 5 * median_price::DOUBLE THEN 'high'
         WHEN 5 * room_type_price::DOUBLE < median_price THEN 'low' END AS reason
 FROM silver_offers LEFT JOIN medians ON hotel = hotel_id AND room IS NOT DISTINCT FROM room_type_name
 WHERE reason IS NOT NULL
@@ -149,7 +149,7 @@ FROM periods
 SITE_PRICE_PARITY = f"""
 WITH quotes AS (
     SELECT {OFFER}, {CRAWL_DAY} AS crawl_day, min(room_type_price)::DOUBLE AS price
-    FROM silver_offers WHERE {filled([*OFFER_KEY, "crawled_date"])} AND {_VALID_PRICE} GROUP BY ALL
+    FROM silver_offers WHERE {filled([*OFFER_KEY, "crawled_date"])} AND {VALID_PRICE} GROUP BY ALL
 )
 SELECT a.ota AS ota_a, b.ota AS ota_b, count(*) AS points, count(DISTINCT hotel_id) AS hotels,
     count(*) FILTER (a.price < b.price) AS a_cheaper, count(*) FILTER (b.price < a.price) AS b_cheaper,
@@ -168,7 +168,7 @@ def _premium(term: str, better: str, basic: str) -> str:
             min({PRICE}) FILTER (lower({term}) = '{better}') AS better,
             min({PRICE}) FILTER (lower({term}) = '{basic}') AS basic
         FROM silver_offers
-        WHERE {filled([*OFFER_KEY, "crawled_date"])} AND {_VALID_PRICE} AND length({term}) = strlen({term})
+        WHERE {filled([*OFFER_KEY, "crawled_date"])} AND {VALID_PRICE} AND length({term}) = strlen({term})
         GROUP BY ALL
     )
     SELECT hotel_id, count(*) AS pairs, avg(better) AS avg_with, avg(basic) AS avg_without,

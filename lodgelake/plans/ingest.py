@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from lodgelake.jobs import silver
+from lodgelake.jobs.compaction import SILVER_ORDER, compact
 from lodgelake.jobs.quarantine import quarantine, repair
 from lodgelake.offers import OFFER_RULES, flat_rooms, typed_offers
 from lodgelake.operators.cleaning import Cleaning, CleaningRules
@@ -99,6 +100,14 @@ def silver_history_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         return history.read()
 
 
+def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after rewriting it in files ordered by hotel and crawl time; the rows are the same."""
+    with trial_warehouse(spark) as warehouse:
+        table = warehouse.silver.table(silver.SILVER_TABLE)
+        table.append(read_table(spark, data_dir, "silver_offers"))
+        return table.read_written(compact(table, SILVER_ORDER))
+
+
 def late_and_redelivered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each delivery is new, sent again, repeated or late."""
     return deliveries.page_arrivals(read_table(spark, data_dir, "crawl_pages"))

@@ -141,6 +141,8 @@ WHERE declared OR kept
 
 SILVER_HISTORY_BY_DELIVERY = cleaned("FROM offer_rows", by="delivered_on")
 
+COMPACT_SILVER = "SELECT * FROM silver_offers"
+
 LATE_AND_REDELIVERED_PAGES = f"""
 WITH visits AS (
     SELECT delivered_on, record.uniq_id AS id, {read_instant("record.crawled_date")} AS crawled_date,

@@ -34,6 +34,7 @@ OFFER = ", ".join(OFFER_KEY)
 CRAWL_DAY = "make_timestamp(epoch_us(crawled_date))::DATE"
 LEAD = f"date_diff('day', {CRAWL_DAY}, checkin_date)"
 PRICE = "CASE WHEN isfinite(room_type_price) THEN room_type_price::DOUBLE END"
+VALID_PRICE = "(isfinite(room_type_price) AND room_type_price > 0)"
 LOADABLE = "(NOT contains(file_path, '/') AND suffix(file_path, '.json'))"
 
 _BLANKS = r"[ \t\n\v\f\r]*"

@@ -8,7 +8,7 @@ from lodgelake.functions.numbers import percent
 from lodgelake.functions.parsing import parse_instant
 from lodgelake.offers import deliveries, priced_offers, room_count
 from lodgelake.operators.conform import UNREADABLE_VALUES
-from lodgelake.operators.frames import local_frame
+from lodgelake.operators.frames import local_frame, on_all_cores
 from lodgelake.operators.joins import lookup
 from lodgelake.operators.json_fields import field_census
 from lodgelake.schemas import DELIVERY, OFFER_KEY
@@ -19,7 +19,7 @@ from lodgelake.sources.scratch import materialize
 def file_audit(files: DataFrame) -> DataFrame:
     """For every landing file: whether a load would read it, what it holds, and which file it copies."""
     room_counts = F.transform("pages", lambda page: F.coalesce(F.array_size(page["record"]["room_type"]), F.lit(0)))
-    contents = parse_files(files.where(is_loadable())).select(
+    contents = parse_files(on_all_cores(files.where(is_loadable()))).select(
         "file_path",
         "modified_at",
         "problem",
@@ -43,7 +43,7 @@ def file_audit(files: DataFrame) -> DataFrame:
 
 def document_fields(files: DataFrame) -> DataFrame:
     """The fields and value types that the loadable documents use, and when each was first and last seen."""
-    return field_census(files.where(is_loadable()), "file_text", "modified_at")
+    return field_census(on_all_cores(files.where(is_loadable())), "file_text", "modified_at")
 
 
 def roomless_pages(pages: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,6 +14,7 @@ from lodgelake.offers import typed_offers
 from lodgelake.operators.frames import cached
 from lodgelake.schemas import SILVER
 from lodgelake.sources.landing import file_pages, is_loadable, stream_landing
+from lodgelake.sources.scratch import staged
 from lodgelake.sources.tables import Table, TableSpec
 from lodgelake.sources.warehouse import Warehouse
 from lodgelake.streaming.runner import Batch, StreamOptions, start_stream
@@ -22,6 +23,8 @@ INCOMPLETE_OFFERS = TableSpec(
     "incomplete_offers", StructType([StructField("file_path", StringType()), *SILVER.toNullable()])
 )
 
+_VISIT = ["hotel_id", "crawled_date"]
+
 
 def start_ingest(
     landing: str, warehouse: Warehouse, options: StreamOptions, max_files_per_batch: int | None = None
@@ -52,12 +55,13 @@ def start_ingest(
 def _append_unseen(offers: DataFrame, silver: Table, load_id: str) -> None:
     """Silver itself is the memory of what was seen, so no state store has to hold a second copy of it.
 
-    Only stored rows within the batch's dates can be equal to one of its rows. File statistics skip the others.
+    Only stored rows of the batch's own visits can equal one of its rows. File statistics skip other times,
+    and while the list of visits is small enough for Spark to broadcast, the rest of silver is never shuffled.
     """
-    stored = silver.read()
-    dates = ["checkin_date", "crawled_date"]
-    ranges = offers.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in dates)).first()
-    for name, (first, last) in zip(dates, ranges):
-        # A day to spare on either side covers clock times that are ambiguous in the session's time zone.
-        stored = stored.where(F.col(name).between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 2)))
-    silver.append(offers.distinct().join(stored, SILVER.names, "left_anti"), load_id)
+    span = Observation()
+    crawled = F.unix_micros("crawled_date")
+    visits = offers.select(_VISIT).distinct().observe(span, F.min(crawled).alias("first"), F.max(crawled).alias("last"))
+    with staged(visits, "visits") as own_visits:
+        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span.get.values())
+        rivals = silver.read().where(F.col("crawled_date").between(first, last)).join(own_visits, _VISIT, "left_semi")
+        silver.append(offers.distinct().join(rivals, SILVER.names, "left_anti"), load_id)

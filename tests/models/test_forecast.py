@@ -6,20 +6,11 @@ from pyspark.sql import functions as F
 
 from lodgelake.models.forecast import forecast_month
 from lodgelake.plans.learning import demand_forecast
+from lodgelake.plans.learning_sql import BOOKINGS_AROUND_THE_FORECAST
 from lodgelake.sources.datasets import read_table
 from tests.builders import rows_of, utc
 from tests.compare import assert_same_table, run_sql
 
-BOOKING_COUNTS = """
-SELECT hotel_id, count(*) FILTER (is_history AND month = '2019-12') AS known_bookings,
-    count(*) FILTER (is_history AND month = '2019-11') AS november_bookings,
-    count(*) FILTER (month = '2019-12') AS actual_bookings
-FROM (SELECT hotel_id, crawled_date < '2019-12-01' AS is_history, strftime(checkin_date, '%Y-%m') AS month
-    FROM silver_offers)
-WHERE is_history IS NOT NULL AND month IS NOT NULL
-GROUP BY ALL HAVING bool_or(is_history)
-"""
-
 
 def test_the_forecast_beats_repeating_the_month_before(spark, folders):
     result = demand_forecast(spark, folders["large"]).toArrow().to_pandas()
@@ -32,7 +23,7 @@ def test_the_forecast_beats_repeating_the_month_before(spark, folders):
 @pytest.mark.parametrize("kind", ["small", "awkward", "empty"])
 def test_counts_are_exact_and_no_forecast_is_below_the_known_bookings(spark, folders, kind):
     result = demand_forecast(spark, folders[kind]).toArrow()
-    assert_same_table(result.drop_columns("forecast"), run_sql(BOOKING_COUNTS, folders[kind]))
+    assert_same_table(result.drop_columns("forecast"), run_sql(BOOKINGS_AROUND_THE_FORECAST, folders[kind]))
     assert all(row["known_bookings"] <= row["forecast"] < math.inf for row in result.to_pylist())
 
 

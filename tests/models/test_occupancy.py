@@ -6,23 +6,14 @@ import pytest
 
 from lodgelake.models.occupancy import backtest_occupancy, score_occupancy, train_occupancy
 from lodgelake.plans.learning import impute_occupancy
+from lodgelake.plans.learning_sql import ROWS_TO_GIVE_AN_OCCUPANCY, TRAINING_OCCUPANCY_COUNTS
 from tests.builders import offer, offers, rows_of, utc
 from tests.compare import assert_same_table, run_sql, sql_rows
 
-TRAINING_VALUES = """
-SELECT room_type_occupancy, count(*) FROM offer_rows
-WHERE room_type_occupancy > 0 AND crawled_date < '2019-10-01' GROUP BY ALL
-"""
-SCORED_ROWS = """
-SELECT uniq_id, hotel_id, crawled_date, room_type_name, room_type_occupancy,
-    if(room_type_occupancy IS NULL, 'fill', 'test') AS role
-FROM offer_rows WHERE room_type_occupancy IS NULL OR room_type_occupancy > 0 AND crawled_date >= '2019-10-01'
-"""
-
 
 @pytest.mark.parametrize("kind", ["medium", "large"])
 def test_held_out_accuracy_is_well_above_that_of_the_most_common_value(spark, folders, kind):
-    [(usual, _)] = Counter(dict(sql_rows(TRAINING_VALUES, folders[kind]))).most_common(1)
+    [(usual, _)] = Counter(dict(sql_rows(TRAINING_OCCUPANCY_COUNTS, folders[kind]))).most_common(1)
     held_out = impute_occupancy(spark, folders[kind]).where("role = 'test'")
     pairs = rows_of(held_out, "room_type_occupancy", "predicted_occupancy")
     accuracy = mean(actual == predicted for actual, predicted in pairs)
@@ -32,8 +23,9 @@ def test_held_out_accuracy_is_well_above_that_of_the_most_common_value(spark, fo
 @pytest.mark.parametrize("kind", ["awkward", "empty"])
 def test_every_later_or_unfilled_row_gets_a_value_seen_in_training(spark, folders, kind):
     scored = impute_occupancy(spark, folders[kind]).toArrow()
-    assert_same_table(scored.drop_columns("predicted_occupancy"), run_sql(SCORED_ROWS, folders[kind]))
-    assert set(scored["predicted_occupancy"].to_pylist()) <= dict(sql_rows(TRAINING_VALUES, folders[kind])).keys()
+    assert_same_table(scored.drop_columns("predicted_occupancy"), run_sql(ROWS_TO_GIVE_AN_OCCUPANCY, folders[kind]))
+    seen = {persons for persons, _ in sql_rows(TRAINING_OCCUPANCY_COUNTS, folders[kind])}
+    assert set(scored["predicted_occupancy"].to_pylist()) <= seen
 
 
 def test_an_unseen_name_is_judged_by_its_words_and_a_missing_one_by_the_rest(spark, tmp_path):

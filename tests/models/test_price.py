@@ -1,43 +1,31 @@
 import math
 from datetime import date
 
-import duckdb
+import numpy as np
 import pytest
 
 from lodgelake.models.price import PriceModel, backtest_prices
 from lodgelake.plans.learning import price_model
+from lodgelake.plans.learning_sql import ROWS_TO_PRICE, TRAINING_LOG_PRICES
 from tests.builders import offer, offers, rows_of, utc
 from tests.compare import assert_same_table, run_sql
 
 CUTOFF, LATER = date(2019, 10, 1), utc(2019, 10, 1)
 
-_VALID = "isfinite(room_type_price) AND room_type_price > 0"
-TRAINING_ROWS = f"FROM silver_offers WHERE {_VALID} AND crawled_date < '2019-10-01'"
-SCORED_ROWS = f"""
-SELECT *, if(room_type_price IS NULL, 'fill', 'test') AS role
-FROM silver_offers WHERE room_type_price IS NULL OR {_VALID} AND crawled_date >= '2019-10-01'
-"""
-MODEL_AND_BASELINE_ERROR = """
-SELECT avg(abs(ln(predicted_price) - ln(room_type_price))),
-    avg(abs(coalesce(hotel_mean, (SELECT avg(ln(room_type_price)) FROM training)) - ln(room_type_price)))
-FROM scored LEFT JOIN (SELECT hotel_id, avg(ln(room_type_price)) AS hotel_mean FROM training GROUP BY ALL)
-    USING (hotel_id)
-"""
-
 
 @pytest.mark.parametrize("kind", ["medium", "large"])
 def test_held_out_error_is_well_below_that_of_the_hotel_mean(spark, folders, kind):
-    with duckdb.connect() as connection:
-        connection.register("scored", price_model(spark, folders[kind]).toArrow())
-        connection.register("training", run_sql(TRAINING_ROWS, folders[kind]))
-        [(error, baseline)] = connection.sql(MODEL_AND_BASELINE_ERROR).fetchall()
-    assert error <= 0.8 * baseline
+    training = run_sql(TRAINING_LOG_PRICES, folders[kind]).to_pandas()
+    held_out = price_model(spark, folders[kind]).where("role = 'test'").toArrow().to_pandas()
+    hotel_mean = held_out.hotel_id.map(training.groupby("hotel_id").log_price.mean()).fillna(training.log_price.mean())
+    actual = np.log(held_out.room_type_price)
+    assert (np.log(held_out.predicted_price) - actual).abs().mean() <= 0.8 * (hotel_mean - actual).abs().mean()
 
 
 @pytest.mark.parametrize("kind", ["awkward", "empty"])
 def test_every_later_or_unpriced_row_gets_a_usable_prediction(spark, folders, kind):
     scored = price_model(spark, folders[kind]).toArrow()
-    assert_same_table(scored.drop_columns("predicted_price"), run_sql(SCORED_ROWS, folders[kind]))
+    assert_same_table(scored.drop_columns("predicted_price"), run_sql(ROWS_TO_PRICE, folders[kind]))
     assert all(0 < price < math.inf for price in scored["predicted_price"].to_pylist())
 
 

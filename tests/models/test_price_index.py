@@ -7,15 +7,10 @@ import pytest
 
 from lodgelake.models.price_index import DENSE_MONTHS, price_index
 from lodgelake.plans.learning import monthly_price_index
+from lodgelake.plans.learning_sql import LOG_PRICES_BY_ROOM_AND_MONTH
 from tests.builders import offer, offers, rows_of
 from tests.compare import sql_rows
 
-USED_ROWS = """
-SELECT hotel_id || '/' || room_type_name, date_trunc('month', checkin_date)::DATE, ln(room_type_price::DOUBLE)
-FROM silver_offers
-WHERE checkin_date IS NOT NULL AND room_type_name IS NOT NULL AND isfinite(room_type_price) AND room_type_price > 0
-"""
-
 
 def index_by_plain_regression(rows):
     """One dummy for every room and every month but the base. All months must be connected."""
@@ -30,7 +25,7 @@ def index_by_plain_regression(rows):
 
 @pytest.mark.parametrize("kind", ["small", "awkward"])
 def test_the_index_is_the_least_squares_solution(spark, folders, kind):
-    expected = index_by_plain_regression(sql_rows(USED_ROWS, folders[kind]))
+    expected = index_by_plain_regression(sql_rows(LOG_PRICES_BY_ROOM_AND_MONTH, folders[kind]))
     assert rows_of(monthly_price_index(spark, folders[kind])) == expected
 
 

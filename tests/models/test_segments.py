@@ -3,18 +3,10 @@ import pytest
 
 from lodgelake.models.segments import FEATURES, SEGMENT_CENTRES, assign_segments, hotel_profiles, segment_hotels
 from lodgelake.plans.learning import hotel_segments
+from lodgelake.plans.learning_sql import HOTEL_PROFILES
 from tests.builders import offer, offers, rows_of
 from tests.compare import assert_same_table, run_sql
 
-PROFILES = """
-SELECT hotel_id, avg(ln(room_type_price::DOUBLE)) AS log_price,
-    avg(checkin_date - crawled_date::DATE) AS lead_days, avg(room_type_occupancy) AS persons
-FROM silver_offers
-WHERE checkin_date IS NOT NULL AND crawled_date IS NOT NULL AND room_type_occupancy IS NOT NULL
-    AND isfinite(room_type_price) AND room_type_price > 0
-GROUP BY ALL
-"""
-
 
 @pytest.mark.parametrize("kind", ["medium", "large"])
 def test_segments_are_filled_settled_and_tight(spark, folders, kind):
@@ -32,7 +24,7 @@ def test_segments_are_filled_settled_and_tight(spark, folders, kind):
 @pytest.mark.parametrize("kind", ["awkward", "empty"])
 def test_every_hotel_with_usable_rows_has_its_means_and_a_segment(spark, folders, kind):
     hotels = hotel_segments(spark, folders[kind]).toArrow()
-    assert_same_table(hotels.drop_columns("segment"), run_sql(PROFILES, folders[kind]))
+    assert_same_table(hotels.drop_columns("segment"), run_sql(HOTEL_PROFILES, folders[kind]))
     assert set(hotels["segment"].to_pylist()) <= set(range(5))
 
 

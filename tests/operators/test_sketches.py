@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelake.operators.sketches import approx_profile, heavy_hitters
-from lodgelake.plans import estimates
-from lodgelake.schemas import SILVER
+from lodgelake.plans import estimates, estimates_sql
 from tests.builders import rows_of
 from tests.compare import sql_rows
 
@@ -20,8 +19,8 @@ def near(exact):
 
 @pytest.mark.parametrize("kind", KINDS)
 def test_column_profile(spark, folders, kind):
-    sql = " UNION ALL ".join(f"SELECT '{c}', count({c}), count(DISTINCT {c}) FROM silver_offers" for c in SILVER.names)
-    expected = [(name, filled, near(distinct)) for name, filled, distinct in sorted(sql_rows(sql, folders[kind]))]
+    exact = sorted(sql_rows(estimates_sql.EXACT_COLUMN_PROFILE, folders[kind]))
+    expected = [(name, filled, near(distinct)) for name, filled, distinct in exact]
     assert rows_of(estimates.approx_column_profile(spark, folders[kind])) == expected
 
 
@@ -32,11 +31,8 @@ def test_profile_merges_the_sketches_of_many_tasks(spark):
 
 @pytest.mark.parametrize("kind", KINDS)
 def test_price_quantiles(spark, folders, kind):
-    sql = """
-        SELECT ota, date_trunc('month', checkin_date)::DATE, list(room_type_price ORDER BY room_type_price)
-        FROM silver_offers WHERE checkin_date IS NOT NULL AND isfinite(room_type_price) GROUP BY ALL
-    """
-    groups = {(site, month): prices for site, month, prices in sql_rows(sql, folders[kind])}
+    exact = sql_rows(estimates_sql.SORTED_PRICES_PER_SITE_AND_MONTH, folders[kind])
+    groups = {(site, month): prices for site, month, prices in exact}
     result = rows_of(estimates.approx_price_quantiles(spark, folders[kind]))
     assert len(result) == len(groups)
     for site, month, count, *found in result:
@@ -49,19 +45,14 @@ def test_price_quantiles(spark, folders, kind):
 
 @pytest.mark.parametrize("kind", KINDS)
 def test_crawl_coverage(spark, folders, kind):
-    sql = """
-        SELECT ['site_delivery', 'site', 'delivery', 'total'][grouping(ota, delivered_on) + 1], ota, delivered_on,
-            count(*), count(DISTINCT hotel_id), count(DISTINCT (hotel_id, checkin_date))
-        FROM offer_rows WHERE hotel_id IS NOT NULL AND ota IS NOT NULL AND checkin_date IS NOT NULL
-        GROUP BY CUBE (ota, delivered_on) HAVING count(*) > 0 ORDER BY ALL
-    """
-    expected = [(*group, near(hotels), near(nights)) for *group, hotels, nights in sql_rows(sql, folders[kind])]
+    exact = sql_rows(estimates_sql.EXACT_CRAWL_COVERAGE, folders[kind])
+    expected = [(*group, near(hotels), near(nights)) for *group, hotels, nights in exact]
     assert rows_of(estimates.approx_crawl_coverage(spark, folders[kind])) == expected
 
 
 @pytest.mark.parametrize("kind", KINDS)
 def test_heavy_hotels(spark, folders, kind):
-    exact = dict(sql_rows("SELECT hotel_id, count(*) FROM silver_offers GROUP BY ALL", folders[kind]))
+    exact = dict(sql_rows(estimates_sql.BOOKINGS_PER_HOTEL, folders[kind]))
     total = sum(exact.values())
     result = rows_of(estimates.approx_heavy_hotels(spark, folders[kind]))
     assert {hotel for hotel, count in exact.items() if count >= 0.002 * total} <= {hotel for hotel, _, _ in result}
