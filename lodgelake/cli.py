@@ -15,7 +15,8 @@ from lodgelake.operators import quality
 from lodgelake.operators.checks import DataQualityError
 from lodgelake.operators.cleaning import CleaningRules
 from lodgelake.plans import all_plans
-from lodgelake.session import build_session
+from lodgelake.session import build_session, configured, partitions_for
+from lodgelake.sources.storage import Storage
 from lodgelake.sources.warehouse import Warehouse, database_tables
 from lodgelake.streaming.runner import StreamOptions
 from lodgelake.streaming.silver import start_ingest
@@ -117,20 +118,20 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Command, *shared: argparse.ArgumentParser, bulk_input: str = "") -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         own = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
-        own.set_defaults(command=command)
+        own.set_defaults(command=command, bulk_input=bulk_input)
         return own
 
     add(create_tables, target)
     add(run, landing, target, checks, result)
-    add(backfill, landing, target, checks)
-    add(load_gold, target)
-    add(catch_up, pages, target, checks)
-    add(rebuild, pages, target, checks, result)
-    add(compact, target)
-    add(sweep, target, result)
+    add(backfill, landing, target, checks, bulk_input="landing")
+    add(load_gold, target, bulk_input="warehouse")
+    add(catch_up, pages, target, checks, bulk_input="pages")
+    add(rebuild, pages, target, checks, result, bulk_input="pages")
+    add(compact, target, bulk_input="warehouse")
+    add(sweep, target, result, bulk_input="warehouse")
     add(sweep_database, result).add_argument("databases", nargs="+", metavar="DATABASE")
 
     streaming = add(stream, landing, target)
@@ -145,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     other.add_argument("--types", help="columns to convert, such as 'id bigint, sold_on date'")
     other.add_argument("--protect", nargs="+", default=[], metavar="NAME", help="columns that are never dropped")
 
-    names = add(plan).add_subparsers(required=True, dest="name", metavar="PLAN")
+    names = add(plan, bulk_input="data").add_subparsers(required=True, dest="name", metavar="PLAN")
     for name, function in all_plans().items():
         purpose = inspect.getdoc(function)
         trial = names.add_parser(name, parents=[result], help=purpose.replace("%", "%%"), description=purpose)
@@ -155,15 +156,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command, save or show its result, and return the exit code."""
-    try:
-        result = options.command(spark, options)
-    except DataQualityError as error:
-        log.error("%s", error)
-        return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.show, truncate=40)
+    with configured(spark, _shuffle_size(spark, options)):
+        try:
+            result = options.command(spark, options)
+        except DataQualityError as error:
+            log.error("%s", error)
+            return 1
+        if result is not None and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(options.show, truncate=40)
     return 0
 
 
@@ -183,6 +185,15 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _shuffle_size(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
+    """More shuffle partitions than the session has, if the folder that the command reads in bulk needs them."""
+    folder = vars(options).get(options.bulk_input)
+    if folder is None or not Storage(spark, folder).exists(folder):
+        return {}
+    setting = "spark.sql.shuffle.partitions"
+    return {setting: str(partitions_for(Storage(spark, folder).size(folder), int(spark.conf.get(setting))))}
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse.at(spark, options.warehouse, options.prefix, options.format)
 

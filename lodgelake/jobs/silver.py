@@ -42,7 +42,7 @@ UNREADABLE_FILES = TableSpec(
 def store_clean(cleaning: Cleaning, table: Table, merge_schema: bool = True) -> CleaningReport:
     """Overwrite a table with the clean rows, then make sure that no null is stored in a kept column."""
     report = cleaning.write(partial(table.overwrite, merge_schema=merge_schema))
-    # File statistics answer this filter, so no data is read.
+    # Where every column has file statistics, they answer this filter and no rows are read.
     if not table.read().where(~all_filled(report.kept_columns)).isEmpty():
         raise DataQualityError(f"{table.name} holds nulls after cleaning")
     log.info("%s: stored %d rows, no nulls in the kept columns", table.spec.name, report.clean_rows)

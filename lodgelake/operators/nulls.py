@@ -49,7 +49,8 @@ class NullCounts:
         above, below = self.columns_in(ABOVE, threshold), self.columns_in(BELOW, threshold)
         level = logging.WARNING if above else logging.INFO
         log.log(level, "%s: columns over %s%% null: %s", subject, threshold, self.describe(above))
-        log.info("%s: columns with nulls up to %s%%: %s", subject, threshold, self.describe(below))
+        if threshold:
+            log.info("%s: columns with nulls up to %s%%: %s", subject, threshold, self.describe(below))
 
 
 def share(part: int, whole: int) -> float | None:

@@ -14,6 +14,7 @@ from lodgelake.operators.frames import align, stack
 from lodgelake.operators.quality import audit_keys, sweep
 from lodgelake.plans.inputs import offer_columns
 from lodgelake.reports.audits import cleaning_loss, implausible_values
+from lodgelake.reports.deliveries import price_drift, site_volumes
 from lodgelake.reports.gold import GOLD_REPORTS
 from lodgelake.schemas import DELIVERY, OFFERS
 from lodgelake.sources.datasets import read_table, table_path
@@ -83,6 +84,16 @@ def null_drift_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return nulls.null_drift(read_table(spark, data_dir, "offer_rows"), DELIVERY, OFFER_RULES.threshold)
 
 
+def volume_drift_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's rows per delivery against the three before, flagging those that halved, doubled or vanished."""
+    return site_volumes(read_table(spark, data_dir, "offer_rows"))
+
+
+def price_drift_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each site's prices moved from one delivery to the next."""
+    return price_drift(read_table(spark, data_dir, "offer_rows"))
+
+
 def cleaning_loss_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and revenue that each hotel loses to the cleaning rules."""
     return cleaning_loss(offer_columns(spark, data_dir))

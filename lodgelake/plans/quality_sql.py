@@ -5,6 +5,7 @@ from lodgelake.plans.shared_sql import (
     OFFER_COLUMNS,
     PRICE,
     SPARSE_COLUMNS,
+    VALID_PRICE,
     cleaned,
     each,
     filled,
@@ -94,6 +95,37 @@ FROM ({each(f"SELECT delivered_on, {_COLUMN_NULLS} FROM offer_rows GROUP BY 1",
 WINDOW earlier AS (PARTITION BY column_name ORDER BY delivered_on)
 """
 
+VOLUME_DRIFT_BY_DELIVERY = """
+WITH counts AS (
+    SELECT site AS ota, day AS delivered_on,
+        (SELECT count(*) FROM offer_rows WHERE ota IS NOT DISTINCT FROM site AND delivered_on = day) AS row_count
+    FROM (SELECT ota AS site, min(delivered_on) AS first_day FROM offer_rows GROUP BY ALL)
+    JOIN (SELECT DISTINCT delivered_on AS day FROM offer_rows) ON day >= first_day
+)
+SELECT *, avg(row_count) OVER recent AS usual_rows,
+    coalesce(row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2, false) AS alert
+FROM counts WINDOW recent AS (PARTITION BY ota ORDER BY delivered_on ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+"""
+
+PRICE_DRIFT_BY_DELIVERY = f"""
+WITH steps AS (
+    SELECT delivered_on AS later, lag(delivered_on) OVER (ORDER BY delivered_on) AS earlier
+    FROM (SELECT DISTINCT delivered_on FROM offer_rows) QUALIFY earlier IS NOT NULL
+), bands AS (
+    SELECT ota, later, floor(2 * log2(room_type_price::DOUBLE)) AS band,
+        count(*) FILTER (delivered_on = later) AS new_rows, count(*) FILTER (delivered_on = earlier) AS old_rows
+    FROM offer_rows JOIN steps ON delivered_on IN (earlier, later) WHERE {VALID_PRICE} GROUP BY ALL
+), shares AS (
+    SELECT *, {each("(@_rows + 0.5) / sum(@_rows + 0.5) OVER (PARTITION BY ota, later) AS @_share", ["new", "old"])}
+    FROM bands
+)
+SELECT ota, later AS delivered_on, sum(new_rows)::BIGINT AS row_count, sum(old_rows)::BIGINT AS previous_rows,
+    CASE WHEN row_count > 0 AND previous_rows > 0 THEN sum((new_share - old_share) * ln(new_share / old_share)) END
+        AS stability_index,
+    coalesce(stability_index > 0.25, false) AS alert
+FROM shares GROUP BY ota, later
+"""
+
 CLEANING_LOSS_BY_HOTEL = f"""
 SELECT hotel_id, count(*) AS rows_in, count(*) FILTER (NOT complete) AS lost_to_nulls,
     count(*) FILTER (complete) - count(DISTINCT {_KEPT_ROW}) FILTER (complete) AS lost_as_repeats,

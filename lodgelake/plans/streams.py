@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgelake.jobs.silver import SILVER_TABLE
 from lodgelake.schemas import DELIVERY, HOTEL_KEY, OFFER_KEY, SILVER
-from lodgelake.session import configured, grouped_file_lookups
+from lodgelake.session import configured, grouped_file_lookups, partitions_for
 from lodgelake.sources.datasets import read_table, table_path
 from lodgelake.sources.replay import replay_landing, replay_rows, stream_inbox
 from lodgelake.sources.scratch import scratch_folder
@@ -24,8 +24,6 @@ from lodgelake.streaming.silver import start_ingest
 
 WAVES = 3
 
-_INPUT_BYTES_PER_PARTITION = 1 << 30
-
 
 def stream_folder_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after ingesting the landing files as they arrive: each complete row exactly once."""
@@ -91,7 +89,6 @@ def _play(
 
 
 def _options(spark: SparkSession, source: str) -> StreamOptions:
-    """A new checkpoint, and a state partition for each core or, if that is more, for each gigabyte of input."""
-    by_size = Storage(spark, source).size(source) // _INPUT_BYTES_PER_PARTITION
-    partitions = max(spark.sparkContext.defaultParallelism, by_size)
+    """A new checkpoint, and as many state partitions as the input needs, but at least one for each core."""
+    partitions = partitions_for(Storage(spark, source).size(source), spark.sparkContext.defaultParallelism)
     return StreamOptions(scratch_folder(spark, "checkpoint"), state_partitions=partitions)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelake.functions.dates import utc_date
-from lodgelake.functions.numbers import percent
+from lodgelake.functions.numbers import is_positive, percent
 from lodgelake.functions.parsing import parse_instant
 from lodgelake.offers import deliveries, priced_offers, room_count
 from lodgelake.operators.conform import UNREADABLE_VALUES
-from lodgelake.operators.frames import local_frame, on_all_cores
+from lodgelake.operators.drift import distribution_drift, paired_with_previous, volume_drift
+from lodgelake.operators.frames import on_all_cores
 from lodgelake.operators.joins import lookup
 from lodgelake.operators.json_fields import field_census
 from lodgelake.schemas import DELIVERY, OFFER_KEY
@@ -96,10 +97,6 @@ def unreadable_values(quarantined: DataFrame) -> DataFrame:
 
 def offer_changes(offers: DataFrame) -> DataFrame:
     """Per hotel, the offers that each delivery added, removed or repriced against the one before it."""
-    days = deliveries(offers)
-    # A delivery is the later side of its own comparison and the earlier side of the next: two rows a day at most.
-    sides = [(day, day, True) for day in days[1:]] + [(day, later, False) for day, later in zip(days, days[1:])]
-    comparisons = local_frame(offers.sparkSession, sides, f"{DELIVERY} date, compared_on date, is_later boolean")
     price, is_later, old, new = F.col("room_type_price"), F.col("is_later"), F.col("old"), F.col("new")
     changes = {
         "added": old.isNull(),
@@ -109,15 +106,31 @@ def offer_changes(offers: DataFrame) -> DataFrame:
         "unchanged": new == old,
     }
     return (
-        priced_offers(offers)
-        .join(F.broadcast(comparisons), DELIVERY)
-        .groupBy("compared_on", *OFFER_KEY)
+        paired_with_previous(priced_offers(offers), DELIVERY, deliveries(offers))
+        .groupBy(DELIVERY, *OFFER_KEY)
         .agg(F.min(F.when(~is_later, price)).alias("old"), F.min(F.when(is_later, price)).alias("new"))
-        .groupBy(F.col("compared_on").alias(DELIVERY), "hotel_id")
+        .groupBy(DELIVERY, "hotel_id")
         .agg(*(F.count_if(change).alias(name) for name, change in changes.items()))
     )
 
 
+def site_volumes(offers: DataFrame, history: int = 3, factor: float = 2) -> DataFrame:
+    """Each site's rows per delivery, with an `alert` if they are more than `factor` times off its usual number."""
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    volumes = volume_drift(offers, ["ota"], DELIVERY, deliveries(offers), history)
+    return volumes.withColumn("alert", F.coalesce((rows > usual * factor) | (rows * factor < usual), F.lit(False)))
+
+
+def price_drift(offers: DataFrame, limit: float = 0.25) -> DataFrame:
+    """How far each site's prices shifted from the delivery before, with an `alert` above `limit`.
+
+    A site that changes its currency, or starts to quote whole stays, passes every check on single rows.
+    """
+    priced = offers.where(is_positive(F.col("room_type_price")))
+    drift = distribution_drift(priced, ["ota"], DELIVERY, deliveries(offers), "room_type_price")
+    return drift.withColumn("alert", F.coalesce(F.col("stability_index") > limit, F.lit(False)))
+
+
 def hotel_retention(offers: DataFrame) -> DataFrame:
     """Of the hotel ids that each delivery brought first, how many every later delivery still had.
 

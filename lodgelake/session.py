@@ -23,6 +23,11 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Stored rows grow about fourfold when they are unpacked, so this much input keeps a task's share within memory.
+_INPUT_BYTES_PER_PARTITION = 128 << 20
+# Beyond this many partitions, keeping track of shuffle blocks costs more than spilling does.
+_MOST_PARTITIONS = 200_000
+
 
 def build_session(
     name: str = "lodgelake", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,6 +53,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def partitions_for(input_bytes: int, at_least: int) -> int:
+    """How many shuffle partitions suit a job with this much input. Spark merges those that turn out small."""
+    return max(at_least, min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS))
+
+
 def grouped_file_lookups(spark: SparkSession) -> dict[str, str]:
     """The setting that has a file stream look up a batch's files in one task per core, not one per file."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

@@ -104,7 +104,8 @@ def room_field_names() -> Column:
 
 
 def _document_text() -> Column:
-    return F.ltrim(F.col("file_text"), F.lit(_BYTE_ORDER_MARK))
+    text = F.col("file_text")
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _is_packed(location: str) -> bool:

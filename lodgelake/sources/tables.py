@@ -8,8 +8,8 @@ to read. Here every write goes to a hidden staging folder and is published by on
     <table>/v000001/_table.json               that version's columns, and how far its writer had got
 
 The result is an ordinary external table that any SQL user can query. Like a streaming checkpoint, it
-needs a file system with atomic folder renames and one writer at a time. Nothing is ever deleted:
-`superseded_folders` tells a retention job what it may remove.
+needs a file system with atomic folder renames and one writer at a time. Nothing published is ever
+deleted: `superseded_folders` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import logging
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -79,8 +80,10 @@ class _StoredTable(ABC):
         self.location = self._storage.qualified(location)
         listed = self._in_catalog()
         if not self._version_numbers():
-            self._publish(self._new_staging(), _Version(0, spec.schema))
-        self._announce(self._current(), listed)
+            with self._staging() as staging:
+                self._publish(staging, _Version(0, spec.schema))
+        self._version = self._newest()
+        self._announce(self._version, listed)
 
     @property
     def schema(self) -> StructType:
@@ -103,6 +106,13 @@ class _StoredTable(ABC):
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name))
 
     def _current(self) -> _Version:
+        """The version last seen, unless the table has been written through another object since."""
+        number = self._version.number
+        if self._storage.exists(self._folder(number + 1)) or not self._storage.exists(self._folder(number)):
+            self._version = self._newest()
+        return self._version
+
+    def _newest(self) -> _Version:
         number = self._version_numbers()[-1]
         notes = json.loads(self._storage.read_text(f"{self._folder(number)}/{_NOTES_FILE}"))
         return _Version(number, StructType.fromJson(notes["schema"]), notes["progress"], notes["partitions"])
@@ -113,8 +123,11 @@ class _StoredTable(ABC):
         reader = self.spark.read.format(self._format).schema(schema)
         return reader.option("recursiveFileLookup", True).load(folders)
 
-    def _new_staging(self) -> str:
-        return f"{self.location}/_staging/{uuid.uuid4().hex}"
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        """A path to write to. Whatever the `with` block leaves there unpublished is removed."""
+        with self._storage.temporary_folder(self.location, "_staging") as folder:
+            yield f"{folder}/content"
 
     def _write(self, rows: DataFrame, schema: StructType, folder: str, split_by: str | None = None) -> tuple[int, int]:
         """Write the rows that have their required columns; return how many were stored and refused."""
@@ -138,6 +151,7 @@ class _StoredTable(ABC):
         notes = {"schema": version.schema.jsonValue(), "progress": version.progress, "partitions": version.partitions}
         self._storage.write_text(f"{staging}/{_NOTES_FILE}", json.dumps(notes))
         self._storage.rename(staging, self._folder(version.number))
+        self._version = version
 
     @abstractmethod
     def _announce(self, version: _Version, listed: bool) -> None:
@@ -176,7 +190,7 @@ class Table(_StoredTable):
 
     def read_written(self, written: Written) -> DataFrame:
         """Only the rows that one write stored."""
-        return self._scan(self.schema, [written.folder])
+        return self._scan(self.schema, [written.folder] if written.stored else [])
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Written:
         """Add rows in the table's columns and types. A `load_id` that is stored already adds nothing."""
@@ -184,11 +198,12 @@ class Table(_StoredTable):
         folder = f"{self._folder(version.number)}/load-{load_id or uuid.uuid4().hex}"
         if self._storage.exists(folder):
             return Written(0, 0, folder)
-        staging = self._new_staging()
-        counts = self._write(rows, version.schema, staging)
-        self._storage.rename(staging, folder)
-        self.spark.catalog.refreshTable(self.name)
-        return Written(*counts, folder)
+        with self._staging() as staging:
+            stored, refused = self._write(rows, version.schema, staging)
+            if stored:
+                self._storage.rename(staging, folder)
+                self.spark.catalog.refreshTable(self.name)
+        return Written(stored, refused, folder)
 
     def overwrite(
         self, rows: DataFrame, *, merge_schema: bool = True, progress: Mapping[str, Any] | None = None
@@ -204,9 +219,9 @@ class Table(_StoredTable):
         given = {new.name: known.get(new.name, StructField(new.name, new.dataType)) for new in rows.schema}
         schema = StructType(list((known | given if merge_schema else given).values()))
         version = _Version(current.number + 1, schema, progress or {})
-        staging = self._new_staging()
-        counts = self._write(rows, schema, f"{staging}/snapshot")
-        self._publish(staging, version)
+        with self._staging() as staging:
+            counts = self._write(rows, schema, f"{staging}/snapshot")
+            self._publish(staging, version)
         if schema == current.schema:
             self._point_at(version)
         else:
@@ -236,9 +251,7 @@ class Table(_StoredTable):
 class PartitionedTable(_StoredTable):
     """A table divided by a date column, whose partitions are replaced without touching the others."""
 
-    def __init__(
-        self, spark: SparkSession, database: str, location: str, spec: TableSpec, file_format: str, by: str
-    ):
+    def __init__(self, spark: SparkSession, database: str, location: str, spec: TableSpec, file_format: str, by: str):
         self.by = by
         super().__init__(spark, database, location, spec, file_format)
 
@@ -256,17 +269,17 @@ class PartitionedTable(_StoredTable):
         """Make `rows` the whole content of the partitions `days`, also of those it has no rows for."""
         current = self._current()
         number = current.number + 1
-        staging = self._new_staging()
-        counts = self._write(rows, current.schema, staging, self.by)
-        expected = {f"{_PARTITION_FOLDER}={day}" for day in days}
-        found = {name for name in self._storage.names(staging) if name.startswith(_PARTITION_FOLDER)}
-        if found - expected:
-            raise ValueError(f"{self.name}: rows outside the partitions to replace: {sorted(found - expected)}")
-        for name in expected - found:
-            self._storage.make_folder(f"{staging}/{name}")
         partitions = {**current.partitions, **{day.isoformat(): number for day in days}}
         version = _Version(number, current.schema, progress or {}, partitions)
-        self._publish(staging, version)
+        expected = {f"{_PARTITION_FOLDER}={day}" for day in days}
+        with self._staging() as staging:
+            counts = self._write(rows, current.schema, staging, self.by)
+            found = {name for name in self._storage.names(staging) if name.startswith(_PARTITION_FOLDER)}
+            if found - expected:
+                raise ValueError(f"{self.name}: rows outside the partitions to replace: {sorted(found - expected)}")
+            for name in expected - found:
+                self._storage.make_folder(f"{staging}/{name}")
+            self._publish(staging, version)
         folders = self._partition_folders(version)
         self._add_partitions({day: folders[day] for day in days if day.isoformat() not in current.partitions})
         self._move_partitions({day: folders[day] for day in days if day.isoformat() in current.partitions})
@@ -291,7 +304,8 @@ class PartitionedTable(_StoredTable):
             self._create(version.schema, f"PARTITIONED BY ({quoted(self.by)})", self._folder(0))
         self._add_partitions(folders)
         if listed:
-            self._move_partitions(folders)
+            last_written = [day for day in folders if version.partitions[day.isoformat()] == version.number]
+            self._move_partitions({day: folders[day] for day in last_written})
 
     def _add_partitions(self, folders: Mapping[date, str]) -> None:
         if folders:

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.types import StructType
@@ -60,6 +61,31 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table, write):
     assert stored(table) == [(1, "old")]
 
 
+def test_an_append_of_no_rows_leaves_no_files(spark, tmp_path, warehouse):
+    empty = Database(spark, warehouse.gold.name, str(tmp_path)).table(SALES)
+    before = set(tmp_path.rglob("*"))
+    assert rows_of(empty.read_written(empty.append(sales(spark)))) == []
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_write_through_another_object_is_seen(spark, warehouse, table):
+    warehouse.silver.table(SALES).overwrite(sales(spark, (2, "replaced")))
+    table.append(sales(spark, (3, "added")))
+    assert stored(table) == [(2, "replaced"), (3, "added")]
+
+
+def test_opening_a_table_repairs_a_stop_between_publishing_and_telling_the_catalog(spark, warehouse, table):
+    days = warehouse.silver.partitioned_table(DAILY, "day")
+    days.replace(daily(spark, (1, FEBRUARY), (2, MARCH)), [FEBRUARY, MARCH])
+    with patch.object(spark, "sql", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            table.overwrite(sales(spark, (2, "new")))
+        with pytest.raises(InterruptedError):
+            days.replace(daily(spark, (3, MARCH), (4, APRIL)), [MARCH, APRIL])
+    assert stored(warehouse.silver.table(SALES)) == [(2, "new")]
+    assert stored(warehouse.silver.partitioned_table(DAILY, "day")) == [(1, FEBRUARY), (3, MARCH), (4, APRIL)]
+
+
 def test_overwrite_keeps_old_columns_and_adds_new_ones(spark, table):
     table.overwrite(local_frame(spark, [(1.5, 2)], "rating float, id int"))
     assert spark.table(table.name).dtypes == [("id", "bigint"), ("note", "string"), ("rating", "float")]
