@@ -49,7 +49,8 @@ def segment_hotels(offers: DataFrame, centres: Table, segments: int = 5, seed: i
         return profiles.withColumn("segment", F.lit(None).cast("int"))
     scaling = {feature: (mean, _scale(mean, spread)) for feature, (mean, spread) in zip(FEATURES, moments)}
     scaled = F.array(*((F.col(feature) - mean) * scale for feature, (mean, scale) in scaling.items()))
-    search = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01)
+    # The default solver fails if there are fewer distinct profiles than segments.
+    search = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
     found = search.fit(profiles.select(array_to_vector(scaled).alias("features"))).clusterCenters()
     rows = [
         (segment, feature, float(position), *scaling[feature])

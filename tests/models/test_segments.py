@@ -41,3 +41,10 @@ def test_no_segment_stays_empty_even_if_all_hotels_are_alike(spark, warehouse):
     alike = offers(spark, *(offer(hotel_id=hotel) for hotel in range(8)))
     found = segment_hotels(alike, warehouse.gold.table(SEGMENT_CENTRES))
     assert {segment for (segment,) in rows_of(found, "segment")} == set(range(5))
+
+
+@pytest.mark.parametrize("hotels", [1, 3])
+def test_fewer_hotels_than_segments_get_one_each(spark, warehouse, hotels):
+    few = offers(spark, *(offer(hotel_id=hotel, room_type_price=10.0**hotel) for hotel in range(hotels)))
+    found = segment_hotels(few, warehouse.gold.table(SEGMENT_CENTRES))
+    assert rows_of(found, "hotel_id", "segment") == [(hotel, hotel) for hotel in range(hotels)]
