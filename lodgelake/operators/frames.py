@@ -31,15 +31,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores, before work that costs far more than its bytes suggest.
-
-    Compressed JSON is the usual case. A scan with enough splits is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few summary rows. Sent as Arrow, it has a known size and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

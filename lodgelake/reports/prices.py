@@ -15,6 +15,9 @@ from lodgelake.operators.timeline import value_periods
 from lodgelake.schemas import OFFER_KEY
 from lodgelake.sources.scratch import materialize
 
+# Up to this many sites are compared in one shuffle, with a column for each. More sites take a second shuffle.
+FEW_SITES = 16
+
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -59,24 +62,16 @@ def history(offers: DataFrame) -> DataFrame:
     return periods.withColumnRenamed("instants", "crawls")
 
 
-def site_parity(offers: DataFrame) -> DataFrame:
+def site_parity(offers: DataFrame, few_sites: int = FEW_SITES) -> DataFrame:
     """For each two sites, how their lowest prices compare on the same room, terms, night and crawl day."""
-    room_night = [name for name in OFFER_KEY if name != "ota"]
-    # A point holds one quote per booking site, however many rows it had.
-    points = (
-        offers.where(all_filled([*OFFER_KEY, "crawled_date"]) & is_positive(F.col("room_type_price")))
-        .groupBy(*OFFER_KEY, utc_date(F.col("crawled_date")).alias("crawl_day"))
-        .agg(F.min("room_type_price").cast("double").alias("price"))
-        .groupBy(*room_night, "crawl_day")
-        .agg(F.collect_list(F.struct("ota", "price")).alias("quotes"))
-        .where(F.size("quotes") > 1)
-    )
+    points = _quotes_per_point(offers, few_sites)
     a, b = F.col("a.price"), F.col("b.price")
     outcomes = {"a_cheaper": a < b, "b_cheaper": b < a, "same_price": a == b}
     return (
         points.select("hotel_id", "quotes", F.explode("quotes").alias("a"))
+        .where(a.isNotNull())
         .select("hotel_id", "a", F.explode("quotes").alias("b"))
-        .where(F.col("a.ota") < F.col("b.ota"))
+        .where(b.isNotNull() & (F.col("a.ota") < F.col("b.ota")))
         .groupBy(F.col("a.ota").alias("ota_a"), F.col("b.ota").alias("ota_b"))
         .agg(
             F.count("*").alias("points"),
@@ -118,3 +113,18 @@ def quantiles(offers: DataFrame, accuracy: int = 1000) -> DataFrame:
         .agg(F.count("*").alias("prices"), F.percentile_approx(price, list(_QUANTILES.values()), accuracy).alias("at"))
         .select("ota", "month_start", "prices", *(F.col("at")[i].alias(name) for i, name in enumerate(_QUANTILES)))
     )
+
+
+def _quotes_per_point(offers: DataFrame, few_sites: int) -> DataFrame:
+    """Per room, terms, night and crawl day the `quotes`: at most one for each site, its lowest price or null."""
+    point = [*(name for name in OFFER_KEY if name != "ota"), "crawl_day"]
+    site, price = F.col("ota"), F.col("room_type_price").cast("double")
+    usable = offers.where(all_filled([*OFFER_KEY, "crawled_date"]) & is_positive(F.col("room_type_price")))
+    usable = usable.withColumn("crawl_day", utc_date(F.col("crawled_date")))
+    sites = [row.ota for row in offers.select(site).dropna().distinct().take(few_sites + 1)]
+    if 0 < len(sites) <= few_sites:
+        lowest = {name: F.min(F.when(site == name, price)) for name in sites}
+        quotes = [F.struct(F.lit(name).alias("ota"), lowest[name].alias("price")) for name in sites]
+        return usable.groupBy(point).agg(F.array(*quotes).alias("quotes"))
+    per_site = usable.groupBy(*point, site).agg(F.min(price).alias("price"))
+    return per_site.groupBy(point).agg(F.collect_list(F.struct(site, "price")).alias("quotes"))

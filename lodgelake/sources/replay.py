@@ -18,6 +18,8 @@ _WAVE = "replay_wave"
 # Folders without a dot and a file name with one: nothing hidden, nothing outside, no clash of the two.
 _PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w-]{0,199}\.[\w.-]{1,40}\z"
 _LAST_PLAIN_SECOND = 2**31 - 1
+# Larger archives are read in place, as writing and listing their files would take longer than the job itself.
+_MOST_LOOSE_FILES = 5000
 
 
 def stream_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -60,7 +62,7 @@ def unpacked_landing(spark: SparkSession, packed: str) -> Iterator[str]:
     """Unpack a packed folder into scratch space for a `with` block, and give the landing location to read.
 
     Where that would lose something (an object store cannot set modification times, or a name is not a
-    plain one), it gives the packed folder itself, which the jobs read just as well.
+    plain one) or take too long, it gives the packed folder itself, which the jobs read just as well.
     """
     files = read_landing(spark, packed)
     with temporary_folder(spark, "landing") as folder:
@@ -79,13 +81,16 @@ def _wave(rows: DataFrame, arrival: Column, waves: int) -> Column:
 
 
 def _can_hold(folder: str, files: DataFrame) -> bool:
-    """Whether the folder can hold these files under their own names and times."""
+    """Whether the folder can readily hold all these files under their own names and times."""
     plain = (
         F.col("file_path").rlike(_PLAIN_PATH)
         & F.unix_seconds("modified_at").between(1, _LAST_PLAIN_SECOND)
         & (F.col("modified_at") == F.date_trunc("millisecond", "modified_at"))
     )
-    return Storage(files.sparkSession, folder).mounted_path(folder) is not None and files.where(~plain).isEmpty()
+    if Storage(files.sparkSession, folder).mounted_path(folder) is None:
+        return False
+    all_files, plain_files = files.agg(F.count("*"), F.count_if(plain)).first()
+    return plain_files == all_files <= _MOST_LOOSE_FILES
 
 
 def _write_files(files: DataFrame, folder: str) -> None:

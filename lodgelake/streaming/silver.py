@@ -43,7 +43,7 @@ def start_ingest(
             is_complete = all_filled(SILVER.names)
             writes = [
                 partial(_append_unseen, offers.where(is_complete).select(SILVER.names), silver, batch.load_id),
-                partial(incomplete.append, offers.where(~is_complete), batch.load_id),
+                partial(incomplete.append, offers.where(~is_complete).hint("rebalance"), batch.load_id),
                 partial(unreadable.append, pages.where(F.col("problem").isNotNull()), batch.load_id),
             ]
             concurrently(warehouse.spark, writes)

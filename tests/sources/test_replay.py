@@ -5,6 +5,7 @@ from lodgelake.sources.datasets import table_path
 from lodgelake.sources.landing import read_landing
 from lodgelake.sources.replay import replay_landing, replay_rows, unpacked_landing
 from tests.builders import rows_of, utc
+from tests.compare import assert_same_table, plans_with_sql, run_sql
 from tests.odd_data import write_data_folder
 
 
@@ -32,3 +33,10 @@ def test_files_that_a_folder_cannot_hold_stay_packed(spark, tmp_path, name):
     with unpacked_landing(spark, packed) as landing:
         assert landing == packed
     assert [landing.endswith(".parquet") for landing in replay_landing(spark, packed, waves=2)] == [True]
+
+
+@pytest.mark.parametrize("name", ["latest_file_to_silver", "backfill_folder_to_silver", "stream_folder_to_silver"])
+def test_jobs_give_the_same_rows_from_a_folder_left_packed(spark, folders, monkeypatch, name):
+    monkeypatch.setattr("lodgelake.sources.replay._MOST_LOOSE_FILES", 0)
+    plan, sql = plans_with_sql()[name]
+    assert_same_table(plan(spark, folders["awkward"]).toArrow(), run_sql(sql, folders["awkward"]))

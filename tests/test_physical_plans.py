@@ -33,8 +33,8 @@ SHUFFLES = {
     "late_and_redelivered_pages": 3,
     "sold_out_rate": 3,
     "offer_price_history": 3,
+    "site_price_parity": 3,
     "fill_from_earlier_crawls": 4,
-    "site_price_parity": 4,
 }
 
 FIELDS_READ = {
