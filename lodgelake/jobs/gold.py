@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lodgelake.jobs.concurrency import concurrently
 from lodgelake.operators.joins import absent
-from lodgelake.reports.gold import GOLD_REPORTS, REVENUE_REPORT, GoldReport
+from lodgelake.reports.gold import DEMAND_REPORT, GOLD_REPORTS, REVENUE_REPORT, ROOMS_REPORT, GoldReport
 from lodgelake.schemas import HOTEL_KEY
 from lodgelake.sources.scratch import materialize
 from lodgelake.sources.tables import Table, TableSpec, Written
@@ -39,8 +39,7 @@ def gold_tables(warehouse: Warehouse, *extra: StructField) -> GoldTables:
 
 def insert_if_absent(rows: DataFrame, target: Table, key: Sequence[str]) -> Written:
     """Append the rows whose key the target lacks. A null matches a null."""
-    nullable = any(target.schema[name].nullable for name in key)
-    return target.append(absent(rows, target.read(), key, nullable))
+    return target.append(absent(rows, target.read(), key))
 
 
 def load_report(offers: DataFrame, report: GoldReport, target: Table) -> Written:
@@ -69,7 +68,7 @@ def replace_all(offers: DataFrame, tables: GoldTables) -> None:
 
 def refresh_hotels(offers: DataFrame, report: GoldReport, target: Table) -> Written:
     """In one change, swap all stored rows of the hotel ids in `offers` for fresh ones."""
-    others = absent(target.read(), offers, GOLD_KEY, nullable=False)
+    others = absent(target.read(), offers, GOLD_KEY)
     return target.overwrite(others.unionByName(report.of(offers), allowMissingColumns=True))
 
 
@@ -94,3 +93,19 @@ def merge_revenue(offers: DataFrame, target: Table) -> DataFrame:
     changes = materialize(merged, "revenue-changes")
     target.overwrite(changes.select(REVENUE_REPORT.schema.names))
     return changes
+
+
+def correct_all(offers: DataFrame, tables: GoldTables) -> DataFrame:
+    """Go beyond the scheduled loads, which never touch a known hotel. Returns the changes to revenue.
+
+    Revenue is merged, demand gains the months it lacks, and the rooms of every hotel in `offers` are replaced.
+    """
+    changes, _, _ = concurrently(
+        offers.sparkSession,
+        [
+            partial(merge_revenue, offers, tables[REVENUE_REPORT.name]),
+            partial(insert_if_absent, DEMAND_REPORT.of(offers), tables[DEMAND_REPORT.name], DEMAND_REPORT.grain),
+            partial(refresh_hotels, offers, ROOMS_REPORT, tables[ROOMS_REPORT.name]),
+        ],
+    )
+    return changes

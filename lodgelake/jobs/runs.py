@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from lodgelake.jobs import incremental
 from lodgelake.jobs.concurrency import concurrently
 from lodgelake.jobs.gold import gold_tables, load_all, replace_all
-from lodgelake.jobs.silver import SILVER_TABLE, load_newest_file, store_clean
+from lodgelake.jobs.silver import SILVER_TABLE, history_table, load_history, load_newest_file, store_clean
 from lodgelake.offers import OFFER_RULES, deliveries, typed_offers
 from lodgelake.operators.cleaning import Cleaning, CleaningReport, CleaningRules, clean_each
 from lodgelake.operators.frames import local_frame
@@ -104,3 +105,20 @@ def catch_up(pages: DataFrame, warehouse: Warehouse, rules: CleaningRules = OFFE
     ledger.append(local_frame(warehouse.spark, dropped.items(), FINISHED_DELIVERIES.schema))
     log.info("caught up on %d deliveries, through %s", len(dropped), max(dropped))
     return list(dropped)
+
+
+def record_deliveries(pages: DataFrame, warehouse: Warehouse, rules: CleaningRules = OFFER_RULES) -> None:
+    """Add whole deliveries to the offer history, the current offers, the all-time rooms and the coverage sketches.
+
+    Each of these tables takes a delivery only once, so after a stop the same call simply runs again.
+    """
+    history, current = history_table(warehouse), incremental.current_offers_table(warehouse)
+    rooms, coverage = warehouse.gold.table(incremental.ALL_TIME_ROOMS), incremental.coverage_table(warehouse)
+    with staged(typed_offers(pages), "offers") as offers:
+        updates = [
+            partial(load_history, offers, history, rules),
+            partial(incremental.merge_current_offers, offers, current),
+            partial(incremental.accumulate_rooms, offers, rooms),
+            partial(incremental.sketch_coverage, offers, coverage),
+        ]
+        concurrently(warehouse.spark, updates)

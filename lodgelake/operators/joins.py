@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from lodgelake.functions.columns import columns, quoted
 
 
-def absent(rows: DataFrame, known: DataFrame, key: Sequence[str], nullable: bool = True) -> DataFrame:
+def absent(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `known`, of which only the key columns are read.
 
-    Say so if the key is not `nullable` in `known`: Spark then reuses a shuffle by that key, which it
-    cannot do for a join in which nulls match.
+    Matching nulls also gives both sides a shuffle of their own, without which Spark cannot split a hot key.
     """
     keys = _marked(known.select(columns(key)).distinct(), key, "known")
-    return rows.join(keys, _matches(key, "known", "<=>" if nullable else "="), "left_anti")
+    return rows.join(keys, _matches(key, "known"), "left_anti")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,7 +56,7 @@ def _marked(table: DataFrame, names: Sequence[str], side: str) -> DataFrame:
     return table.toDF(*(f"_{side}_{name}" if name in names else name for name in table.columns))
 
 
-def _matches(key: Sequence[str], side: str, equals: str = "<=>") -> Column:
+def _matches(key: Sequence[str], side: str) -> Column:
     if not key:
         raise ValueError("a join needs at least one key column")
-    return F.expr(" AND ".join(f"{quoted(name)} {equals} {quoted(f'_{side}_{name}')}" for name in key))
+    return F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(f'_{side}_{name}')}" for name in key))

@@ -146,6 +146,7 @@ def gold_reports_for_suppliers(
     spark: SparkSession, data_dir: str, mapping: Mapping[str, str] = ORDER_LINE_COLUMNS
 ) -> DataFrame:
     """The three gold reports on another data set, order lines per supplier."""
+    # Both keys are unique on the right, so adaptive execution can split the lines of a hot order or supplier.
     lines = (
         read_table(spark, data_dir, "lineitem")
         .join(read_table(spark, data_dir, "orders"), F.col("l_orderkey") == F.col("o_orderkey"))

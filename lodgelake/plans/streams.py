@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgelake.jobs.silver import SILVER_TABLE
 from lodgelake.schemas import DELIVERY, HOTEL_KEY, OFFER_KEY, SILVER
 from lodgelake.session import configured, grouped_file_lookups, partitions_for
-from lodgelake.sources.datasets import read_table, table_path
-from lodgelake.sources.replay import replay_landing, replay_rows, stream_inbox
+from lodgelake.sources.datasets import read_table, stream_inbox, table_path
+from lodgelake.sources.replay import replay_landing, replay_rows
 from lodgelake.sources.scratch import scratch_folder
 from lodgelake.sources.storage import Storage
 from lodgelake.sources.warehouse import trial_warehouse

@@ -1,6 +1,7 @@
 """Columns, types and keys of the hotel data. A field that is not nullable is required."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     FloatType,
     IntegerType,
@@ -51,6 +52,13 @@ ROOM_FIELDS = (
 
 OFFERS = StructType([StructField("pageurl", StringType()), *RECORD_FIELDS, *ROOM_FIELDS])
 
+# A crawled page as it is delivered in Parquet: still nested, and all text but for the occupancy.
+_RAW_FIELDS = {field.name: StructField(field.name, StringType()) for field in OFFERS}
+_RAW_FIELDS["room_type_occupancy"] = OFFERS["room_type_occupancy"]
+_RAW_ROOMS = StructField("room_type", ArrayType(StructType([_RAW_FIELDS[field.name] for field in ROOM_FIELDS])))
+_RAW_RECORD = StructField("record", StructType([*(_RAW_FIELDS[field.name] for field in RECORD_FIELDS), _RAW_ROOMS]))
+PAGES = StructType([_RAW_FIELDS["pageurl"], _RAW_RECORD, DELIVERY_FIELD])
+
 # Sites show these on too few pages for silver to declare them.
 SPARSE_COLUMNS = ("review_count", "rating_count", "default_rank", "price_rank")
 

@@ -1,6 +1,7 @@
-"""A data folder: exported tables, each a Parquet file or folder named `<table>.parquet`."""
+"""Parquet input: a data folder of exported tables, each named `<table>.parquet`, or an inbox of arriving files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,3 +12,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder or its subfolders, however old their time stamps."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lodgelake.sources.landing import read_landing
 from lodgelake.sources.scratch import temporary_folder
@@ -22,11 +21,6 @@ _LAST_PLAIN_SECOND = 2**31 - 1
 _MOST_LOOSE_FILES = 5000
 
 
-def stream_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder or its subfolders."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
-
-
 def replay_rows(rows: DataFrame, arrival: Column, waves: int) -> Iterator[str]:
     """Deliver all rows to a new inbox in up to `waves` parts, in order of the number `arrival`.
 

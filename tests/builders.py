@@ -4,17 +4,14 @@ import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodgelake.operators.frames import local_frame
-from lodgelake.schemas import DELIVERY_FIELD, OFFERS
-from tests.odd_data import TABLES
+from lodgelake.schemas import DELIVERY_FIELD, OFFERS, PAGES
 
 FEBRUARY, MARCH, APRIL = date(2019, 2, 1), date(2019, 3, 1), date(2019, 4, 1)
 
 OFFER_ROWS = StructType([*OFFERS, DELIVERY_FIELD])
-CRAWL_PAGES = from_arrow_schema(TABLES["crawl_pages"])
 
 
 def utc(*fields):
@@ -79,7 +76,7 @@ def offers(spark, *records):
 
 
 def pages(spark, *records):
-    return frame_of(spark, CRAWL_PAGES, [{"delivered_on": FEBRUARY} | record for record in records])
+    return frame_of(spark, PAGES, [{"delivered_on": FEBRUARY} | record for record in records])
 
 
 def rows_of(frame, *names):

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from lodgelake.operators.frames import local_frame
 from lodgelake.operators.joins import absent, attach, lookup, upsert
+from lodgelake.session import configured
 from tests.builders import rows_of
 
 
@@ -14,7 +15,22 @@ def test_absence_is_judged_on_the_whole_key_and_null_matches_null(spark):
     rows = named(spark, (1, "A"), (1, "B"), (1, "B"), (2, None), (3, None))
     known = named(spark, (1, "A"), (1, "A"), (2, None))
     assert rows_of(absent(rows, known, ["id", "name"])) == [(1, "B"), (1, "B"), (3, None)]
-    assert rows_of(absent(rows, known, ["id"], nullable=False)) == [(3, None)]
+    assert rows_of(absent(rows, known, ["id"])) == [(3, None)]
+
+
+def test_the_check_for_absence_splits_a_hot_key(spark, capsys):
+    rows = spark.range(200_000, numPartitions=16).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
+    known = spark.range(1000).selectExpr("nullif(id % 500, 0) AS key")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with configured(spark, scaled_down):
+        unknown = absent(rows, known, ["key"])
+        assert unknown.toArrow().num_rows == 200_000 - 49
+        unknown.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def test_a_join_without_a_key_is_refused(spark):

@@ -1,6 +1,6 @@
 import pytest
 
-from lodgelake.sources.replay import stream_inbox
+from lodgelake.sources.datasets import stream_inbox
 from lodgelake.streaming.runner import StreamOptions
 
 

@@ -81,6 +81,7 @@ def test_top_rooms_are_cut_before_the_shuffle_by_hotel(spark, folders):
     assert steps(all_plans()["top_rooms_per_hotel"](spark, folders["small"])).count("WindowGroupLimit") == 2
 
 
-def test_checking_for_known_hotels_costs_no_shuffle_beyond_one_for_each_side(spark, folders):
+def test_known_hotels_are_looked_for_only_among_aggregated_rows(spark, folders):
     silver, stored = read_table(spark, folders["small"], "silver_offers"), stored_gold(spark, folders["small"])
-    assert steps(REVENUE_REPORT.missing_from(stored["revenue"], silver)).count("Exchange") == 2
+    found = steps(REVENUE_REPORT.missing_from(stored["revenue"], silver))
+    assert found.index("HashAggregate") < found.index("Exchange") < found.index("SortMergeJoin")
