@@ -60,7 +60,8 @@ def load_newest_file(landing: str, warehouse: Warehouse, rules: CleaningRules =
         return None
 
     shape, outcome = Observation(), Observation()
-    newest = files.where(F.col("file_path") == path).observe(shape, F.max(F.size(room_field_names())).alias("fields"))
+    room_fields = F.max(F.array_size(room_field_names())).alias("fields")
+    newest = files.where(F.col("file_path") == path).observe(shape, room_fields)
     pages = file_pages(newest).observe(outcome, F.max("problem").alias("problem"))
     # One task has to parse the document. It does so once, and all later steps share out its pages.
     with staged(pages.select("pageurl", "record").hint("rebalance"), "pages") as parsed:
@@ -70,8 +71,7 @@ def load_newest_file(landing: str, warehouse: Warehouse, rules: CleaningRules =
         cleaning = Cleaning(typed_offers(parsed), rules, path)
         if not cleaning.counts.rows:
             return None
-        found_columns = len(OFFERS) - len(ROOM_FIELDS) + shape.get["fields"]
-        check_column_count(found_columns, len(OFFERS)).report(f"fields of {path}", rules.strict)
+        _check_width(shape.get["fields"]).report(f"fields of {path}", rules.strict)
         return store_clean(cleaning, warehouse.silver.table(SILVER_TABLE))
 
 
@@ -134,6 +134,13 @@ def dropped_by_delivery(history: PartitionedTable) -> dict[date, list[str]]:
     return {date.fromisoformat(day): names for day, names in recorded.items()}
 
 
+def _check_width(room_fields: int | None) -> Check:
+    """Whether a file's own room fields, not the declared ones, would make up the offer columns."""
+    if room_fields is None:
+        return Check(False, CORRUPTED_INPUT, "the list of pages holds other values too")
+    return check_column_count(len(OFFERS) - len(ROOM_FIELDS) + room_fields, len(OFFERS))
+
+
 def _load_typed(rows: DataFrame, warehouse: Warehouse, table: str, rules: CleaningRules) -> Table:
     # Both passes of the cleaning read the typed rows, which is much cheaper than parsing twice.
     with staged(rows, "typed") as typed:

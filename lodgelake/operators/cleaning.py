@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import all_filled, all_of, column, columns, unused_name
 from lodgelake.functions.fingerprints import fingerprint
-from lodgelake.operators.checks import check_column_count, check_row_count
+from lodgelake.operators.checks import DataQualityError, check_column_count, check_row_count
 from lodgelake.operators.frames import local_frame
 from lodgelake.operators.nulls import ABOVE, NullCounts, count_nulls, count_nulls_by, share
 from lodgelake.sources.scratch import materialize
@@ -41,9 +41,11 @@ class CleaningRules:
     strict: bool = False
 
     def dropped(self, counts: NullCounts) -> list[str]:
+        """The columns that go, in table order."""
         return [name for name in counts.columns_in(ABOVE, self.threshold) if name not in self.protected]
 
     def kept(self, counts: NullCounts) -> list[str]:
+        """The columns that stay, in table order."""
         dropped = self.dropped(counts)
         return [name for name in counts.nulls if name not in dropped]
 
@@ -113,6 +115,8 @@ class Cleaning:
             check_column_count(len(rows.columns), rules.expected_columns).report(subject, rules.strict)
         self.counts.report(subject, rules.threshold)
         kept = rules.kept(self.counts)
+        if not kept:
+            raise DataQualityError(f"{subject}: every column is more than {rules.threshold}% null")
         self._copies = unused_name("copies", kept)
         self._input = rows
         self._distinct = count_copies(drop_incomplete_rows(rows, kept), kept, alias=self._copies)

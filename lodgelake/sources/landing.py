@@ -96,7 +96,7 @@ def file_pages(files: DataFrame) -> DataFrame:
 
 
 def room_field_names() -> Column:
-    """The distinct members that the rooms of a file really have, known to the schema or not."""
+    """The distinct members that the rooms of a file really have; null unless all its pages are objects."""
     rooms = StructType([StructField("room_type", ArrayType(MapType(StringType(), StringType())))])
     pages = F.from_json(_document_text(), _document_of(StructType([StructField("record", rooms)])))["root"]["page"]
     all_rooms = F.array_compact(F.flatten(F.array_compact(pages["record"]["room_type"])))

@@ -64,6 +64,14 @@ def test_a_new_room_field_is_reported_and_stops_only_a_strict_run(warehouse, sna
     assert rows_of(snapshot.read(), "hotel_id") == [(1,)]
 
 
+@pytest.mark.parametrize("stray", [7, "text", [page()], {"record": 7}, page(room_type=[7])])
+def test_a_stray_value_among_the_pages_does_not_cost_the_file(warehouse, snapshot, tmp_path, caplog, stray):
+    drop_file(tmp_path, "a.json", document(stray, *[page(hotel_id="2")] * 10))
+    silver.load_newest_file(str(tmp_path), warehouse)
+    assert rows_of(snapshot.read(), "hotel_id") == [(2,)]
+    assert "number of valid columns" not in caplog.text
+
+
 def test_backfill_reads_all_files_and_lists_the_unreadable(warehouse, snapshot, tmp_path):
     for kind, text in UNUSABLE_FILES.items():
         drop_file(tmp_path, f"{kind}.json", text)

@@ -60,6 +60,11 @@ def test_strict_rules_turn_failed_checks_into_errors(sales):
         Cleaning(sales, CleaningRules(expected_columns=2, strict=True))
 
 
+def test_a_table_that_would_lose_all_its_columns_is_an_error(sales):
+    with pytest.raises(DataQualityError, match="every column"):
+        Cleaning(sales.select("note"), CleaningRules())
+
+
 def test_each_step_works_alone(sales):
     narrowed = cleaning.drop_sparse_columns(sales, CleaningRules())
     assert (narrowed.columns, narrowed.count()) == (["copies", "amount"], 10)

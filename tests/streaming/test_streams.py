@@ -22,11 +22,13 @@ def test_ingest_appends_each_complete_row_once_and_sets_the_rest_aside(warehouse
 
     drop_file(landing, "first.json", document(page(), page()))
     catch_up()
-    drop_file(landing, "a_year_late.json", document(page(room_type=[room(), room("80"), room(None)])), -525_600)
     # The cut-off file is made up for the test.
     drop_file(landing, "cut.json", document(page(hotel_id="3"))[:-4])
+    catch_up()
     drop_file(landing, "other.json.tmp", document(page(hotel_id="4")))
     catch_up()
+    drop_file(landing, "a_year_late.json", document(page(room_type=[room(), room("80"), room(None)])), -525_600)
+    catch_up()
     feed.forget_last_commit()
     catch_up()
 
