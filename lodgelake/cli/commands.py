@@ -12,6 +12,7 @@ from lodgelake.offers import OFFER_RULES
 from lodgelake.operators import quality
 from lodgelake.operators.cleaning import CleaningRules
 from lodgelake.plans import all_plans
+from lodgelake.session import configured, grouped_file_lookups
 from lodgelake.sources.warehouse import Warehouse, database_tables
 from lodgelake.streaming.runner import StreamOptions
 from lodgelake.streaming.silver import start_ingest
@@ -36,7 +37,8 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Append the never-seen rows of arriving landing files to silver."""
-    start_ingest(options.landing, _warehouse(spark, options), _pace(options), options.max_files).awaitTermination()
+    with configured(spark, grouped_file_lookups(spark)):
+        start_ingest(options.landing, _warehouse(spark, options), _pace(options), options.max_files).awaitTermination()
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:

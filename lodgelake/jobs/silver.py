@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -38,9 +37,9 @@ UNREADABLE_FILES = TableSpec(
 )
 
 
-def store_clean(cleaning: Cleaning, table: Table, merge_schema: bool = True) -> CleaningReport:
+def store_clean(cleaning: Cleaning, table: Table) -> CleaningReport:
     """Overwrite a table with the clean rows, then make sure that no null is stored in a kept column."""
-    report = cleaning.write(partial(table.overwrite, merge_schema=merge_schema))
+    report = cleaning.write(table.overwrite)
     # Where every column has file statistics, they answer this filter and no rows are read.
     if not table.read().where(~all_filled(report.kept_columns)).isEmpty():
         raise DataQualityError(f"{table.name} holds nulls after cleaning")

@@ -34,7 +34,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str, h
 
     The `heavy_keys` heaviest keys are answered from a broadcast, whose size is thus fixed. Their rows
     cross the shuffle of the main join salted with the partition they came from, so no key piles up in
-    one task. Each other key holds less than one in `heavy_keys` of the total weight.
+    one task. Each other key holds less than one in `heavy_keys` of the total weight; should it still be
+    too large, or missing from `table`, adaptive execution splits it.
     """
     values = [name for name in table.columns if name not in (*key, weight)]
     heaviest = table.orderBy(F.desc(quoted(weight)), *columns(key)).limit(heavy_keys)

@@ -15,7 +15,7 @@ from lodgelake.functions.columns import all_filled
 from lodgelake.functions.dates import lead_days, month_quarter_label, quarter_label
 from lodgelake.functions.numbers import finite, rounded, rounded_mean
 from lodgelake.operators.frames import stack
-from lodgelake.operators.joins import absent
+from lodgelake.operators.joins import absent, attach
 from lodgelake.schemas import DEMAND, HOTEL_KEY, REVENUE, ROOMS
 
 ROOM_KEY = (*HOTEL_KEY, "breakfast", "cancelation", "room_name")
@@ -110,9 +110,9 @@ class GoldReport:
 
     def first_seen(self, stored: DataFrame, snapshots: DataFrame, day: str) -> DataFrame:
         """The rows that loading each `day`'s snapshot in turn would add, found in one pass, with that day."""
-        unknown = absent(self.totals(snapshots, [day]), stored, self.guard)
-        dated = unknown.withColumn("_first", F.min(day).over(Window.partitionBy(*self.guard)))
-        return self._finish(dated.where(F.col(day) == F.col("_first")), day)
+        totals = self.totals(snapshots, [day])
+        first_days = absent(totals.groupBy(*self.guard).agg(F.min(day).alias(day)), stored, self.guard)
+        return self._finish(attach(totals, first_days, [*self.guard, day], "left_semi"), day)
 
     def _finish(self, totals: DataFrame, *by: str) -> DataFrame:
         derived = self.derived(by)
