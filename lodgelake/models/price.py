@@ -71,6 +71,7 @@ class PriceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
+        """Read the model that `save` wrote."""
         market = json.loads(Storage(spark, folder).read_text(f"{folder}/market.json"))
         return cls(**market, hotels=spark.read.parquet(f"{folder}/hotels"), rooms=spark.read.parquet(f"{folder}/rooms"))
 

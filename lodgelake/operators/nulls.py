@@ -38,6 +38,7 @@ class NullCounts:
         return ABOVE if 100 * self.nulls[name] > Fraction(str(threshold)) * self.rows else BELOW
 
     def columns_in(self, bucket: str, threshold: float) -> list[str]:
+        """The columns in a `bucket`, in table order."""
         return [name for name in self.nulls if self.bucket(name, threshold) == bucket]
 
     def describe(self, names: Sequence[str]) -> str:

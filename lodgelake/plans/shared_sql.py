@@ -46,28 +46,34 @@ def each(template: str, names: Sequence[str], separator: str = ", ") -> str:
 
 
 def filled(names: Sequence[str]) -> str:
+    """The condition that none of the columns is null."""
     return "(" + each("@ IS NOT NULL", names, " AND ") + ")"
 
 
 def whole(value: str, to: str = "BIGINT") -> str:
+    """The value rounded, halves away from zero; null if it does not fit."""
     return f"TRY_CAST(round({value}) AS {to})"
 
 
 def read_whole(text: str, to: str = "BIGINT") -> str:
+    """A whole number read from text, with its fraction cut off; null if unreadable."""
     return f"TRY_CAST(regexp_extract({text}, '^{_BLANKS}([+-]?[0-9]+)([.][0-9]*)?{_BLANKS}$', 1) AS {to})"
 
 
 def read_float(text: str) -> str:
+    """A float read from text; null if unreadable."""
     number = "[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN"
     return f"TRY_CAST(regexp_extract({text}, '^{_BLANKS}({number}){_BLANKS}$', 1) AS FLOAT)"
 
 
 def read_date(text: str) -> str:
+    """A date read from text like '2019-01-05'; null if unreadable."""
     shape = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
 
 
 def read_instant(text: str) -> str:
+    """An instant read from text like '2019-01-05 14:37:56 +0200'; null if unreadable."""
     shape = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2} [+-]((0[0-9]|1[0-7])[0-5][0-9]|1800)"
     parsed = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S %z')"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND {text} >= '0001' THEN {parsed} END"
@@ -96,6 +102,7 @@ NEWEST_DOCUMENT = f"{DOCUMENTS} ORDER BY modified_at DESC, file_path DESC LIMIT
 
 
 def document_rooms(documents: str) -> str:
+    """One row of text columns for each room in the documents."""
     record, room = each("page ->> '$.record.@' AS @", RECORD_COLUMNS), each("room ->> '$.@' AS @", ROOM_COLUMNS)
     return f"""
     SELECT page ->> '$.pageurl' AS pageurl, {record}, {room}
@@ -106,6 +113,7 @@ def document_rooms(documents: str) -> str:
 
 
 def typed(rooms: str) -> str:
+    """The rooms with their numbers, dates and instants converted."""
     conversions = CONVERSIONS | {"room_type_occupancy": read_whole("room_type_occupancy::VARCHAR")}
     return f"SELECT * REPLACE ({', '.join(f'{value} AS {name}' for name, value in conversions.items())}) FROM ({rooms})"
 
@@ -125,18 +133,22 @@ def flagged(
 
 
 def kept_values(names: Sequence[str] = OFFER_COLUMNS) -> str:
+    """The columns of `flagged` rows, null where they are dropped."""
     return each("CASE WHEN keep_@ THEN @ END AS @", names)
 
 
 def cleaned(rows: str, names: Sequence[str] = OFFER_COLUMNS, protected: Sequence[str] = PROTECTED, by: str = "") -> str:
+    """The distinct complete rows; with `by`, each value of that column is cleaned on its own."""
     return f"SELECT DISTINCT {kept_values(names)}, {by} FROM ({flagged(rows, names, protected, by)}) WHERE complete"
 
 
 def revenue(silver: str, price: str = PRICE, by: str = "") -> str:
+    """The revenue report on the rows of `silver`."""
     return f"SELECT hotel_id, hotel_name, {whole(f'sum({price})')} AS revenue, {by} FROM ({silver}) GROUP BY ALL"
 
 
 def demand(silver: str, by: str = "") -> str:
+    """The monthly demand report on the rows of `silver`."""
     return f"""
     SELECT hotel_id, hotel_name, bookings, month, quarter, printf('%02d', month) || '_' || quarter AS month_quarter,
         bookings - lag(bookings, 1, 0)
@@ -149,6 +161,7 @@ def demand(silver: str, by: str = "") -> str:
 
 
 def rooms(silver: str, price: str = PRICE, extra: str = "") -> str:
+    """The room overview on the rows of `silver`, with `extra` as a further column."""
     return f"""
     SELECT hotel_id, hotel_name, room_type_breakfast AS breakfast, room_type_cancellation AS cancelation,
         room_type_name AS room_name, {whole(f"avg({price})", "INTEGER")} AS avg_price,
@@ -160,6 +173,7 @@ def rooms(silver: str, price: str = PRICE, extra: str = "") -> str:
 
 
 def three_reports(revenue_rows: str, demand_rows: str, rooms_rows: str, trailing: str = "") -> str:
+    """The rows of the three reports in one result, named in `report`."""
     return f"""
     SELECT report, hotel_id, hotel_name, revenue, bookings, month, quarter, month_quarter, demand,
         breakfast, cancelation, room_name, avg_price, avg_num_persons, avg_days_dif, {trailing}

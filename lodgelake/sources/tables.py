@@ -205,27 +205,23 @@ class Table(_StoredTable):
                 self.spark.catalog.refreshTable(self.name)
         return Written(stored, refused, folder)
 
-    def overwrite(
-        self, rows: DataFrame, *, merge_schema: bool = True, progress: Mapping[str, Any] | None = None
-    ) -> Written:
+    def overwrite(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Written:
         """Replace all rows, which may be computed from this very table.
 
-        With `merge_schema` the table keeps its columns, null where `rows` lacks them, and gains the
-        new ones; without, it takes exactly the columns of `rows`. `progress` is published in the same
-        rename as the rows, so the two always agree.
+        The table keeps its columns, null where `rows` lacks them, and gains the new ones. `progress`
+        is published in the same rename as the rows, so the two always agree.
         """
         current = self._current()
-        known = {known.name: known for known in current.schema}
-        given = {new.name: known.get(new.name, StructField(new.name, new.dataType)) for new in rows.schema}
-        schema = StructType(list((known | given if merge_schema else given).values()))
+        added = [StructField(new.name, new.dataType) for new in rows.schema if new.name not in current.schema.names]
+        schema = StructType([*current.schema, *added])
         version = _Version(current.number + 1, schema, progress or {})
         with self._staging() as staging:
             counts = self._write(rows, schema, f"{staging}/snapshot")
             self._publish(staging, version)
-        if schema == current.schema:
-            self._point_at(version)
-        else:
+        if added:
             self._announce(version, listed=True)
+        else:
+            self._point_at(version)
         return Written(*counts, f"{self._folder(version.number)}/snapshot")
 
     def superseded_folders(self) -> list[str]:
@@ -233,16 +229,13 @@ class Table(_StoredTable):
         return [self._folder(number) for number in self._version_numbers()[:-1]]
 
     def _announce(self, version: _Version, listed: bool) -> None:
-        if listed:
-            names = [row[0] for row in self.spark.sql(f"SHOW COLUMNS IN {self.name}").collect()]
-            if names == version.schema.names[: len(names)]:
-                if added := version.schema[len(names) :]:
-                    self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-                self._point_at(version)
-                return
-            # The catalog cannot drop a column in place. The table is external, so its files stay.
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._create(version.schema, "OPTIONS (recursiveFileLookup 'true')", self._folder(version.number))
+        if not listed:
+            self._create(version.schema, "OPTIONS (recursiveFileLookup 'true')", self._folder(version.number))
+            return
+        listed_columns = len(self.spark.sql(f"SHOW COLUMNS IN {self.name}").collect())
+        if added := version.schema[listed_columns:]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+        self._point_at(version)
 
     def _point_at(self, version: _Version) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._folder(version.number))}")

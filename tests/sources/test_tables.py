@@ -92,11 +92,6 @@ def test_overwrite_keeps_old_columns_and_adds_new_ones(spark, table):
     assert stored(table) == [(2, None, 1.5)]
 
 
-def test_overwrite_can_replace_the_columns(spark, table):
-    table.overwrite(local_frame(spark, [(2, 1.5)], "id int, rating float"), merge_schema=False)
-    assert stored(table) == [(2, 1.5)]
-
-
 def test_a_table_can_be_rewritten_from_itself_while_earlier_readers_go_on(table):
     before = table.read()
     assert stored(table) == [(1, "old")]
