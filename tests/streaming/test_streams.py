@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from lodgelake.jobs.silver import SILVER_TABLE, UNREADABLE_FILES
 from lodgelake.streaming import hotels, monitors, prices
 from lodgelake.streaming.silver import INCOMPLETE_OFFERS, start_ingest
+from lodgelake.streaming.watches import start_watch
 from tests.builders import MARCH, drop_file, offer, offers, page, pages, room, rows_of, utc
 from tests.odd_data import document
 
@@ -54,6 +55,20 @@ def test_revenue_counts_a_page_once_and_rounds_only_the_total(spark, warehouse,
         feed.run(start)
 
 
+def test_a_stream_with_an_interval_keeps_running_and_takes_in_later_files(spark, warehouse, feed, tmp_path):
+    inbox = tmp_path / "pages"
+    inbox.mkdir()
+    query = start_watch("live_revenue", str(inbox), warehouse, replace(feed.options, interval="200 milliseconds"))
+    try:
+        for number, (visit, total) in enumerate([("first", 100), ("first", 100), ("second", 200)]):
+            pages(spark, page(uniq_id=visit)).write.parquet(str(tmp_path / "upload"))
+            (tmp_path / "upload").rename(inbox / f"drop-{number}")
+            query.processAllAvailable()
+            assert rows_of(warehouse.gold.table(hotels.LIVE_REVENUE).read(), "revenue") == [(total,)]
+    finally:
+        query.stop()
+
+
 def test_a_hotel_is_registered_once(spark, warehouse, feed):
     register = warehouse.gold.table(hotels.NEW_HOTELS)
     start = partial(hotels.start_register, known=offers(spark, offer(), offer()), register=register)
