@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has written and published. No other published folder is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Storage:
     """The Hadoop file system that holds `location`."""
@@ -67,6 +70,19 @@ class Storage:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def publish(self, staged: str, target: str) -> None:
+        """`rename` a folder that the caller has just written, and remember it as this run's own."""
+        self.rename(staged, target)
+        _OWN_FOLDERS.add(self.qualified(target))
+
+    def retire(self, folder: str) -> bool:
+        """Remove a folder if this run published it, and tell whether it did. Any other folder stays."""
+        folder = self.qualified(folder)
+        if folder not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.remove(folder)
+        return self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
