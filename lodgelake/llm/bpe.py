@@ -30,6 +30,7 @@ from lodgelake.sources.scratch import scratch_folder
 _CHUNK_BYTES = 4 << 20
 # The seed of Spark's xxhash64.
 _HASH_SEED = 42
+_UNRANKED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,8 @@ class Tokenizer:
             def rank(piece: Column) -> Column:
                 return _let(piece, lambda key: F.try_element_at(table[F.pmod(F.crc32(key), buckets).cast("int")], key))
 
-            pieces = _merged(word, rank)
-            return _let(rank(F.hex(word)), lambda id: F.when(id.isNull(), F.transform(pieces, rank)).otherwise(F.array(id)))
+            merged = F.transform(_merged(word, rank), rank)
+            return _let(rank(F.hex(word)), lambda whole: F.when(whole.isNull(), merged).otherwise(F.array(whole)))
 
         # Spark searches a map entry by entry, so the literal is an array of small maps, one per hash bucket.
         buckets = len(self.ranks) // 4
@@ -111,12 +112,13 @@ def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
     """The pieces of a word when no merge is left. A piece is its bytes in hexadecimal.
 
     Each step of the fold finds the pair of lowest rank and merges it wherever it stands, from the left, so that a run
-    of a million equal bytes takes a few steps. After the last merge the remaining steps pass the state on.
+    of a million equal bytes takes a few steps. After the last merge the remaining steps pass the state on. In the
+    state, `best` holds that pair's rank in its high half and its place in the low one.
     """
 
     def state(pieces: Column) -> Column:
         def pair(at: Column) -> Column:
-            merged_rank = F.coalesce(rank(F.concat(pieces[at], F.get(pieces, at + 1))), F.lit(unranked))
+            merged_rank = F.coalesce(rank(F.concat(pieces[at], F.get(pieces, at + 1))), F.lit(_UNRANKED))
             return merged_rank.cast("bigint") * 2**32 + at
 
         best = F.array_min(F.transform(pieces, lambda _, at: pair(at)))
@@ -127,9 +129,8 @@ def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
         left, right, edge = pieces[at], pieces[at + 1], F.lit(" ")
         spelled = F.concat(edge, F.array_join(pieces, "  "), edge)
         merged = F.replace(spelled, F.concat(edge, left, edge, edge, right, edge), F.concat(edge, left, right, edge))
-        return F.when(current["best"] >= unranked << 32, current).otherwise(_let(_pieces(merged), state))
+        return F.when(current["best"] >= _UNRANKED << 32, current).otherwise(_let(_pieces(merged), state))
 
-    unranked = 2**31 - 1
     single_bytes = F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.hex(F.substring(word, at, 1)))
     start = _let(single_bytes, state).cast("struct<pieces: array<string>, best: bigint>")
     return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, merge, lambda last: last["pieces"])
@@ -163,7 +164,9 @@ def _encode_words(texts: DataFrame, tokenizer: Tokenizer, shard_rows: int) -> Ha
             return HashArrays(folder, 0)
         # Merging costs far more than reading a word, so it gets many more tasks than the words' bytes would.
         encoded = words.repartition(math.ceil(8 * count / shard_rows)).select(
-            F.xxhash64("word").alias("key"), F.crc32("word").alias("check"), tokenizer.word_ids(F.col("word")).alias("ids")
+            F.xxhash64("word").alias("key"),
+            F.crc32("word").alias("check"),
+            tokenizer.word_ids(F.col("word")).alias("ids"),
         )
         sharded = encoded.withColumn("shard", shard_column("key", shards)).repartition(shards, "shard")
         sharded.groupBy("shard").applyInArrow(store, "shard long").count()

@@ -55,7 +55,8 @@ class CountShuffle:
         blocks = rows.mapInArrow(scatter, _BLOCKS)
         for span in later:
             blocks = self._by_slot(blocks).applyInArrow(relay(span), _BLOCKS)
-        return self._by_slot(blocks).applyInArrow(lambda slot, got: finish(slot[0].as_py(), self._gathered(got)), schema)
+        shards = self._by_slot(blocks)
+        return shards.applyInArrow(lambda slot, arrived: finish(slot[0].as_py(), self._gathered(arrived)), schema)
 
     def _spans(self) -> list[int]:
         """After each round, over how many neighbouring shards an n-gram may still be spread. The last is 1."""
@@ -112,7 +113,8 @@ def unpack(block: bytes) -> np.ndarray:
     widths = block[1 : 1 + block[0]]
     planes = np.frombuffer(zstandard.decompress(block[1 + block[0] :]), np.uint8).reshape(sum(widths), -1)
     digits = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-    for plane, (field, digit) in zip(planes, ((at, digit) for at, width in enumerate(widths) for digit in range(width))):
+    places = [(field, digit) for field, width in enumerate(widths) for digit in range(width)]
+    for plane, (field, digit) in zip(planes, places):
         digits[field, :, digit] = plane
     counts = digits.view("<i8")[:, :, 0]
     np.cumsum(counts[0], out=counts[0])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import column
 from lodgelake.llm.arrays import Ragged, ranges, starts_run
-from lodgelake.llm.tasks import chunks, ship_library, text_of, with_computed
+from lodgelake.llm.tasks import chunks, text_of, with_computed
 from lodgelake.llm.words import exact_share, overlap, shingle_sets
 from lodgelake.sources.scratch import materialize
 
@@ -113,7 +113,8 @@ def find_leaks(
     """
     texts = docs.select(column(id).alias("doc_id"), text_of(text).alias("text"))
     nothing = texts.limit(0).withColumn("leaks", F.lit(None).cast(_LEAKS.removeprefix("leaks ")))
-    searched = reduce(DataFrame.union, (_searched(texts, index) for index in _indexes(items, rule, block_bytes)), nothing)
+    by_block = [_searched(texts, index) for index in _indexes(items, rule, block_bytes)]
+    searched = reduce(DataFrame.union, by_block, nothing)
     # The search is the generator's own argument, so Spark infers no filter that would run it a second time.
     leaks = searched.select("doc_id", F.inline(F.coalesce("leaks", F.array())))
     return leaks.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
@@ -137,7 +138,6 @@ def drop_contaminated(
 
 
 def _searched(texts: DataFrame, index: ItemIndex) -> DataFrame:
-    ship_library(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast(index)
     return with_computed(texts, F.col("text"), lambda chunk: [shared.value.leaks(chunk)], _LEAKS)
 

@@ -13,7 +13,8 @@ _UNRENDERED = frozenset("iframe noembed noframes noscript script style textarea
 _CONTROLS = frozenset("audio button canvas datalist label object option select svg template video".split())
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 # A start tag, the open elements that it ends, and those that shield them.
 _IMPLIED_ENDS = {

@@ -7,7 +7,7 @@ shared folder, which scoring tasks map into memory.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -30,6 +30,7 @@ _CHUNK_BYTES = 4 << 20
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # An n-gram's amounts: its own count, then of its continuations the total and how many count 1, 2, and 3 or more.
 _AMOUNTS = 5
+_TOTALS = "shard long, block binary, ngrams long, total long, once long, twice long, thrice long, four_times long"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Order:
     shards: int = 0
     ngrams: int = 0
     total: int = 0
-    counts_of_counts: tuple[int, ...] = (0, 0, 0, 0)
+    counts_of_counts: Sequence[int] = (0, 0, 0, 0)
 
     @property
     def discounts(self) -> tuple[float, ...]:
@@ -71,7 +72,7 @@ class NgramModel:
         """The model that `train_ngram_model` left in a folder."""
         storage = Storage(spark, folder)
         stored = json.loads(storage.read_text(f"{folder}/model.json"))
-        orders = tuple(Order(**{**order, "counts_of_counts": tuple(order["counts_of_counts"])}) for order in stored["orders"])
+        orders = tuple(Order(**order) for order in stored["orders"])
         return cls(**{**stored, "folder": storage.qualified(folder), "orders": orders})
 
 
@@ -134,9 +135,6 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", additive
     return with_computed(docs, text_of(text), score, schema, _CHUNK_BYTES)
 
 
-_TOTALS = "shard long, block binary, ngrams long, total long, once long, twice long, thrice long, four_times long"
-
-
 def _probabilities(ids: np.ndarray, tokens: np.ndarray, model: NgramModel, tables: list[HashArrays]) -> np.ndarray:
     """The probability of the ids at the places `tokens`, from the uniform one up through all orders."""
     probabilities = np.full(len(tokens), 1 / (model.distinct_tokens + 1))
@@ -197,7 +195,8 @@ def _occurrences(words: HashArrays, order: int):
     def partial_counts(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in _text_chunks(batches):
             ids, _, tokens = _token_stream(chunk, words, order)
-            yield np.stack([*(ids[tokens.values - back] for back in reversed(range(order))), np.ones_like(tokens.values)])
+            ngrams = [ids[tokens.values - back] for back in reversed(range(order))]
+            yield np.stack([*ngrams, np.ones_like(tokens.values)])
 
     return partial_counts
 

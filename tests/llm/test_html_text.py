@@ -16,6 +16,7 @@ ARTICLE = " ".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}.</a></li>' for n in range(9)) + "</ul>"
 REMARK = "I was there, and honestly, it took far too long. Why, oh why, did they not start in May? Typical."
 REMARKS = f'<div class="q"><p>{REMARK}</p></div>' * 12
+SOUP = '<p>,</p>,<div>,</div>,<a href=x>,</a>,<li>,<td>,</table>,<b>,</b>,<h1>,<nav>,<article>,<,", ,x.'.split(",")
 
 
 @pytest.mark.parametrize(
@@ -66,7 +67,7 @@ def test_markup_is_read_as_a_browser_would(markup, text):
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from('<p> </p> <div> </div> <a href=x> </a> <li> <td> </table> <b> </b> <h1> < " x.'.split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -75,7 +76,8 @@ def test_any_tag_soup_gives_trimmed_text(parts):
 def test_odd_rows_and_clashing_columns(spark):
     long_page = "<div>" * 20_000 + f"<p>{PARAGRAPHS[0]}</p>" * 20_000
     rows = [(1, None), (2, ""), (3, "<p>😀 é</p>"), (3, "<p>😀 é</p>"), (None, long_page)]
-    pages = spark.createDataFrame([(*row, "old", 7) for row in rows], "page_id long, html string, text string, `a.b` int")
+    schema = "page_id long, html string, text string, `a.b` int"
+    pages = spark.createDataFrame([(*row, "old", 7) for row in rows], schema)
     extracted = extract_main_text(pages)
     assert extracted.columns == ["page_id", "html", "text", "a.b", "n_chars"]
     found = [(row.page_id, row.text, row.n_chars) for row in extracted.collect()]

@@ -76,5 +76,6 @@ def test_without_labels_nothing_is_determined(spark, model):
 def test_held_out_documents_are_right_about_as_often_as_their_scores_say(spark, folders):
     truth = spark.read.parquet(f"{folders['large']}/documents.parquet")
     held_out = queries.document_languages(spark, folders["large"]).where("held_out").join(truth, "doc_id")
-    right, score, rejected = held_out.selectExpr("avg(int(lang = lang_pred))", "avg(score)", "avg(int(rejected))").first()
+    means = held_out.selectExpr("avg(int(lang = lang_pred))", "avg(score)", "avg(int(rejected))")
+    right, score, rejected = means.first()
     assert right > 0.99 and abs(right - score) < 0.02 and rejected < 0.005

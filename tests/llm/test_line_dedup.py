@@ -9,7 +9,8 @@ from tests.llm.corpus import by_id, documents
 
 
 def test_keys_ignore_ascii_case_and_outer_blanks_and_count_documents(spark):
-    texts = ["Menu\nÉté\n\ntwice\ntwice\ntwice", " MENU\t\r\nété\n \ntwice", "own\nmenu\nÉté\n\nmenu\n", "\xa0menu", "menu"]
+    texts = ["Menu\nÉté\n\ntwice\ntwice\ntwice", " MENU\t\r\nété\n \ntwice", "own\nmenu\nÉté\n\nmenu\n"]
+    texts += ["\xa0menu", "menu"]
     found = by_id(drop_frequent_lines(documents(spark, texts), min_documents=3))
     assert [(found[n].text, found[n].n_lines, found[n].n_dropped) for n in range(5)] == [
         ("Été\n\ntwice\ntwice\ntwice", 6, 1),

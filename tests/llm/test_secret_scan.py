@@ -86,7 +86,9 @@ def test_harmless_assignments_are_left_alone(code):
     assert found(code, "literal") == []
 
 
-@pytest.mark.parametrize("piece", ['token += "x1"\n', "a = a + a\n", "a=", '"', 'a="', "a" * 9, "<a>", 'a = "b" + ', "a:"])
+@pytest.mark.parametrize(
+    "piece", ['token += "x1"\n', "a = a + a\n", "a=", '"', 'a="', "a" * 9, "<a>", 'a = "b" + ', "a:"]
+)
 def test_long_repetitive_texts_are_read_to_their_end(piece):
     assert found(piece * 30_000 + ';\n\npwd = "Zq7!mPx9"', "literal")[-1] == "Zq7!mPx9"
 

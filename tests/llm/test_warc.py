@@ -66,7 +66,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     assert {(row.status, row.headers["warc-date"]) for row in records} == {("ok", "2019-05-01T00:00:00Z")}
     restored = Counter((row.page_id, (row.original or row).payload.decode()) for row in records)
     assert restored == Counter((id, html or "") for id, _, html in rows)
-    assert {(row.page_id, row.original.page_id) for row in records if row.record_type == "revisit"} == {(3, 1), (None, 1)}
+    revisits = {(row.page_id, row.original.page_id) for row in records if row.record_type == "revisit"}
+    assert revisits == {(3, 1), (None, 1)}
     assert {"http://b/%0D%0AX:%20%C3%A9", "about:blank"} < {row.url for row in records}
     with pytest.raises(FileExistsError):
         write_archives(pages, folder)
