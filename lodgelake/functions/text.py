@@ -25,6 +25,8 @@ ABBREVIATIONS = {
 FILLER_WORDS = ("a", "an", "and", "room", "the", "with")
 
 _DESCRIPTION_LINE = r"[\r\n][ \t]*[-*\N{BULLET}] [^\r\n]*"
+# Words that say something only about the word after them.
+_QUALIFIER = r"(?<![^ ])(\d+|one|two|three|four|no|non|without) "
 _WORD = r"\bw/(?:o\b)?|[\p{L}\p{M}\p{N}]+"
 
 # Latin letters with accents and their bare forms, then the accents that stand alone, which are dropped.
@@ -65,3 +67,9 @@ def room_words(name: Column) -> Column:
 def telling_words(words: Column) -> Column:
     """The words that tell room types apart, sorted, so that rewording does not matter."""
     return F.sort_array(F.array_except(words, F.lit(list(FILLER_WORDS))))
+
+
+def room_features(words: Column) -> Column:
+    """`telling_words` with each number or negation bound to the next word, as in '2_bedroom' or 'without_view'."""
+    in_order = F.array_join(F.filter(words, lambda word: ~word.isin(*FILLER_WORDS)), " ")
+    return telling_words(F.split(F.regexp_replace(in_order, _QUALIFIER, "$1_"), " "))

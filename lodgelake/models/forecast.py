@@ -2,7 +2,7 @@
 
 This is the pickup method: the bookings already seen for the month, plus those still to come. The
 pickup is a weighted sum of signs of the hotel's recent activity. The weights are shared by all hotels
-and fitted on the months before, each as it looked on its own first day.
+and fitted on all months before, each as it looked on its own first day.
 """
 
 from datetime import date
@@ -16,7 +16,8 @@ from lodgelake.functions.dates import month_number, utc_date
 from lodgelake.models.holdout import Evaluation, evaluate
 from lodgelake.sources.scratch import materialize
 
-_TRAINING_MONTHS = 6
+# In the fit, each month counts for this share of the one after it.
+_RECENCY = 0.8
 _LAST_DAYS = 10
 _SOLVER_SWEEPS = 2000
 
@@ -74,9 +75,11 @@ def _monthly_views(offers: DataFrame, month: date) -> DataFrame:
         .agg(F.count("*").alias("bookings"))
     )
     figures = [F.expr(f"sum(if({rows}, bookings, 0))").alias(name) for name, rows in (_SIGNS | _OUTCOMES).items()]
+    # A row is a sign or a pickup only for the month of its check-in and the three months after its crawl.
+    bearing_on = F.array_distinct(F.expr("array(0, -checkin, -crawl - 1, -crawl - 2, -crawl - 3)"))
     return (
-        counts.withColumn("months_back", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_MONTHS))))
-        .where("months_back = 0 OR crawl < 0")
+        counts.withColumn("months_back", F.explode(bearing_on))
+        .where("months_back = 0 OR (months_back > 0 AND crawl < 0)")
         .withColumns({name: F.col(name) + F.col("months_back") for name in ("crawl", "checkin")})
         .groupBy("hotel_id", "months_back")
         .agg(*figures)
@@ -88,7 +91,7 @@ def _fit(views: DataFrame) -> np.ndarray:
 
     Counts vary more the larger they are, so a hotel weighs in by the inverse of its recent rows.
     """
-    weight = "1 / (1 + known + last_month + months_before)"
+    weight = f"pow({_RECENCY}, months_back) / (1 + known + last_month + months_before)"
     products = [f"coalesce(sum({weight} * {a} * {b}), 0)" for a in _SIGNS for b in (*_SIGNS, "pickup")]
     moments = np.reshape(views.selectExpr(products).first(), (len(_SIGNS), -1))
     gram, with_pickup = moments[:, :-1], moments[:, -1]

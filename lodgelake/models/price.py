@@ -4,7 +4,7 @@ A log price is the room's level plus market-wide effects of the site, the terms
 that its hotel has not offered before takes the hotel's level plus the effects of the words in its
 name, and an unknown hotel takes the typical level. Everything is fitted by grouped means.
 
-The effects are few and travel inside the query. The levels grow with the hotels, so they stay tables.
+Effects and levels grow with the words, sites and hotels of the data, so all of them are tables.
 """
 
 from __future__ import annotations
@@ -19,29 +19,26 @@ from pyspark.sql import functions as F
 from lodgelake.functions.dates import lead_days
 from lodgelake.functions.text import room_words, telling_words
 from lodgelake.models.holdout import Evaluation, evaluate, on_test_rows, split_by_crawl
-from lodgelake.operators.joins import lookup
+from lodgelake.operators.joins import attach, lookup
 from lodgelake.sources.scratch import materialize, staged
 from lodgelake.sources.storage import Storage
 
-# The size of the model's vocabulary, of conditions and of words. Rarer ones have no effect of their own.
-_MOST_COMMON = 1000
 # An effect or level counts for half once this many observations back it.
 _PRIOR_OBSERVATIONS = 2
 # Beyond this the exponential of a prediction would be zero or infinite.
 _LARGEST_LOG = 700.0
 
 _ROOM = ["hotel_id", "room_type_name"]
-
-Effects = dict[str, dict[str, float]]
+_TABLES = ("effects", "hotels", "rooms")
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """`effects` are by kind ('site', 'word' ...) and value. `mean_log_price` serves the baseline."""
+    """`effects` has an `effect` per `term`, such as 'site=north' or 'suite'. `mean_log_price` serves the baseline."""
 
-    effects: Effects
     typical_level: float
     mean_log_price: float
+    effects: DataFrame
     hotels: DataFrame
     rooms: DataFrame
 
@@ -49,46 +46,49 @@ class PriceModel:
     def fit(cls, training: DataFrame) -> PriceModel | None:
         """Fit on rows with a positive price; None if there are none."""
         rows = training.withColumn("log_price", F.log("room_type_price"))
-        effects = _market_effects(rows)
-        if not effects:
+        market = _market_effects(rows)
+        if market.isEmpty():
             return None
-        rooms = materialize(_room_levels(rows, effects), "room-levels")
-        effects |= _word_effects(rooms)
-        hotels = rooms.groupBy("hotel_id").agg(
-            F.avg(F.col("room_level") - _word_effect(effects)).alias("hotel_level"),
+        rooms = materialize(_room_levels(rows, market), "room-levels")
+        words = _word_effects(rooms)
+        hotels = _with_effect(rooms, _word_terms(), words).groupBy("hotel_id")
+        hotels = hotels.agg(
+            F.avg(F.col("room_level") - F.col("effect")).alias("hotel_level"),
             (F.sum("log_total") / F.sum("rows")).alias("hotel_mean"),
             F.sum("rows").alias("rows"),
         )
+        hotels = materialize(hotels, "hotel-levels")
         overall = hotels.selectExpr("avg(hotel_level)", "sum(hotel_mean * rows) / sum(rows)").first()
-        return cls(effects, *overall, hotels, rooms.drop("log_total"))
+        return cls(*overall, market.union(words), hotels, rooms.drop("log_total"))
 
     def save(self, folder: str) -> None:
         """Write the model into a folder that holds none yet."""
-        self.hotels.write.parquet(f"{folder}/hotels")
-        self.rooms.write.parquet(f"{folder}/rooms")
-        market = {"effects": self.effects, "typical_level": self.typical_level, "mean_log_price": self.mean_log_price}
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+        market = {"typical_level": self.typical_level, "mean_log_price": self.mean_log_price}
         Storage(self.hotels.sparkSession, folder).write_text(f"{folder}/market.json", json.dumps(market))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
         """Read the model that `save` wrote."""
         market = json.loads(Storage(spark, folder).read_text(f"{folder}/market.json"))
-        return cls(**market, hotels=spark.read.parquet(f"{folder}/hotels"), rooms=spark.read.parquet(f"{folder}/rooms"))
+        return cls(**market, **{name: spark.read.parquet(f"{folder}/{name}") for name in _TABLES})
 
     def score(self, offers: DataFrame) -> DataFrame:
         """Add `predicted_price`, and as `baseline_price` what the hotel's mean log price alone would give."""
         wanted = offers.groupBy(_ROOM).agg(F.count("*").alias("uses"))
-        rows = lookup(offers, materialize(self._levels(wanted), "price-levels"), _ROOM, weight="uses")
-        log_price = F.col("level") + _market_effect(self.effects)
-        bounded = F.greatest(F.least(log_price, F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
+        levels = materialize(self._levels(wanted), "price-levels")
+        rows = lookup(_with_effect(offers, _market_terms(), self.effects), levels, _ROOM, weight="uses")
+        bounded = F.greatest(F.least(F.col("level") + F.col("effect"), F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
         return rows.select(*offers.columns, F.exp(bounded).alias("predicted_price"), "baseline_price")
 
     def _levels(self, rooms: DataFrame) -> DataFrame:
         """Give each room its `level`: its own as far as rows back it, and else what its hotel and name suggest."""
         trusted = self.rooms.withColumn("trust", F.expr(f"rows / (rows + {_PRIOR_OBSERVATIONS})"))
-        known = lookup(rooms.withColumn("words", _words()), self.hotels, ["hotel_id"], weight="rows")
+        worded = materialize(rooms.withColumn("words", _words()), "room-words")
+        known = lookup(_with_effect(worded, _word_terms(), self.effects), self.hotels, ["hotel_id"], weight="rows")
         known = lookup(known, trusted, ["hotel_id", "words"], weight="rows")
-        expected = F.coalesce("hotel_level", F.lit(self.typical_level)) + _word_effect(self.effects)
+        expected = F.coalesce("hotel_level", F.lit(self.typical_level)) + F.col("effect")
         return known.withColumn("expected", expected).select(
             *rooms.columns,
             F.expr("coalesce(trust * room_level + (1 - trust) * expected, expected)").alias("level"),
@@ -114,9 +114,9 @@ def backtest_prices(offers: DataFrame, cutoff: date, folder: str) -> Evaluation:
     return evaluate(scored, "log price error", error("predicted_price"), error("baseline_price"))
 
 
-def _conditions() -> dict[str, Column]:
-    """What moves a room's price from row to row."""
-    return {
+def _market_terms() -> Column:
+    """What moves a room's price from row to row. A null value is filed as empty text."""
+    conditions = {
         "site": F.col("ota"),
         "breakfast": F.lower(F.trim("room_type_breakfast")),
         "refund": F.lower(F.trim("room_type_cancellation")),
@@ -124,37 +124,30 @@ def _conditions() -> dict[str, Column]:
         "weekday": F.weekday("checkin_date"),
         "lead": F.floor(F.sqrt(F.abs(lead_days()))),
     }
-
-
-def _as_text(value: Column | str) -> Column:
-    """The value under which an effect is filed; null is filed as empty text."""
-    return F.concat_ws("", value)
+    return F.array(*(F.concat_ws("", F.lit(f"{kind}="), value) for kind, value in conditions.items()))
 
 
 def _words() -> Column:
     return F.array_join(telling_words(room_words(F.col("room_type_name"))), " ")
 
 
-def _market_effects(rows: DataFrame) -> Effects:
+def _word_terms() -> Column:
+    return F.array_remove(F.split("words", " "), "")
+
+
+def _market_effects(rows: DataFrame) -> DataFrame:
     """How far prices under each condition lie from the mean of their own room."""
     means = rows.groupBy(_ROOM).agg(F.avg("log_price").alias("room_mean"), F.count("*").alias("rows"))
-    conditions = _conditions()
-    singly = [F.struct(F.lit(kind).alias("kind"), _as_text(kind).alias("value")) for kind in conditions]
     with staged(means, "room-means") as stored_means:
-        combinations = (
-            lookup(rows, stored_means, _ROOM, weight="rows")
-            .groupBy(*(value.alias(kind) for kind, value in conditions.items()))
-            .agg(F.expr("sum(log_price - room_mean) AS deviation"), F.count("*").alias("support"))
-        )
-        return _mean_effects(combinations.select("deviation", "support", F.inline(F.array(*singly))))
+        compared = lookup(rows, stored_means, _ROOM, weight="rows")
+        return _mean_effects(compared, _market_terms(), F.expr("log_price - room_mean"))
 
 
-def _room_levels(rows: DataFrame, effects: Effects) -> DataFrame:
+def _room_levels(rows: DataFrame, market: DataFrame) -> DataFrame:
     """Each room's mean log price, market effects taken out. The sites' spellings of a room fall together."""
-    spellings = rows.groupBy(_ROOM).agg(
-        F.count("*").alias("rows"),
-        F.sum("log_price").alias("log_total"),
-        F.sum(_market_effect(effects)).alias("market"),
+    spellings = _with_effect(rows, _market_terms(), market).groupBy(_ROOM)
+    spellings = spellings.agg(
+        F.count("*").alias("rows"), F.sum("log_price").alias("log_total"), F.sum("effect").alias("market")
     )
     return spellings.groupBy("hotel_id", _words().alias("words")).agg(
         F.expr("sum(log_total - market) / sum(rows) AS room_level"),
@@ -163,37 +156,27 @@ def _room_levels(rows: DataFrame, effects: Effects) -> DataFrame:
     )
 
 
-def _word_effects(rooms: DataFrame) -> Effects:
+def _word_effects(rooms: DataFrame) -> DataFrame:
     """How far rooms with a word in their name lie from the other rooms of their hotel."""
     hotels = rooms.groupBy("hotel_id").agg(F.sum("room_level").alias("levels"), F.count("*").alias("siblings"))
     compared = lookup(rooms, hotels.withColumn("weight", F.col("siblings")), ["hotel_id"], "weight")
-    return _mean_effects(
-        compared.where("siblings > 1 AND words != ''").selectExpr(
-            "room_level - (levels - room_level) / (siblings - 1) AS deviation",
-            "1 AS support",
-            "'word' AS kind",
-            "explode(split(words, ' ')) AS value",
-        )
-    )
-
-
-def _mean_effects(deviations: DataFrame) -> Effects:
-    """Per kind and value, the mean of the summed deviations, drawn towards zero where little supports it."""
-    totals = deviations.groupBy("kind", "value").agg(F.sum("deviation"), F.sum("support").alias("support"))
-    effects = {}
-    for kind, value, total, support in totals.orderBy(F.desc("support"), "kind", "value").take(_MOST_COMMON):
-        effects.setdefault(kind, {})[value] = total / (support + _PRIOR_OBSERVATIONS)
-    return effects
+    deviation = F.expr("room_level - (levels - room_level) / (siblings - 1)")
+    return _mean_effects(compared.where("siblings > 1"), _word_terms(), deviation)
 
 
-def _market_effect(effects: Effects) -> Column:
-    return sum(_effect(effects, kind, _as_text(value)) for kind, value in _conditions().items())
+def _mean_effects(rows: DataFrame, terms: Column, deviation: Column) -> DataFrame:
+    """Per term, the mean deviation of the rows that have it, drawn towards zero where they are few."""
+    deviations = rows.select(deviation.alias("deviation"), F.explode(terms).alias("term"))
+    effect = F.sum("deviation") / (F.count("*") + _PRIOR_OBSERVATIONS)
+    return materialize(deviations.groupBy("term").agg(effect.alias("effect")), "effects")
 
 
-def _word_effect(effects: Effects) -> Column:
-    return F.aggregate(F.split("words", " "), F.lit(0.0), lambda total, word: total + _effect(effects, "word", word))
-
-
-def _effect(effects: Effects, kind: str, value: Column) -> Column:
-    known = F.from_json(F.lit(json.dumps(effects.get(kind, {}))), "map<string, double>")
-    return F.coalesce(known[value], F.lit(0.0))
+def _with_effect(rows: DataFrame, terms: Column, effects: DataFrame) -> DataFrame:
+    """Add the summed `effect` of each row's terms. Each distinct list of terms is summed once, under its hash."""
+    rows = rows.withColumn("combination", F.xxhash64(terms))
+    combinations = rows.groupBy("combination", terms.alias("terms")).agg(F.count("*").alias("weight"))
+    singly = attach(combinations.withColumn("term", F.explode_outer("terms")), effects, ["term"])
+    sums = singly.groupBy("combination").agg(
+        F.coalesce(F.sum("effect"), F.lit(0.0)).alias("effect"), F.max("weight").alias("weight")
+    )
+    return lookup(rows, materialize(sums, "summed-effects"), ["combination"], weight="weight").drop("combination")

@@ -17,15 +17,12 @@ from lodgelake.functions.numbers import is_positive
 from lodgelake.operators.frames import local_frame
 from lodgelake.sources.scratch import materialize
 
-# Up to this many months, one job sums up all of `A`. Beyond, each product with `A` is a job of its own.
-DENSE_MONTHS = 120
-
 _TOLERANCE = 1e-13
 
 Product = Callable[[np.ndarray], np.ndarray]
 
 
-def price_index(offers: DataFrame, dense_months: int = DENSE_MONTHS) -> DataFrame:
+def price_index(offers: DataFrame) -> DataFrame:
     """Per month its `bookings` and `price_index`: 100 in the busiest, null if no shared rooms lead there."""
     rooms = materialize(_room_calendars(offers), "room-calendars")
     per_month = (
@@ -37,8 +34,7 @@ def price_index(offers: DataFrame, dense_months: int = DENSE_MONTHS) -> DataFram
     rows = []
     if totals:
         months, bookings, excess = (list(values) for values in zip(*totals))
-        multiply = (_dense_product if len(months) <= dense_months else _distributed_product)(rooms, months)
-        effects = _month_effects(multiply, np.array(excess), np.array(bookings))
+        effects = _month_effects(_product(rooms, months), np.array(excess), np.array(bookings))
         index = [None if np.isnan(effect) else float(100 * np.exp(effect)) for effect in effects]
         rows = zip(months, bookings, index)
     result = local_frame(offers.sparkSession, rows, "month int, bookings bigint, price_index double")
@@ -62,7 +58,8 @@ def _room_calendars(offers: DataFrame) -> DataFrame:
     )
 
 
-def _dense_product(rooms: DataFrame, months: list[int]) -> Product:
+def _product(rooms: DataFrame, months: list[int]) -> Product:
+    """Multiplication by `A`, from one aggregate over the pairs of months that share a room."""
     ties = (
         rooms.select("room_bookings", "cells", F.explode("cells").alias("a"))
         .select("room_bookings", "a", F.explode("cells").alias("b"))
@@ -70,31 +67,12 @@ def _dense_product(rooms: DataFrame, months: list[int]) -> Product:
         .groupBy("a.month", "b.month")
         .agg(F.expr("sum(a.bookings / room_bookings * b.bookings)"))
     )
-    place = {month: position for position, month in enumerate(months)}
-    strength = np.zeros((len(months), len(months)))
-    for one, other, tie in ties.collect():
-        strength[place[one], place[other]] = strength[place[other], place[one]] = tie
-    return (np.diag(strength.sum(axis=1)) - strength).dot
-
-
-def _distributed_product(rooms: DataFrame, months: list[int]) -> Product:
-    offsets = np.array(months) - months[0]
+    found = np.array(ties.collect(), float).reshape(-1, 3)
+    (one, other), strength = np.searchsorted(months, found[:, :2]).T, found[:, 2]
 
     def multiply(vector: np.ndarray) -> np.ndarray:
-        by_offset = np.zeros(offsets[-1] + 1)
-        by_offset[offsets] = vector
-        values = local_frame(rooms.sparkSession, [(by_offset.tolist(),)], "x array<double>").scalar()
-        room_total = f"aggregate(cells, 0D, (total, cell) -> total + cell.bookings * x[cell.month - ({months[0]})])"
-        products = (
-            rooms.where(F.size("cells") > 1)
-            .withColumn("x", values)
-            .selectExpr("x", "cells", f"{room_total} / room_bookings AS room_value")
-            .select("x", "room_value", F.inline("cells"))
-            .groupBy("month")
-            .agg(F.expr(f"sum(bookings * (x[month - ({months[0]})] - room_value))"))
-        )
-        found = dict(products.collect())
-        return np.array([found.get(month, 0.0) for month in months])
+        pull = strength * (vector[one] - vector[other])
+        return np.bincount(one, pull, len(months)) - np.bincount(other, pull, len(months))
 
     return multiply
 

@@ -1,15 +1,18 @@
 """One catalog of room types for the names that the sites abbreviate, reword and pad.
 
 Two names are the same type if they have the same telling words once case, accents, punctuation,
-descriptions, word order and abbreviations are set aside. Beyond the usual abbreviations, the catalog
-learns those of the data from hotels that list one room under a short and a long name.
+descriptions, word order and abbreviations are set aside. A number or a negation stays with the word
+after it. Beyond the usual abbreviations, the catalog learns those of the data from hotels that list one
+room under a short and a long name.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelake.functions.text import room_title, room_words, telling_words
+from lodgelake.functions.text import room_features, room_title, room_words
 from lodgelake.operators.joins import lookup
+from lodgelake.reports.gold import ROOM_KEY, room_columns, room_totals
+from lodgelake.schemas import ROOMS
 from lodgelake.sources.scratch import materialize
 
 _SHORTEST_ABBREVIATION = 2
@@ -27,11 +30,10 @@ def build_catalog(offers: DataFrame, min_hotels: int = 3) -> DataFrame:
     usage = named.groupBy("hotel_id", "ota", "room_type_name").agg(F.count("*").alias("bookings"))
     usage = materialize(usage, "room-usage")
     names = usage.groupBy("ota", "room_type_name").agg(F.sum("bookings").alias("bookings"))
-    words = names.withColumn("word", F.explode_outer(room_words(F.col("room_type_name"))))
+    words = names.select("*", F.posexplode_outer(room_words(F.col("room_type_name"))).alias("place", "word"))
     spelt_out = words.join(learn_abbreviations(usage, min_hotels), "word", "left")
-    typed = spelt_out.groupBy(names.columns).agg(
-        F.xxhash64(telling_words(F.collect_set(F.coalesce("long_form", "word")))).alias("room_type_id")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("long_form", "word").alias("word"))))["word"]
+    typed = spelt_out.groupBy(names.columns).agg(F.xxhash64(room_features(in_order)).alias("room_type_id"))
     typed = materialize(typed, "room-types")
     titles = (
         typed.groupBy("room_type_id", room_title(F.col("room_type_name")).alias("title"))
@@ -52,6 +54,15 @@ def with_catalog_names(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched.withColumn("room_type_name", F.coalesce("catalog_name", "room_type_name")).drop("catalog_name")
 
 
+def overview_by_catalog(offers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The room overview under catalog names. Only the totals of each site's spellings meet the catalog."""
+    totals = room_totals(offers, ["ota"])
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in ("ota", *ROOM_KEY)]
+    renamed = with_catalog_names(totals.withColumnRenamed("room_name", "room_type_name"), catalog)
+    merged = renamed.withColumnRenamed("room_type_name", "room_name").groupBy(*ROOM_KEY).agg(*sums)
+    return merged.withColumns(room_columns()).select(ROOMS.names)
+
+
 def learn_abbreviations(offers: DataFrame, min_hotels: int = 3) -> DataFrame:
     """Each `word` that at least `min_hotels` hotels, and most that spell it out at all, use for `long_form`.
 

@@ -8,9 +8,8 @@ from lodgelake.models.forecast import forecast_month
 from lodgelake.models.occupancy import backtest_occupancy
 from lodgelake.models.price import backtest_prices
 from lodgelake.models.price_index import price_index
-from lodgelake.models.room_catalog import build_catalog, with_catalog_names
+from lodgelake.models.room_catalog import build_catalog, overview_by_catalog
 from lodgelake.models.segments import SEGMENT_CENTRES, segment_hotels
-from lodgelake.reports.gold import ROOMS_REPORT
 from lodgelake.sources.datasets import read_table
 from lodgelake.sources.scratch import materialize, scratch_folder
 from lodgelake.sources.warehouse import trial_warehouse
@@ -59,4 +58,4 @@ def room_name_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def rooms_overview_by_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room overview under catalog names, so that a room has one row however the sites spell it."""
     offers = read_table(spark, data_dir, "silver_offers")
-    return ROOMS_REPORT.of(with_catalog_names(offers, materialize(build_catalog(offers), "catalog")))
+    return overview_by_catalog(offers, materialize(build_catalog(offers), "catalog"))

@@ -8,7 +8,7 @@ from lodgelake.models.forecast import forecast_month
 from lodgelake.plans.learning import demand_forecast
 from lodgelake.plans.learning_sql import BOOKINGS_AROUND_THE_FORECAST
 from lodgelake.sources.datasets import read_table
-from tests.builders import rows_of, utc
+from tests.builders import offer, offers, rows_of, utc
 from tests.compare import assert_same_table, run_sql
 
 
@@ -32,3 +32,10 @@ def test_rows_crawled_later_change_no_forecast(spark, folders):
     history = everything.where(F.col("crawled_date") < utc(2019, 12, 1))
     with_future, without = (forecast_month(rows, date(2019, 12, 1)).rows for rows in (everything, history))
     assert rows_of(with_future, "hotel_id", "forecast") == rows_of(without, "hotel_id", "forecast")
+
+
+def test_months_long_ago_still_teach(spark):
+    long_ago = [offer(checkin_date=date(2018, 3, 20), crawled_date=utc(2018, month, 5)) for month in (2, 3, 3, 3)]
+    now = offer(hotel_id=2, checkin_date=date(2019, 12, 20), crawled_date=utc(2019, 11, 5))
+    forecasts = forecast_month(offers(spark, *long_ago, now), date(2019, 12, 1)).rows
+    assert rows_of(forecasts, "hotel_id", "forecast") == [(1, 0), (2, pytest.approx(4))]

@@ -40,3 +40,14 @@ def test_the_saved_model_knows_no_later_price_and_scores_unseen_hotels(spark, tm
 def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
     evaluation = backtest_prices(offers(spark, offer(crawled_date=LATER)), CUTOFF, str(tmp_path))
     assert rows_of(evaluation.rows, "role", "predicted_price") == [("test", None)]
+
+
+def test_each_of_many_room_words_keeps_its_effect(spark):
+    def rooms_of(hotel):
+        return offer(hotel_id=hotel), offer(hotel_id=hotel, room_type_name=f"word{hotel}", room_type_price=800.0)
+
+    model = PriceModel.fit(offers(spark, *(row for hotel in range(1500) for row in rooms_of(hotel))))
+    asked = offers(spark, *(offer(hotel_id=-1, room_type_name=f"word{hotel}") for hotel in range(1501)))
+    predicted = dict(rows_of(model.score(asked), "room_type_name", "predicted_price"))
+    unknown_word = predicted.pop("word1500")
+    assert list(predicted.values()) == pytest.approx([2 * unknown_word] * 1500)

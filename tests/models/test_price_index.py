@@ -5,7 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from lodgelake.models.price_index import DENSE_MONTHS, price_index
+from lodgelake.models.price_index import price_index
 from lodgelake.plans.learning import monthly_price_index
 from lodgelake.plans.learning_sql import LOG_PRICES_BY_ROOM_AND_MONTH
 from tests.builders import offer, offers, rows_of
@@ -33,13 +33,21 @@ def test_no_rows_give_no_months(spark, folders):
     assert rows_of(monthly_price_index(spark, folders["empty"])) == []
 
 
-@pytest.mark.parametrize("dense_months", [DENSE_MONTHS, 0], ids=["few_months", "many_months"])
-def test_months_are_chained_through_shared_rooms_and_a_dearer_mix_moves_nothing(spark, dense_months):
+def test_months_are_chained_through_shared_rooms_and_a_dearer_mix_moves_nothing(spark):
     seen = [("Bunk", 1, 10), ("Bunk", 1, 10), ("Bunk", 2, 20), ("Suite", 2, 900), ("Suite", 3, 450), ("Loft", 4, 70)]
     rows = [offer(room_type_name=name, checkin_date=date(2019, m, 9), room_type_price=price) for name, m, price in seen]
-    assert rows_of(price_index(offers(spark, *rows), dense_months)) == [
+    assert rows_of(price_index(offers(spark, *rows))) == [
         (date(2019, 1, 1), 2, 100.0),
         (date(2019, 2, 1), 2, pytest.approx(200)),
         (date(2019, 3, 1), 1, pytest.approx(100)),
         (date(2019, 4, 1), 1, None),
     ]
+
+
+def test_a_chain_of_two_hundred_months_is_solved(spark):
+    def seen(link, month):
+        night = date(2000 + month // 12, month % 12 + 1, 1)
+        return offer(room_type_name=str(link), checkin_date=night, room_type_price=1.01**month)
+
+    index = rows_of(price_index(offers(spark, *(seen(n, n + step) for n in range(200) for step in (0, 1)))))
+    assert [value for _, _, value in index] == pytest.approx([100 * 1.01 ** (n - 1) for n in range(201)], rel=1e-5)
