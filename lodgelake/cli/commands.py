@@ -6,9 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lodgelake.jobs import compaction, gold, runs, silver
+from lodgelake.jobs import compaction, gold, publishing, runs, silver
 from lodgelake.jobs import quarantine as quarantining
-from lodgelake.offers import OFFER_RULES
+from lodgelake.jobs.star import StarSchema
+from lodgelake.offers import OFFER_RULES, typed_offers
 from lodgelake.operators import quality
 from lodgelake.operators.cleaning import CleaningRules
 from lodgelake.plans import all_plans
@@ -35,6 +36,11 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     silver.backfill(options.landing, _warehouse(spark, options), _rules(options))
 
 
+def load_new_fields(spark: SparkSession, options: Namespace) -> None:
+    """Load every landing file on its own, and widen the table by the room fields that the crawler has added."""
+    silver.load_with_new_fields(options.landing, _warehouse(spark, options), _rules(options))
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Append the never-seen rows of arriving landing files to silver."""
     with configured(spark, grouped_file_lookups(spark)):
@@ -52,6 +58,11 @@ def load_gold(spark: SparkSession, options: Namespace) -> None:
     gold.load_all(tables["silver"].read(), tables)
 
 
+def load_tables(spark: SparkSession, options: Namespace) -> None:
+    """Run the gold loads between catalog tables that exist already, under any names."""
+    gold.load_existing_tables(spark, options.source, dict(options.into))
+
+
 def correct_gold(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring known hotels up to date from silver: merge revenue, add missing months and replace their rooms."""
     tables = runs.create_tables(_warehouse(spark, options))
@@ -73,6 +84,17 @@ def record(spark: SparkSession, options: Namespace) -> None:
     runs.record_deliveries(spark.read.parquet(options.pages), _warehouse(spark, options), _rules(options))
 
 
+def publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace silver with each new delivery that passes the checks, and hold back the others."""
+    offers = typed_offers(spark.read.parquet(options.pages))
+    return publishing.publish_deliveries(offers, _warehouse(spark, options), _rules(options)).read()
+
+
+def load_star(spark: SparkSession, options: Namespace) -> None:
+    """Add deliveries of crawled pages to the fact table and its hotel and room dimensions."""
+    StarSchema(_warehouse(spark, options)).add_deliveries(typed_offers(spark.read.parquet(options.pages)))
+
+
 def quarantine(spark: SparkSession, options: Namespace) -> None:
     """Split the rooms of crawled pages into accepted and quarantined rows, and repair what can be repaired."""
     warehouse = _warehouse(spark, options)
@@ -103,7 +125,8 @@ def load_json(spark: SparkSession, options: Namespace) -> None:
     """Unnest, convert and clean JSON files of any other data set into a silver table."""
     types = StructType.fromDDL(options.types) if options.types else StructType()
     rules = _rules(options, CleaningRules(protected=tuple(options.protect)))
-    silver.load_json_files(options.files, options.unnest, types, _warehouse(spark, options), options.table, rules)
+    warehouse, patterns = _warehouse(spark, options), dict(options.pattern)
+    silver.load_json_files(options.files, options.unnest, types, warehouse, options.table, rules, patterns)
 
 
 def plan(spark: SparkSession, options: Namespace) -> DataFrame:

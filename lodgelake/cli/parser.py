@@ -25,12 +25,16 @@ def build_parser() -> ArgumentParser:
 
     add(commands.run, _landing, _warehouse, _threshold, _strict, _result)
     add(commands.backfill, _landing, _warehouse, _threshold, _strict, bulk_input="landing")
+    add(commands.load_new_fields, _landing, _warehouse, _threshold, bulk_input="landing")
     add(commands.stream, _landing, _warehouse, _streaming, _batch_size)
     add(commands.load_gold, _warehouse, bulk_input="warehouse")
+    add(commands.load_tables, _existing_tables)
     add(commands.correct_gold, _warehouse, _result, bulk_input="warehouse")
     add(commands.catch_up, _pages, _warehouse, _threshold, bulk_input="pages")
     add(commands.rebuild, _pages, _warehouse, _threshold, _strict, _result, bulk_input="pages")
     add(commands.record, _pages, _warehouse, _threshold, bulk_input="pages")
+    add(commands.publish, _pages, _warehouse, _threshold, _result, bulk_input="pages")
+    add(commands.load_star, _pages, _warehouse, bulk_input="pages")
     add(commands.quarantine, _pages, _warehouse, bulk_input="pages")
     add(commands.watch, _watched, _warehouse, _streaming)
     add(commands.compact, _warehouse, bulk_input="warehouse")
@@ -88,11 +92,19 @@ def _databases(parser: ArgumentParser) -> None:
     parser.add_argument("databases", nargs="+", metavar="DATABASE")
 
 
+def _existing_tables(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="catalog table with the silver columns")
+    meaning = "a report (revenue, demand or rooms) and the catalog table to append it to"
+    parser.add_argument("--into", type=_setting, action="append", required=True, metavar="REPORT=TABLE", help=meaning)
+
+
 def _json_files(parser: ArgumentParser) -> None:
     parser.add_argument("files", nargs="+", help="multi-line JSON files, folders or patterns")
     parser.add_argument("--table", required=True, help="silver table to overwrite")
     parser.add_argument("--unnest", nargs="+", default=[], metavar="NAME", help="structs and lists to open, in order")
     parser.add_argument("--types", help="columns to convert, such as 'id bigint, sold_on date'")
+    layout = "how a date or time is written, such as sold_on=dd/MM/yyyy"
+    parser.add_argument("--pattern", type=_setting, action="append", default=[], metavar="NAME=PATTERN", help=layout)
     parser.add_argument("--protect", nargs="+", default=[], metavar="NAME", help="columns that are never dropped")
 
 

@@ -1,43 +1,43 @@
-"""Strict JSON parsing on top of `from_json`, which by itself ignores text after the first value."""
+"""Strict JSON parsing on top of `from_json`, which by itself ignores text after the first value.
+
+Spark's parser refuses values nested more than 1,000 levels deep, so such text counts as invalid here too.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructField, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# From the end of the last match: whole strings and all else up to the next number, then that number.
+_NEXT_NUMBER = (
+    r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)"""
+    r"""(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=[ \t\r\n]*+(?:[,\]}]|\z))"""
+)
 
 
 def parse_strictly(text: Column, shape: DataType) -> Column:
     """The value of `text` if that is exactly one valid JSON value of the given shape, else null."""
-    # Inside an envelope, text that is cut off or runs on breaks the syntax before `closed` is reached.
-    envelope = StructType(
-        [
-            StructField("values", ArrayType(shape)),
-            StructField("closed", BooleanType()),
-            StructField("rejected", StringType()),
-        ]
-    )
-    parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')), envelope, _STRICT)
+    # Inside an envelope, text that is cut off or runs on breaks the syntax before the seal is reached.
+    # The seal is the text's own hash, so no text can close the envelope by itself.
+    envelope = StructType().add("values", ArrayType(shape)).add("seal", LongType()).add("rejected", StringType())
 
-    def only_value(result: Column) -> Column:
-        intact = result["closed"] & result["rejected"].isNull() & (F.size(result["values"]) == 1)
-        return F.when(intact, F.get(result["values"], 0))
+    def only_value(source: Column) -> Column:
+        seal = F.xxhash64(source)
+        sealed = F.concat(F.lit('{"values":['), source, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
 
-    # As a lambda's argument the text is parsed once, however often the result is referred to.
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+        def if_intact(result: Column) -> Column:
+            intact = (result["seal"] == seal) & result["rejected"].isNull() & (F.size(result["values"]) == 1)
+            return F.when(intact, F.get(result["values"], 0))
+
+        return F.get(F.transform(F.array(F.from_json(sealed, envelope, _STRICT)), if_intact), 0)
+
+    # As lambdas' arguments the text is computed once and parsed once, however often they are referred to.
+    return F.get(F.transform(F.array(text), only_value), 0)
 
 
 def is_valid_json(text: Column) -> Column:
@@ -45,23 +45,25 @@ def is_valid_json(text: Column) -> Column:
     return parse_strictly(text, StringType()).isNotNull() | text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
 
 
-def text_leaves(shape: DataType) -> DataType:
-    """The same nesting with every leaf as text."""
-    return _with_leaves(shape, whole_numbers=StringType())
+def quote_numbers(text: Column) -> Column:
+    """Put every bare number in quotes, so that it keeps its own spelling. Invalid JSON stays invalid.
 
+    The parser would pass it through a double, which turns 1e3 into '1000.0' and 12345678.0 into '1.2345678E7'.
+    """
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
-def lossless_leaves(shape: DataType) -> DataType:
-    """The shape to parse with before casting to `text_leaves`, so that bare numbers read like quoted ones.
 
-    Read as a string, the bare number 12345678.0 would pass through a double and arrive as
-    '1.2345678E7'. Read as a variant, it keeps its digits.
-    """
-    return _with_leaves(shape, whole_numbers=VariantType())
+def without_mark(text: Column) -> Column:
+    """The text without the byte order mark that some tools put before a file."""
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _with_leaves(shape: DataType, whole_numbers: DataType) -> DataType:
+def text_leaves(shape: DataType) -> DataType:
+    """The same nesting with every leaf as text."""
     if isinstance(shape, StructType):
-        return StructType([StructField(f.name, _with_leaves(f.dataType, whole_numbers)) for f in shape])
+        return StructType([StructField(field.name, text_leaves(field.dataType)) for field in shape])
     if isinstance(shape, ArrayType):
-        return ArrayType(_with_leaves(shape.elementType, whole_numbers))
-    return whole_numbers if isinstance(shape, IntegralType) else StringType()
+        return ArrayType(text_leaves(shape.elementType))
+    if isinstance(shape, MapType):
+        return MapType(shape.keyType, text_leaves(shape.valueType))
+    return StringType()

@@ -5,10 +5,10 @@ target and publishes at once or not at all, so after a stop the same job simply
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -60,6 +60,21 @@ def load_all(offers: DataFrame, tables: GoldTables, attempt: int = 1) -> dict[st
     return dict(load_steps(offers, tables, attempt))
 
 
+def load_existing_tables(spark: SparkSession, source: str, targets: Mapping[str, str]) -> dict[str, Written]:
+    """Run the loads between catalog tables that their owner defined. `targets` names a table for each wanted report.
+
+    Columns are matched by name and keep the owner's order and types; further ones are null in appended rows.
+    """
+    reports = {report.name: report for report in GOLD_REPORTS}
+    if unknown := sorted(set(targets) - set(reports)):
+        raise ValueError(f"not gold reports: {unknown}")
+    for name in (source, *targets.values()):
+        spark.catalog.refreshTable(name)
+    tables = {name: Table(spark, target, TableSpec(name, reports[name].schema)) for name, target in targets.items()}
+    loads = [partial(load_report, spark.table(source), reports[name], table) for name, table in tables.items()]
+    return dict(zip(tables, concurrently(spark, loads)))
+
+
 def replace_all(offers: DataFrame, tables: GoldTables) -> None:
     """Overwrite the three gold tables with the reports on `offers`."""
     writes = [partial(tables[report.name].overwrite, report.of(offers)) for report in GOLD_REPORTS]

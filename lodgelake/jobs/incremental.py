@@ -1,7 +1,7 @@
 """Tables that are kept current delivery by delivery, without reading earlier deliveries again.
 
 Each job reduces its new input in one scan and then merges the deliveries in turn. The list of merged
-deliveries is published together with the rows, so a restart neither skips nor doubles one.
+deliveries is kept beside the rows, so a restart neither skips nor doubles one.
 """
 
 import logging
@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 from lodgelake.functions.columns import all_filled
 from lodgelake.offers import deliveries, priced_offers
 from lodgelake.operators.frames import stack
+from lodgelake.operators.joins import merge
 from lodgelake.operators.rollup import roll_up
 from lodgelake.operators.sketches import distinct_sketch, merged_estimate
 from lodgelake.reports.gold import ROOM_AVERAGES, ROOM_KEY, room_columns, room_totals
@@ -33,8 +34,8 @@ from lodgelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-SEASON = "checkin_quarter"
-SEASON_FIELD = StructField(SEASON, DateType())
+CHECKIN_MONTH = "checkin_month"
+CHECKIN_MONTH_FIELD = StructField(CHECKIN_MONTH, DateType())
 
 _ROOM_SUMS = [
     StructField("deliveries", IntegerType()),
@@ -47,7 +48,7 @@ ALL_TIME_ROOMS = TableSpec("all_time_rooms", StructType([*ROOMS, *_ROOM_SUMS]),
 _LATEST_FIELDS = [OFFERS["crawled_date"], OFFERS["room_type_price"], DELIVERY_FIELD]
 CURRENT_OFFERS = TableSpec(
     "current_offers",
-    StructType([*OFFER_KEY_FIELDS, *_LATEST_FIELDS, StructField("first_crawled", TimestampType()), SEASON_FIELD]),
+    StructType([*OFFER_KEY_FIELDS, *_LATEST_FIELDS]).add("first_crawled", TimestampType()).add(CHECKIN_MONTH_FIELD),
     OFFER_KEY,
 )
 
@@ -88,30 +89,31 @@ def accumulate_rooms(offers: DataFrame, overview: Table) -> list[date]:
     return days
 
 
-def checkin_season() -> Column:
-    """The first day of the check-in's quarter. Tables of offers are divided by it, so past nights lie still."""
-    return F.trunc("checkin_date", "quarter").alias(SEASON)
+def checkin_month() -> Column:
+    """The first day of the check-in's month. Tables of offers are divided by it, so past nights lie still."""
+    return F.trunc("checkin_date", "month").alias(CHECKIN_MONTH)
 
 
 def current_offers_table(warehouse: Warehouse) -> PartitionedTable:
     """The table of each offer's latest price."""
-    return warehouse.silver.partitioned_table(CURRENT_OFFERS, SEASON)
+    return warehouse.silver.partitioned_table(CURRENT_OFFERS, CHECKIN_MONTH)
 
 
 def merge_current_offers(offers: DataFrame, current: PartitionedTable) -> list[date]:
     """Merge the deliveries that the table lacks, and return the dates of those that had usable rows.
 
-    A merge rewrites only the check-in quarters that the delivery touches. Late rows never overwrite newer ones.
+    A merge rewrites only the check-in months that the delivery touches. Late rows never overwrite newer ones.
     """
     merged = merged_deliveries(current)
     pending = priced_offers(offers, "crawled_date").where(~F.col(DELIVERY).isin(merged))
     rows = pending.select("*", F.col("crawled_date").alias("first_crawled"), F.col(DELIVERY).alias("batch"))
     with staged(_latest(rows, "batch"), "latest-offers", partition_by="batch") as batches:
-        touched = sorted(batches.groupBy("batch").agg(F.collect_set(SEASON)).collect())
-        for day, seasons in touched:
+        touched = sorted(batches.groupBy("batch").agg(F.collect_set(CHECKIN_MONTH)).collect())
+        for day, months in touched:
             merged.append(day)
-            both = stack([current.read(seasons), batches.where(F.col("batch") == day)])
-            current.replace(_latest(both), seasons, progress=_progress(merged))
+            batch = batches.where(F.col("batch") == day)
+            updated = merge(current.read(months), batch, OFFER_KEY, lambda *both: _latest(stack(both)))
+            current.replace(updated, months, progress=_progress(merged))
             log.info("%s: merged the delivery of %s", current.spec.name, day)
     return [day for day, _ in touched]
 
@@ -144,7 +146,7 @@ def _latest(rows: DataFrame, *by: str) -> DataFrame:
     return (
         rows.groupBy(*by, *OFFER_KEY)
         .agg(winner.alias("winner"), F.min("first_crawled").alias("first_crawled"))
-        .select(*OFFER_KEY, *(f"winner.{name}" for name in names), "first_crawled", checkin_season(), *by)
+        .select(*OFFER_KEY, *(f"winner.{name}" for name in names), "first_crawled", checkin_month(), *by)
     )
 
 

@@ -1,28 +1,30 @@
 """Jobs that turn landing files and crawled pages into silver tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
-from lodgelake.functions.columns import all_filled
 from lodgelake.offers import OFFER_RULES, typed_offers
-from lodgelake.operators.checks import CORRUPTED_INPUT, Check, DataQualityError, check_column_count
-from lodgelake.operators.cleaning import Cleaning, CleaningReport, CleaningRules, clean_each
+from lodgelake.operators.checks import CORRUPTED_INPUT, TOO_FEW_COLUMNS, TOO_MANY_COLUMNS, Check, check_column_count
+from lodgelake.operators.cleaning import Cleaning, CleaningReport, CleaningRules, clean_each, clean_groups
 from lodgelake.operators.conform import conform
 from lodgelake.operators.nested import unnest, unnest_json
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD, OFFERS, ROOM_FIELDS, SILVER
-from lodgelake.sources.landing import (
+from lodgelake.sources.documents import (
+    CRAWL,
+    OPEN_CRAWL,
+    DocumentLayout,
     file_pages,
-    is_loadable,
-    newest_path,
     read_documents,
-    read_landing,
     room_field_names,
+    with_room_columns,
 )
+from lodgelake.sources.landing import read_landing, read_newest
 from lodgelake.sources.scratch import staged
 from lodgelake.sources.tables import PartitionedTable, Table, TableSpec
 from lodgelake.sources.warehouse import Warehouse
@@ -35,14 +37,18 @@ UNREADABLE_FILES = TableSpec(
     "unreadable_files",
     StructType().add("file_path", StringType()).add("modified_at", TimestampType()).add("problem", StringType()),
 )
+OFFERS_BY_FILE = TableSpec("offers_by_file", StructType([StructField("file_path", StringType()), *SILVER]))
+UNUSUAL_FILES = TableSpec(
+    "unusual_files",
+    StructType().add("file_path", StringType()).add("column_count", IntegerType()).add("status", StringType()),
+)
+
+_PAGE_COLUMNS = len(OFFERS) - len(ROOM_FIELDS)
 
 
 def store_clean(cleaning: Cleaning, table: Table) -> CleaningReport:
-    """Overwrite a table with the clean rows, then make sure that no null is stored in a kept column."""
-    report = cleaning.write(table.overwrite)
-    # Where every column has file statistics, they answer this filter and no rows are read.
-    if not table.read().where(~all_filled(report.kept_columns)).isEmpty():
-        raise DataQualityError(f"{table.name} holds nulls after cleaning")
+    """Overwrite a table with the clean rows. The write itself makes sure that no kept column holds a null."""
+    report = cleaning.write(partial(table.overwrite, filled=cleaning.rules.kept(cleaning.counts)))
     log.info("%s: stored %d rows, no nulls in the kept columns", table.spec.name, report.clean_rows)
     return report
 
@@ -52,49 +58,81 @@ def load_newest_file(landing: str, warehouse: Warehouse, rules: CleaningRules =
 
     If there is none, or it gives no rooms, silver stays as it is and the result is None.
     """
-    files = read_landing(warehouse.spark, landing)
-    path = newest_path(files)
-    if path is None:
+    newest = read_newest(warehouse.spark, landing)
+    if newest is None:
         Check(False, CORRUPTED_INPUT, "no JSON file").report(landing, rules.strict)
         return None
 
-    shape, outcome = Observation(), Observation()
-    room_fields = F.max(F.array_size(room_field_names())).alias("fields")
-    newest = files.where(F.col("file_path") == path).observe(shape, room_fields)
-    pages = file_pages(newest).observe(outcome, F.max("problem").alias("problem"))
+    (path, file), outcome = newest, Observation()
+    room_fields = F.array_size(F.array_distinct(F.flatten(F.collect_set("room_fields"))))
+    pages = file_pages(file, OPEN_CRAWL).withColumn("room_fields", room_field_names())
+    pages = pages.observe(outcome, F.max("problem").alias("problem"), room_fields.alias("room_fields"))
     # One task has to parse the document. It does so once, and all later steps share out its pages.
-    with staged(pages.select("pageurl", "record").hint("rebalance"), "pages") as parsed:
+    with staged(with_room_columns(pages).select("pageurl", "record").hint("rebalance"), "pages") as parsed:
         if problem := outcome.get["problem"]:
             Check(False, CORRUPTED_INPUT, problem).report(path, rules.strict)
             return None
         cleaning = Cleaning(typed_offers(parsed), rules, path)
         if not cleaning.counts.rows:
             return None
-        _check_width(shape.get["fields"]).report(f"fields of {path}", rules.strict)
+        width = check_column_count(_PAGE_COLUMNS + outcome.get["room_fields"], len(OFFERS))
+        width.report(f"fields of {path}", rules.strict)
         return store_clean(cleaning, warehouse.silver.table(SILVER_TABLE))
 
 
-def backfill(landing: str, warehouse: Warehouse, rules: CleaningRules = OFFER_RULES) -> CleaningReport | None:
-    """Replace the silver snapshot with all JSON files of the landing folder, parsing each once.
+def backfill(
+    landing: str,
+    warehouse: Warehouse,
+    rules: CleaningRules = OFFER_RULES,
+    layout: DocumentLayout = CRAWL,
+    target: TableSpec = SILVER_TABLE,
+) -> CleaningReport | None:
+    """Replace a silver table with all JSON files of the landing folder, parsing each once.
+
+    Another `layout` and `target` make it load another data set. Files that cannot be read are listed in the
+    audit table `unreadable_files`. If no file gives a row, silver stays as it is and the result is None.
+    """
+    files = read_landing(warehouse.spark, landing, only_loadable=True)
+    with staged(file_pages(files, layout), "pages") as pages:
+        _list_unreadable(pages, warehouse)
+        cleaning = Cleaning(layout.typed_rows(pages), rules, "backfill")
+        return store_clean(cleaning, warehouse.silver.table(target)) if cleaning.counts.rows else None
 
-    Files that cannot be read are listed in the audit table `unreadable_files`. If no file gives a
-    room, silver stays as it is and the result is None.
+
+def load_with_new_fields(landing: str, warehouse: Warehouse, rules: CleaningRules = OFFER_RULES) -> Table:
+    """Replace `silver.offers_by_file` with all JSON files, each cleaned on its own, with whatever room fields it has.
+
+    A new room field that any file keeps becomes a text column of the table. Files with more or fewer than the
+    usual columns are listed in the audit table `unusual_files`. A field whose name is empty, or differs from
+    another column's only in case, cannot be a column and is left out.
     """
-    files = read_landing(warehouse.spark, landing).where(is_loadable())
-    with staged(file_pages(files), "pages") as pages:
-        unreadable = pages.where(F.col("problem").isNotNull()).select(UNREADABLE_FILES.schema.names)
-        set_aside = warehouse.audit.table(UNREADABLE_FILES).overwrite(unreadable)
-        if set_aside.stored:
-            log.warning("backfill: set %d unreadable files aside", set_aside.stored)
-        cleaning = Cleaning(typed_offers(pages.select("pageurl", "record")), rules, "backfill")
-        return store_clean(cleaning, warehouse.silver.table(SILVER_TABLE)) if cleaning.counts.rows else None
+    files = read_landing(warehouse.spark, landing, only_loadable=True)
+    table = warehouse.silver.table(OFFERS_BY_FILE)
+    with staged(file_pages(files, OPEN_CRAWL), "pages") as pages:
+        _list_unreadable(pages, warehouse)
+        fields = pages.select("file_path", F.explode(room_field_names()).alias("name"))
+        _list_unusual(fields, warehouse)
+        spellings = fields.groupBy(F.lower("name").alias("folded")).agg(F.min("name").alias("name"))
+        unknown = spellings.where(~F.col("folded").isin("", "file_path", *OFFERS.names))
+        rooms = with_room_columns(pages, sorted(row.name for row in unknown.collect()))
+        table.overwrite(clean_groups(typed_offers(rooms.select("file_path", "pageurl", "record")), "file_path", rules))
+    return table
 
 
 def load_json_rows(
-    rows: DataFrame, payload: str, members: StructType, warehouse: Warehouse, table: str, rules: CleaningRules
+    rows: DataFrame,
+    payload: str,
+    members: StructType,
+    warehouse: Warehouse,
+    table: str,
+    rules: CleaningRules,
+    patterns: Mapping[str, str] | None = None,
 ) -> Table:
-    """Unnest, convert and clean any data set whose column `payload` holds JSON objects, into a silver table."""
-    return _load_typed(conform(unnest_json(rows, payload, members), members), warehouse, table, rules)
+    """Unnest, convert and clean any data set whose column `payload` holds JSON objects, into a silver table.
+
+    `patterns` gives the layout of each date or time that is not written in the crawler's way.
+    """
+    return _load_typed(conform(unnest_json(rows, payload, members), members, patterns), warehouse, table, rules)
 
 
 def load_json_files(
@@ -104,13 +142,14 @@ def load_json_files(
     warehouse: Warehouse,
     table: str,
     rules: CleaningRules,
+    patterns: Mapping[str, str] | None = None,
 ) -> Table:
     """The same for multi-line JSON files of any data set, whose schema Spark infers.
 
     `nesting` names the structs and lists to open, from the outside in. `types` declares the columns to convert.
     """
     documents = read_documents(warehouse.spark, paths, schema=None)
-    return _load_typed(conform(unnest(documents, *nesting), types), warehouse, table, rules)
+    return _load_typed(conform(unnest(documents, *nesting), types, patterns), warehouse, table, rules)
 
 
 def history_table(warehouse: Warehouse) -> PartitionedTable:
@@ -133,11 +172,19 @@ def dropped_by_delivery(history: PartitionedTable) -> dict[date, list[str]]:
     return {date.fromisoformat(day): names for day, names in recorded.items()}
 
 
-def _check_width(room_fields: int | None) -> Check:
-    """Whether a file's own room fields, not the declared ones, would make up the offer columns."""
-    if room_fields is None:
-        return Check(False, CORRUPTED_INPUT, "the list of pages holds other values too")
-    return check_column_count(len(OFFERS) - len(ROOM_FIELDS) + room_fields, len(OFFERS))
+def _list_unreadable(pages: DataFrame, warehouse: Warehouse) -> None:
+    unreadable = pages.where(F.col("problem").isNotNull()).select(UNREADABLE_FILES.schema.names)
+    if count := warehouse.audit.table(UNREADABLE_FILES).overwrite(unreadable).stored:
+        log.warning("set %d unreadable files aside", count)
+
+
+def _list_unusual(fields: DataFrame, warehouse: Warehouse) -> None:
+    width = F.col("column_count")
+    widths = fields.groupBy("file_path").agg((_PAGE_COLUMNS + F.count_distinct("name")).alias("column_count"))
+    status = F.when(width > len(OFFERS), TOO_MANY_COLUMNS).otherwise(TOO_FEW_COLUMNS)
+    unusual = widths.where(width != len(OFFERS)).withColumn("status", status)
+    if count := warehouse.audit.table(UNUSUAL_FILES).overwrite(unusual).stored:
+        log.warning("%d files have more or fewer than %d columns", count, len(OFFERS))
 
 
 def _load_typed(rows: DataFrame, warehouse: Warehouse, table: str, rules: CleaningRules) -> Table:

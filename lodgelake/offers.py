@@ -1,6 +1,6 @@
 """Offer rows: made from crawled pages or from any other data set, and the views of them that jobs share."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgelake.functions.columns import all_filled, column
+from lodgelake.functions.dates import SECONDS_PER_DAY, time_slice
 from lodgelake.functions.numbers import is_finite
 from lodgelake.operators.cleaning import CleaningRules
 from lodgelake.operators.conform import conform
@@ -18,8 +19,8 @@ from lodgelake.schemas import DELIVERY, HOTEL_KEY, OFFER_KEY, OFFERS, SPARSE_COL
 OFFER_RULES = CleaningRules(threshold=10, protected=HOTEL_KEY, expected_columns=len(OFFERS))
 
 _AMOUNTS = ("room_type_price", "room_type_occupancy")
-# Larger amounts are held at this bound. No report can show a total near it, so they still come out as null.
-_LARGEST_AMOUNT = 1e25
+# Stands for any amount too large for a decimal, of either sign, so that no two cancel and their total is null.
+_BEYOND_ANY_REPORT = 9e25
 
 
 def room_count() -> Column:
@@ -77,7 +78,24 @@ def deliveries(rows: DataFrame) -> list[date]:
     return sorted(row[DELIVERY] for row in rows.select(DELIVERY).distinct().collect())
 
 
+def crawl_days() -> Column:
+    """Aggregate the distinct UTC days of the crawls, counted from the epoch. The calendar bounds their number."""
+    return F.collect_set(time_slice(F.col("crawled_date"), SECONDS_PER_DAY))
+
+
+def crawled_on(days: Iterable[int]) -> Column:
+    """Whether a row was crawled on one of some `crawl_days`, put as ranges of time that file statistics can answer."""
+    days = set(days)
+    firsts, lasts = sorted(days - {day + 1 for day in days}), sorted(days - {day - 1 for day in days})
+    stretches = [
+        f"crawled_date >= timestamp_seconds({first * SECONDS_PER_DAY}) "
+        f"AND crawled_date < timestamp_seconds({(last + 1) * SECONDS_PER_DAY})"
+        for first, last in zip(firsts, lasts)
+    ]
+    return F.expr(" OR ".join(stretches) or "false")
+
+
 def _exact_amount(value: Column) -> Column:
-    number = value.try_cast("double")
-    bound = (F.signum(number) * _LARGEST_AMOUNT).cast("decimal(28, 2)")
-    return F.when(F.abs(number) < _LARGEST_AMOUNT, value.try_cast("decimal(28, 2)")).when(is_finite(number), bound)
+    number, exact = value.try_cast("double"), value.try_cast("decimal(28, 2)")
+    beyond = F.lit(_BEYOND_ANY_REPORT).cast("decimal(28, 2)")
+    return F.when(F.abs(number) < _BEYOND_ANY_REPORT / 10, exact).when(is_finite(number), beyond)

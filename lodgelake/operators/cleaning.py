@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import all_filled, all_of, column, columns, unused_name
 from lodgelake.functions.fingerprints import fingerprint
+from lodgelake.functions.numbers import exceeds_percent
 from lodgelake.operators.checks import DataQualityError, check_column_count, check_row_count
 from lodgelake.operators.frames import local_frame
+from lodgelake.operators.joins import attach
 from lodgelake.operators.nulls import ABOVE, NullCounts, count_nulls, count_nulls_by, share
 from lodgelake.sources.scratch import materialize
 
@@ -211,6 +213,29 @@ def clean_each(rows: DataFrame, day: str, rules: CleaningRules) -> tuple[DataFra
     return rows.where(all_of(complete)).select(values).distinct(), dropped
 
 
+def clean_groups(rows: DataFrame, key: str, rules: CleaningRules) -> DataFrame:
+    """Clean each value of the column `key` on its own, however many values there are.
+
+    Returns the clean rows, null in the columns that their group dropped, and without those that every group dropped.
+    """
+    names, dropped = [name for name in rows.columns if name != key], unused_name("dropped", rows.columns)
+    optional = [name for name in names if name not in rules.protected]
+
+    def if_too_null(name: str) -> Column:
+        return F.when(exceeds_percent(F.count_if(column(name).isNull()), F.count("*"), rules.threshold), name)
+
+    def is_dropped(name: str) -> Column:
+        return F.array_contains(column(dropped), name)
+
+    losses = F.array_compact(F.array(*map(if_too_null, optional)).cast("array<string>"))
+    groups = materialize(rows.groupBy(column(key)).agg(losses.alias(dropped)), "dropped-columns")
+    keepers = groups.agg(*(F.count_if(~is_dropped(name)) for name in names)).first()
+    kept = [name for name, count in zip(names, keepers) if count]
+    complete = attach(rows, groups, [key]).where(all_of(is_dropped(name) | column(name).isNotNull() for name in kept))
+    values = [F.when(~is_dropped(name), column(name)).alias(name) for name in kept]
+    return complete.select(column(key), *values).distinct()
+
+
 def count_survivors(rows: DataFrame, choices: Iterable[KeptColumns]) -> dict[KeptColumns, tuple[int, int]]:
     """For each choice of kept columns, the rows without a null in them and the different ones among those."""
     choices = list(dict.fromkeys(choices))

@@ -1,8 +1,4 @@
-"""Compare each day's rows with those of the days before, in number and in distribution.
-
-Both operators reduce the rows to counts in one aggregate. Their windows hold only such counts, so the
-calendar bounds them.
-"""
+"""Compare each day's rows with those of the days before, in number and in the level of a value."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -11,11 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import column, columns
-from lodgelake.functions.numbers import magnitude_band
 from lodgelake.operators.frames import local_frame
-
-# Rows imagined in every band on both sides, so that a band seen on one side only has a finite weight.
-_SMOOTHING = 0.5
+from lodgelake.operators.ordering import lower_median
+from lodgelake.sources.scratch import materialize
 
 
 def paired_with_previous(rows: DataFrame, day: str, days: Sequence[date]) -> DataFrame:
@@ -52,32 +46,22 @@ def volume_drift(rows: DataFrame, key: Sequence[str], day: str, days: Sequence[d
     )
 
 
-def distribution_drift(
-    rows: DataFrame, key: Sequence[str], day: str, days: Sequence[date], value: str, bands_per_doubling: int = 2
+def level_drift(
+    rows: DataFrame, key: Sequence[str], item: Sequence[str], day: str, days: Sequence[date], value: str
 ) -> DataFrame:
-    """Per key and day, the population `stability_index` of a finite value against the day before.
+    """Per key and day, the `median_ratio` of a positive value to the day before, over the `items` seen on both.
 
-    The index is 0 for the same distribution, and null unless both `row_count` and `previous_rows` are positive.
+    Each item is compared with itself, by its geometric means, so a changing mix of items moves nothing. A key and
+    day without such an item has no row.
     """
-    comparison = [*columns(key), column(day)]
-    is_later, now, before = F.col("is_later"), F.col("now"), F.col("before")
-
-    def share(count: Column) -> Column:
-        return (count + _SMOOTHING) / F.sum(count + _SMOOTHING).over(Window.partitionBy(*comparison))
-
-    bands = rows.groupBy(*comparison, magnitude_band(column(value), bands_per_doubling).alias("_band")).count()
-    return (
-        paired_with_previous(bands, day, days)
-        .groupBy(*comparison, "_band")
-        .agg(
-            F.sum(F.when(is_later, F.col("count")).otherwise(0)).alias("now"),
-            F.sum(F.when(is_later, 0).otherwise(F.col("count"))).alias("before"),
-        )
-        .withColumn("_shift", (share(now) - share(before)) * F.log(share(now) / share(before)))
-        .groupBy(*comparison)
-        .agg(
-            F.sum(now).alias("row_count"),
-            F.sum(before).alias("previous_rows"),
-            F.when(F.least(F.sum(now), F.sum(before)) > 0, F.sum("_shift")).alias("stability_index"),
-        )
+    is_later, level = F.col("is_later"), F.col("level")
+    levels = rows.groupBy(columns([*key, day, *item])).agg(F.avg(F.log(column(value))).alias("level"))
+    ratios = (
+        paired_with_previous(levels, day, days)
+        .groupBy(columns([*key, day, *item]))
+        .agg(F.exp(F.max(F.when(is_later, level)) - F.max(F.when(~is_later, level))).alias("ratio"))
+        .where("ratio IS NOT NULL")
+        .select(*columns([*key, day]), "ratio")
     )
+    medians = lower_median(materialize(ratios, "ratios"), [*key, day], "ratio", "median_ratio")
+    return medians.select(*columns([*key, day]), F.col("value_count").alias("items"), "median_ratio")

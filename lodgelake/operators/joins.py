@@ -1,6 +1,6 @@
 """Joins by key for loads and lookups. In all of them a null key matches a null key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return absent(stored, changes, key).unionByName(changes)
 
 
+def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str], combine: Callable[..., DataFrame]) -> DataFrame:
+    """`combine(stored rows whose key the batch names, batch)`, and all other stored rows as they are.
+
+    While the batch's keys are few enough for Spark to broadcast, those other rows are not even shuffled.
+    """
+    named = attach(stored, batch.select(columns(key)).distinct(), key, "left_semi")
+    return absent(stored, batch, key).unionByName(combine(named, batch))
+
+
 def attach(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of `table` to the rows with the same key."""
     others = [name for name in table.columns if name not in key]

@@ -1,67 +1,75 @@
 """Discover the fields and value types that a set of JSON documents really uses."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from lodgelake.functions.columns import column
+from lodgelake.functions.json_text import parse_strictly, without_mark
+from lodgelake.operators.frames import stack
+from lodgelake.session import configured
+from lodgelake.sources.scratch import materialize
 
-# The decoder below reads objects as tuples of members and every number as a float.
-_JSON_TYPES = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# One pass opens this many levels inside its tasks. What lies deeper is left, as text, to the next pass.
+_LEVELS_PER_PASS = 6
+_SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def field_census(documents: DataFrame, text: str, seen_at: str) -> DataFrame:
     """One row per `field_path` and `json_type` found at any depth of the documents that are JSON objects.
 
-    A path reads like `root.page[].pageurl`. Spark's JSON functions cannot descend to an unknown depth,
-    so each task walks its own documents and hands Spark one count per document, path and type.
+    A path reads like `root.page[].pageurl`. Documents are opened level by level as variants, and only one count per
+    document, path and type is shuffled.
     """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def count_values(document: str | None) -> Counter:
-        counts = Counter()
-        source = (document or "").lstrip("\N{BYTE ORDER MARK}")
-        try:
-            top = json.loads(source, object_pairs_hook=tuple, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return counts
-        pending = list(top) if isinstance(top, tuple) else []
-        while pending:
-            path, value = pending.pop()
-            counts[path, _JSON_TYPES[type(value)]] += 1
-            if isinstance(value, tuple):
-                pending += [(f"{path}.{name}", member) for name, member in value]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", element) for element in value]
-        return counts
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (row, path.encode(errors="replace").decode(), kind, count)
-                for row, document in enumerate(batch["text"])
-                for (path, kind), count in count_values(document.as_py()).items()
-            ]
-            if found:
-                rows, paths, kinds, counts = map(pa.array, zip(*found))
-                yield pa.record_batch(
-                    {"field_path": paths, "json_type": kinds, "found": counts, "seen_at": batch["seen_at"].take(rows)}
-                )
-
+    members = parse_strictly(without_mark(column(text)), MapType(StringType(), VariantType()))
+    numbered = documents.select(F.monotonically_increasing_id(), column(seen_at), members, F.lit(1))
+    values = numbered.toDF("document", "seen_at", "members", "found").select(
+        "document", "seen_at", "found", F.explode_outer("members").alias("field_path", "value")
+    )
+    passes = []
+    with configured(documents.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        while not passes or not values.isEmpty():
+            passes.append(materialize(_count_levels(values), "json-fields"))
+            values = passes[-1].where("rest IS NOT NULL").withColumn("value", F.parse_json("rest"))
     return (
-        documents.select(column(text).alias("text"), column(seen_at).alias("seen_at"))
-        .mapInArrow(count_batches, "field_path string, json_type string, found bigint, seen_at timestamp")
+        stack(passes)
+        .where("json_type IS NOT NULL")
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("found").alias("occurrences"),
-            F.count("*").alias("files"),
+            F.count_distinct("document").alias("files"),
             F.min("seen_at").alias("first_seen"),
             F.max("seen_at").alias("last_seen"),
         )
     )
+
+
+def _count_levels(values: DataFrame) -> DataFrame:
+    """Each row's `value` gets its `json_type` and gives way to its children, level after level."""
+    rows = values.withColumn("json_type", F.lit(None).cast("string"))
+    value, path, members, elements = map(F.col, ("value", "field_path", "members", "elements"))
+
+    def entry(at: Column, kind: Column, content: Column) -> Column:
+        return F.struct(at.alias("field_path"), kind.cast("string").alias("json_type"), content.alias("value"))
+
+    def child(step: Column, content: Column) -> Column:
+        return entry(F.concat(path, step), F.lit(None), F.coalesce(content, F.parse_json(F.lit("null"))))
+
+    scalar_types = F.map_from_arrays(F.lit(list(_SCALAR_TYPES)), F.lit(list(_SCALAR_TYPES.values())))
+    json_type = (
+        F.when(value.isNull(), F.col("json_type"))
+        .when(members.isNotNull(), "object")
+        .when(elements.isNotNull(), "array")
+        .otherwise(F.coalesce(scalar_types[F.schema_of_variant(value)], F.lit("number")))
+    )
+    parts = F.array(
+        F.array(entry(path, json_type, F.lit(None).cast("variant"))),
+        F.transform(F.map_entries(members), lambda member: child(F.concat(F.lit("."), member["key"]), member["value"])),
+        F.transform(elements, lambda element: child(F.lit("[]"), element)),
+    )
+    opened = {"members": value.try_cast("map<string, variant>"), "elements": value.try_cast("array<variant>")}
+    for _ in range(_LEVELS_PER_PASS):
+        entries = F.inline(F.flatten(F.array_compact(parts)))
+        rows = rows.withColumns(opened).select("document", "seen_at", "found", entries)
+    place = rows.groupBy("document", "seen_at", "field_path", "json_type", F.to_json(value).alias("rest"))
+    return place.agg(F.sum("found").alias("found"))

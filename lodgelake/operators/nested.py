@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lodgelake.functions.columns import column, columns, quoted
-from lodgelake.functions.json_text import lossless_leaves, parse_strictly, text_leaves
+from lodgelake.functions.json_text import parse_strictly, quote_numbers, text_leaves
 
 
 def unnest(rows: DataFrame, *path: str, keep_empty: bool = False) -> DataFrame:
@@ -29,7 +29,7 @@ def unnest(rows: DataFrame, *path: str, keep_empty: bool = False) -> DataFrame:
 
 def unnest_json(rows: DataFrame, name: str, members: StructType) -> DataFrame:
     """Replace a column of JSON objects by the given members, as text. Invalid JSON gives nulls."""
-    parsed = parse_strictly(column(name), lossless_leaves(members)).cast(text_leaves(members))
+    parsed = parse_strictly(quote_numbers(column(name)), text_leaves(members))
     # Filters are not pushed below a generator, where each would parse the text once more.
     return _replace(rows, name, F.inline_outer(F.array(parsed)))
 

@@ -33,8 +33,8 @@ def rank_descending(rows: DataFrame, value: str, alias: str) -> DataFrame:
     in_band = _running(Window.partitionBy("_band").orderBy(column(value).desc()))
     ties = banded.groupBy("_band", column(value)).agg(F.count("*").alias("_ties"))
     rank = F.col("_above") + F.sum("_ties").over(in_band) - F.col("_ties") + 1
-    ranks = attach(ties, F.broadcast(offsets), ["_band"]).select(column(value), rank.alias(alias), "_ties")
-    return lookup(banded.drop("_band"), ranks, [value], weight="_ties")
+    ranks = attach(ties, F.broadcast(offsets), ["_band"]).select(column(value), rank.alias(alias))
+    return attach(banded.drop("_band"), ranks, [value])
 
 
 def lower_median(rows: DataFrame, key: Sequence[str], value: str, alias: str) -> DataFrame:

@@ -77,6 +77,11 @@ def site_price_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.site_parity(read_table(spark, data_dir, "silver_offers"))
 
 
+def best_available_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest rate across sites for each hotel night, as known on each crawl day."""
+    return prices.best_rates(read_table(spark, data_dir, "crawl_pages"))
+
+
 def breakfast_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hotel charges for breakfast, from otherwise identical offers."""
     offers = read_table(spark, data_dir, "silver_offers")

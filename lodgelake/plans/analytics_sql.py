@@ -10,6 +10,7 @@ from lodgelake.plans.shared_sql import (
     demand,
     filled,
     read_date,
+    read_float,
     read_instant,
     read_whole,
     revenue,
@@ -124,7 +125,7 @@ REVENUE_WITHOUT_OUTLIERS = f"""
 WITH priced AS (SELECT hotel_id, room_type_price FROM silver_offers WHERE room_type_price IS NOT NULL),
     plausible AS (FROM priced EXCEPT ALL SELECT hotel_id, room_type_price FROM ({PRICE_OUTLIERS}))
 SELECT hotel_id, priced_rows, priced_rows - coalesce(plausible_rows, 0) AS outlier_rows, revenue, plausible_revenue
-FROM (SELECT hotel_id, count(*) AS priced_rows, {_REVENUE} AS revenue FROM priced GROUP BY ALL)
+FROM (SELECT hotel_id, count(room_type_price) AS priced_rows, {_REVENUE} AS revenue FROM silver_offers GROUP BY ALL)
 LEFT JOIN (SELECT hotel_id, count(*) AS plausible_rows, {_REVENUE} AS plausible_revenue FROM plausible GROUP BY ALL)
     USING (hotel_id)
 """
@@ -203,11 +204,11 @@ HOTEL_RETENTION_BY_DELIVERY = """
 WITH firsts AS (
     SELECT hotel_id, min(delivered_on) AS first_delivered_on FROM offer_rows WHERE hotel_id IS NOT NULL GROUP BY ALL
 )
-SELECT first_delivered_on, delivered_on, count(DISTINCT hotel_id) AS hotels, cohort_size,
+SELECT first_delivered_on, delivered_on, count(seen) AS hotels, count(*) AS cohort_size,
     100 * hotels / cohort_size AS retained_percent
-FROM offer_rows JOIN firsts USING (hotel_id)
-JOIN (SELECT first_delivered_on, count(*) AS cohort_size FROM firsts GROUP BY ALL) USING (first_delivered_on)
-GROUP BY first_delivered_on, delivered_on, cohort_size
+FROM firsts JOIN (SELECT DISTINCT delivered_on FROM offer_rows) ON delivered_on >= first_delivered_on
+LEFT JOIN (SELECT DISTINCT hotel_id, delivered_on, true AS seen FROM offer_rows) USING (hotel_id, delivered_on)
+GROUP BY first_delivered_on, delivered_on
 """
 
 HOTEL_NAME_HISTORY = """
@@ -253,3 +254,24 @@ SELECT *, lead(last_seen) OVER (PARTITION BY hotel_id ORDER BY last_seen) AS nex
 FROM (SELECT DISTINCT hotel_id, {CRAWL_DAY} AS last_seen FROM silver_offers WHERE crawled_date IS NOT NULL)
 QUALIFY gap_days > 30
 """
+
+BEST_AVAILABLE_RATE = f"""
+WITH priced AS (
+    SELECT {read_whole("record.hotel_id")} AS hotel_id, {read_date("record.checkin_date")} AS checkin_date,
+        record.ota AS ota, {read_instant("record.crawled_date")} AS crawled_date,
+        {read_float("room.room_type_price")} AS room_type_price
+    FROM (SELECT record, unnest(list_append(record.room_type, NULL)) AS room FROM crawl_pages)
+), visits AS (
+    SELECT hotel_id, checkin_date, ota, crawled_date, {CRAWL_DAY} AS day,
+        min(room_type_price) FILTER ({VALID_PRICE}) AS rate
+    FROM priced WHERE {filled(["hotel_id", "checkin_date", "ota", "crawled_date"])} GROUP BY ALL
+), standing AS (
+    SELECT hotel_id, checkin_date, as_of, ota, rate
+    FROM (SELECT DISTINCT hotel_id, checkin_date, day AS as_of FROM visits) JOIN visits USING (hotel_id, checkin_date)
+    WHERE day <= as_of
+    QUALIFY row_number() OVER (PARTITION BY hotel_id, checkin_date, as_of, ota ORDER BY crawled_date DESC) = 1
+)
+SELECT hotel_id, checkin_date, as_of, count(*) AS sites_seen, count(rate) AS sites_open, min(rate) AS best_rate,
+    first(ota ORDER BY rate, ota) FILTER (rate IS NOT NULL) AS best_ota
+FROM standing GROUP BY ALL
+"""

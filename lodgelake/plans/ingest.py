@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
+from lodgelake.functions.columns import column
 from lodgelake.jobs import silver
 from lodgelake.jobs.compaction import SILVER_ORDER, compact
+from lodgelake.jobs.publishing import publish_deliveries
 from lodgelake.jobs.quarantine import quarantine, repair
 from lodgelake.offers import OFFER_RULES, flat_rooms, typed_offers
 from lodgelake.operators.cleaning import Cleaning, CleaningRules
@@ -20,18 +22,27 @@ from lodgelake.sources.warehouse import trial_warehouse
 
 def latest_file_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after loading the newest JSON file of the landing folder; dropped columns are null."""
-    with trial_warehouse(spark) as warehouse, landing_folder(spark, data_dir) as landing:
-        silver.load_newest_file(landing, warehouse)
+    with trial_warehouse(spark) as warehouse:
+        silver.load_newest_file(landing_folder(data_dir), warehouse)
         return align(warehouse.silver.table(silver.SILVER_TABLE).read(), OFFERS)
 
 
 def backfill_folder_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after loading every readable JSON file of the landing folder; dropped columns are null."""
-    with trial_warehouse(spark) as warehouse, landing_folder(spark, data_dir) as landing:
-        silver.backfill(landing, warehouse)
+    with trial_warehouse(spark) as warehouse:
+        silver.backfill(landing_folder(data_dir), warehouse)
         return align(warehouse.silver.table(silver.SILVER_TABLE).read(), OFFERS)
 
 
+def new_room_fields_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing file cleaned on its own, with the room fields that the crawler added, shown as 'name=value'."""
+    with trial_warehouse(spark) as warehouse:
+        stored = silver.load_with_new_fields(landing_folder(data_dir), warehouse).read()
+    shown = StructType([stored.schema["file_path"], *OFFERS])
+    spelled = [F.concat(F.lit(f"{name}="), column(name)) for name in sorted(set(stored.columns) - set(shown.names))]
+    return align(stored.withColumn("new_fields", F.concat_ws(",", *spelled)), shown.add("new_fields", StringType()))
+
+
 def landing_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landing file, whether a load would read it, what it holds and whether it is a copy."""
     return deliveries.file_audit(read_table(spark, data_dir, "landing_files"))
@@ -100,6 +111,12 @@ def silver_history_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         return history.read()
 
 
+def publish_checked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's verdict when only those that pass the checks replace silver, and what silver then held."""
+    with trial_warehouse(spark) as warehouse:
+        return publish_deliveries(read_table(spark, data_dir, "offer_rows"), warehouse).read()
+
+
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after rewriting it in files ordered by hotel and crawl time; the rows are the same."""
     with trial_warehouse(spark) as warehouse:

@@ -11,11 +11,13 @@ from lodgelake.plans.shared_sql import (
     OFFER_COLUMNS,
     PAGE_ROOMS,
     RECORD_COLUMNS,
+    ROOM_COLUMNS,
     SILVER_COLUMNS,
     cleaned,
     document_rooms,
     each,
     flagged,
+    kept_values,
     read_instant,
     read_whole,
     typed,
@@ -163,3 +165,42 @@ EVENTS_TO_SILVER = cleaned(
     names=("event_id", "ts", "user_id", "event_type", "value", "k"),
     protected=("event_id",),
 )
+
+NEW_ROOM_FIELDS_TO_SILVER = f"""
+WITH rooms AS MATERIALIZED ({typed(document_rooms(DOCUMENTS, "file_path, room"))}),
+names AS (SELECT DISTINCT file_path, unnest(json_keys(room)) AS name FROM rooms),
+kept AS (
+    SELECT file_path, list(name ORDER BY name) AS new_names
+    FROM (
+        SELECT file_path, name FROM names JOIN rooms USING (file_path) WHERE name NOT IN {ROOM_COLUMNS}
+        GROUP BY file_path, name HAVING 10 * (count(*) - count(room ->> name)) <= count(*)
+    )
+    GROUP BY file_path
+), spelled AS (
+    SELECT *, [name || '=' || (room ->> name) FOR name IN coalesce(new_names, [])] AS pairs
+    FROM ({flagged("FROM rooms", by="file_path")}) LEFT JOIN kept USING (file_path)
+)
+SELECT DISTINCT file_path, {kept_values()}, coalesce(array_to_string(pairs, ','), '') AS new_fields
+FROM spelled WHERE complete AND list_count(pairs) = len(pairs)
+"""
+
+PUBLISH_CHECKED_DELIVERIES = f"""
+WITH delivered AS (
+    SELECT delivered_on, count(*) AS rows_in,
+        concat_ws(',', {each("CASE WHEN NOT bool_and(keep_@) THEN '@' END", SILVER_COLUMNS)}) AS lost_columns
+    FROM ({flagged("FROM offer_rows", by="delivered_on")}) GROUP BY delivered_on
+), judged AS (
+    SELECT *, CASE WHEN clean IS NULL THEN 'no_rows' WHEN lost_columns <> '' THEN 'columns_lost' ELSE 'published' END
+        AS status
+    FROM delivered LEFT JOIN (
+        SELECT delivered_on, count(*) AS clean, count(DISTINCT hotel_id) AS hotels
+        FROM ({SILVER_HISTORY_BY_DELIVERY}) GROUP BY ALL
+    ) USING (delivered_on)
+), followed AS (
+    SELECT *, max(CASE WHEN status = 'published' THEN delivered_on END) OVER (ORDER BY delivered_on) AS silver_delivery
+    FROM judged
+)
+SELECT own.delivered_on, own.status, own.rows_in, coalesce(own.clean, 0) AS rows_clean, own.lost_columns,
+    silver_delivery, coalesce(shown.clean, 0) AS silver_rows, coalesce(shown.hotels, 0) AS silver_hotels
+FROM followed own LEFT JOIN judged shown ON shown.delivered_on = silver_delivery
+"""

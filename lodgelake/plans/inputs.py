@@ -1,6 +1,5 @@
 """Inputs that several plans share."""
 
-from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,13 @@ from lodgelake.jobs.gold import GoldTables, gold_table, gold_tables
 from lodgelake.reports.gold import GOLD_REPORTS, GoldReport, side_by_side
 from lodgelake.schemas import OFFERS
 from lodgelake.sources.datasets import read_table, table_path
-from lodgelake.sources.replay import unpacked_landing
 from lodgelake.sources.tables import Table
 from lodgelake.sources.warehouse import Warehouse
 
 
-def landing_folder(spark: SparkSession, data_dir: str) -> AbstractContextManager[str]:
-    """The exported landing files as a folder, for a `with` block."""
-    return unpacked_landing(spark, table_path(data_dir, "landing_files"))
+def landing_folder(data_dir: str) -> str:
+    """The exported landing files, which the jobs read as a packed folder."""
+    return table_path(data_dir, "landing_files")
 
 
 def offer_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgelake.jobs import gold, incremental, runs
 from lodgelake.jobs.concurrency import concurrently
+from lodgelake.jobs.star import StarSchema
 from lodgelake.offers import mapped_offers
 from lodgelake.operators.frames import local_frame
 from lodgelake.operators.nulls import count_nulls
@@ -36,9 +37,9 @@ ORDER_LINE_COLUMNS = {
 
 def latest_file_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scheduled run, from the newest landing file through silver; gives the rows appended to gold."""
-    with trial_warehouse(spark) as warehouse, landing_folder(spark, data_dir) as landing:
+    with trial_warehouse(spark) as warehouse:
         tables = copy_of_gold(warehouse, data_dir)
-        run = runs.run_scheduled(landing, warehouse)
+        run = runs.run_scheduled(landing_folder(data_dir), warehouse)
         if run is None:
             return all_gold_rows(tables).where(F.lit(False))
         return side_by_side({name: tables[name].read_written(written) for name, written in run.appended.items()})
@@ -139,7 +140,15 @@ def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     with trial_warehouse(spark) as warehouse:
         current = incremental.current_offers_table(warehouse)
         incremental.merge_current_offers(read_table(spark, data_dir, "offer_rows"), current)
-        return current.read().drop(incremental.SEASON)
+        return current.read().drop(incremental.CHECKIN_MONTH)
+
+
+def deliveries_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct complete offer row as a fact, with the lasting numbers of its hotel and its room."""
+    with trial_warehouse(spark) as warehouse:
+        star = StarSchema(warehouse)
+        star.add_deliveries(read_table(spark, data_dir, "offer_rows"))
+        return star.read()
 
 
 def gold_reports_for_suppliers(

@@ -166,3 +166,9 @@ SELECT *,
         WHEN silver_rows = 0 THEN 'gone' WHEN demand_bookings <> silver_rows THEN 'stale' ELSE 'ok' END AS status
 FROM (SELECT *, {_PAIR_TALLIES} FROM ({each("SELECT hotel_id, hotel_name FROM @", _ALL_TABLES, " UNION ")}) AS pair)
 """
+
+# The facts of the star schema without their numbers, which are free.
+FIRST_DELIVERY_OF_EACH_OFFER_ROW = f"""
+SELECT {", ".join(SILVER_COLUMNS)}, min(delivered_on) AS delivered_on
+FROM offer_rows WHERE {filled(SILVER_COLUMNS)} GROUP BY ALL
+"""

@@ -90,7 +90,7 @@ def volume_drift_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_drift_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the distribution of each site's prices moved from one delivery to the next."""
+    """How far each site's prices for the same rooms moved from one delivery to the next."""
     return price_drift(read_table(spark, data_dir, "offer_rows"))
 
 

@@ -110,20 +110,18 @@ FROM counts WINDOW recent AS (PARTITION BY ota ORDER BY delivered_on ROWS BETWEE
 PRICE_DRIFT_BY_DELIVERY = f"""
 WITH steps AS (
     SELECT delivered_on AS later, lag(delivered_on) OVER (ORDER BY delivered_on) AS earlier
-    FROM (SELECT DISTINCT delivered_on FROM offer_rows) QUALIFY earlier IS NOT NULL
-), bands AS (
-    SELECT ota, later, floor(2 * log2(room_type_price::DOUBLE)) AS band,
-        count(*) FILTER (delivered_on = later) AS new_rows, count(*) FILTER (delivered_on = earlier) AS old_rows
-    FROM offer_rows JOIN steps ON delivered_on IN (earlier, later) WHERE {VALID_PRICE} GROUP BY ALL
-), shares AS (
-    SELECT *, {each("(@_rows + 0.5) / sum(@_rows + 0.5) OVER (PARTITION BY ota, later) AS @_share", ["new", "old"])}
-    FROM bands
+    FROM (SELECT DISTINCT delivered_on FROM offer_rows)
+), levels AS (
+    SELECT ota, hotel_id, room_type_name, delivered_on, geomean(room_type_price::DOUBLE) AS price
+    FROM offer_rows WHERE {VALID_PRICE} GROUP BY ota, hotel_id, room_type_name, delivered_on
+), medians AS (
+    SELECT ota, later AS delivered_on, count(*) AS rooms,
+        list_sort(list(newer.price / older.price))[(count(*) + 1) // 2] AS median_ratio
+    FROM levels newer JOIN levels older USING (ota, hotel_id, room_type_name)
+    JOIN steps ON newer.delivered_on = later AND older.delivered_on = earlier
+    GROUP BY ota, later
 )
-SELECT ota, later AS delivered_on, sum(new_rows)::BIGINT AS row_count, sum(old_rows)::BIGINT AS previous_rows,
-    CASE WHEN row_count > 0 AND previous_rows > 0 THEN sum((new_share - old_share) * ln(new_share / old_share)) END
-        AS stability_index,
-    coalesce(stability_index > 0.25, false) AS alert
-FROM shares GROUP BY ota, later
+SELECT *, rooms >= 10 AND median_ratio NOT BETWEEN 1 / 1.5 AND 1.5 AS alert FROM medians
 """
 
 CLEANING_LOSS_BY_HOTEL = f"""

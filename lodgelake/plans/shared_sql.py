@@ -101,14 +101,14 @@ SELECT *, CASE WHEN json_valid(file_text) THEN file_text::JSON END AS document F
 NEWEST_DOCUMENT = f"{DOCUMENTS} ORDER BY modified_at DESC, file_path DESC LIMIT 1"
 
 
-def document_rooms(documents: str) -> str:
-    """One row of text columns for each room in the documents."""
+def document_rooms(documents: str, extra: str = "") -> str:
+    """One row of text columns for each room in the documents. `extra` columns may use `file_path` and `room`."""
     record, room = each("page ->> '$.record.@' AS @", RECORD_COLUMNS), each("room ->> '$.@' AS @", ROOM_COLUMNS)
     return f"""
-    SELECT page ->> '$.pageurl' AS pageurl, {record}, {room}
+    SELECT page ->> '$.pageurl' AS pageurl, {record}, {room}, {extra}
     FROM (
-        SELECT page, unnest(json_extract(page, '$.record.room_type[*]')) AS room
-        FROM (SELECT unnest(json_extract(document, '$.root.page[*]')) AS page FROM ({documents}))
+        SELECT file_path, page, unnest(json_extract(page, '$.record.room_type[*]')) AS room
+        FROM (SELECT file_path, unnest(json_extract(document, '$.root.page[*]')) AS page FROM ({documents}))
     )"""
 
 

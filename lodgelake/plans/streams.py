@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgelake.jobs.silver import SILVER_TABLE
 from lodgelake.schemas import DELIVERY, HOTEL_KEY, OFFER_KEY, SILVER
-from lodgelake.session import configured, grouped_file_lookups, partitions_for
+from lodgelake.session import partitions_for
 from lodgelake.sources.datasets import read_table, stream_inbox, table_path
-from lodgelake.sources.replay import replay_landing, replay_rows
+from lodgelake.sources.replay import replay_rows
 from lodgelake.sources.scratch import scratch_folder
 from lodgelake.sources.storage import Storage
 from lodgelake.sources.warehouse import trial_warehouse
@@ -28,8 +28,8 @@ WAVES = 3
 def stream_folder_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after ingesting the landing files as they arrive: each complete row exactly once."""
     options = _options(spark, table_path(data_dir, "landing_files"))
-    with trial_warehouse(spark) as warehouse, configured(spark, grouped_file_lookups(spark)):
-        for landing in replay_landing(spark, table_path(data_dir, "landing_files"), WAVES):
+    with trial_warehouse(spark) as warehouse:
+        for landing in replay_rows(read_table(spark, data_dir, "landing_files"), F.unix_seconds("modified_at"), WAVES):
             start_ingest(landing, warehouse, options).awaitTermination()
         return warehouse.silver.table(SILVER_TABLE).read()
 

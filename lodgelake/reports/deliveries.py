@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelake.functions.columns import all_filled
 from lodgelake.functions.dates import utc_date
 from lodgelake.functions.numbers import is_positive, percent
 from lodgelake.functions.parsing import parse_instant
 from lodgelake.offers import deliveries, priced_offers, room_count
 from lodgelake.operators.conform import UNREADABLE_VALUES
-from lodgelake.operators.drift import distribution_drift, paired_with_previous, volume_drift
+from lodgelake.operators.drift import level_drift, paired_with_previous, volume_drift
 from lodgelake.operators.joins import lookup
 from lodgelake.operators.json_fields import field_census
 from lodgelake.schemas import DELIVERY, OFFER_KEY
-from lodgelake.sources.landing import is_loadable, newest_path, parse_files
+from lodgelake.sources.documents import parse_files
+from lodgelake.sources.landing import is_loadable, newest_path
 from lodgelake.sources.scratch import materialize
 
 
@@ -120,29 +122,37 @@ def site_volumes(offers: DataFrame, history: int = 3, factor: float = 2) -> Data
     return volumes.withColumn("alert", F.coalesce((rows > usual * factor) | (rows * factor < usual), F.lit(False)))
 
 
-def price_drift(offers: DataFrame, limit: float = 0.25) -> DataFrame:
-    """How far each site's prices shifted from the delivery before, with an `alert` above `limit`.
+def price_drift(offers: DataFrame, factor: float = 1.5, min_rooms: int = 10) -> DataFrame:
+    """How each site's prices compare with the delivery before, on the `rooms` that it showed in both.
 
-    A site that changes its currency, or starts to quote whole stays, passes every check on single rows.
+    The `alert` is raised if `min_rooms` or more have a `median_ratio` beyond `factor` either way. A site that
+    changes its currency, or starts to quote whole stays, passes every check on single rows.
     """
-    priced = offers.where(is_positive(F.col("room_type_price")))
-    drift = distribution_drift(priced, ["ota"], DELIVERY, deliveries(offers), "room_type_price")
-    return drift.withColumn("alert", F.coalesce(F.col("stability_index") > limit, F.lit(False)))
+    room = ["hotel_id", "room_type_name"]
+    priced = offers.where(is_positive(F.col("room_type_price")) & all_filled(["ota", *room]))
+    drift = level_drift(priced, ["ota"], room, DELIVERY, deliveries(offers), "room_type_price")
+    alert = (F.col("rooms") >= min_rooms) & ~F.col("median_ratio").between(1 / factor, factor)
+    return drift.withColumnRenamed("items", "rooms").withColumn("alert", alert)
 
 
 def hotel_retention(offers: DataFrame) -> DataFrame:
-    """Of the hotel ids that each delivery brought first, how many every later delivery still had.
+    """Of the hotel ids that each delivery brought first, how many every later delivery still had, be it none.
 
-    Both windows hold at most one row for each delivery.
+    The window and the maps hold at most one entry for each delivery.
     """
-    cohort = Window.partitionBy("first_delivered_on")
+    first, seen = F.col("first_delivered_on"), F.col("seen")
+    from_then_on = F.filter(F.lit(deliveries(offers)).cast("array<date>"), lambda day: day >= first)
     return (
         offers.where(F.col("hotel_id").isNotNull())
         .select("hotel_id", DELIVERY)
         .distinct()
         .withColumn("first_delivered_on", F.min(DELIVERY).over(Window.partitionBy("hotel_id")))
-        .groupBy("first_delivered_on", DELIVERY)
-        .agg(F.count("*").alias("hotels"))
-        .withColumn("cohort_size", F.max("hotels").over(cohort))
+        .groupBy(first, DELIVERY)
+        .count()
+        .groupBy(first)
+        .agg(F.map_from_entries(F.collect_list(F.struct(DELIVERY, "count"))).alias("seen"))
+        .withColumn(DELIVERY, F.explode(from_then_on))
+        .withColumns({"hotels": F.coalesce(seen[F.col(DELIVERY)], F.lit(0)), "cohort_size": seen[first]})
         .withColumn("retained_percent", percent(F.col("hotels"), F.col("cohort_size")))
+        .drop("seen")
     )

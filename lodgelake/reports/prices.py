@@ -2,27 +2,27 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import all_filled
 from lodgelake.functions.dates import utc_date
 from lodgelake.functions.numbers import finite, is_finite, is_positive, rounded
+from lodgelake.functions.parsing import parse_real
 from lodgelake.offers import price_observations
+from lodgelake.operators.conform import conform
 from lodgelake.operators.joins import lookup
+from lodgelake.operators.nested import unnest
 from lodgelake.operators.ordering import lower_median
 from lodgelake.operators.timeline import value_periods
-from lodgelake.schemas import OFFER_KEY
+from lodgelake.schemas import OFFER_KEY, OFFERS
 from lodgelake.sources.scratch import materialize
 
-# Up to this many sites are compared in one shuffle, with a column for each. More sites take a second shuffle.
-FEW_SITES = 16
-
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def judge_prices(offers: DataFrame, factor: float = 5) -> DataFrame:
-    """The rows with a price, with their room's `median_price` and the `reason`, if any, to doubt it.
+    """Add each room's `median_price` and the `reason`, if any, to doubt the row's price. A null price has none.
 
     A price is 'invalid', or more than `factor` times above ('high') or below ('low') the median.
     """
@@ -31,8 +31,7 @@ def judge_prices(offers: DataFrame, factor: float = 5) -> DataFrame:
     medians = materialize(lower_median(offers.where(valid), room, "room_type_price", "median_price"), "medians")
     price, median = F.col("room_type_price").cast("double"), F.col("median_price").cast("double")
     reason = F.when(~valid, "invalid").when(price > median * factor, "high").when(price * factor < median, "low")
-    priced = offers.where(F.col("room_type_price").isNotNull())
-    return lookup(priced, medians, room, weight="value_count").withColumn("reason", reason)
+    return lookup(offers, medians, room, weight="value_count").withColumn("reason", reason)
 
 
 def outliers(offers: DataFrame, factor: float = 5) -> DataFrame:
@@ -42,13 +41,16 @@ def outliers(offers: DataFrame, factor: float = 5) -> DataFrame:
 
 
 def outlier_impact(offers: DataFrame, factor: float = 5) -> DataFrame:
-    """Per hotel id, its revenue as gold reports it and as it would be without the doubted prices."""
+    """Per hotel id, its revenue as gold reports it and as it would be without the doubted prices.
+
+    A hotel without any price is listed too, with null for both.
+    """
     price, is_plausible = finite(F.col("room_type_price")), F.col("reason").isNull()
     return (
         judge_prices(offers.select("hotel_id", "room_type_name", "room_type_price"), factor)
         .groupBy("hotel_id")
         .agg(
-            F.count("*").alias("priced_rows"),
+            F.count("room_type_price").alias("priced_rows"),
             F.count("reason").alias("outlier_rows"),
             rounded(F.sum(price)).alias("revenue"),
             rounded(F.sum(F.when(is_plausible, price))).alias("plausible_revenue"),
@@ -62,16 +64,15 @@ def history(offers: DataFrame) -> DataFrame:
     return periods.withColumnRenamed("instants", "crawls")
 
 
-def site_parity(offers: DataFrame, few_sites: int = FEW_SITES) -> DataFrame:
+def site_parity(offers: DataFrame) -> DataFrame:
     """For each two sites, how their lowest prices compare on the same room, terms, night and crawl day."""
-    points = _quotes_per_point(offers, few_sites)
+    points = _quotes_per_point(offers)
     a, b = F.col("a.price"), F.col("b.price")
     outcomes = {"a_cheaper": a < b, "b_cheaper": b < a, "same_price": a == b}
     return (
         points.select("hotel_id", "quotes", F.explode("quotes").alias("a"))
-        .where(a.isNotNull())
         .select("hotel_id", "a", F.explode("quotes").alias("b"))
-        .where(b.isNotNull() & (F.col("a.ota") < F.col("b.ota")))
+        .where(F.col("a.ota") < F.col("b.ota"))
         .groupBy(F.col("a.ota").alias("ota_a"), F.col("b.ota").alias("ota_b"))
         .agg(
             F.count("*").alias("points"),
@@ -104,6 +105,38 @@ def terms_markup(offers: DataFrame, term: str, better: str, basic: str) -> DataF
     )
 
 
+def best_rates(pages: DataFrame) -> DataFrame:
+    """The lowest rate across sites for each hotel night, as known at the end of each day on which it was crawled.
+
+    A site's latest visit stands until its next, so a withdrawn room or a sold-out site no longer counts. Ties go to
+    the first site by name. The windows hold one night's row per site and day, so the calendar bounds them.
+    """
+    night, visit = ["hotel_id", "checkin_date"], ["hotel_id", "checkin_date", "ota", "crawled_date"]
+    prices = F.transform("room_type.room_type_price", lambda text: parse_real(text))
+    visits = conform(unnest(pages.select("record"), "record"), OFFERS).where(all_filled(visit))
+    visits = visits.select(*visit, F.array_min(F.filter(prices, is_positive)).alias("rate"))
+    # Null sorts first, so among the pages of the latest visit this finds the lowest rate if there is any.
+    last_rate = -F.max(F.struct("crawled_date", (-F.col("rate")).alias("negated")))["negated"]
+    daily = visits.groupBy(*night, "ota", utc_date(F.col("crawled_date")).alias("day")).agg(last_rate.alias("rate"))
+
+    def while_standing(day: Column) -> Column:
+        return (day >= F.col("day")) & F.coalesce(day < F.col("replaced_on"), F.lit(True))
+
+    best = F.min(F.when(F.col("rate").isNotNull(), F.struct("rate", "ota")))
+    return (
+        daily.withColumn("days", F.collect_set("day").over(Window.partitionBy(*night)))
+        .withColumn("replaced_on", F.lead("day").over(Window.partitionBy(*night, "ota").orderBy("day")))
+        .withColumn("as_of", F.explode(F.filter("days", while_standing)))
+        .groupBy(*night, "as_of")
+        .agg(
+            F.count("*").alias("sites_seen"),
+            F.count("rate").alias("sites_open"),
+            best["rate"].alias("best_rate"),
+            best["ota"].alias("best_ota"),
+        )
+    )
+
+
 def quantiles(offers: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Low, middle and high prices per site and check-in month, each at most 1 / `accuracy` off in rank."""
     price = F.col("room_type_price")
@@ -115,16 +148,11 @@ def quantiles(offers: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def _quotes_per_point(offers: DataFrame, few_sites: int) -> DataFrame:
-    """Per room, terms, night and crawl day the `quotes`: at most one for each site, its lowest price or null."""
+def _quotes_per_point(offers: DataFrame) -> DataFrame:
+    """Per room, terms, night and crawl day the `quotes`: one for each site, with its lowest price."""
     point = [*(name for name in OFFER_KEY if name != "ota"), "crawl_day"]
     site, price = F.col("ota"), F.col("room_type_price").cast("double")
     usable = offers.where(all_filled([*OFFER_KEY, "crawled_date"]) & is_positive(F.col("room_type_price")))
     usable = usable.withColumn("crawl_day", utc_date(F.col("crawled_date")))
-    sites = [row.ota for row in offers.select(site).dropna().distinct().take(few_sites + 1)]
-    if 0 < len(sites) <= few_sites:
-        lowest = {name: F.min(F.when(site == name, price)) for name in sites}
-        quotes = [F.struct(F.lit(name).alias("ota"), lowest[name].alias("price")) for name in sites]
-        return usable.groupBy(point).agg(F.array(*quotes).alias("quotes"))
     per_site = usable.groupBy(*point, site).agg(F.min(price).alias("price"))
     return per_site.groupBy(point).agg(F.collect_list(F.struct(site, "price")).alias("quotes"))

@@ -2,72 +2,53 @@
 
 A landing location is a folder of files or, if its name ends in `.parquet`, a packed folder: a table
 with one row per file, which is how millions of small files are best archived. Both are read as rows
-of `file_path` (below the folder), `modified_at` and `file_text`. In a real folder Spark does not see
-names that start with `_` or `.`.
+of `file_path` (below the folder), `modified_at` and `file_text`. Loads never look into subfolders.
 """
 
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
-from lodgelake.functions.json_text import is_valid_json, lossless_leaves, parse_strictly, text_leaves
+from lodgelake.operators.checks import DataQualityError
 from lodgelake.operators.frames import local_frame
-from lodgelake.schemas import RECORD_FIELDS, ROOM_FIELDS
-from lodgelake.sources.storage import Storage
-
-UNREADABLE = "unreadable"
-WRONG_SHAPE = "wrong_shape"
+from lodgelake.sources.storage import FileEntry, Storage
 
 _PACKED_COLUMNS = "file_path string, modified_at timestamp, file_text string"
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-
-def _document_of(page: DataType) -> StructType:
-    return StructType([StructField("root", StructType([StructField("page", ArrayType(page))]))])
+_SUFFIX = ".json"
 
 
-_RECORD = StructType([*RECORD_FIELDS, StructField("room_type", ArrayType(StructType(list(ROOM_FIELDS))))])
-_PAGE = StructType([StructField("pageurl", StringType()), StructField("record", _RECORD)])
+def is_loadable() -> Column:
+    """Whether loads take the file: it lies at the top of the folder and ends in '.json'."""
+    path = F.col("file_path")
+    return path.endswith(_SUFFIX) & ~path.contains("/")
 
-# A landing document with every leaf as text: {"root": {"page": [{"pageurl": ..., "record": {...}}]}}
-DOCUMENT = text_leaves(_document_of(_PAGE))
 
+def read_landing(spark: SparkSession, location: str, only_loadable: bool = False) -> DataFrame:
+    """One row per file. A file's text is read only if it is selected and the path passes the filters.
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file. A file's text is read only if it is selected and the path passes the filters."""
+    Spark scans no file of zero bytes, nor one whose name starts with `_` or `.`. Such files have empty text.
+    """
     if _is_packed(location):
-        return spark.read.schema(_PACKED_COLUMNS).parquet(location)
-    storage = Storage(spark, location)
-    folder = storage.qualified(location)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _as_files(_contents(scan).unionByName(_empty_files(scan, storage)), folder)
+        files = spark.read.schema(_PACKED_COLUMNS).parquet(location)
+    else:
+        files = _read_folder(spark, location, only_loadable)
+    return files.where(is_loadable()) if only_loadable else files
 
 
 def stream_landing(spark: SparkSession, location: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """One row per file as it arrives. Files of zero bytes in a real folder give no row."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """One row per loadable file as it arrives. In a real folder, files that Spark does not scan give no row."""
     # By default the source ignores a file stamped a week before the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if _is_packed(location):
-        return reader.schema(_PACKED_COLUMNS).parquet(location)
-    folder = Storage(spark, location).qualified(location)
-    return _as_files(_contents(reader.format("binaryFile").schema(_BINARY_FILE_COLUMNS).load(folder)), folder)
-
-
-def read_documents(spark: SparkSession, paths: str | list[str], schema: StructType | None = DOCUMENT) -> DataFrame:
-    """One nested row per multi-line JSON file. With `schema=None`, Spark infers it from the files."""
-    return spark.read.json(paths, schema=schema, multiLine=True)
-
-
-def is_loadable() -> Column:
-    """Whether loads take the file: it lies at the top of the folder and ends in '.json'."""
-    path = F.col("file_path")
-    return path.endswith(".json") & ~path.contains("/")
+        files = reader.schema(_PACKED_COLUMNS).parquet(location, recursiveFileLookup=True)
+    else:
+        folder = Storage(spark, location).qualified(location)
+        files = _as_files(reader.load(f"{_literally(folder)}/*{_SUFFIX}", "binaryFile", _BINARY_FILE_COLUMNS), folder)
+    return files.where(is_loadable())
 
 
 def newest_path(files: DataFrame) -> str | None:
@@ -77,68 +58,71 @@ def newest_path(files: DataFrame) -> str | None:
     return newest.file_path if newest else None
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's `pages`, with all leaves as text, or else the `problem` that leaves it without."""
-    text = _document_text()
-
-    def pages_as(page: DataType) -> Column:
-        return parse_strictly(text, _document_of(page))["root"]["page"].try_cast(text_leaves(ArrayType(_PAGE)))
-
-    # The second, slower reading serves documents with a value of the wrong kind, which then costs only its own place.
-    pages = F.coalesce(pages_as(lossless_leaves(_PAGE)), pages_as(VariantType()))
-    problem = F.when(is_valid_json(text), WRONG_SHAPE).otherwise(UNREADABLE)
-    return files.withColumn("pages", pages).withColumn("problem", F.when(F.col("pages").isNull(), problem))
-
-
-def file_pages(files: DataFrame) -> DataFrame:
-    """One row per page with its file's path, time and `problem`. A file without pages keeps one row."""
-    return parse_files(files).select("file_path", "modified_at", "problem", F.inline_outer("pages"))
-
-
-def room_field_names() -> Column:
-    """The distinct members that the rooms of a file really have; null unless all its pages are objects."""
-    rooms = StructType([StructField("room_type", ArrayType(MapType(StringType(), StringType())))])
-    pages = F.from_json(_document_text(), _document_of(StructType([StructField("record", rooms)])))["root"]["page"]
-    all_rooms = F.array_compact(F.flatten(F.array_compact(pages["record"]["room_type"])))
-    return F.array_distinct(F.flatten(F.transform(all_rooms, F.map_keys)))
+def read_newest(spark: SparkSession, location: str) -> tuple[str, DataFrame] | None:
+    """The path and the one row of the file that `newest_path` would name; None if there is none.
 
+    If Spark cannot open that file by its name, this is an error: an older file must not be loaded in its place.
+    """
+    if _is_packed(location):
+        files = read_landing(spark, location)
+        path = newest_path(files)
+        return None if path is None else (path, files.where(F.col("file_path") == path))
 
-def _document_text() -> Column:
-    text = F.col("file_text")
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    storage = Storage(spark, location)
+    folder = storage.qualified(location)
+    loadable = (entry for entry in storage.files(folder) if entry.path.endswith(_SUFFIX))
+    newest = max(loadable, key=lambda entry: (entry.modified_millis, entry.path), default=None)
+    if newest is None:
+        return None
+    if _is_hidden(newest):
+        raise DataQualityError(f"the newest file is {newest.path}, but Spark reads no name that starts with _ or .")
+    if not newest.size:
+        return newest.path, _without_text(spark, [newest])
+    return newest.path, _as_files(spark.read.load(_literally(f"{folder}/{newest.path}"), "binaryFile"), folder)
+
+
+def _read_folder(spark: SparkSession, location: str, only_loadable: bool) -> DataFrame:
+    storage = Storage(spark, location)
+    folder, unscanned, any_scanned = storage.qualified(location), [], False
+    for entry in storage.files(folder, recursive=not only_loadable):
+        if only_loadable and not entry.path.endswith(_SUFFIX):
+            continue
+        if entry.size and not _is_hidden(entry):
+            any_scanned = True
+        else:
+            unscanned.append(entry)
+    files = _without_text(spark, unscanned)
+    if any_scanned:
+        pattern = _literally(folder) + (f"/*{_SUFFIX}" if only_loadable else "")
+        files = _as_files(spark.read.load(pattern, "binaryFile", recursiveFileLookup=True), folder).union(files)
+    return files
 
 
 def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _contents(scan: DataFrame) -> DataFrame:
-    # Filters on the metadata column prune files before any of them is opened.
-    return scan.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
+def _is_hidden(entry: FileEntry) -> bool:
+    return any(step.startswith(".") or (step.startswith("_") and "=" not in step) for step in entry.path.split("/"))
+
+
+def _literally(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _as_files(contents: DataFrame, folder: str) -> DataFrame:
+def _as_files(scan: DataFrame, folder: str) -> DataFrame:
     """Turn URIs into paths below the folder, and bytes into text."""
     depth = len([step for step in folder.split("/") if step])
-    below = F.regexp_replace("uri", f"^(?:[^/]+/+){{{depth}}}", "")
-    return contents.select(
+    # Filters on the metadata column prune files before any of them is opened.
+    below = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
+    return scan.select(
         F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
     )
 
 
-def _empty_files(scan: DataFrame, storage: Storage) -> DataFrame:
-    """The files of zero bytes, which Spark lists but does not scan.
-
-    Without them, a run whose newest export came out empty would load an older one in its place. Only
-    names are handled here, and Spark's file index holds all of those already.
-    """
-    spark = scan.sparkSession
-    listed = local_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    same_spelling = F.regexp_replace("uri", "^([^/]+)///", "$1/").alias("uri")
-    skipped = listed.select(same_spelling).subtract(_contents(scan).select(same_spelling))
-    stamped = [(row.uri, storage.modified_millis(unquote(row.uri))) for row in skipped.toLocalIterator()]
-    return local_frame(spark, stamped, "uri string, millis bigint").select(
-        "uri", F.timestamp_millis("millis").alias("modificationTime"), F.lit(b"").alias("content")
-    )
+def _without_text(spark: SparkSession, entries: list[FileEntry]) -> DataFrame:
+    stamped = local_frame(spark, entries, "file_path string, millis bigint, size bigint")
+    return stamped.select("file_path", F.timestamp_millis("millis").alias("modified_at"), F.lit("").alias("file_text"))

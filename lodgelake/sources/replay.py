@@ -1,25 +1,15 @@
-"""Play an exported table back as arriving files, to run the folder and stream jobs on past data."""
+"""Play an exported table back as arriving files, to run the stream jobs on past data."""
 
-import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelake.sources.landing import read_landing
 from lodgelake.sources.scratch import temporary_folder
 from lodgelake.sources.storage import Storage
 
 _WAVE = "replay_wave"
 
-# Folders without a dot and a file name with one: nothing hidden, nothing outside, no clash of the two.
-_PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w-]{0,199}\.[\w.-]{1,40}\z"
-_LAST_PLAIN_SECOND = 2**31 - 1
-# Larger archives are read in place, as writing and listing their files would take longer than the job itself.
-_MOST_LOOSE_FILES = 5000
-
 
 def replay_rows(rows: DataFrame, arrival: Column, waves: int) -> Iterator[str]:
     """Deliver all rows to a new inbox in up to `waves` parts, in order of the number `arrival`.
@@ -37,73 +27,8 @@ def replay_rows(rows: DataFrame, arrival: Column, waves: int) -> Iterator[str]:
                 yield inbox
 
 
-def replay_landing(spark: SparkSession, packed: str, waves: int) -> Iterator[str]:
-    """Deliver the files of a packed folder to a new landing location, oldest first, like `replay_rows`."""
-    files = read_landing(spark, packed)
-    arrival = F.unix_seconds("modified_at")
-    with temporary_folder(spark, "landing") as folder:
-        if not _can_hold(folder, files):
-            yield from replay_rows(files, arrival, waves)
-            return
-        wave = _wave(files, arrival, waves)
-        for number in range(waves):
-            _write_files(files.where(wave == number), folder)
-            yield folder
-
-
-@contextmanager
-def unpacked_landing(spark: SparkSession, packed: str) -> Iterator[str]:
-    """Unpack a packed folder into scratch space for a `with` block, and give the landing location to read.
-
-    Where that would lose something (an object store cannot set modification times, or a name is not a
-    plain one) or take too long, it gives the packed folder itself, which the jobs read just as well.
-    """
-    files = read_landing(spark, packed)
-    with temporary_folder(spark, "landing") as folder:
-        if not _can_hold(folder, files):
-            yield packed
-            return
-        _write_files(files, folder)
-        yield folder
-
-
 def _wave(rows: DataFrame, arrival: Column, waves: int) -> Column:
     """Number the rows' waves from 0, with about equally many rows in each."""
     shares = [step / waves for step in range(1, waves + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     return sum((F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-
-
-def _can_hold(folder: str, files: DataFrame) -> bool:
-    """Whether the folder can readily hold all these files under their own names and times."""
-    plain = (
-        F.col("file_path").rlike(_PLAIN_PATH)
-        & F.unix_seconds("modified_at").between(1, _LAST_PLAIN_SECOND)
-        & (F.col("modified_at") == F.date_trunc("millisecond", "modified_at"))
-    )
-    if Storage(files.sparkSession, folder).mounted_path(folder) is None:
-        return False
-    all_files, plain_files = files.agg(F.count("*"), F.count_if(plain)).first()
-    return plain_files == all_files <= _MOST_LOOSE_FILES
-
-
-def _write_files(files: DataFrame, folder: str) -> None:
-    """Have the executors write one file per row. A task that runs again writes the same bytes again."""
-    root = Storage(files.sparkSession, folder).mounted_path(folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, nanos, content in zip(*batch.columns):
-                path = os.path.join(root, name.as_py())
-                unfinished = os.path.join(root, f".{os.urandom(16).hex()}")
-                os.makedirs(os.path.dirname(path), exist_ok=True)
-                with open(unfinished, "wb") as file:
-                    file.write(content.as_buffer())
-                os.utime(unfinished, ns=(nanos.as_py(), nanos.as_py()))
-                os.replace(unfinished, path)
-        return iter(())
-
-    stamped = files.select(
-        "file_path", (F.unix_micros("modified_at") * 1000).alias("nanos"), F.col("file_text").cast("binary")
-    )
-    stamped.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,14 @@ from pyspark.sql import SparkSession
 _OWN_FOLDERS: set[str] = set()
 
 
+class FileEntry(NamedTuple):
+    """A file, by its path below the folder that was listed."""
+
+    path: str
+    modified_millis: int
+    size: int
+
+
 class Storage:
     """The Hadoop file system that holds `location`."""
 
@@ -21,17 +30,9 @@ class Storage:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def mounted_path(self, path: str) -> str | None:
-        """The path for Python's own file functions, or None if the file system is not a mounted one."""
-        uri = self._fs.makeQualified(self._path(path)).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def modified_millis(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -42,6 +43,18 @@ class Storage:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def files(self, folder: str, recursive: bool = False) -> Iterator[FileEntry]:
+        """The files of a folder, one at a time as the file system lists them."""
+        listing = self._fs.listStatusIterator(self._path(folder))
+        while listing.hasNext():
+            status = listing.next()
+            name = status.getPath().getName()
+            if status.isFile():
+                yield FileEntry(name, status.getModificationTime(), status.getLen())
+            elif recursive:
+                for entry in self.files(f"{folder}/{name}", recursive):
+                    yield entry._replace(path=f"{name}/{entry.path}")
+
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
@@ -90,9 +103,9 @@ class Storage:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small file that must be new."""
-        stream = self._fs.create(self._path(path), False)
+    def write_text(self, path: str, text: str, replace: bool = False) -> None:
+        """Write a small file, which must be new unless `replace` is set."""
+        stream = self._fs.create(self._path(path), replace)
         try:
             stream.write(text.encode())
         finally:

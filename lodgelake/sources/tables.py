@@ -1,27 +1,16 @@
-"""Catalog tables whose writes become visible all at once, or not at all.
+"""Writing to ordinary catalog tables so that a failed job leaves the old rows.
 
-Spark's own overwrite of a Parquet table deletes the old files first, so a failed job leaves nothing
-to read. Here every write goes to a hidden staging folder and is published by one rename:
-
-    <table>/v000000/<load>/part-*.parquet     an append adds a folder to the current version
-    <table>/v000001/<load>/part-*.parquet     an overwrite adds a version and points the catalog at it
-    <table>/v000001/_table.json               that version's columns, and how far its writer had got
-
-The result is an ordinary external table that any SQL user can query. Like a streaming checkpoint, it
-needs a file system with atomic folder renames and one writer at a time. Nothing published is ever
-deleted: `superseded_folders` tells a retention job what it may remove.
+The catalog alone says what a table's columns and partitions are and where it lies, so any SQL user may query,
+alter or overwrite it between two jobs. A table takes one writer at a time.
 """
 
-from __future__ import annotations
-
 import json
 import logging
 import re
 import uuid
-from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
@@ -30,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lodgelake.functions.columns import all_filled, column, quoted
-from lodgelake.operators.frames import align, local_frame
+from lodgelake.operators.checks import DataQualityError
+from lodgelake.operators.frames import local_frame
+from lodgelake.sources.scratch import scratch_folder
 from lodgelake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-_NOTES_FILE = "_table.json"
-_PARTITION_FOLDER = "partition"
-_FOLDER_PROPERTY = "lodgelake.folder"
+_PROGRESS_FILE = "_progress.json"
 _REQUIRED_PROPERTY = "lodgelake.required"
 _KEY_PROPERTY = "lodgelake.declared_key"
 
@@ -50,267 +39,244 @@ class TableSpec:
     schema: StructType
     declared_key: tuple[str, ...] = ()
 
+    @property
+    def required(self) -> list[str]:
+        return [field.name for field in self.schema if not field.nullable]
+
 
 @dataclass(frozen=True)
 class Written:
-    """What one write did. Refused rows had a null in a required column."""
+    """What one write did, and where just those rows lie. Refused rows had a null in a required column."""
 
     stored: int
     refused: int
     folder: str
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: StructType
-    progress: Mapping[str, Any] = field(default_factory=dict)
-    partitions: Mapping[str, int] = field(default_factory=dict)
-
-
-class _StoredTable(ABC):
-    """What plain and partitioned tables share: staging, publishing and the catalog entry."""
-
-    def __init__(self, spark: SparkSession, database: str, location: str, spec: TableSpec, file_format: str):
-        self.spark = spark
-        self.spec = spec
-        self.name = f"{quoted(database)}.{quoted(spec.name)}"
-        self._format = file_format
-        self._storage = Storage(spark, location)
-        self.location = self._storage.qualified(location)
-        listed = self._in_catalog()
-        if not self._version_numbers():
-            with self._staging() as staging:
-                self._publish(staging, _Version(0, spec.schema))
-        self._version = self._newest()
-        self._announce(self._version, listed)
+class Table:
+    """Any table of the catalog, whoever defined it. Rows are first computed in full and then inserted by Spark.
+
+    Columns are matched by name and take the table's types; a value that does not fit becomes null.
+    """
+
+    _format = "parquet"
+
+    def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
+        self.spark, self.name, self.spec = spark, name, spec
 
     @property
     def schema(self) -> StructType:
-        """The present columns, which an overwrite may have changed since the table was declared."""
-        return self._current().schema
+        """The present columns, which may differ from the declared ones."""
+        return self.spark.table(self.name).schema
 
-    def progress(self) -> Mapping[str, Any]:
-        """What the last writer recorded together with its rows, for a restart to resume from."""
-        return self._current().progress
+    @property
+    def location(self) -> str:
+        """The folder that holds the table's rows now."""
+        return table_location(self.spark, self.name)
 
     def required_columns(self) -> list[str]:
         """The required columns as the catalog lists them."""
-        return json.loads(self._property(_REQUIRED_PROPERTY))
-
-    def _folder(self, number: int) -> str:
-        return f"{self.location}/v{number:06d}"
-
-    def _version_numbers(self) -> list[int]:
-        names = self._storage.names(self.location)
-        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name))
+        return json.loads(_described(self.spark, self.name).get("table_properties", {}).get(_REQUIRED_PROPERTY, "[]"))
 
-    def _current(self) -> _Version:
-        """The version last seen, unless the table has been written through another object since."""
-        number = self._version.number
-        if self._storage.exists(self._folder(number + 1)) or not self._storage.exists(self._folder(number)):
-            self._version = self._newest()
-        return self._version
+    def progress(self) -> Mapping[str, Any]:
+        """What the last job noted beside its rows, for a restart to resume from."""
+        path = f"{self.location}/{_PROGRESS_FILE}"
+        storage = Storage(self.spark, path)
+        return json.loads(storage.read_text(path) or "{}") if storage.exists(path) else {}
 
-    def _newest(self) -> _Version:
-        number = self._version_numbers()[-1]
-        notes = json.loads(self._storage.read_text(f"{self._folder(number)}/{_NOTES_FILE}"))
-        return _Version(number, StructType.fromJson(notes["schema"]), notes["progress"], notes["partitions"])
+    def read(self) -> DataFrame:
+        """The rows, as any other reader gets them."""
+        return self.spark.table(self.name)
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], schema.toNullable())
-        reader = self.spark.read.format(self._format).schema(schema)
-        return reader.option("recursiveFileLookup", True).load(folders)
+    def read_written(self, written: Written) -> DataFrame:
+        """Only the rows that one write stored."""
+        if not written.stored:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.load(written.folder, self._format, self.schema)
 
-    @contextmanager
-    def _staging(self) -> Iterator[str]:
-        """A path to write to. Whatever the `with` block leaves there unpublished is removed."""
-        with self._storage.temporary_folder(self.location, "_staging") as folder:
-            yield f"{folder}/content"
+    def append(self, rows: DataFrame, load_id: str | None = None) -> Written:
+        """Add rows, leaving the table's definition as it is."""
+        if load_id:
+            raise ValueError(f"{self.name} was defined elsewhere, so it cannot tell whether it has a load already")
+        written = self._write(rows, self.schema, f"{scratch_folder(self.spark, 'load')}/rows")
+        self.read_written(written).write.insertInto(self.name)
+        return written
+
+    def overwrite(self, rows: DataFrame, progress: Mapping | None = None, filled: Sequence[str] = ()) -> Written:
+        """Replace all rows, which may be computed from this very table.
 
-    def _write(self, rows: DataFrame, schema: StructType, folder: str, split_by: str | None = None) -> tuple[int, int]:
-        """Write the rows that have their required columns; return how many were stored and refused."""
-        acceptable = all_filled(_required(schema))
-        counts = Observation()
-        accepted = (
-            align(rows, schema)
-            .observe(counts, F.count_if(acceptable).alias("stored"), F.count_if(~acceptable).alias("refused"))
-            .where(acceptable)
-        )
-        writer = accepted.write
-        if split_by:
-            writer = accepted.withColumn(_PARTITION_FOLDER, column(split_by)).write.partitionBy(_PARTITION_FOLDER)
-        writer.format(self._format).save(folder)
-        stored, refused = counts.get.values()
+        The table keeps its columns, null where `rows` lacks them, and gains the new ones. If a column named in
+        `filled` would hold a null, nothing changes and the error says so.
+        """
+        schema, added = self._widened(rows)
+        written = self._write(rows, schema, f"{scratch_folder(self.spark, 'load')}/rows", filled)
+        self._add_columns(added)
+        self.read_written(written).write.insertInto(self.name, overwrite=True)
+        self._note(self.location, progress)
+        return written
+
+    def _write(self, rows: DataFrame, schema: StructType, folder: str, filled: Sequence[str] = ()) -> Written:
+        """Write the rows that have their required columns to a new folder, counting on the way."""
+        acceptable, counts = all_filled(self.spec.required), Observation()
+        tallies = {"stored": acceptable, "refused": ~acceptable, "gaps": acceptable & ~all_filled(filled)}
+        counted = _fitted(rows, schema).observe(counts, *(F.count_if(kind).alias(n) for n, kind in tallies.items()))
+        counted.where(acceptable).write.save(folder, self._format)
+        stored, refused, gaps = counts.get.values()
+        if gaps:
+            raise DataQualityError(f"{self.name} would hold nulls in {gaps} rows")
         if refused:
-            log.warning("%s: refused %d rows that lack one of %s", self.spec.name, refused, _required(schema))
-        return stored, refused
-
-    def _publish(self, staging: str, version: _Version) -> None:
-        notes = {"schema": version.schema.jsonValue(), "progress": version.progress, "partitions": version.partitions}
-        self._storage.write_text(f"{staging}/{_NOTES_FILE}", json.dumps(notes))
-        self._storage.rename(staging, self._folder(version.number))
-        self._version = version
+            log.warning("%s: refused %d rows that lack one of %s", self.spec.name, refused, self.spec.required)
+        return Written(stored, refused, folder)
 
-    @abstractmethod
-    def _announce(self, version: _Version, listed: bool) -> None:
-        """Bring the catalog in line with the folder, which also repairs a stop just after a rename."""
+    def _widened(self, rows: DataFrame) -> tuple[StructType, list[StructField]]:
+        """The table's columns followed by the new ones of `rows`, and those alone."""
+        schema = self.schema
+        added = _beyond(rows.schema, schema)
+        return StructType([*schema, *added]), added
 
-    def _in_catalog(self) -> bool:
-        if not self.spark.catalog.tableExists(self.name):
-            return False
-        if self._property(_FOLDER_PROPERTY) != self.location:
-            raise ValueError(f"{self.name} exists already and is not the table kept in {self.location}")
-        return True
+    def _add_columns(self, added: list[StructField]) -> None:
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
 
-    def _property(self, key: str) -> str:
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ({sql_text(key)})").first()["value"]
+    def _note(self, folder: str, progress: Mapping | None) -> None:
+        if progress:
+            Storage(self.spark, folder).write_text(f"{folder}/{_PROGRESS_FILE}", json.dumps(progress), replace=True)
 
     def _create(self, schema: StructType, layout: str, folder: str) -> None:
-        properties = {
-            _FOLDER_PROPERTY: self.location,
-            _REQUIRED_PROPERTY: json.dumps(_required(schema)),
-            _KEY_PROPERTY: json.dumps(self.spec.declared_key),
-        }
-        listed = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
+        properties = {_REQUIRED_PROPERTY: self.spec.required, _KEY_PROPERTY: self.spec.declared_key}
+        listed = ", ".join(f"{sql_text(key)} = {sql_text(json.dumps(value))}" for key, value in properties.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING {self._format} {layout} "
             f"LOCATION {sql_text(folder)} TBLPROPERTIES ({listed})"
         )
 
 
-class Table(_StoredTable):
-    """A table that is appended to or replaced as a whole. Opening it creates it if it is missing."""
+class SnapshotTable(Table):
+    """A table that the library lays out below `home`. Opening it lists it in the catalog if it is missing there.
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned frame."""
-        version = self._current()
-        return self._scan(version.schema, [self._folder(version.number)])
+    Spark's own overwrite deletes the old files first. Here a write goes to a staging folder and is published by one
+    rename: an append as a subfolder of the table's location, an overwrite as its next location.
+    """
 
-    def read_written(self, written: Written) -> DataFrame:
-        """Only the rows that one write stored."""
-        return self._scan(self.schema, [written.folder] if written.stored else [])
+    def __init__(self, spark: SparkSession, name: str, spec: TableSpec, home: str, file_format: str):
+        super().__init__(spark, name, spec)
+        self._format, self._storage = file_format, Storage(spark, home)
+        self._home = self._storage.qualified(home)
+        if not spark.catalog.tableExists(name):
+            self._list_in_catalog()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> Written:
-        """Add rows in the table's columns and types. A `load_id` that is stored already adds nothing."""
-        version = self._current()
-        folder = f"{self._folder(version.number)}/load-{load_id or uuid.uuid4().hex}"
+        """Add rows all at once. A `load_id` that is stored already adds nothing."""
+        folder = f"{self.location}/load={load_id or uuid.uuid4().hex}"
         if self._storage.exists(folder):
             return Written(0, 0, folder)
         with self._staging() as staging:
-            stored, refused = self._write(rows, version.schema, staging)
-            if stored:
+            written = self._write(rows, self.schema, staging)
+            if written.stored:
                 self._storage.rename(staging, folder)
                 self.spark.catalog.refreshTable(self.name)
-        return Written(stored, refused, folder)
+        return Written(written.stored, written.refused, folder)
 
-    def overwrite(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> Written:
-        """Replace all rows, which may be computed from this very table.
+    def overwrite(self, rows: DataFrame, progress: Mapping | None = None, filled: Sequence[str] = ()) -> Written:
+        """As for any table, but `progress` is published in the same rename as the rows, so the two always agree.
 
-        The table keeps its columns, null where `rows` lacks them, and gains the new ones. `progress`
-        is published in the same rename as the rows, so the two always agree.
+        The replaced folder stays for readers that are still on it. Older ones go, if this run wrote them.
         """
-        current = self._current()
-        added = [StructField(new.name, new.dataType) for new in rows.schema if new.name not in current.schema.names]
-        schema = StructType([*current.schema, *added])
-        version = _Version(current.number + 1, schema, progress or {})
+        schema, added = self._widened(rows)
+        earlier, folder = self.superseded_folders(), self._next_snapshot()
         with self._staging() as staging:
-            counts = self._write(rows, schema, f"{staging}/snapshot")
-            self._publish(staging, version)
-        if added:
-            self._announce(version, listed=True)
-        else:
-            self._point_at(version)
-        return Written(*counts, f"{self._folder(version.number)}/snapshot")
+            written = self._write(rows, schema, f"{staging}/load=snapshot", filled)
+            self._note(staging, progress)
+            self._storage.publish(staging, folder)
+        self._add_columns(added)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
+        for superseded in earlier:
+            self._storage.retire(superseded)
+        return Written(written.stored, written.refused, f"{folder}/load=snapshot")
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions, oldest first."""
-        return [self._folder(number) for number in self._version_numbers()[:-1]]
-
-    def _announce(self, version: _Version, listed: bool) -> None:
-        if not listed:
-            self._create(version.schema, "OPTIONS (recursiveFileLookup 'true')", self._folder(version.number))
-            return
-        listed_columns = len(self.spark.sql(f"SHOW COLUMNS IN {self.name}").collect())
-        if added := version.schema[listed_columns:]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        self._point_at(version)
+        """The table's earlier locations that still exist, oldest first, for a retention job to remove."""
+        location = self.location
+        return [folder for folder in self._snapshots() if folder != location]
+
+    def _snapshots(self) -> list[str]:
+        names = self._storage.names(self._home)
+        return [f"{self._home}/{name}" for name in names if re.fullmatch(r"snapshot-\d{10}", name)]
+
+    def _next_snapshot(self) -> str:
+        number = max((int(folder.rpartition("-")[2]) for folder in self._snapshots()), default=-1) + 1
+        return f"{self._home}/snapshot-{number:010d}"
+
+    def _list_in_catalog(self) -> None:
+        """Create the table. A session without a metastore finds the files of earlier sessions, and their columns."""
+        added = []
+        if snapshots := self._snapshots():
+            folder = snapshots[-1]
+            if any(not name.startswith(("_", ".")) for name in self._storage.names(folder)):
+                stored = self.spark.read.load(folder, self._format, recursiveFileLookup=True)
+                added = _beyond(stored.schema, self.spec.schema)
+        else:
+            self._storage.make_folder(folder := self._next_snapshot())
+        self._create(StructType([*self.spec.schema, *added]), "OPTIONS (recursiveFileLookup 'true')", folder)
 
-    def _point_at(self, version: _Version) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._folder(version.number))}")
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        """A path to write to. Whatever the `with` block leaves there unpublished is removed."""
+        with self._storage.temporary_folder(self._home, "_staging") as folder:
+            yield f"{folder}/content"
 
 
-class PartitionedTable(_StoredTable):
-    """A table divided by a date column, whose partitions are replaced without touching the others."""
+class PartitionedTable(Table):
+    """A table in `folder`, divided by the date column `by`, whose partitions Spark replaces one by one."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str, spec: TableSpec, file_format: str, by: str):
-        self.by = by
-        super().__init__(spark, database, location, spec, file_format)
+    def __init__(self, spark: SparkSession, name: str, spec: TableSpec, folder: str, file_format: str, by: str):
+        super().__init__(spark, name, spec)
+        self.by, self._format, self._storage = by, file_format, Storage(spark, folder)
+        self._folder = self._storage.qualified(folder)
+        if not spark.catalog.tableExists(name):
+            self._storage.make_folder(self._folder)
+            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(by)})"
+            self._create(spec.schema, layout, self._folder)
+            if self.partitions():
+                spark.catalog.recoverPartitions(name)
+        elif self.location != self._folder:
+            raise ValueError(f"{name} exists already and is not the table kept in {self._folder}")
 
     def partitions(self) -> dict[date, str]:
-        """The folder that holds each partition now."""
-        return self._partition_folders(self._current())
+        """The folder of each partition."""
+        names = (name for name in self._storage.names(self._folder) if name.startswith(f"{self.by}="))
+        return {date.fromisoformat(name.partition("=")[2]): f"{self._folder}/{name}" for name in names}
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows as they are now, of all partitions or only of those given."""
-        version = self._current()
-        folders = self._partition_folders(version)
-        return self._scan(version.schema, [folders[day] for day in folders if days is None or day in days])
-
-    def replace(self, rows: DataFrame, days: Collection[date], progress: Mapping[str, Any] | None = None) -> Written:
-        """Make `rows` the whole content of the partitions `days`, also of those it has no rows for."""
-        current = self._current()
-        number = current.number + 1
-        partitions = {**current.partitions, **{day.isoformat(): number for day in days}}
-        version = _Version(number, current.schema, progress or {}, partitions)
-        expected = {f"{_PARTITION_FOLDER}={day}" for day in days}
-        with self._staging() as staging:
-            counts = self._write(rows, current.schema, staging, self.by)
-            found = {name for name in self._storage.names(staging) if name.startswith(_PARTITION_FOLDER)}
-            if found - expected:
-                raise ValueError(f"{self.name}: rows outside the partitions to replace: {sorted(found - expected)}")
-            for name in expected - found:
-                self._storage.make_folder(f"{staging}/{name}")
-            self._publish(staging, version)
-        folders = self._partition_folders(version)
-        self._add_partitions({day: folders[day] for day in days if day.isoformat() not in current.partitions})
-        self._move_partitions({day: folders[day] for day in days if day.isoformat() in current.partitions})
-        return Written(*counts, self._folder(number))
+        """The rows of all partitions, or of only those given, whose folders alone are then listed."""
+        folders = [folder for day, folder in self.partitions().items() if days is None or day in days]
+        if not folders:
+            return local_frame(self.spark, [], self.schema.toNullable())
+        return self.spark.read.load(folders, self._format, self.schema, basePath=self._folder)
+
+    def replace(self, rows: DataFrame, days: Collection[date], progress: Mapping | None = None) -> None:
+        """Make `rows` the whole content of the partitions `days`, also of those it has no rows for.
+
+        No partition changes before all rows are computed. `progress` is noted last, so a job that is stopped in
+        between repeats its step, and must give the same rows when it does.
+        """
+        day, schema, seen = column(self.by), self.schema, Observation()
+        within = F.assert_true(day.isin(list(days)), f"{self.spec.name}: rows outside the partitions to replace")
+        accepted = _fitted(rows, schema).where(all_filled(self.spec.required)).hint("rebalance", day)
+        checked = accepted.withColumn(self.by, F.when(within.isNull(), day))
+        checked.observe(seen, F.collect_set(day.cast("string")).alias("days")).write.insertInto(self.name, True)
+        nulls = ", ".join(["NULL"] * (len(schema) - 1))
+        for emptied in {str(one) for one in self.partitions() if one in days} - set(seen.get["days"]):
+            partition = f"PARTITION ({quoted(self.by)} = '{emptied}')"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
+        self.spark.catalog.refreshTable(self.name)
+        self._note(self._folder, progress)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of partitions that have been replaced since, oldest first."""
-        live = set(self.partitions().values())
-        versions = [self._folder(number) for number in self._version_numbers()]
-        stored = [f"{version}/{name}" for version in versions for name in self._storage.names(version) if "=" in name]
-        return [folder for folder in stored if folder not in live]
-
-    def _partition_folders(self, version: _Version) -> dict[date, str]:
-        return {
-            date.fromisoformat(day): f"{self._folder(number)}/{_PARTITION_FOLDER}={day}"
-            for day, number in sorted(version.partitions.items())
-        }
-
-    def _announce(self, version: _Version, listed: bool) -> None:
-        folders = self._partition_folders(version)
-        if not listed:
-            self._create(version.schema, f"PARTITIONED BY ({quoted(self.by)})", self._folder(0))
-        self._add_partitions(folders)
-        if listed:
-            last_written = [day for day in folders if version.partitions[day.isoformat()] == version.number]
-            self._move_partitions({day: folders[day] for day in last_written})
-
-    def _add_partitions(self, folders: Mapping[date, str]) -> None:
-        if folders:
-            listed = " ".join(f"{self._clause(day)} LOCATION {sql_text(folder)}" for day, folder in folders.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
-
-    def _move_partitions(self, folders: Mapping[date, str]) -> None:
-        for day, folder in folders.items():
-            self.spark.sql(f"ALTER TABLE {self.name} {self._clause(day)} SET LOCATION {sql_text(folder)}")
-
-    def _clause(self, day: date) -> str:
-        return f"PARTITION ({quoted(self.by)} = '{day}')"
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that the catalog lists for a table."""
+    location = _described(spark, name)["location"]
+    return Storage(spark, location).qualified(location)
 
 
 def sql_text(value: str) -> str:
@@ -318,5 +284,23 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _required(schema: StructType) -> list[str]:
-    return [declared.name for declared in schema if not declared.nullable]
+def _described(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def _beyond(schema: StructType, known: StructType) -> list[StructField]:
+    names = {name.lower() for name in known.names}
+    return [StructField(field.name, field.dataType) for field in schema if field.name.lower() not in names]
+
+
+def _fitted(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the schema's columns. Those that `rows` lacks, and values that do not fit, are null."""
+    present = {field.name.lower(): field for field in rows.schema}
+
+    def fitted(field: StructField):
+        own = present.get(field.name.lower())
+        if own and (own.name, own.dataType) == (field.name, field.dataType):
+            return quoted(field.name)
+        return (column(own.name) if own else F.lit(None)).try_cast(field.dataType).alias(field.name)
+
+    return rows.select([fitted(field) for field in schema])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelake.functions.columns import quoted
 from lodgelake.sources.scratch import scratch_folder
 from lodgelake.sources.storage import Storage
-from lodgelake.sources.tables import PartitionedTable, Table, TableSpec, sql_text
+from lodgelake.sources.tables import PartitionedTable, SnapshotTable, Table, TableSpec, sql_text, table_location
 
 
 @dataclass(frozen=True)
@@ -25,14 +25,19 @@ class Database:
     file_format: str = "parquet"
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table, creating it unless it exists."""
+        """Open a table, creating it unless it exists. One that was defined elsewhere is used where it lies."""
         self._create()
-        return Table(self.spark, self.name, f"{self.location}/{spec.name}", spec, self.file_format)
+        name, home = self._name_and_folder(spec)
+        if self.spark.catalog.tableExists(name):
+            if not table_location(self.spark, name).startswith(f"{Storage(self.spark, home).qualified(home)}/"):
+                return Table(self.spark, name, spec)
+        return SnapshotTable(self.spark, name, spec, home, self.file_format)
 
     def partitioned_table(self, spec: TableSpec, by: str) -> PartitionedTable:
         """Open a table divided by the date column `by`, creating it unless it exists."""
         self._create()
-        return PartitionedTable(self.spark, self.name, f"{self.location}/{spec.name}", spec, self.file_format, by)
+        name, folder = self._name_and_folder(spec)
+        return PartitionedTable(self.spark, name, spec, folder, self.file_format, by)
 
     def attach(self, name: str, path: str) -> None:
         """List files that exist elsewhere as an external table, without copying or owning them."""
@@ -42,6 +47,9 @@ class Database:
             f"USING {self.file_format} LOCATION {self._sql_location(path)}"
         )
 
+    def _name_and_folder(self, spec: TableSpec) -> tuple[str, str]:
+        return f"{quoted(self.name)}.{quoted(spec.name)}", f"{self.location}/{spec.name}"
+
     def _create(self) -> None:
         # Dropping a database removes its own folder, so the tables are kept outside of that.
         own_folder = self._sql_location(f"{self.location}/_managed")

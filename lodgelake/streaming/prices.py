@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import FloatType, StringType, StructField, StructType, TimestampType
 
-from lodgelake.jobs.incremental import SEASON, SEASON_FIELD, checkin_season
+from lodgelake.jobs.incremental import CHECKIN_MONTH, CHECKIN_MONTH_FIELD, checkin_month
 from lodgelake.offers import priced_offers
+from lodgelake.operators.joins import merge
 from lodgelake.schemas import OFFER_KEY, OFFER_KEY_FIELDS
 from lodgelake.sources.tables import PartitionedTable, TableSpec
 from lodgelake.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ LATEST_PRICES = TableSpec(
             StructField("previous_crawled", TimestampType()),
             StructField("previous_price", FloatType()),
             StructField("direction", StringType()),
-            SEASON_FIELD,
+            CHECKIN_MONTH_FIELD,
         ]
     ),
     OFFER_KEY,
@@ -31,33 +32,33 @@ LATEST_PRICES = TableSpec(
 
 def latest_prices_table(warehouse: Warehouse) -> PartitionedTable:
     """The table of each offer's two latest crawls. `direction` is null unless their prices differ."""
-    return warehouse.gold.partitioned_table(LATEST_PRICES, SEASON)
+    return warehouse.gold.partitioned_table(LATEST_PRICES, CHECKIN_MONTH)
 
 
 def price_moves(latest_prices: PartitionedTable) -> DataFrame:
     """The offers whose price went up or down at their latest crawl."""
-    return latest_prices.read().where(F.col("direction").isNotNull()).drop(SEASON)
+    return latest_prices.read().where(F.col("direction").isNotNull()).drop(CHECKIN_MONTH)
 
 
 def start_price_tracker(offers: DataFrame, latest_prices: PartitionedTable, options: StreamOptions) -> StreamingQuery:
     """Keep each offer's two latest crawls, by crawl time and not by arrival.
 
-    The table is the stream's only state. A batch rewrites just the check-in quarters it touches, and
+    The table is the stream's only state. A batch rewrites just the check-in months it touches, and
     merging it a second time changes nothing.
     """
 
-    def merge(batch: Batch) -> None:
-        seasons = [row[SEASON] for row in batch.rows.select(checkin_season()).distinct().collect()]
-        if seasons:
-            both_crawls = "stack(2, crawled_date, price, previous_crawled, previous_price) AS (crawled_date, price)"
-            stored = latest_prices.read(seasons).selectExpr(*OFFER_KEY, both_crawls).where("crawled_date IS NOT NULL")
-            latest_prices.replace(_two_latest(stored.unionByName(batch.rows)), seasons)
+    def store(batch: Batch) -> None:
+        months = [row[CHECKIN_MONTH] for row in batch.rows.select(checkin_month()).distinct().collect()]
+        if months:
+            latest_prices.replace(merge(latest_prices.read(months), batch.rows, OFFER_KEY, _two_latest), months)
 
     usable = priced_offers(offers, "crawled_date")
-    return start_stream(usable.selectExpr(*OFFER_KEY, "crawled_date", "room_type_price AS price"), merge, options)
+    return start_stream(usable.selectExpr(*OFFER_KEY, "crawled_date", "room_type_price AS price"), store, options)
 
 
-def _two_latest(observations: DataFrame) -> DataFrame:
+def _two_latest(stored: DataFrame, crawls: DataFrame) -> DataFrame:
+    both_crawls = "stack(2, crawled_date, price, previous_crawled, previous_price) AS (crawled_date, price)"
+    observations = stored.selectExpr(*OFFER_KEY, both_crawls).where("crawled_date IS NOT NULL").unionByName(crawls)
     # Spark applies the limit of two in every task before the shuffle, so a much-crawled offer stays small.
     newest_first = Window.partitionBy(*OFFER_KEY).orderBy(F.desc("crawled_date"))
     price, previous = F.col("price"), F.col("previous_price")
@@ -70,5 +71,6 @@ def _two_latest(observations: DataFrame) -> DataFrame:
         .withColumn("previous_price", F.lead(price).over(newest_first))
         .where("recency = 1")
         .withColumn("direction", F.when(price > previous, "up").when(price < previous, "down"))
-        .select("*", checkin_season())
+        .select("*", checkin_month())
+        .drop("recency")
     )

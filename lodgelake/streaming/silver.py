@@ -10,10 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lodgelake.functions.columns import all_filled
 from lodgelake.jobs.concurrency import concurrently
 from lodgelake.jobs.silver import SILVER_TABLE, UNREADABLE_FILES
-from lodgelake.offers import typed_offers
+from lodgelake.offers import crawl_days, crawled_on, typed_offers
 from lodgelake.operators.frames import cached
 from lodgelake.schemas import SILVER
-from lodgelake.sources.landing import file_pages, is_loadable, stream_landing
+from lodgelake.sources.documents import file_pages
+from lodgelake.sources.landing import stream_landing
 from lodgelake.sources.scratch import staged
 from lodgelake.sources.tables import Table, TableSpec
 from lodgelake.sources.warehouse import Warehouse
@@ -49,19 +50,17 @@ def start_ingest(
             concurrently(warehouse.spark, writes)
 
     files = stream_landing(warehouse.spark, landing, max_files_per_batch)
-    return start_stream(file_pages(files.where(is_loadable())), store, options)
+    return start_stream(file_pages(files), store, options)
 
 
 def _append_unseen(offers: DataFrame, silver: Table, load_id: str) -> None:
     """Silver itself is the memory of what was seen, so no state store has to hold a second copy of it.
 
-    Only stored rows of the batch's own visits can equal one of its rows. File statistics skip other times,
+    Only stored rows of the batch's own visits can equal one of its rows. File statistics skip other days,
     and while the list of visits is small enough for Spark to broadcast, the rest of silver is never shuffled.
     """
-    span = Observation()
-    crawled = F.unix_micros("crawled_date")
-    visits = offers.select(_VISIT).distinct().observe(span, F.min(crawled).alias("first"), F.max(crawled).alias("last"))
-    with staged(visits, "visits") as own_visits:
-        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span.get.values())
-        rivals = silver.read().where(F.col("crawled_date").between(first, last)).join(own_visits, _VISIT, "left_semi")
-        silver.append(offers.distinct().join(rivals, SILVER.names, "left_anti"), load_id)
+    seen = Observation()
+    with staged(offers.select(_VISIT).distinct().observe(seen, crawl_days().alias("days")), "visits") as own_visits:
+        rivals = silver.read().where(crawled_on(seen.get["days"])).join(own_visits, _VISIT, "left_semi")
+        unseen = offers.distinct().join(rivals, SILVER.names, "left_anti")
+        silver.append(unseen.sortWithinPartitions("crawled_date"), load_id)

@@ -1,12 +1,13 @@
 from pyspark.sql.types import StructType
 
-from lodgelake.functions.json_text import is_valid_json, lossless_leaves, parse_strictly, text_leaves
+from lodgelake.functions.json_text import is_valid_json, parse_strictly, quote_numbers, text_leaves
 from tests.builders import evaluated
 
 SHAPE = StructType().add("k", "long")
 
 # Made up for the tests: text that is cut off, runs on or only resembles JSON.
 BROKEN = ["", " ", '{"k": 1', '{"k": 1} x', '{"k": 1}{"k": 2}', '{"k": 1},{"k": 2}', "{'k': 1}", '{"k": NaN}']
+BROKEN += ['{"k": 1}],"closed":true} garbage', '{"k": 1}],"seal":0} garbage', '{"k": 01}', '{"k": 1.}', "{1: 2}"]
 
 
 def test_any_single_json_value_is_valid(spark):
@@ -20,7 +21,14 @@ def test_broken_text_is_neither_valid_nor_partly_read(spark):
 
 def test_bare_numbers_keep_their_digits(spark):
     def as_text(text):
-        return parse_strictly(text, lossless_leaves(SHAPE)).cast(text_leaves(SHAPE))["k"]
+        return parse_strictly(quote_numbers(text), text_leaves(SHAPE))["k"]
 
     documents = ['{"k": 12345678.5}', '{"k": 9007199254740993}', '{"k": "7"}', "{}"]
     assert evaluated(spark, as_text, documents) == ["12345678.5", "9007199254740993", "7", None]
+
+
+def test_quoting_numbers_leaves_strings_alone_and_mends_nothing(spark):
+    long_run = '"\\"1,", ' * 200_000
+    texts = ['{"a 1,": [-0.50, 1e3 ], "b\\\\": 2}', f"[{long_run}3]"]
+    assert evaluated(spark, quote_numbers, texts) == ['{"a 1,": ["-0.50", "1e3" ], "b\\\\": "2"}', f'[{long_run}"3"]']
+    assert not any(evaluated(spark, lambda text: is_valid_json(quote_numbers(text)), BROKEN))

@@ -1,4 +1,4 @@
-from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -28,12 +28,14 @@ def test_the_latest_crawl_wins_in_whatever_order_deliveries_are_merged(spark, wa
     assert stored == [(late, 90.0, FEBRUARY, early)]
 
 
-def test_a_merge_leaves_the_files_of_past_quarters_alone(spark, warehouse):
+def test_a_late_row_rewrites_only_its_own_month_and_leaves_no_old_files(spark, warehouse):
     current = incremental.current_offers_table(warehouse)
-    incremental.merge_current_offers(offers(spark, offer()), current)
-    winter_files = set(current.read().inputFiles())
-    incremental.merge_current_offers(offers(spark, offer(delivered_on=MARCH, checkin_date=date(2019, 7, 4))), current)
-    assert winter_files < set(current.read().inputFiles())
+    incremental.merge_current_offers(offers(spark, offer(), offer(checkin_date=FEBRUARY)), current)
+    february_files = current.read([FEBRUARY]).inputFiles()
+    for day in (MARCH, APRIL):
+        incremental.merge_current_offers(offers(spark, offer(delivered_on=day, crawled_date=utc(2019, 1, 2))), current)
+    assert current.read([FEBRUARY]).inputFiles() == february_files
+    assert len(list(Path(current.location.removeprefix("file:")).rglob("*.parquet"))) == 2
 
 
 def test_coverage_counts_a_hotel_once_across_deliveries_sketched_apart(spark, warehouse):

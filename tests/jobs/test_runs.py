@@ -9,7 +9,7 @@ from lodgelake.offers import OFFER_RULES, deliveries, typed_offers
 from lodgelake.operators.cleaning import Cleaning
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD
 from lodgelake.sources.datasets import read_table
-from lodgelake.sources.tables import Table
+from lodgelake.sources.tables import SnapshotTable
 from lodgelake.sources.warehouse import trial_warehouse
 from tests.builders import APRIL, FEBRUARY, MARCH, drop_file, page, pages, room, rows_of
 from tests.odd_data import document
@@ -74,14 +74,14 @@ def test_catching_up_equals_one_run_per_delivery(spark, warehouse, folders):
 @pytest.mark.parametrize("stopped_at", ["demand", "finished_deliveries"])
 def test_catching_up_resumes_after_a_stop(spark, warehouse, stopped_at):
     crawled = pages(spark, page(FEBRUARY), page(APRIL, room_type=[room("7")]), page(APRIL, hotel_id="2"))
-    append = Table.append
+    append = SnapshotTable.append
 
     def append_or_stop(table, rows):
         if table.spec.name == stopped_at:
             raise InterruptedError
         return append(table, rows)
 
-    with patch.object(Table, "append", append_or_stop), pytest.raises(InterruptedError):
+    with patch.object(SnapshotTable, "append", append_or_stop), pytest.raises(InterruptedError):
         runs.catch_up(crawled, warehouse)
     assert runs.catch_up(crawled, warehouse) == [FEBRUARY, APRIL]
     assert runs.catch_up(crawled, warehouse) == []

@@ -5,14 +5,19 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from lodgelake.jobs import silver
 from lodgelake.offers import OFFER_RULES
 from lodgelake.operators.checks import DataQualityError
 from lodgelake.operators.cleaning import CleaningRules
-from lodgelake.schemas import SILVER
+from lodgelake.operators.frames import align
+from lodgelake.plans.ingest_sql import BACKFILL_FOLDER_TO_SILVER, LATEST_FILE_TO_SILVER
+from lodgelake.schemas import OFFERS, SILVER
+from lodgelake.sources.documents import DocumentLayout
+from lodgelake.sources.tables import TableSpec
 from tests.builders import FEBRUARY, MARCH, drop_file, offer, offers, page, room, rows_of, utc
+from tests.compare import assert_same_table, run_sql, sql_rows
 from tests.odd_data import document
 
 UNUSABLE_FILES = {
@@ -96,6 +101,44 @@ def test_json_files_of_another_data_set_are_cleaned_the_same_way(warehouse, tmp_
     assert rows_of(table.read()) == [("Oslo", 2.5, date(2019, 1, 5))]
 
 
+def test_the_landing_job_loads_documents_of_another_layout(warehouse, tmp_path):
+    sale = StructType().add("day", "date")
+    shop = StructType().add("opened", "timestamp").add("sales", ArrayType(sale))
+    layout = DocumentLayout(("shops",), shop, ("sales",), {"day": "dd/MM/yyyy", "opened": "yyyy-MM-dd'T'HH:mm:ssXXX"})
+    shops = [{"opened": "1995-03-07T02:00:00+02:00", "sales": [{"day": "07/03/1995"}]}]
+    drop_file(tmp_path, "a.json", json.dumps({"shops": shops}))
+    silver.backfill(str(tmp_path), warehouse, CleaningRules(), layout, TableSpec("sales", sale))
+    assert rows_of(warehouse.silver.table(TableSpec("sales", sale)).read()) == [(date(1995, 3, 7), utc(1995, 3, 7))]
+
+
+def test_a_new_room_field_becomes_a_column_where_its_file_fills_it(warehouse, tmp_path):
+    drop_file(tmp_path, "a.json", document(page(room_type=[room(smoking=False, **{"bed.size": "king"})] * 2)))
+    drop_file(tmp_path, "b.json", document(page(room_type=[room("80", rare="x"), room("80")])))
+    drop_file(tmp_path, "c.json", document(page()))
+    table = silver.load_with_new_fields(str(tmp_path), warehouse)
+    assert table.schema.names[-2:] == ["bed.size", "smoking"] and "rare" not in table.schema.names
+    assert rows_of(table.read(), "file_path", "room_type_price", "`bed.size`", "smoking") == [
+        ("a.json", 100.0, "king", "false"),
+        ("b.json", 80.0, None, None),
+        ("c.json", 100.0, None, None),
+    ]
+    unusual = warehouse.audit.table(silver.UNUSUAL_FILES).read()
+    assert rows_of(unusual, "file_path", "column_count") == [("a.json", 18), ("b.json", 17)]
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(silver.load_newest_file, LATEST_FILE_TO_SILVER), (silver.backfill, BACKFILL_FOLDER_TO_SILVER)],
+    ids=["newest", "backfill"],
+)
+def test_a_real_folder_loads_as_its_packed_form_does(warehouse, folders, tmp_path, job, sql):
+    for name, changed, text in sql_rows("FROM landing_files", folders["awkward"]):
+        drop_file(tmp_path, name, text, (changed - utc(2019, 6, 1)).total_seconds() / 60)
+    job(str(tmp_path), warehouse)
+    loaded = align(warehouse.silver.table(silver.SILVER_TABLE).read(), OFFERS)
+    assert_same_table(loaded.toArrow(), run_sql(sql, folders["awkward"]))
+
+
 def test_reloading_a_delivery_replaces_only_that_delivery(spark, warehouse):
     history = silver.history_table(warehouse)
     silver.load_history(offers(spark, offer(price_rank=None), offer(delivered_on=MARCH, ota=None)), history)

@@ -1,6 +1,6 @@
 import pytest
 
-from lodgelake.operators.drift import distribution_drift, volume_drift
+from lodgelake.operators.drift import level_drift, volume_drift
 from lodgelake.operators.frames import local_frame
 from tests.builders import APRIL, FEBRUARY, MARCH, rows_of
 
@@ -21,9 +21,11 @@ def test_a_key_that_goes_missing_counts_zero_and_a_new_one_has_no_past(spark):
 
 def test_the_same_prices_do_not_drift_but_prices_in_cents_do(spark):
     scales = {FEBRUARY: 1.0, MARCH: 1.0, APRIL: 100.0}
-    rows = [("a", day, price * scale) for day, scale in scales.items() for price in range(50, 150)]
-    prices = local_frame(spark, [*rows, ("b", APRIL, 1.0)], "site string, day date, price double")
-    same, in_cents, newcomer = rows_of(distribution_drift(prices, ["site"], "day", DAYS, "price"))
-    assert same == ("a", MARCH, 100, 100, pytest.approx(0))
-    assert in_cents[-1] > 5
-    assert newcomer == ("b", APRIL, 1, 0, None)
+    rows = [("a", item, day, item * scale) for day, scale in scales.items() for item in range(50, 150)]
+    dear_newcomers = [("a", item, MARCH, 9000.0) for item in range(1000, 1300)]
+    schema = "site string, item int, day date, price double"
+    prices = local_frame(spark, [*rows, *dear_newcomers, ("b", 1, APRIL, 1.0)], schema)
+    assert rows_of(level_drift(prices, ["site"], ["item"], "day", DAYS, "price")) == [
+        ("a", MARCH, 100, pytest.approx(1)),
+        ("a", APRIL, 100, pytest.approx(100)),
+    ]

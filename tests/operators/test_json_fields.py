@@ -26,3 +26,13 @@ def test_only_valid_objects_count(spark):
     # These broken documents are made up for the test.
     texts = ['{"a": 1', '[{"a": 1}]', '{"a": NaN}', '{"a": 1} x', "", None]
     assert census(spark, *((text, EARLY) for text in texts)).count() == 0
+
+
+def test_values_below_the_first_pass_are_found_too(spark):
+    found = census(spark, ('{"a":' * 13 + "[1, 1, null]" + "}" * 13, EARLY))
+    deepest = ".".join("a" * 13)
+    assert rows_of(found, "field_path", "json_type", "occurrences", "files")[12:] == [
+        (deepest, "array", 1, 1),
+        (f"{deepest}[]", "null", 1, 1),
+        (f"{deepest}[]", "number", 2, 1),
+    ]

@@ -1,13 +1,11 @@
 import math
-
-import pytest
+from datetime import date
 
 from lodgelake.reports import prices
-from tests.builders import offer, offers, rows_of, utc
+from tests.builders import offer, offers, page, pages, room, rows_of, utc
 
 
-@pytest.mark.parametrize("few_sites", [prices.FEW_SITES, 2], ids=["few_sites", "many_sites"])
-def test_sites_are_compared_by_their_lowest_price_of_the_day(spark, few_sites):
+def test_sites_are_compared_by_their_lowest_price_of_the_day(spark):
     rows = offers(
         spark,
         offer(ota="east", room_type_price=100.0),
@@ -19,7 +17,7 @@ def test_sites_are_compared_by_their_lowest_price_of_the_day(spark, few_sites):
         offer(ota="west", hotel_id=2, room_type_price=50.0),
         offer(ota=None),
     )
-    assert rows_of(prices.site_parity(rows, few_sites)) == [
+    assert rows_of(prices.site_parity(rows)) == [
         ("North", "east", 1, 1, 0, 0, 1, 1.0),
         ("North", "west", 1, 1, 1, 0, 0, 1.5),
         ("east", "west", 2, 2, 1, 1, 0, 1.0),
@@ -48,3 +46,22 @@ def test_a_markup_compares_only_offers_that_differ_in_that_one_term(spark):
     )
     markup = prices.terms_markup(rows, "room_type_cancellation", better="Free cancellation", basic="Non-refundable")
     assert rows_of(markup) == [(1, 1, 125.0, 100.0, 1.25)]
+
+
+def test_a_hotel_without_any_price_is_listed_without_revenue(spark):
+    rows = offers(spark, offer(), offer(hotel_id=2, room_type_price=None))
+    assert rows_of(prices.outlier_impact(rows)) == [(1, 1, 0, 100, 100), (2, 0, 0, None, None)]
+
+
+def test_the_best_rate_follows_the_latest_visit_of_each_site(spark):
+    def visit(ota, day, hour, *rates):
+        return page(ota=ota, crawled_date=f"2019-01-{day} {hour}:00:00 +0000", room_type=[room(rate) for rate in rates])
+
+    crawled = [visit("west", 10, 10, "70"), visit("west", 10, 11, "90", "0", "NaN"), visit("west", 10, 11)]
+    crawled += [visit("east", 11, 10, "95"), visit("east", 11, 10, "90"), visit("east", 12, 10), visit("west", 14, 10)]
+    assert rows_of(prices.best_rates(pages(spark, *crawled)).drop("hotel_id", "checkin_date")) == [
+        (date(2019, 1, 10), 1, 1, 90.0, "west"),
+        (date(2019, 1, 11), 2, 2, 90.0, "east"),
+        (date(2019, 1, 12), 2, 1, 90.0, "west"),
+        (date(2019, 1, 14), 2, 0, None, None),
+    ]

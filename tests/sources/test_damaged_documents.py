@@ -9,7 +9,7 @@ import pytest
 from lodgelake.offers import typed_offers
 from lodgelake.operators.frames import local_frame
 from lodgelake.reports.deliveries import file_audit
-from lodgelake.sources.landing import file_pages
+from lodgelake.sources.documents import file_pages
 from tests.builders import page, room, rows_of, utc
 
 STRAY_VALUES = [None, True, 0, -3.5, 10**18, 10**45, "", " 8 ", "é\N{HOTEL}\0", [], [None], [[]], {}, {"page": []}]

@@ -1,18 +1,27 @@
 """The broken files here are made up for the tests."""
 
 import json
+from unittest.mock import patch
 
 import pytest
 
+from lodgelake.offers import typed_offers
+from lodgelake.operators.checks import DataQualityError
 from lodgelake.operators.nested import unnest
 from lodgelake.reports.deliveries import file_audit
-from lodgelake.sources.landing import DOCUMENT, file_pages, newest_path, read_documents, read_landing
+from lodgelake.sources.documents import DOCUMENT, file_pages, read_documents
+from lodgelake.sources.landing import read_landing, read_newest
+from lodgelake.sources.storage import Storage
 from tests.builders import drop_file, page, room, rows_of, utc
 from tests.odd_data import document
 
 
 def newest(spark, folder):
-    return newest_path(read_landing(spark, str(folder)))
+    if found := read_newest(spark, str(folder)):
+        path, file = found
+        assert rows_of(file, "file_path", "file_text") == [(path, (folder / path).read_text())]
+        return path
+    return None
 
 
 def test_a_folder_reads_as_paths_times_and_texts(spark, tmp_path):
@@ -38,6 +47,38 @@ def test_a_file_of_zero_bytes_can_be_the_newest(spark, tmp_path):
     assert newest(spark, tmp_path) == "empty.json"
 
 
+def test_a_newest_file_that_spark_cannot_see_is_an_error_and_no_older_one_is_chosen(spark, tmp_path):
+    drop_file(tmp_path, "old.json", "{}")
+    drop_file(tmp_path, "_new.json", "{}", minute=1)
+    with pytest.raises(DataQualityError, match="_new.json"):
+        newest(spark, tmp_path)
+
+
+def test_a_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    drop_file(tmp_path, "a1.json", "[]")
+    drop_file(tmp_path, "a[1].json", "{}", minute=1)
+    assert newest(spark, tmp_path) == "a[1].json"
+
+
+def test_loads_do_not_list_a_large_archive(spark, tmp_path):
+    drop_file(tmp_path, "top.json", "{}")
+    for number in range(2000):
+        drop_file(tmp_path, f"archive/{number}.json", "{}", minute=1)
+    with patch.object(Storage, "files", autospec=True, side_effect=Storage.files) as listing:
+        assert newest(spark, tmp_path) == "top.json"
+        assert len(read_landing(spark, str(tmp_path), only_loadable=True).inputFiles()) == 1
+    assert not any(call.args[1].endswith("/archive") for call in listing.call_args_list)
+
+
+@pytest.mark.parametrize("quote", ["", '"'], ids=["bare", "quoted"])
+def test_bare_and_quoted_numbers_read_alike(spark, tmp_path, quote):
+    text = document(page(hotel_id="<1e3>", uniq_id="<12345678.0>", room_type=[room("<1E2>", room_type_name="<12.50>")]))
+    drop_file(tmp_path, "a.json", text.replace('"<', quote).replace('>"', quote))
+    offers = typed_offers(file_pages(read_landing(spark, str(tmp_path))))
+    read = rows_of(offers, "hotel_id", "uniq_id", "room_type_name", "room_type_price")
+    assert read == [(None, "12345678.0", "12.50", 100.0)]
+
+
 def test_an_empty_folder_has_no_newest_file(spark, tmp_path):
     assert newest(spark, tmp_path) is None
 

@@ -1,12 +1,7 @@
-import pytest
 from pyspark.sql import functions as F
 
-from lodgelake.sources.datasets import table_path
-from lodgelake.sources.landing import read_landing
-from lodgelake.sources.replay import replay_landing, replay_rows, unpacked_landing
-from tests.builders import rows_of, utc
-from tests.compare import assert_same_table, plans_with_sql, run_sql
-from tests.odd_data import write_data_folder
+from lodgelake.sources.replay import replay_rows
+from tests.builders import rows_of
 
 
 def test_every_row_arrives_once_and_in_order(spark):
@@ -17,26 +12,3 @@ def test_every_row_arrives_once_and_in_order(spark):
     ]
     assert len(arrived) == 3 and arrived[-1] == rows_of(numbers)
     assert all(so_far == arrived[-1][: len(so_far)] for so_far in arrived)
-
-
-def test_unpacking_gives_a_real_folder_with_the_same_files(spark, folders):
-    packed = table_path(folders["awkward"], "landing_files")
-    with unpacked_landing(spark, packed) as landing:
-        assert landing != packed
-        assert rows_of(read_landing(spark, landing)) == rows_of(read_landing(spark, packed))
-
-
-@pytest.mark.parametrize("name", ["../outside.json", "/absolute.json", "_hidden.json"])
-def test_files_that_a_folder_cannot_hold_stay_packed(spark, tmp_path, name):
-    file = {"file_path": name, "modified_at": utc(2019, 6, 1), "file_text": "{}"}
-    packed = table_path(write_data_folder(tmp_path, landing_files=[file]), "landing_files")
-    with unpacked_landing(spark, packed) as landing:
-        assert landing == packed
-    assert [landing.endswith(".parquet") for landing in replay_landing(spark, packed, waves=2)] == [True]
-
-
-@pytest.mark.parametrize("name", ["latest_file_to_silver", "backfill_folder_to_silver", "stream_folder_to_silver"])
-def test_jobs_give_the_same_rows_from_a_folder_left_packed(spark, folders, monkeypatch, name):
-    monkeypatch.setattr("lodgelake.sources.replay._MOST_LOOSE_FILES", 0)
-    plan, sql = plans_with_sql()[name]
-    assert_same_table(plan(spark, folders["awkward"]).toArrow(), run_sql(sql, folders["awkward"]))

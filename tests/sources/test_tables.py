@@ -4,6 +4,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql.types import StructType
 
+from lodgelake.operators.checks import DataQualityError
 from lodgelake.operators.frames import local_frame
 from lodgelake.sources.tables import TableSpec
 from lodgelake.sources.warehouse import Database, database_tables
@@ -74,16 +75,48 @@ def test_a_write_through_another_object_is_seen(spark, warehouse, table):
     assert stored(table) == [(2, "replaced"), (3, "added")]
 
 
-def test_opening_a_table_repairs_a_stop_between_publishing_and_telling_the_catalog(spark, warehouse, table):
-    days = warehouse.silver.partitioned_table(DAILY, "day")
-    days.replace(daily(spark, (1, FEBRUARY), (2, MARCH)), [FEBRUARY, MARCH])
-    with patch.object(spark, "sql", side_effect=InterruptedError):
-        with pytest.raises(InterruptedError):
-            table.overwrite(sales(spark, (2, "new")))
-        with pytest.raises(InterruptedError):
-            days.replace(daily(spark, (3, MARCH), (4, APRIL)), [MARCH, APRIL])
-    assert stored(warehouse.silver.table(SALES)) == [(2, "new")]
-    assert stored(warehouse.silver.partitioned_table(DAILY, "day")) == [(1, FEBRUARY), (3, MARCH), (4, APRIL)]
+def test_a_stop_before_the_catalog_is_told_leaves_the_old_rows_and_the_next_run_goes_on(spark, warehouse, table):
+    sql = spark.sql
+
+    def stop_at_the_switch(statement):
+        if "SET LOCATION" in statement:
+            raise InterruptedError
+        return sql(statement)
+
+    with patch.object(spark, "sql", stop_at_the_switch), pytest.raises(InterruptedError):
+        table.overwrite(sales(spark, (2, "new")), progress={"step": 1})
+    reopened = warehouse.silver.table(SALES)
+    assert (stored(reopened), reopened.progress()) == ([(1, "old")], {})
+    reopened.overwrite(sales(spark, (2, "new")))
+    assert stored(reopened) == [(2, "new")]
+
+
+def test_loads_go_on_after_a_user_overwrites_the_table(spark, warehouse, table):
+    spark.sql(f"INSERT OVERWRITE {table.name} VALUES (5, 'by hand')")
+    warehouse.silver.table(SALES).append(sales(spark, (6, "loaded")))
+    assert stored(table) == [(5, "by hand"), (6, "loaded")]
+
+
+def test_the_location_can_be_read_as_plain_files(spark, table):
+    table.overwrite(sales(spark, (2, "new")))
+    table.append(sales(spark, (3, "more")))
+    assert rows_of(spark.read.parquet(table.location), "id", "note") == [(2, "new"), (3, "more")]
+
+
+def test_a_null_in_a_column_that_must_be_filled_stops_the_overwrite(spark, table):
+    with pytest.raises(DataQualityError, match="nulls in 1 rows"):
+        table.overwrite(sales(spark, (2, "new"), (3, None)), filled=["note"])
+    assert stored(table) == [(1, "old")]
+
+
+def test_overwrites_do_not_pile_up_but_folders_of_other_runs_stay(spark, warehouse, tmp_path):
+    earlier = tmp_path / "sales" / "snapshot-0000000007"
+    sales(spark, (1, "earlier run")).selectExpr("bigint(id) AS id", "note").write.parquet(str(earlier))
+    table = Database(spark, warehouse.gold.name, str(tmp_path)).table(SALES)
+    assert stored(table) == [(1, "earlier run")]
+    for number in range(4):
+        table.overwrite(sales(spark, (number, "new")))
+    assert sorted(path.name[-2:] for path in earlier.parent.iterdir()) == ["07", "10", "11"]
 
 
 def test_overwrite_keeps_old_columns_and_adds_new_ones(spark, table):
@@ -98,7 +131,7 @@ def test_a_table_can_be_rewritten_from_itself_while_earlier_readers_go_on(table)
     table.overwrite(before.selectExpr("id + 1 AS id", "note"), progress={"step": 1})
     assert (stored(table), table.progress()) == ([(2, "old")], {"step": 1})
     assert rows_of(before) == [(1, "old")]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["v000000"]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["snapshot-0000000000"]
 
 
 def test_opening_a_table_restores_a_lost_catalog_entry(spark, warehouse, table):
@@ -107,10 +140,18 @@ def test_opening_a_table_restores_a_lost_catalog_entry(spark, warehouse, table):
     assert stored(warehouse.silver.table(SALES)) == [(2, None, 1.5)]
 
 
-def test_a_table_of_the_same_name_elsewhere_is_left_alone(spark, warehouse, table, tmp_path):
-    with pytest.raises(ValueError, match="exists already"):
-        Database(spark, warehouse.silver.name, str(tmp_path)).table(SALES)
-    assert stored(table) == [(1, "old")]
+def test_a_table_defined_by_plain_ddl_is_written_where_it_lies_and_as_it_is(spark, warehouse, table, tmp_path):
+    name = f"{warehouse.silver.name}.theirs"
+    spark.sql(f"CREATE TABLE {name} (extra date, ID tinyint, note string) USING orc LOCATION '{tmp_path}'")
+    theirs = warehouse.silver.table(TableSpec("theirs", SALES.schema))
+    written = theirs.append(sales(spark, (1, "fits"), (300, "too large")))
+    assert (written.stored, written.refused, stored(theirs)) == (1, 1, [(None, 1, "fits")])
+
+    with pytest.raises(Exception, match="made up"):
+        theirs.overwrite(failing(theirs.read()))
+    theirs.overwrite(theirs.read().selectExpr("id + 1 AS id", "true AS new"))
+    assert stored(theirs) == [(None, 2, None, True)]
+    assert list(tmp_path.glob("*.orc"))
 
 
 def test_tables_can_be_orc_in_a_folder_with_an_awkward_name(spark, warehouse, tmp_path):
@@ -135,7 +176,6 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     days.replace(daily(spark, (4, MARCH)), [MARCH, APRIL])
     assert stored(days) == [(1, FEBRUARY), (4, MARCH)]
     assert days.read([FEBRUARY]).inputFiles() == february_files
-    assert len(days.superseded_folders()) == 2
 
     spark.sql(f"DROP DATABASE {warehouse.silver.name} CASCADE")
     assert stored(warehouse.silver.partitioned_table(DAILY, "day")) == [(1, FEBRUARY), (4, MARCH)]
@@ -143,6 +183,14 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
 
 def test_rows_outside_the_named_partitions_are_an_error(spark, warehouse):
     days = warehouse.silver.partitioned_table(DAILY, "day")
-    with pytest.raises(ValueError, match="outside the partitions"):
+    with pytest.raises(Exception, match="outside the partitions"):
         days.replace(daily(spark, (1, FEBRUARY), (2, MARCH)), [FEBRUARY])
     assert stored(days) == []
+
+
+def test_a_failed_replacement_leaves_the_partitions_as_they_were(spark, warehouse):
+    days = warehouse.silver.partitioned_table(DAILY, "day")
+    days.replace(daily(spark, (1, FEBRUARY)), [FEBRUARY], progress={"step": 1})
+    with pytest.raises(Exception, match="made up"):
+        days.replace(daily(spark, (2, MARCH)).union(failing(days.read())), [FEBRUARY, MARCH], progress={"step": 2})
+    assert (stored(days), days.progress()) == ([(1, FEBRUARY)], {"step": 1})

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lodgelake.jobs.silver import SILVER_TABLE, UNREADABLE_FILES
+from lodgelake.offers import crawl_days, crawled_on
+from lodgelake.operators.frames import local_frame
 from lodgelake.streaming import hotels, monitors, prices
 from lodgelake.streaming.silver import INCOMPLETE_OFFERS, start_ingest
 from lodgelake.streaming.watches import start_watch
@@ -38,6 +40,22 @@ def test_ingest_appends_each_complete_row_once_and_sets_the_rest_aside(warehouse
     assert rows_of(warehouse.audit.table(INCOMPLETE_OFFERS).read(), "file_path") == [("a_year_late.json",)]
 
 
+def test_ingest_sets_an_empty_file_of_a_packed_folder_aside(spark, warehouse, feed, tmp_path):
+    packed = str(tmp_path / "landing.parquet")
+    files = [("empty.json", utc(2019, 6, 1), ""), ("sound.json", utc(2019, 6, 1), document(page()))]
+    local_frame(spark, files, "file_path string, modified_at timestamp, file_text string").write.parquet(packed)
+    start_ingest(packed, warehouse, feed.options).awaitTermination()
+    assert rows_of(warehouse.audit.table(UNREADABLE_FILES).read(), "file_path") == [("empty.json",)]
+
+
+def test_only_the_days_of_a_batch_are_looked_up_however_far_apart(spark):
+    times = [utc(2019, 1, 1, 23, 59), utc(2019, 1, 2), utc(2019, 1, 3), utc(2019, 6, 1), utc(2019, 12, 1)]
+    stored = offers(spark, *(offer(crawled_date=time) for time in times))
+    batch = [times[0], times[1], times[4]]
+    days = stored.where(stored.crawled_date.isin(batch)).agg(crawl_days()).first()[0]
+    assert rows_of(stored.where(crawled_on(days)), "crawled_date") == [(time,) for time in batch]
+
+
 def test_revenue_counts_a_page_once_and_rounds_only_the_total(spark, warehouse, feed, tmp_path):
     revenue = warehouse.gold.table(hotels.LIVE_REVENUE)
     start = partial(hotels.start_revenue, revenue=revenue)

@@ -32,8 +32,9 @@ SHUFFLES = {
     "delivery_diff": 2,
     "late_and_redelivered_pages": 3,
     "sold_out_rate": 3,
+    "best_available_rate": 2,
     "offer_price_history": 3,
-    "site_price_parity": 3,
+    "site_price_parity": 4,
     "fill_from_earlier_crawls": 4,
 }
 
