@@ -104,9 +104,12 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str, replace: bool = False) -> None:
+        self.write_bytes(path, text.encode(), replace)
+
+    def write_bytes(self, path: str, content: bytes, replace: bool = False) -> None:
         """Write a small file, which must be new unless `replace` is set."""
         stream = self._fs.create(self._path(path), replace)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
