@@ -25,6 +25,8 @@ _BUCKET_BITS = 18
 _SPACE, _MULTIPLIER = np.uint32(ord(" ")), np.uint32(0x9E3779B1)
 # A sampled text is represented by this many subwords from its whole length, which bounds the sample's bytes.
 _DRAWS = 512
+# It also gives one unbroken excerpt, of one of these many subwords, to calibrate the scores of short texts.
+_EXCERPT_LENGTHS = (16, 32, 64, 128, 256)
 _BATCH_ROWS, _LEAST_STEPS = 32, 400
 _CALIBRATION_EVERY = 5
 
@@ -79,15 +81,15 @@ def train_identifier(
     rows_per_language: int = 2000,
     dimensions: int = 16,
     epochs: int = 5,
-    precision: float = 0.98,
+    min_score: float = 0.5,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Fit a model to at most `rows_per_language` distinct texts of each language, chosen by their hash.
 
     Rows with a null label or without a letter teach nothing, and repeated texts count once. Without any usable row
     the model knows no language. A fifth of the sample is kept from the descent to calibrate the model: it sets the
-    temperature, the score from which predictions are right with the given `precision`, and the familiarity below
-    which a text is in none of the languages.
+    temperature, which makes a score the chance of being right, and the familiarity below which a text is in none of
+    the languages. Such texts are rejected, and so are predictions whose chance is below `min_score`.
     """
     sample = _sample(labelled, text, label, rows_per_language, seed)
     names, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
@@ -99,10 +101,8 @@ def train_identifier(
     logits = _descend(draws[~held_back], labels[~held_back], len(names), dimensions, epochs, seed)
     seen = np.zeros(logits.shape, bool)
     seen[labels[~held_back, None], draws[~held_back]] = True
-    model = LanguageIdentifier(tuple(names), logits, seen)
-    if not held_back.any():
-        return model
-    return _calibrated(model, draws[held_back], sample["evidence"].to_numpy()[held_back], labels[held_back], precision)
+    model = LanguageIdentifier(tuple(names), logits, seen, min_score=min_score)
+    return _calibrated(model, sample.filter(pa.array(held_back)), labels[held_back]) if held_back.any() else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "text") -> DataFrame:
@@ -164,19 +164,22 @@ def _sample(labelled: DataFrame, text: str, label: str, rows_per_language: int,
     rates = [part for name, count in rows.groupBy("label").count().collect() for part in (name, 1 / count)]
     chance = F.create_map(*map(F.lit, rates)).cast("map<string, double>")[F.col("label")] * 1.25 * rows_per_language
     drawn = rows.where(F.col("lot") / 2.0**64 + 0.5 <= chance)
-    drawn = with_computed(drawn, F.col("text"), _draw_subwords, "draws array<int>, evidence long").drop("text")
+    schema = "draws array<int>, excerpt array<int>, evidence long"
+    drawn = with_computed(drawn, F.col("text"), _draw_subwords, schema).drop("text")
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
     placed = drawn.distinct().withColumn("place", place).where(F.col("place") <= rows_per_language).toArrow()
     lettered = placed["evidence"].to_numpy() > 0
     return placed.filter(pa.array(lettered)).sort_by([("place", "ascending"), ("label", "ascending")])
 
 
-def _draw_subwords(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """A random subword from each equal stretch of a text; those of a short text repeat. And how many it has."""
+def _draw_subwords(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Per text: a random subword from each equal stretch of it, an excerpt from its middle, and how many it has."""
     subwords = hashed_subwords(texts)
     shares = (np.arange(_DRAWS) + np.random.default_rng(0).random(_DRAWS)) / _DRAWS
-    rows = (subwords[row] for row in range(len(subwords)))
-    return [row[(shares * len(row)).astype(int)] if len(row) else row for row in rows], subwords.lengths
+    rows = [subwords[row] for row in range(len(subwords))]
+    draws = [row[(shares * len(row)).astype(int)] if len(row) else row for row in rows]
+    excerpts = [row[len(row) // 2 :][: _EXCERPT_LENGTHS[len(row) % len(_EXCERPT_LENGTHS)]] for row in rows]
+    return draws, excerpts, subwords.lengths
 
 
 def _descend(draws: np.ndarray, labels: np.ndarray, classes: int, dimensions: int, epochs: int, seed: int):
@@ -198,28 +201,21 @@ def _descend(draws: np.ndarray, labels: np.ndarray, classes: int, dimensions: in
     return np.ascontiguousarray((embeddings @ output).T)
 
 
-def _calibrated(
-    model: LanguageIdentifier, draws: np.ndarray, evidence: np.ndarray, labels: np.ndarray, precision: float
-) -> LanguageIdentifier:
-    subwords = Ragged.of_lengths(draws.ravel(), [_DRAWS] * len(draws))
-    means = model.mean_logits(subwords)
+def _calibrated(model: LanguageIdentifier, sample: pa.Table, labels: np.ndarray) -> LanguageIdentifier:
+    """Choose the temperature under which unseen texts and their excerpts are likeliest, and the least familiarity."""
+    draws, excerpts = Ragged.from_arrow(sample["draws"]), Ragged.from_arrow(sample["excerpt"])
+    means = np.vstack([model.mean_logits(draws), model.mean_logits(excerpts)])
+    evidence = np.r_[sample["evidence"].to_numpy(), excerpts.lengths]
     # Softened targets, as in Platt scaling, keep the temperature above zero when no text is misjudged.
-    doubt = 1 / (len(labels) + 2)
-    targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)
+    doubt = 1 / (len(means) + 2)
+    targets = np.eye(len(model.languages))[np.tile(labels, 2)] * (1 - doubt) + doubt / len(model.languages)
     trials = (
         replace(model, sharpness=sharpness, half_evidence=half)
         for sharpness in np.geomspace(0.125, 16, 22)
         for half in (0, 8, 16, 32, 64, 128, 256)
     )
     model = max(trials, key=lambda trial: (targets * np.log(trial.probabilities(means, evidence) + 1e-300)).sum())
-
-    scores = model.probabilities(means, evidence).max(axis=1)
-    surest_first = np.argsort(-scores)
-    right = np.cumsum((means.argmax(axis=1) == labels)[surest_first])
-    accepted = np.flatnonzero(right >= precision * np.arange(1, len(right) + 1)).max(initial=0) + 1
-    least = scores[surest_first[accepted - 1]] if accepted < len(scores) else 0.0
-    usual = np.quantile(model.familiarity(subwords, labels), 0.05)
-    return replace(model, min_score=max(model.min_score, least), min_familiarity=usual / 2)
+    return replace(model, min_familiarity=np.quantile(model.familiarity(draws, labels), 0.05) / 2)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

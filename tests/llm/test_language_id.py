@@ -38,6 +38,13 @@ def test_the_model_does_not_depend_on_the_order_of_rows(labelled, model):
     assert np.array_equal(train_identifier(labelled.repartition(3)).logits, model.logits)
 
 
+def test_wrong_labels_lower_the_scores_but_get_no_clean_text_rejected(spark):
+    rows = [(written_in(language, n), "xc" if n % 8 == 0 else language) for language in LETTERS for n in range(200)]
+    noisy = train_identifier(spark.createDataFrame(rows, SCHEMA))
+    languages, scores, rejected = noisy.predict(pa.array([written_in("xa", 1000 + n) for n in range(100)]))
+    assert set(languages) == {"xa"} and 0.7 < scores.mean() < 0.97 and not rejected.any()
+
+
 def test_a_prediction_does_not_depend_on_the_texts_around_it(model):
     texts = ["efg", "", "abc def", "ж"]
     together = model.predict(pa.array(texts))[1]
