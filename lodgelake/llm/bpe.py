@@ -11,6 +11,7 @@ import math
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -30,7 +31,6 @@ from lodgelake.sources.scratch import scratch_folder
 _CHUNK_BYTES = 4 << 20
 # The seed of Spark's xxhash64.
 _HASH_SEED = 42
-_UNRANKED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,9 @@ class Tokenizer:
             def rank(piece: Column) -> Column:
                 return _let(piece, lambda key: F.try_element_at(table[F.pmod(F.crc32(key), buckets).cast("int")], key))
 
-            merged = F.transform(_merged(word, rank), rank)
+            # Each reference to a binary column copies its bytes, so the word is bound once.
+            pieces = F.flatten(F.transform(_let(word, self._stretches), lambda stretch: _merged(stretch, rank)))
+            merged = F.transform(pieces, rank)
             return _let(rank(F.hex(word)), lambda whole: F.when(whole.isNull(), merged).otherwise(F.array(whole)))
 
         # Spark searches a map entry by entry, so the literal is an array of small maps, one per hash bucket.
@@ -85,6 +87,28 @@ class Tokenizer:
 
         return _let(F.transform(ids, lambda id: F.get(table, id)), joined)
 
+    def _stretches(self, word: Column) -> Column:
+        """Cut a word between any two bytes that follow each other in no token, and so are never merged.
+
+        The fold takes time quadratic in its bytes, and this keeps it short for long runs of letters without a space.
+        """
+        joinable = bytearray(1 << 16)
+        for first, second in {pair for token in self.ranks for pair in pairwise(token)}:
+            joinable[first << 8 | second] = 1
+
+        def is_end(at: Column) -> Column:
+            pair = F.conv(F.hex(F.substring(word, at, 2)), 16, 10).cast("int")
+            return (at == F.length(word)) | (F.substring(F.lit(joinable), pair + 1, 1) == F.lit(b"\0"))
+
+        def up_to(ends: Column) -> Column:
+            def stretch(end: Column, number: Column) -> Column:
+                start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+                return F.substring(word, start + 1, end - start)
+
+            return F.transform(ends, stretch)
+
+        return _let(F.filter(F.sequence(F.lit(1), F.length(word)), is_end), up_to)
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", shard_rows: int = 1 << 19) -> DataFrame:
     """Add `token_ids`, the encoding of each whole text. No string counts as a special token.
@@ -111,29 +135,34 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
 def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
     """The pieces of a word when no merge is left. A piece is its bytes in hexadecimal.
 
-    Each step of the fold finds the pair of lowest rank and merges it wherever it stands, from the left, so that a run
-    of a million equal bytes takes a few steps. After the last merge the remaining steps pass the state on. In the
-    state, `best` holds that pair's rank in its high half and its place in the low one.
+    The state of the fold is the pieces, `spelled` out with a space on either side of each, and the `pair` of lowest
+    rank among them, or null. A step merges that pair wherever it stands, from the left, so that a run of a million
+    equal bytes takes a few steps. A fold cannot stop early, so steps come in bursts of 1, 2, 4 and so on, and the
+    bursts after the last merge are skipped.
     """
+    edge = F.lit(" ")
+
+    def state(spelled: Column) -> Column:
+        def lowest_pair(pieces: Column) -> Column:
+            def rank_after(piece: Column, at: Column) -> Column:
+                return rank(F.concat(piece, F.get(pieces, at + 1)))
+
+            second = _let(F.transform(pieces, rank_after), lambda ranks: F.array_position(ranks, F.array_min(ranks)))
+            return _let(second.cast("int"), lambda at: F.concat(edge, pieces[at - 1], edge, edge, pieces[at], edge))
 
-    def state(pieces: Column) -> Column:
-        def pair(at: Column) -> Column:
-            merged_rank = F.coalesce(rank(F.concat(pieces[at], F.get(pieces, at + 1))), F.lit(_UNRANKED))
-            return merged_rank.cast("bigint") * 2**32 + at
+        return F.struct(spelled, _let(_pieces(spelled), lowest_pair)).cast("struct<spelled: string, pair: string>")
 
-        best = F.array_min(F.transform(pieces, lambda _, at: pair(at)))
-        return F.struct(pieces.alias("pieces"), best.alias("best"))
+    def step(current: Column, _: Column) -> Column:
+        merged = F.replace(current["spelled"], current["pair"], F.replace(current["pair"], F.lit("  ")))
+        return F.when(current["pair"].isNull(), current).otherwise(_let(merged, state))
 
-    def merge(current: Column, _: Column) -> Column:
-        pieces, at = current["pieces"], (current["best"] % 2**32).cast("int")
-        left, right, edge = pieces[at], pieces[at + 1], F.lit(" ")
-        spelled = F.concat(edge, F.array_join(pieces, "  "), edge)
-        merged = F.replace(spelled, F.concat(edge, left, edge, edge, right, edge), F.concat(edge, left, right, edge))
-        return F.when(current["best"] >= _UNRANKED << 32, current).otherwise(_let(_pieces(merged), state))
+    def burst(current: Column, number: Column) -> Column:
+        ticks = F.array_repeat(F.lit(0), F.pow(2, number).cast("int"))
+        return F.when(current["pair"].isNull(), current).otherwise(F.aggregate(ticks, current, step))
 
-    single_bytes = F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.hex(F.substring(word, at, 1)))
-    start = _let(single_bytes, state).cast("struct<pieces: array<string>, best: bigint>")
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, merge, lambda last: last["pieces"])
+    single_bytes = F.regexp_replace(F.hex(word), "..", " $0 ")
+    bursts = F.sequence(F.lit(0), F.ceil(F.log2(F.length(word))))
+    return F.aggregate(bursts, _let(single_bytes, state), burst, lambda last: _pieces(last["spelled"]))
 
 
 def _pieces(spelled: Column) -> Column:

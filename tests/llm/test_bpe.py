@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgelake.llm import bpe, queries
 from lodgelake.llm.word_splitting import STANDARD_PATTERN, split_by, split_standard
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, prose
 
 PARTS = [*"'''strevmldSé漢1²😀!́   \t\n\xa0\x1c\x85\0", "'re", "'ll", "'ve"]
 
@@ -40,6 +40,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, tokenizer, expected
     texts += ["".join(chance.choices(PARTS, k=40)) for _ in range(200)]
     texts += [" ".join(letter * n for n in range(1, 40)) for letter in "a.0é"]
     texts += [None, "", "<|endoftext|>", "ab" * 20_000, " " * 3000 + "x", "many words, " * 100_000]
+    texts += ["".join(prose(1, 20_000)), "a" * 1_000_000]
     encoded = bpe.decode(bpe.encode(documents(spark, texts), tokenizer, shard_rows=6000), tokenizer)
     found = encoded.orderBy("doc_id").collect()
     assert [row.token_ids for row in found] == [expected_ids(text) for text in texts]
