@@ -86,10 +86,11 @@ def _without_furniture(page: Page) -> list[int]:
         if element.parent in in_article or _marks_article(element):
             in_article.add(element)
         marks = (_FURNITURE_NAMES & element.names) | (_FURNITURE_TAGS & {element.tag})
-        # A form or a "with-sidebar" layout around the whole page is no furniture.
+        # A form or a "with-sidebar" layout around the page is no furniture, nor an article filed under "social".
         share = (before[element.last + 1] - before[element.first]) / max(before[-1], 1)
-        wraps_page = (element in titled and share > 0.5) or (element.tag in ("div", "form") and share == 1)
-        if element.parent in furniture or (marks and not wraps_page):
+        holds_article = element in titled and (share > 0.5 or element.tag in ("article", "main"))
+        wraps_page = element.tag in ("div", "form") and share == 1
+        if element.parent in furniture or (marks and not holds_article and not wraps_page):
             furniture.add(element)
             starts_bar = marks == {"header"} and element.parent in in_article and element.parent not in furniture
             if starts_bar or (element.parent in title_bars and not marks):

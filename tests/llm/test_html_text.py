@@ -43,6 +43,11 @@ def test_ratios_alone_tell_an_article_from_longer_comments():
     assert main_text(f'<div class="b">{BODY * 2}</div><div class="c">{REMARKS}</div>') == f"{ARTICLE} {ARTICLE}"
 
 
+def test_an_article_is_no_furniture_whatever_its_category():
+    page = f'<article class="tag-social"><h1>Harbour</h1>{BODY}</article><div id="comments">{REMARKS}</div>'
+    assert main_text(page) == f"Harbour {ARTICLE}"
+
+
 def test_headings_lists_quotes_and_tables_within_the_article_stay():
     inner = "<h2>Costs</h2><ul><li>Piles<li>Ropes</ul><blockquote>Fine</blockquote><table><tr><td>1<td>2</table>"
     assert main_text(f"<article>{BODY}{inner}{LINKS}</article>") == f"{ARTICLE} Costs Piles Ropes Fine 1 2"
