@@ -28,7 +28,7 @@ class CountShuffle:
     """Brings the partial counts of each n-gram of `words` words together in one of `shards` shards, by its hash.
 
     A task cuts its counts into at most `fan_out` blocks, so that blocks stay large however many shards there are.
-    More shards than that take more rounds, each of which narrows the range of shards that a block is bound for.
+    More shards than that take more shuffles, each of which narrows the range of shards that a block is bound for.
     """
 
     words: int
@@ -59,7 +59,7 @@ class CountShuffle:
         return shards.applyInArrow(lambda slot, arrived: finish(slot[0].as_py(), self._gathered(arrived)), schema)
 
     def _spans(self) -> list[int]:
-        """After each round, over how many neighbouring shards an n-gram may still be spread. The last is 1."""
+        """After each shuffle, over how many neighbouring shards an n-gram may still be spread. The last is 1."""
         spans = [1]
         while spans[0] * self.fan_out < self.shards:
             spans.insert(0, spans[0] * self.fan_out)

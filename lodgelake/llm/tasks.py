@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from lodgelake.functions.columns import quoted
 from lodgelake.llm.arrays import run_starts
-from lodgelake.llm.shared_files import published
 from lodgelake.session import configured
 from lodgelake.sources.scratch import scratch_folder, staged
+from lodgelake.sources.storage import Storage
 
 Step = Callable[..., DataFrame]
 
@@ -40,8 +40,7 @@ def ship_library(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    with published(location) as stream:
-        stream.write(packed.getvalue())
+    Storage(spark, location).write_bytes(location, packed.getvalue())
     spark.sparkContext.addPyFile(location)
 
 
