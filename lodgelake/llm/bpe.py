@@ -28,7 +28,7 @@ from lodgelake.llm.tasks import chunks, steps, text_of, with_computed
 from lodgelake.llm.word_splitting import Splitter, split_standard
 from lodgelake.sources.scratch import scratch_folder
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 # The seed of Spark's xxhash64.
 _HASH_SEED = 42
 
@@ -176,7 +176,7 @@ def _encode_words(texts: DataFrame, tokenizer: Tokenizer, shard_rows: int) -> Ha
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [split(chunk).flatten().unique() for chunk in chunks(batch["text"], _CHUNK_BYTES // 8)]
+            found = [split(chunk).flatten().unique() for chunk in chunks(batch["text"], _CHUNK_BYTES // 4)]
             yield pa.record_batch({"word": pa.chunked_array(found, pa.binary()).unique()})
 
     def store(shard: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

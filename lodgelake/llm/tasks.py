@@ -1,6 +1,8 @@
 """Running numpy code on Arrow batches inside Spark tasks, and cutting a long job into written steps."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -73,8 +75,9 @@ def with_computed(
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     @F.arrow_udf(fields)
-    def computed(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(compute(chunk)) for chunk in chunks(batch, chunk_bytes)])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (as_struct(compute(chunk)) for batch in batches for chunk in chunks(batch, chunk_bytes))
+        _release_memory()
 
     result = computed(texts)
     return rows.withColumns({name: result[name] for name in fields.names})
@@ -97,3 +100,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Itera
         pending.append(batch[last:])
     if pending:
         yield pa.Table.from_batches(pending)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would else stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
