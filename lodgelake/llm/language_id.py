@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodgelake.functions.columns import column
 from lodgelake.llm.arrays import Ragged
-from lodgelake.llm.tasks import text_of, with_computed
+from lodgelake.llm.tasks import release_memory, text_of, with_computed
 
 UNDETERMINED = "und"
 
@@ -91,18 +91,9 @@ def train_identifier(
     temperature, which makes a score the chance of being right, and the familiarity below which a text is in none of
     the languages. Such texts are rejected, and so are predictions whose chance is below `min_score`.
     """
-    sample = _sample(labelled, text, label, rows_per_language, seed)
-    names, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
-    if not len(names):
-        return LanguageIdentifier((), np.empty(0), np.empty(0))
-    draws = Ragged.from_arrow(sample["draws"]).values.reshape(-1, _DRAWS)
-    held_back = sample["place"].to_numpy() % _CALIBRATION_EVERY == 0
-
-    logits = _descend(draws[~held_back], labels[~held_back], len(names), dimensions, epochs, seed)
-    seen = np.zeros(logits.shape, bool)
-    seen[labels[~held_back, None], draws[~held_back]] = True
-    model = LanguageIdentifier(tuple(names), logits, seen, min_score=min_score)
-    return _calibrated(model, sample.filter(pa.array(held_back)), labels[held_back]) if held_back.any() else model
+    model = _fitted(_sample(labelled, text, label, rows_per_language, seed), dimensions, epochs, min_score, seed)
+    release_memory()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "text") -> DataFrame:
@@ -182,6 +173,20 @@ def _draw_subwords(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray],
     return draws, excerpts, subwords.lengths
 
 
+def _fitted(sample: pa.Table, dimensions: int, epochs: int, min_score: float, seed: int) -> LanguageIdentifier:
+    names, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
+    if not len(names):
+        return LanguageIdentifier((), np.empty(0), np.empty(0))
+    draws = Ragged.from_arrow(sample["draws"]).values.reshape(-1, _DRAWS)
+    held_back = sample["place"].to_numpy() % _CALIBRATION_EVERY == 0
+
+    logits = _descend(draws[~held_back], labels[~held_back], len(names), dimensions, epochs, seed)
+    seen = np.zeros(logits.shape, bool)
+    seen[labels[~held_back, None], draws[~held_back]] = True
+    model = LanguageIdentifier(tuple(names), logits, seen, min_score=min_score)
+    return _calibrated(model, sample.filter(pa.array(held_back)), labels[held_back]) if held_back.any() else model
+
+
 def _descend(draws: np.ndarray, labels: np.ndarray, classes: int, dimensions: int, epochs: int, seed: int):
     """Minimise the cross entropy by minibatch descent. Each step sees texts at another length, short ones too."""
     random = np.random.default_rng(seed)

@@ -77,7 +77,7 @@ def with_computed(
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from (as_struct(compute(chunk)) for batch in batches for chunk in chunks(batch, chunk_bytes))
-        _release_memory()
+        release_memory()
 
     result = computed(texts)
     return rows.withColumns({name: result[name] for name in fields.names})
@@ -102,8 +102,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Itera
         yield pa.Table.from_batches(pending)
 
 
-def _release_memory() -> None:
-    """Hand freed memory back to the system. A Python worker outlives its task and would else stay at its peak."""
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python process outlives its job and would else stay at its peak."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
