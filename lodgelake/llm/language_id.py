@@ -1,11 +1,13 @@
 """Language identification with averaged hashed subword embeddings and a linear softmax.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). Spark draws a bounded
-sample of labelled texts, numpy fits the model to it by stochastic gradient descent, and tasks apply it to whole texts.
+sample of labelled texts, a task fits the model to it by stochastic gradient descent, and all apply it to whole texts.
 """
 
+import pickle
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -91,9 +93,15 @@ def train_identifier(
     temperature, which makes a score the chance of being right, and the familiarity below which a text is in none of
     the languages. Such texts are rejected, and so are predictions whose chance is below `min_score`.
     """
-    model = _fitted(_sample(labelled, text, label, rows_per_language, seed), dimensions, epochs, min_score, seed)
-    release_memory()
-    return model
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            model = _fitted(pa.Table.from_batches([first, *batches]), dimensions, epochs, min_score, seed)
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
+        release_memory()
+
+    fitted = _sample(labelled, text, label, rows_per_language, seed).mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else LanguageIdentifier((), np.empty(0), np.empty(0))
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "text") -> DataFrame:
@@ -147,8 +155,8 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     return folded, is_letter
 
 
-def _sample(labelled: DataFrame, text: str, label: str, rows_per_language: int, seed: int) -> pa.Table:
-    """The drawn subwords of each language's texts with the lowest hashes. Only about so many texts are shuffled."""
+def _sample(labelled: DataFrame, text: str, label: str, rows_per_language: int, seed: int) -> DataFrame:
+    """In one partition, the drawn subwords of each language's texts with the lowest hashes. No text is shuffled."""
     rows = labelled.select(column(label).cast("string").alias("label"), text_of(text).alias("text"))
     rows = rows.where(F.col("label").isNotNull()).withColumn("lot", F.xxhash64("text", F.lit(seed)))
     # One number per language comes back here, as the model has a row for each anyway.
@@ -158,9 +166,8 @@ def _sample(labelled: DataFrame, text: str, label: str, rows_per_language: int,
     schema = "draws array<int>, excerpt array<int>, evidence long"
     drawn = with_computed(drawn, F.col("text"), _draw_subwords, schema).drop("text")
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    placed = drawn.distinct().withColumn("place", place).where(F.col("place") <= rows_per_language).toArrow()
-    lettered = placed["evidence"].to_numpy() > 0
-    return placed.filter(pa.array(lettered)).sort_by([("place", "ascending"), ("label", "ascending")])
+    placed = drawn.distinct().withColumn("place", place).where(F.col("place") <= rows_per_language)
+    return placed.where("evidence > 0").repartition(1).sortWithinPartitions("place", "label")
 
 
 def _draw_subwords(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -175,8 +182,6 @@ def _draw_subwords(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray],
 
 def _fitted(sample: pa.Table, dimensions: int, epochs: int, min_score: float, seed: int) -> LanguageIdentifier:
     names, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
-    if not len(names):
-        return LanguageIdentifier((), np.empty(0), np.empty(0))
     draws = Ragged.from_arrow(sample["draws"]).values.reshape(-1, _DRAWS)
     held_back = sample["place"].to_numpy() % _CALIBRATION_EVERY == 0
 
