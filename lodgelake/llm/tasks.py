@@ -5,13 +5,14 @@ import io
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -49,9 +50,15 @@ def ship_library(spark: SparkSession) -> None:
 @contextmanager
 def steps(spark: SparkSession, label: str) -> Iterator[Step]:
     """A function that writes rows to shared scratch space and reads them back, until the `with` block ends."""
+
+    def step(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        release_jvm_memory(spark)
+        return written.enter_context(staged(rows, label, partition_by))
+
     ship_library(spark)
     with configured(spark, _STEP_SETTINGS), ExitStack() as written:
-        yield lambda rows, partition_by=None: written.enter_context(staged(rows, label, partition_by))
+        yield step
+    release_jvm_memory(spark)
 
 
 def text_of(name: str) -> Column:
@@ -107,3 +114,19 @@ def release_memory() -> None:
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
+
+
+def release_jvm_memory(spark: SparkSession) -> str | None:
+    """The same for the session's JVM, whose compiler leaves freed memory behind outside the heap with each new plan.
+
+    That memory counts against a container's limit. Returns the JVM's report, or None if it has no such command.
+    """
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The registry's own class is not exported, so the call goes through its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServerConnection").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        return invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
