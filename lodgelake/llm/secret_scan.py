@@ -50,15 +50,21 @@ _PLACEHOLDER = re.compile(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A value of so many bits is fully plausible. One of many more makes up for a name that only hints.
 _PLAUSIBLE_BITS, _RANDOM_BITS = 26, 80
-_SECRETS = "secrets array<struct<kind: string, start: bigint, end: bigint, target: string, score: double>>"
+_SECRETS = """secrets array<struct<
+    kind: string, start: bigint, end: bigint, value_start: bigint, target: string, score: double>>"""
 
 
 class Secret(NamedTuple):
-    """A span in code points, its end excluded. A `literal` has the name that it reaches as `target`, and a score."""
+    """A span in code points, its end excluded. A `literal` has the name that it reaches as `target`, and a score.
+
+    The span of a pattern is its whole match, which for `assign` opens with the name. The credential itself runs from
+    `value_start` to the end.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     target: str | None = None
     score: float | None = None
 
@@ -77,14 +83,14 @@ def scan_secrets(docs: DataFrame, text: str = "text", min_score: float = 0.6) ->
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", min_score: float = 0.6, mask: str = "[SECRET]") -> DataFrame:
-    """Add or replace `redacted`: the text, empty for null, with `mask` for each stretch that findings cover."""
+    """Add or replace `redacted`: the text, empty for null, with `mask` for each stretch of credentials."""
 
     def redacted(original: str) -> str:
         pieces, copied = [], 0
-        for secret in find_secrets(original, min_score):
-            if secret.start > copied or not pieces:
-                pieces += original[copied : secret.start], mask
-            copied = max(copied, secret.end)
+        for start, end in sorted((secret.value_start, secret.end) for secret in find_secrets(original, min_score)):
+            if start > copied or not pieces:
+                pieces += original[copied:start], mask
+            copied = max(copied, end)
         return "".join([*pieces, original[copied:]])
 
     return with_computed(docs, text_of(text), lambda texts: [[*map(redacted, texts.to_pylist())]], "redacted string")
@@ -93,7 +99,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", min_score: float = 0.6,
 def find_secrets(text: str, min_score: float = 0.6) -> list[Secret]:
     """All findings, by start and then in the order of `KINDS`. Those of different kinds may overlap."""
     matched = [
-        Secret(kind, *match.span(group))
+        Secret(kind, *match.span(), match.start(group))
         for kind, (pattern, group, least) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if match.end(group) - match.start(group) >= least
@@ -120,7 +126,7 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[Secret]:
             best[source] = max(best[source], best[number])
         for start, end in assignments[number].literals if score >= min_score else ():
             if not _PLACEHOLDER.fullmatch(text, start, end):
-                yield Secret("literal", start, end, target, score)
+                yield Secret("literal", start, end, start, target, score)
 
 
 def _score(assignment: Assignment) -> float:

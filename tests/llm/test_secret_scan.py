@@ -11,7 +11,7 @@ from tests.llm.corpus import documents
 
 
 def found(text, *kinds):
-    return [text[secret.start : secret.end] for secret in find_secrets(text) if secret.kind in kinds]
+    return [text[secret.value_start : secret.end] for secret in find_secrets(text) if secret.kind in kinds]
 
 
 @pytest.mark.parametrize(
@@ -28,6 +28,11 @@ def test_patterns_match_leftmost_and_drop_short_matches(text, secrets):
     assert found(text, "assign", "access", "hex") == secrets
 
 
+def test_an_assignment_spans_its_name_and_its_value():
+    first = find_secrets("my_token = 'abcdefghijklm'")[0]
+    assert (first.kind, first.start, first.value_start, first.end) == ("assign", 3, 12, 25)
+
+
 @pytest.mark.parametrize(
     "code",
     [
@@ -104,7 +109,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_the_report_counts_code_points_and_orders_by_start_then_kind(spark, tmp_path):
     documents(spark, ['😀 token="0123456789abcdef"', None]).write.parquet(str(tmp_path / "documents.parquet"))
-    matched = "assign:9:25,hex:9:25"
+    matched = "assign:2:25,hex:9:25"
     assert sorted(queries.document_secrets(spark, str(tmp_path)).collect()) == [
         (0, 1, 0, 1, hashlib.sha256(matched.encode()).hexdigest(), f"{matched},literal:9:25"),
         (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
