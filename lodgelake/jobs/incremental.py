@@ -23,7 +23,6 @@ from pyspark.sql.types import (
 from lodgelake.functions.columns import all_filled
 from lodgelake.offers import deliveries, priced_offers
 from lodgelake.operators.frames import stack
-from lodgelake.operators.joins import merge
 from lodgelake.operators.rollup import roll_up
 from lodgelake.operators.sketches import distinct_sketch, merged_estimate
 from lodgelake.reports.gold import ROOM_AVERAGES, ROOM_KEY, room_columns, room_totals
@@ -46,6 +45,8 @@ _ROOM_SUMS = [
 ALL_TIME_ROOMS = TableSpec("all_time_rooms", StructType([*ROOMS, *_ROOM_SUMS]), ROOM_KEY)
 
 _LATEST_FIELDS = [OFFERS["crawled_date"], OFFERS["room_type_price"], DELIVERY_FIELD]
+# Of an offer's crawls the least wins: the latest, on ties the lowest price, then the earliest delivery.
+_CRAWL = f"struct(-unix_micros(crawled_date) AS age, {', '.join(field.name for field in _LATEST_FIELDS)})"
 CURRENT_OFFERS = TableSpec(
     "current_offers",
     StructType([*OFFER_KEY_FIELDS, *_LATEST_FIELDS]).add("first_crawled", TimestampType()).add(CHECKIN_MONTH_FIELD),
@@ -106,13 +107,11 @@ def merge_current_offers(offers: DataFrame, current: PartitionedTable) -> list[d
     """
     merged = merged_deliveries(current)
     pending = priced_offers(offers, "crawled_date").where(~F.col(DELIVERY).isin(merged))
-    rows = pending.select("*", F.col("crawled_date").alias("first_crawled"), F.col(DELIVERY).alias("batch"))
-    with staged(_latest(rows, "batch"), "latest-offers", partition_by="batch") as batches:
+    with staged(_latest_per_batch(pending), "latest-offers", partition_by="batch") as batches:
         touched = sorted(batches.groupBy("batch").agg(F.collect_set(CHECKIN_MONTH)).collect())
         for day, months in touched:
             merged.append(day)
-            batch = batches.where(F.col("batch") == day)
-            updated = merge(current.read(months), batch, OFFER_KEY, lambda *both: _latest(stack(both)))
+            updated = _merged(current.read(months), batches.where(F.col("batch") == day))
             current.replace(updated, months, progress=_progress(merged))
             log.info("%s: merged the delivery of %s", current.spec.name, day)
     return [day for day, _ in touched]
@@ -139,14 +138,25 @@ def estimate_coverage(sketches: PartitionedTable) -> DataFrame:
     return roll_up(sketches.read(), _COVERAGE_LEVELS, F.sum("row_count").alias("row_count"), *estimates)
 
 
-def _latest(rows: DataFrame, *by: str) -> DataFrame:
-    """Per offer, the latest crawl; on ties the lowest price, then the earliest delivery."""
-    names = [field.name for field in _LATEST_FIELDS]
-    winner = F.min(F.struct((-F.unix_micros("crawled_date")).alias("age"), *names))
+def _latest_per_batch(offers: DataFrame) -> DataFrame:
+    """Each offer's winning crawl within each delivery, which `batch` names."""
     return (
-        rows.groupBy(*by, *OFFER_KEY)
-        .agg(winner.alias("winner"), F.min("first_crawled").alias("first_crawled"))
-        .select(*OFFER_KEY, *(f"winner.{name}" for name in names), "first_crawled", checkin_month(), *by)
+        offers.groupBy(F.col(DELIVERY).alias("batch"), *OFFER_KEY)
+        .agg(F.expr(f"min({_CRAWL}) AS winner"), F.min("crawled_date").alias("first_crawled"))
+        .select("batch", *OFFER_KEY, "winner.*", "first_crawled", checkin_month())
+        .drop("age")
+    )
+
+
+def _merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Either side holds an offer once at most, so one join settles all winners, with no aggregate and no hot key."""
+    old = stored.selectExpr(*OFFER_KEY, f"{_CRAWL} AS old", "first_crawled AS old_first")
+    new = batch.selectExpr(*OFFER_KEY, f"{_CRAWL} AS new", "first_crawled AS new_first")
+    return (
+        old.join(new, list(OFFER_KEY), "full")
+        .selectExpr(*OFFER_KEY, "least(old, new) AS winner", "least(old_first, new_first) AS first_crawled")
+        .select(*OFFER_KEY, "winner.*", "first_crawled", checkin_month())
+        .drop("age")
     )
 
 
