@@ -85,6 +85,7 @@ def train_identifier(
     epochs: int = 5,
     min_score: float = 0.5,
     seed: int = 0,
+    max_languages: int = 256,
 ) -> LanguageIdentifier:
     """Fit a model to at most `rows_per_language` distinct texts of each language, chosen by their hash.
 
@@ -92,6 +93,8 @@ def train_identifier(
     the model knows no language. A fifth of the sample is kept from the descent to calibrate the model: it sets the
     temperature, which makes a score the chance of being right, and the familiarity below which a text is in none of
     the languages. Such texts are rejected, and so are predictions whose chance is below `min_score`.
+
+    More labels than `max_languages` are an error. That bounds the sample, and the model at 1.25 MiB a language.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +103,8 @@ def train_identifier(
             yield pa.record_batch({"model": [pickle.dumps(model)]})
         release_memory()
 
-    fitted = _sample(labelled, text, label, rows_per_language, seed).mapInArrow(fit, "model binary").collect()
+    sample = _sample(labelled, text, label, rows_per_language, max_languages, seed)
+    fitted = sample.mapInArrow(fit, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else LanguageIdentifier((), np.empty(0), np.empty(0))
 
 
@@ -155,12 +159,17 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     return folded, is_letter
 
 
-def _sample(labelled: DataFrame, text: str, label: str, rows_per_language: int, seed: int) -> DataFrame:
+def _sample(
+    labelled: DataFrame, text: str, label: str, rows_per_language: int, max_languages: int, seed: int
+) -> DataFrame:
     """In one partition, the drawn subwords of each language's texts with the lowest hashes. No text is shuffled."""
     rows = labelled.select(column(label).cast("string").alias("label"), text_of(text).alias("text"))
     rows = rows.where(F.col("label").isNotNull()).withColumn("lot", F.xxhash64("text", F.lit(seed)))
-    # One number per language comes back here, as the model has a row for each anyway.
-    rates = [part for name, count in rows.groupBy("label").count().collect() for part in (name, 1 / count)]
+    # Copies share a lot and are drawn together or not at all, so the rate has to go by distinct texts.
+    counts = rows.groupBy("label").agg(F.approx_count_distinct("lot")).take(max_languages + 1)
+    if len(counts) > max_languages:
+        raise ValueError(f"{label} has more than max_languages = {max_languages} values")
+    rates = [part for name, count in counts for part in (name, 1 / count)]
     chance = F.create_map(*map(F.lit, rates)).cast("map<string, double>")[F.col("label")] * 1.25 * rows_per_language
     drawn = rows.where(F.col("lot") / 2.0**64 + 0.5 <= chance)
     schema = "draws array<int>, excerpt array<int>, evidence long"

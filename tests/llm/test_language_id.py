@@ -38,6 +38,18 @@ def test_the_model_does_not_depend_on_the_order_of_rows(labelled, model):
     assert np.array_equal(train_identifier(labelled.repartition(3)).logits, model.logits)
 
 
+def test_a_language_is_learned_even_if_nearly_all_its_rows_are_copies_of_one_text(spark):
+    rows = [(written_in(language, n), language) for language in ("xa", "xc") for n in range(30)]
+    crowded = train_identifier(spark.createDataFrame(rows + rows[-1:] * 5000, SCHEMA), rows_per_language=40)
+    plain = train_identifier(spark.createDataFrame(rows, SCHEMA), rows_per_language=40)
+    assert crowded.languages == ("xa", "xc") and np.array_equal(crowded.logits, plain.logits)
+
+
+def test_more_labels_than_the_model_may_hold_are_refused(labelled):
+    with pytest.raises(ValueError, match="max_languages"):
+        train_identifier(labelled, max_languages=2)
+
+
 def test_wrong_labels_lower_the_scores_but_get_no_clean_text_rejected(spark):
     rows = [(written_in(language, n), "xc" if n % 8 == 0 else language) for language in LETTERS for n in range(200)]
     noisy = train_identifier(spark.createDataFrame(rows, SCHEMA))
