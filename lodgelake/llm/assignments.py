@@ -1,34 +1,45 @@
 """Lex the assignments of source code and configuration into names and the literals that reach them.
 
 One lexer covers the shapes that most languages share: `name = value` with any usual operator or a type in between,
-`"name": value`, `table["name"] = value`, `#define NAME value`, `<name>value</name>`, `setName("value")`,
-`call("name", "value")` and records such as `name: NAME, value: ...`. It needs no valid program around them.
+`one, other = value, value`, `"name": value`, `table["name"] = value`, `#define NAME value`, `--name value`,
+`<name>value</name>`, `setName("value")`, `call("name", "value")`, records such as `name: NAME, value: ...` and the
+password in an address. Values may be lists or indented blocks. It needs no valid program around them.
 """
 
 import re
 from dataclasses import dataclass, field
+from itertools import repeat
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""(?<![\w.-])(?:name|key)["']?[ \t]*+[:=][ \t]*+["']?(?P<record>{_NAME})["']?,?\s++["']?value["']?[ \t]*+[:=]
-    | (?<![\w.-])-{{0,2}}(?P<plain>{_NAME})["']?\]?
+    | ^[ \t]*+(?:(?:var|const|local)[ \t]++)?(?P<several>{_NAME}(?:,[ \t]*+{_NAME})++)[ \t]++:?=(?=[ \t][^\n,]*+,)
+    | (?<![\w.-])-{{0,2}}(?P<plain>{_NAME})(?:\[\d*+\] | ["']?\]?)
       (?::[ \t]*+&?[A-Za-z][A-Za-z\[\]<>?|]*+(?=[ \t]++=[ \t]) | [ \t]++string(?=[ \t]++=))?
-      [ \t]*+(?P<operator>:=|=>|[+.?]=|<-|=(?!=)|:(?![:/]))
+      [ \t]*+(?P<operator>:=|=>|[+.?]=|<-|=(?!=)|:(?![:/]))(?:(?<==)\s++(?=["']))?
+    | (?<![\w.-])--(?P<flag>{_NAME})[ \t]++(?!-)
+    | ://[^\s:/@"']*+:(?P<login>[^\s/@"']++)@
     | ^[ \t]*+(?:\#define|ENV|setenv)[ \t]++(?P<defined>{_NAME})[ \t]
     | <(?P<element>{_NAME})>(?=[^<]*+</)
     | (?<!\w)(?:set|with)_?(?P<setter>[A-Za-z]\w*+)\(
     | \([ \t]*+["'](?P<argument>{_NAME})["'][ \t]*+,""",
     re.ASCII | re.MULTILINE | re.VERBOSE,
 )
-_TERM_PATTERN = r"""[ \t]*+(?:\(\s*+)?(?:
+_NAME_GROUPS = ("record", "several", "plain", "flag", "defined", "element", "setter", "argument")
+_TERM_PATTERN = r"""[ \t]*+(?:\(\s*+ | (?:Bearer|Basic)[ ]++)?(?:
       [bfruBFRU@$]{0,2}(?P<quote>\"\"\"|'''|`)(?P<long>(?s:.*?))(?P=quote)
     | [bfruBFRU@$]{0,2}(?:"(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)')
     | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;<>()\[\]{}%s])++=*+)(?P<call>[(\[])?)"""
 # Inside another value, such as a connection string or an address, the separators of settings end a bare term too.
 _TERM, _NESTED_TERM = (re.compile(_TERM_PATTERN % separators, re.VERBOSE) for separators in ("", "=:&"))
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?(?=[\s"'$])|\|\||\?\?|or\b|\\\n)\s*+ | [ \t]*+(?=["'])""", re.VERBOSE)
+_LIST_START, _COMMA = re.compile(r"""[ \t]*+\[\s*+(?=["'])"""), re.compile(r"[ \t]*+,\s*+")
+_BLOCK = re.compile(r"[ \t]++[|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)(?P<lines>[^\n]*+(?:\n(?P=indent)[^\n]*+)*+)")
+# Functions that fetch a value from elsewhere. Their first argument is a key or a prompt, and the second a default.
+_FETCHING = re.compile(r"config|env|fetch|find|get|input|load|lookup|open|prompt|read|setting", re.IGNORECASE)
+_KEY = re.compile(r"""\s*+(?:"[^"\n]*+"|'[^'\n]*+'|[\w.]*+)\s*+(?:[)\]]|(?P<default>,\s*+(?:default *+=)?))""")
 _INTERPOLATION = re.compile(r"[$#]?\{(\w++)\}|\$([A-Za-z_]\w*+)|%(\w++)%", re.ASCII)
-_SYNTAX = ("=", ":", "<", "(", "#define", "ENV", "setenv")
+_SYNTAX = ("=", ":", "<", "(", "--", "#define", "ENV", "setenv")
 
 
 @dataclass
@@ -47,12 +58,19 @@ class Assignment:
 
 
 def parse_assignments(text: str) -> list[Assignment]:
-    """The assignments of a text, in order. A name in a value means the latest assignment to it before that."""
+    """The assignments of a text, each after those that its value uses.
+
+    A name in a value means the latest assignment to it before that. Without one it means the last of the text, as
+    constants may be declared below their use. The text is then read twice, and the first reading loses its names.
+    """
     if not any(mark in text for mark in _SYNTAX):
         return []
     lexer = _Lexer(text)
-    for target in _TARGET.finditer(text):
-        lexer.read_assignment(target)
+    lexer.read_text()
+    if lexer.missed_constants():
+        for assignment in lexer.assignments:
+            assignment.name = ""
+        lexer.read_text()
     return lexer.assignments
 
 
@@ -61,34 +79,72 @@ class _Lexer:
         self.text = text
         self.assignments: list[Assignment] = []
         self._latest: dict[str, int] = {}
+        self._unknown: set[str] = set()
         self._read_until = 0
 
-    def read_assignment(self, target: re.Match) -> None:
-        """Read the terms of the value after a target. A target inside an earlier value has just one."""
-        name = next(filter(None, target.group("record", "plain", "defined", "element", "setter", "argument")))
-        assignment, position = Assignment(name), target.end()
-        if target["operator"] in ("+=", ".=") and name in self._latest:
-            self._add_source(assignment, self._latest[name])
+    def read_text(self) -> None:
+        self._read_until = 0
+        for target in _TARGET.finditer(self.text):
+            if target["login"]:
+                assignment = Assignment("password", quoted=True)
+                self._add_text(assignment, *target.span("login"))
+                self.assignments.append(assignment)
+            else:
+                self._read_assignments(target)
+
+    def missed_constants(self) -> bool:
+        """Whether a name was used before it was assigned."""
+        return not self._unknown.isdisjoint(self._latest)
+
+    def _read_assignments(self, target: re.Match) -> None:
+        """Give several names a value each, and one name each value of its list."""
+        names, position = _COMMA.split(next(filter(None, target.group(*_NAME_GROUPS)))), target.end()
         nested = position < self._read_until
+        if not nested and (opening := _LIST_START.match(self.text, position)):
+            names, position = names if target["several"] else repeat(names[0]), opening.end()
+        for name in names:
+            assignment = Assignment(name)
+            if target["operator"] in ("+=", ".=") and name in self._latest:
+                self._add_source(assignment, self._latest[name])
+            position = self._read_value(assignment, position, nested)
+            self._read_until = max(self._read_until, position)
+            self._latest[name] = self._latest[name.rpartition(".")[2]] = len(self.assignments)
+            self.assignments.append(assignment)
+            if not (comma := _COMMA.match(self.text, position)):
+                break
+            position = comma.end()
+
+    def _read_value(self, assignment: Assignment, position: int, nested: bool) -> int:
+        """Read the terms of a value and tell where they end. A value inside an earlier one has just one term."""
+        if not nested and (block := _BLOCK.match(self.text, position)):
+            assignment.quoted = True
+            self._add_text(assignment, *block.span("lines"))
+            return block.end()
+        end = position
         while term := (_NESTED_TERM if nested else _TERM).match(self.text, position):
+            fetches = term["call"] == "[" or (term["call"] and _FETCHING.search(term["bare"]))
+            key = _KEY.match(self.text, term.end()) if fetches and not nested else None
             self._add_term(assignment, term)
-            self._read_until = max(self._read_until, term.end())
-            if nested or not (joiner := _JOINER.match(self.text, term.end())):
+            position = end = (key or term).end()
+            if key and key["default"]:
+                continue
+            if nested or not (joiner := _JOINER.match(self.text, end)):
                 break
             position = joiner.end()
-        self._latest[name] = self._latest[name.rpartition(".")[2]] = len(self.assignments)
-        self.assignments.append(assignment)
+        return end
 
     def _add_term(self, assignment: Assignment, term: re.Match) -> None:
         if term["call"]:
             return
-        sources = [self._resolve(name) for name in (term["bare"] or "").strip("+").split("+")]
-        if term["bare"] and None not in sources:
+        sources = [self._resolve(name) for name in term["bare"].strip("+").split("+")] if term["bare"] else [None]
+        if None in sources:
+            assignment.quoted |= not term["bare"]
+            self._add_text(assignment, *term.span(term.lastgroup))
+        else:
             for source in sources:
                 self._add_source(assignment, source)
-            return
-        start, end = term.span(term.lastgroup)
-        assignment.quoted |= not term["bare"]
+
+    def _add_text(self, assignment: Assignment, start: int, end: int) -> None:
         for reference in _INTERPOLATION.finditer(self.text, start, end):
             if (source := self._resolve(reference[reference.lastindex])) is not None:
                 self._add_literal(assignment, start, reference.start())
@@ -97,7 +153,10 @@ class _Lexer:
         self._add_literal(assignment, start, end)
 
     def _resolve(self, name: str) -> int | None:
-        return self._latest.get(name, self._latest.get(name.rpartition(".")[2]) if "." in name else None)
+        last_part = name.rpartition(".")[2]
+        if (number := self._latest.get(name, self._latest.get(last_part))) is None:
+            self._unknown.add(last_part)
+        return number
 
     def _add_literal(self, assignment: Assignment, start: int, end: int) -> None:
         if start < end:

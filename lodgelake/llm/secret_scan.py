@@ -104,7 +104,9 @@ def find_secrets(text: str, min_score: float = 0.6) -> list[Secret]:
         for match in pattern.finditer(text)
         if match.end(group) - match.start(group) >= least
     ]
-    found = [*matched, *_sensitive_literals(text, min_score)]
+    # A literal that is read under several names is reported once, with its best score.
+    scored = sorted(_sensitive_literals(text, min_score), key=lambda secret: secret.score)
+    found = [*matched, *{(secret.start, secret.end): secret for secret in scored}.values()]
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 

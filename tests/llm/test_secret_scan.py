@@ -58,12 +58,30 @@ def test_an_assignment_spans_its_name_and_its_value():
         'a = "harmless"\na = "Zq7!mPx9"\nlogin(password=a)\na = "harmless"',
         'X=Zq7!mPx9\nSECRET="${X}"',
         "$x = 'Zq7!mPx9'; $password = $x;",
+        'user, password = "ann-2024-x", "Zq7!mPx9"',
+        'password, user := "Zq7!mPx9", "ann-2024-x"',
+        'login(\n    user, password="Zq7!mPx9", port=1)',
+        'char password[32] = "Zq7!mPx9";',
+        'api_key =\n    "Zq7!mPx9"',
+        "run --password Zq7!mPx9 --user ann-2024-x",
+        "Authorization: Bearer Zq7!mPx9",
+        "DATABASE_URL=postgres://ann:Zq7!mPx9@db:5432/shop",
+        'x = "Zq7!mPx9"\nurl = f"amqp://ann:{x}@queue"',
+        'password = os.getenv("DB_PASSWORD", "Zq7!mPx9")',
+        'password = os.environ.get("DB_PASSWORD") or "Zq7!mPx9"',
+        'secret = bytes("Zq7!mPx9", "utf-8")',
+        'func open() { password = Fallback2 }\nconst Fallback2 = "Zq7!mPx9"',
     ],
 )
 def test_a_literal_is_found_under_a_sensitive_name_in_any_syntax(code):
     assert found(code, "literal") == ["Zq7!mPx9"]
 
 
+def test_each_value_of_a_list_and_all_lines_of_a_block_are_found():
+    assert found('tokens = [\n  "Zq7!mPx9",\n  "Yk2!nRw8",\n]', "literal") == ["Zq7!mPx9", "Yk2!nRw8"]
+    assert found("private_key: |\n  Zq7mPx9\n  Yk2nRw8\nuser: ann-2024-x", "literal") == ["Zq7mPx9\n  Yk2nRw8"]
+
+
 def test_all_parts_of_a_joined_value_are_found_with_the_name_they_reach():
     code = 'head = "Zq7"\nother = "abc"\ntail = "mP"\ntail += "x9"\napi_key = head + "!k" + tail'
     assert found(code, "literal") == ["Zq7", "mP", "x9", "!k"]
@@ -85,6 +103,12 @@ def test_all_parts_of_a_joined_value_are_found_with_the_name_they_reach():
         'if password == "Zq7!mPx9":',
         'key = "customer_name"',
         "Her secret: nobody knew.",
+        'password = os.environ["DB_PASSWORD"]',
+        'password = get_password("database")',
+        'token = System.getenv("SERVICE_TOKEN_2");',
+        "run --password --verbose2=1",
+        "https://example.org:8443/ann@home",
+        "postgres://ann:${DB_PASSWORD}@db/shop",
     ],
 )
 def test_harmless_assignments_are_left_alone(code):
@@ -92,7 +116,9 @@ def test_harmless_assignments_are_left_alone(code):
 
 
 @pytest.mark.parametrize(
-    "piece", ['token += "x1"\n', "a = a + a\n", "a=", '"', 'a="', "a" * 9, "<a>", 'a = "b" + ', "a:"]
+    "piece",
+    ['token += "x1"\n', "a = a + a\n", "a=", '"', 'a="', "a" * 9, "<a>", 'a = "b" + ', "a:"]
+    + ["a, ", " a: |\n", 'a = ["b", ', "://a:", "--a ", "a = get(b, "],
 )
 def test_long_repetitive_texts_are_read_to_their_end(piece):
     assert found(piece * 30_000 + ';\n\npwd = "Zq7!mPx9"', "literal")[-1] == "Zq7!mPx9"
