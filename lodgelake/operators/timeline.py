@@ -81,10 +81,14 @@ def activity_slots(rows: DataFrame, key: Sequence[str], time: str, gap_seconds:
 
 
 def sessions(slots: DataFrame, key: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Join `activity_slots` into sessions, which a pause of more than the gap ends, and add up their counts."""
+    """Join `activity_slots` into sessions, which a pause of more than the gap ends, and add up their counts.
+
+    Earlier sessions may be among the slots, and may overlap them.
+    """
     counts = [name for name in slots.columns if name not in (*key, "slot", "first_seen", "last_seen")]
-    in_order = Window.partitionBy(*columns(key)).orderBy("slot")
-    pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_order))
+    in_order = Window.partitionBy(*columns(key)).orderBy("first_seen")
+    busy_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_seen") - F.unix_micros(busy_until)
     return (
         slots.withColumn("_starts", pause > gap_seconds * 1_000_000)
         .withColumn("_session", F.count_if("_starts").over(in_order))
@@ -98,6 +102,19 @@ def sessions(slots: DataFrame, key: Sequence[str], gap_seconds: int) -> DataFram
     )
 
 
+def extend_sessions(stored: DataFrame, slots: DataFrame, key: Sequence[str], gap_seconds: int) -> DataFrame:
+    """The `sessions` of all activity, from those `stored` so far and new `activity_slots`, which are read thrice.
+
+    Only the stored sessions within a gap of some day's new activity are worked out again. Keys must not be null.
+    """
+    first, last, gap = F.unix_micros("first_seen"), F.unix_micros("last_seen"), gap_seconds * 1_000_000
+    owner, day = F.struct(columns(key)), time_slice(F.col("first_seen"), SECONDS_PER_DAY)
+    days = slots.groupBy(owner.alias("_owner"), day).agg(F.min(first).alias("_from"), F.max(last).alias("_until"))
+    near = (owner == F.col("_owner")) & (last + gap >= F.col("_from")) & (first - gap <= F.col("_until"))
+    touched = stored.join(days, near, "left_semi").unionByName(slots.drop("slot"))
+    return stored.join(days, near, "left_anti").unionByName(sessions(touched, key, gap_seconds))
+
+
 def _join_periods(periods: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Within a lane, end each open period where the next begins, and join the two if their values agree."""
     lane = Window.partitionBy(*columns(key), "_lane").orderBy("valid_from")

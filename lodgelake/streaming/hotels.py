@@ -41,10 +41,7 @@ def start_revenue(pages: DataFrame, revenue: Table, options: StreamOptions) -> S
     """Add each raw page's bookings and prices to its hotel, once, however often the page is delivered."""
 
     def add(batch: Batch) -> None:
-        done = revenue.progress()
-        if done and done["stream"] != batch.stream_id:
-            raise RuntimeError(f"{revenue.name} was filled under another checkpoint; its pages would count twice")
-        if done and done["batch"] >= batch.number:
+        if batch.is_counted_in(revenue):
             # The table has this batch, but the stream's state still has to take it in.
             batch.rows.write.format("noop").mode("append").save()
             return
@@ -54,7 +51,7 @@ def start_revenue(pages: DataFrame, revenue: Table, options: StreamOptions) -> S
             .agg(F.sum("bookings").alias("bookings"), F.sum("unrounded").alias("unrounded"))
             .withColumn("revenue", rounded(F.col("unrounded")))
         )
-        revenue.overwrite(totals, progress={"stream": batch.stream_id, "batch": batch.number})
+        revenue.overwrite(totals, progress=batch.progress)
 
     # The state remembers a digest and four small values of each page, not the page.
     summaries = pages.select(

@@ -10,8 +10,9 @@ from lodgelake.functions.dates import utc_date
 from lodgelake.functions.numbers import exceeds_percent, is_finite
 from lodgelake.operators.frames import cached
 from lodgelake.operators.joins import upsert
-from lodgelake.operators.timeline import activity_slots, sessions
+from lodgelake.operators.timeline import activity_slots, extend_sessions
 from lodgelake.schemas import SILVER
+from lodgelake.sources.scratch import staged
 from lodgelake.sources.tables import Table, TableSpec
 from lodgelake.streaming.runner import Batch, StreamOptions, start_stream
 
@@ -81,21 +82,20 @@ def start_run_tracker(
 ) -> StreamingQuery:
     """Reconstruct each site's crawler runs, which a longer pause ends. A late row may join two runs.
 
-    A session window would send all rows of the largest site to one task. Here the state is one row per
-    site and slot of time, and the runs are read off the slots.
+    A session window would send all rows of the largest site to one task. Here a batch is summed up per site and
+    slot of time, and meets only the stored runs around those slots. The table is the stream's only state.
     """
     gap = pause_minutes * 60
+    counts = F.count("*").alias("row_count"), F.count_if(is_finite(F.col("room_type_price"))).alias("priced_rows")
 
     def store(batch: Batch) -> None:
-        found = sessions(batch.rows, ["ota"], gap)
-        runs.overwrite(found.withColumnsRenamed({"first_seen": "run_start", "last_seen": "run_end"}))
+        if batch.is_counted_in(runs):
+            return
+        stored = runs.read().withColumnsRenamed({"run_start": "first_seen", "run_end": "last_seen"})
+        with staged(activity_slots(batch.rows, ["ota"], "crawled_date", gap, *counts), "slots") as slots:
+            found = extend_sessions(stored, slots, ["ota"], gap)
+            renamed = found.withColumnsRenamed({"first_seen": "run_start", "last_seen": "run_end"})
+            runs.overwrite(renamed, progress=batch.progress)
 
-    slots = activity_slots(
-        offers.where(all_filled(["ota", "crawled_date"])),
-        ["ota"],
-        "crawled_date",
-        gap,
-        F.count("*").alias("row_count"),
-        F.count_if(is_finite(F.col("room_type_price"))).alias("priced_rows"),
-    )
-    return start_stream(slots, store, options, mode="complete")
+    crawls = offers.select("ota", "crawled_date", "room_type_price").where(all_filled(["ota", "crawled_date"]))
+    return start_stream(crawls, store, options)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgelake.session import configured
+from lodgelake.sources.tables import Table
 
 # Rows may come however late, so state is never evicted and has to live outside the heap.
 _STATE_STORE = {
@@ -46,6 +47,18 @@ class Batch:
         """A name under which a table takes this batch only once."""
         return f"{self.stream_id}-{self.number}"
 
+    @property
+    def progress(self) -> dict[str, str | int]:
+        """What a table of running totals notes beside its rows when it takes this batch in."""
+        return {"stream": self.stream_id, "batch": self.number}
+
+    def is_counted_in(self, totals: Table) -> bool:
+        """Whether such a table has taken this batch in already."""
+        done = totals.progress()
+        if done and done["stream"] != self.stream_id:
+            raise RuntimeError(f"{totals.name} was filled under another checkpoint; its input would count twice")
+        return bool(done) and done["batch"] >= self.number
+
 
 def start_stream(
     rows: DataFrame, sink: Callable[[Batch], object], options: StreamOptions, mode: str = "append"

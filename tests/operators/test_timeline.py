@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelake.operators.frames import local_frame
-from lodgelake.operators.timeline import activity_slots, carry_forward, sessions, value_periods
+from lodgelake.operators.timeline import activity_slots, carry_forward, extend_sessions, sessions, value_periods
 from tests.builders import rows_of, utc
 
 START = utc(1969, 12, 31, 23, 59)
@@ -60,3 +60,21 @@ def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
         ("a", instants[5], instants[5], 1),
         ("b", instants[3], instants[3], 1),
     ]
+
+
+def test_late_activity_extends_joins_and_falls_inside_stored_sessions(spark):
+    def slots(**seconds):
+        rows = [(key, second) for key, own in seconds.items() for second in own]
+        events = local_frame(spark, rows, "key string, second long").withColumn("at", F.timestamp_seconds("second"))
+        return activity_slots(events, ["key"], "at", 60, F.count("*").alias("events"))
+
+    stored = sessions(slots(a=[*range(0, 301, 60), 1000, 1120, 5000, 86_390], b=[1060]), ["key"], 60)
+    extended = extend_sessions(stored, slots(a=[0, 10, 200, 1060, 5061, 86_450]), ["key"], 60)
+    assert rows_of(extended.select("key", F.unix_seconds("first_seen"), F.unix_seconds("last_seen"), "events")) == [
+        ("a", 0, 300, 9),
+        ("a", 1000, 1120, 3),
+        ("a", 5000, 5000, 1),
+        ("a", 5061, 5061, 1),
+        ("a", 86_390, 86_450, 2),
+        ("b", 1060, 1060, 1),
+    ]
