@@ -11,7 +11,6 @@ import math
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -31,6 +30,9 @@ from lodgelake.sources.scratch import scratch_folder
 _CHUNK_BYTES = 2 << 20
 # The seed of Spark's xxhash64.
 _HASH_SEED = 42
+_PART_BYTES = 32
+# Pass by pass, how many neighbouring cuts are undone if one of them fails. The last but one covers any word.
+_UNDONE_TOGETHER = [1, *(16**power for power in range(8)), 1]
 
 
 @dataclass(frozen=True)
@@ -58,11 +60,9 @@ class Tokenizer:
 
         def with_table(table: Column) -> Column:
             def rank(piece: Column) -> Column:
-                return _let(piece, lambda key: F.try_element_at(table[F.pmod(F.crc32(key), buckets).cast("int")], key))
+                return F.try_element_at(table[F.pmod(F.crc32(piece), buckets).cast("int")], piece)
 
-            # Each reference to a binary column copies its bytes, so the word is bound once.
-            pieces = F.flatten(F.transform(_let(word, self._stretches), lambda stretch: _merged(stretch, rank)))
-            merged = F.transform(pieces, rank)
+            merged = F.transform(_merged_in_parts(F.hex(word), rank), rank)
             return _let(rank(F.hex(word)), lambda whole: F.when(whole.isNull(), merged).otherwise(F.array(whole)))
 
         # Spark searches a map entry by entry, so the literal is an array of small maps, one per hash bucket.
@@ -87,28 +87,6 @@ class Tokenizer:
 
         return _let(F.transform(ids, lambda id: F.get(table, id)), joined)
 
-    def _stretches(self, word: Column) -> Column:
-        """Cut a word between any two bytes that follow each other in no token, and so are never merged.
-
-        The fold takes time quadratic in its bytes, and this keeps it short for long runs of letters without a space.
-        """
-        joinable = bytearray(1 << 16)
-        for first, second in {pair for token in self.ranks for pair in pairwise(token)}:
-            joinable[first << 8 | second] = 1
-
-        def is_end(at: Column) -> Column:
-            pair = F.conv(F.hex(F.substring(word, at, 2)), 16, 10).cast("int")
-            return (at == F.length(word)) | (F.substring(F.lit(joinable), pair + 1, 1) == F.lit(b"\0"))
-
-        def up_to(ends: Column) -> Column:
-            def stretch(end: Column, number: Column) -> Column:
-                start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-                return F.substring(word, start + 1, end - start)
-
-            return F.transform(ends, stretch)
-
-        return _let(F.filter(F.sequence(F.lit(1), F.length(word)), is_end), up_to)
-
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", shard_rows: int = 1 << 19) -> DataFrame:
     """Add `token_ids`, the encoding of each whole text. No string counts as a special token.
@@ -132,8 +110,50 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
     return rows.withColumn("decoded", tokenizer.decoded(column(ids)))
 
 
+def _merged_in_parts(word: Column, rank: Callable[[Column], Column]) -> Column:
+    """The same pieces as `_merged`, whose time is quadratic in the word, in about linear time.
+
+    The word is cut into short parts, and each is merged alone. No merge of the whole word crosses a cut if, at every
+    cut, the two pieces beside it come out again when just their bytes are merged. Cuts that fail this test are undone
+    and the parts that they join are merged anew, until all cuts pass. Most words are a single part and have no cut.
+
+    The state spells the word with spaces at cuts, commas between pieces, and a `?` in each part yet to be merged.
+    """
+
+    def pieces_of(part: Column) -> Column:
+        digits = F.replace(F.replace(part, F.lit("?")), F.lit(","))
+        return F.when(part.contains("?"), _merged(digits, rank)).otherwise(F.split(part, ","))
+
+    def stay_apart(pair: Column) -> Column:
+        return pair[0].isNull() | (_merged(F.array_join(pair, ""), rank) == pair)
+
+    def respelled(parts: Column, span: Column) -> Column:
+        def passes(part: Column, at: Column) -> Column:
+            return _let(F.array(F.element_at(F.get(parts, at - 1), -1), part[0]), stay_apart)
+
+        def by_span(passed: Column) -> Column:
+            firsts = F.sequence(F.lit(1), F.size(passed), span)
+            return F.transform(firsts, lambda first: F.array_min(F.slice(passed, first, span)))
+
+        def joined(sound: Column) -> Column:
+            def after_cut(part: Column, at: Column) -> Column:
+                return F.concat(F.when(sound[(at / span).cast("int")], " ").otherwise("?"), F.array_join(part, ","))
+
+            return F.ltrim(F.array_join(F.transform(parts, after_cut), ""))
+
+        return _let(_let(F.transform(parts, passes), by_span), joined)
+
+    def mend(spelled: Column, span: Column) -> Column:
+        parts = F.transform(F.split(spelled, " "), pieces_of)
+        return F.when(spelled.contains("?"), _let(parts, lambda merged: respelled(merged, span))).otherwise(spelled)
+
+    cut = F.rtrim(F.regexp_replace(word, f".{{1,{2 * _PART_BYTES}}}", "?$0 "))
+    mended = F.split(F.aggregate(F.lit(_UNDONE_TOGETHER), cut, mend), "[ ,]")
+    return F.when(F.octet_length(word) <= 2 * _PART_BYTES, _merged(word, rank)).otherwise(mended)
+
+
 def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The pieces of a word when no merge is left. A piece is its bytes in hexadecimal.
+    """The pieces of a word when no merge is left. The word and its pieces are bytes in hexadecimal.
 
     The state of the fold is the pieces, `spelled` out with a space on either side of each, and the `pair` of lowest
     rank among them, or null. A step merges that pair wherever it stands, from the left, so that a run of a million
@@ -144,10 +164,8 @@ def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
 
     def state(spelled: Column) -> Column:
         def lowest_pair(pieces: Column) -> Column:
-            def rank_after(piece: Column, at: Column) -> Column:
-                return rank(F.concat(piece, F.get(pieces, at + 1)))
-
-            second = _let(F.transform(pieces, rank_after), lambda ranks: F.array_position(ranks, F.array_min(ranks)))
+            pairs = F.transform(pieces, lambda piece, at: F.concat(piece, F.get(pieces, at + 1)))
+            second = _let(F.transform(pairs, rank), lambda ranks: F.array_position(ranks, F.array_min(ranks)))
             return _let(second.cast("int"), lambda at: F.concat(edge, pieces[at - 1], edge, edge, pieces[at], edge))
 
         return F.struct(spelled, _let(_pieces(spelled), lowest_pair)).cast("struct<spelled: string, pair: string>")
@@ -160,8 +178,8 @@ def _merged(word: Column, rank: Callable[[Column], Column]) -> Column:
         ticks = F.array_repeat(F.lit(0), F.pow(2, number).cast("int"))
         return F.when(current["pair"].isNull(), current).otherwise(F.aggregate(ticks, current, step))
 
-    single_bytes = F.regexp_replace(F.hex(word), "..", " $0 ")
-    bursts = F.sequence(F.lit(0), F.ceil(F.log2(F.length(word))))
+    single_bytes = F.regexp_replace(word, "..", " $0 ")
+    bursts = F.sequence(F.lit(0), F.ceil(F.log2(F.octet_length(word) / 2)))
     return F.aggregate(bursts, _let(single_bytes, state), burst, lambda last: _pieces(last["spelled"]))
 
 

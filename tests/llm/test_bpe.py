@@ -47,6 +47,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, tokenizer, expected
     assert [row.decoded for row in found] == [(text or "").encode() for text in texts]
 
 
+def test_long_words_equal_the_library_wherever_their_parts_are_cut(spark, tokenizer, expected_ids):
+    chance, syllables = random.Random(2), [token.decode().lower() for token in tokenizer.ranks if token.isalpha()]
+    runs = [unit * length for unit in ("a", "o", "ha", "é", "漢") for length in (9, 40, 333)]
+    texts = ["".join(chance.choices(syllables, k=count)) for count in (*range(5, 60), 25_000)]
+    texts += ["".join(chance.choices(runs + syllables[:30], k=6)) for _ in range(60)]
+    texts += [f" {'b' * shift}{unit * 5000}" for shift in range(4) for unit in ("a", "ha", "-")]
+    found = bpe.encode(documents(spark, texts), tokenizer, shard_rows=100).orderBy("doc_id").collect()
+    assert [row.token_ids for row in found] == [expected_ids(text) for text in texts]
+
+
 def test_a_word_that_is_a_token_needs_no_merges_to_reach_it(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257}
     encoded = bpe.encode(documents(spark, ["xyz xyzz aaa"]), bpe.Tokenizer(ranks, split_by(r"\w+")))
