@@ -87,6 +87,42 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts_run(*columns))
 
 
+def sort_with_order(keys: np.ndarray, lead: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sort unsigned 64-bit hashes, and tell which index each came from. Equal keys keep their order.
+
+    A `lead` is sorted by before the keys. It must not be negative, and must be equal where the keys are.
+    Sorting numbers is several times faster than `argsort`, so lead, highest key bits and index share one number.
+    """
+    lead_bits = 0 if lead is None else int(lead.max(initial=0)).bit_length()
+    index_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys >> np.uint64(lead_bits)
+    if lead_bits:
+        tagged |= lead.astype(np.uint64) << np.uint64(64 - lead_bits)
+    tagged &= ~index_mask
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & index_mask).view(np.int64)
+    tagged &= ~index_mask
+    ordered = keys.take(order)
+
+    # The few runs that differ only in the bits that made room are sorted again in full.
+    tied = np.unique(tagged[1:][(tagged[1:] == tagged[:-1]) & (ordered[1:] != ordered[:-1])])
+    starts = np.searchsorted(tagged, tied)
+    places = ranges(starts, np.searchsorted(tagged, tied, "right") - starts)
+    mended = places[np.lexsort([ordered[places], lead[order[places]]] if lead_bits else [ordered[places]])]
+    ordered[places], order[places] = ordered[mended], order[mended]
+    return ordered, order
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of such keys in ascending order, and for each key which of them it is."""
+    ascending, order = sort_with_order(keys)
+    first = starts_run(ascending)
+    which = np.empty(len(keys), np.intp)
+    which[order] = np.cumsum(first) - 1
+    return ascending.compress(first), which
+
+
 def positions_in(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of `keys` occur in `sorted_keys`, by index, and the first place of each of those."""
     places = np.searchsorted(sorted_keys, keys)

@@ -15,7 +15,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lodgelake.llm.arrays import hash_rows, run_starts
+from lodgelake.llm.arrays import hash_rows, run_starts, sort_with_order, starts_run
 from lodgelake.llm.hash_arrays import shard_of
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,6 +34,7 @@ class CountShuffle:
     words: int
     shards: int
     fan_out: int = 256
+    amounts: int = 1
 
     def sum(
         self,
@@ -42,12 +43,15 @@ class CountShuffle:
         finish: Callable[[int, np.ndarray], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Turn rows into partial counts, add those up, and hand each shard's number and totals to `finish`."""
+        """Turn rows into partial counts, add those up, and hand each shard's number and totals to `finish`.
+
+        Partial counts may leave out the last of the `amounts`, which then count as 0. Totals ascend in their first id.
+        """
         first, *later = self._spans()
 
         def scatter(batches: Batches) -> Batches:
             origin = TaskContext.get().partitionId()
-            return (self._cut(self._summed(counts), first, origin) for counts in partial_counts(batches))
+            return (self._cut(counts, first, origin) for counts in partial_counts(batches))
 
         def relay(span: int):
             return lambda slot, blocks: pa.table(self._cut(self._gathered(blocks), span, slot[0].as_py()))
@@ -56,7 +60,7 @@ class CountShuffle:
         for span in later:
             blocks = self._by_slot(blocks).applyInArrow(relay(span), _BLOCKS)
         shards = self._by_slot(blocks)
-        return shards.applyInArrow(lambda slot, arrived: finish(slot[0].as_py(), self._gathered(arrived)), schema)
+        return shards.applyInArrow(lambda slot, arrived: finish(slot[0].as_py(), self._totals(arrived)), schema)
 
     def _spans(self) -> list[int]:
         """After each shuffle, over how many neighbouring shards an n-gram may still be spread. The last is 1."""
@@ -69,28 +73,49 @@ class CountShuffle:
         return blocks.repartition(self.shards, "slot").groupBy("slot")
 
     def _gathered(self, blocks: pa.Table) -> np.ndarray:
-        return self._summed(np.hstack([unpack(block.as_py()) for block in blocks["block"]]))
-
-    def _summed(self, counts: np.ndarray) -> np.ndarray:
-        keys = hash_rows(counts[: self.words])
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        summed = counts.take(order[starts], axis=1)
+        parts = [unpack(block.as_py()) for block in blocks["block"]]
+        bounds = np.cumsum([0, *(part.shape[1] for part in parts)])
+        counts = np.zeros((self.words + self.amounts, bounds[-1]), np.result_type(*{part.dtype for part in parts}))
+        for part, (start, end) in zip(parts, pairwise(bounds)):
+            counts[: len(part), start:end] = part
+        return counts
+
+    def _summed(self, counts: np.ndarray, keys: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The totals and the key of each distinct n-gram, by ascending `lead`. Only repeats need to be added."""
+        most = max(counts[: self.words].max(initial=0), counts[self.words :].sum(axis=1, dtype=np.int64).max())
+        counts = counts.astype(count_type(most), copy=False)
+        keys, order = sort_with_order(keys, lead)
+        first = starts_run(keys)
+        starts, repeats = np.flatnonzero(first), np.flatnonzero(~first)
+        summed = counts.take(order.take(starts), axis=1)
+        sources, targets = order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
         for field in range(self.words, len(counts)):
-            summed[field] = np.add.reduceat(counts[field].take(order), starts)
-        return summed
+            np.add.at(summed[field], targets, counts[field].take(sources))
+        return summed, keys.take(starts)
+
+    def _totals(self, blocks: pa.Table) -> np.ndarray:
+        counts = self._gathered(blocks)
+        return self._summed(counts, hash_rows(counts[: self.words]), counts[0])[0]
 
     def _cut(self, counts: np.ndarray, span: int, origin: int) -> pa.RecordBatch:
-        """One block per range of shards. The origin picks the slot within the range, which spreads the load."""
-        ranges = shard_of(hash_rows(counts[: self.words]), self.shards) // span * span
-        order = np.argsort(ranges * (counts[0].max(initial=0) + 1) + counts[0])
-        bounds = [*run_starts(ranges[order]), len(order)]
-        firsts = ranges[order[bounds[:-1]]]
-        blocks = [pack(counts.take(order[start:end], axis=1)) for start, end in pairwise(bounds)]
+        """One block of sums per range of shards. The origin picks the slot within the range, which spreads the load."""
+        keys = hash_rows(counts[: self.words])
+        ranges = shard_of(keys, self.shards) // span
+        lead = (ranges - ranges.min(initial=self.shards)) * (int(counts[0].max(initial=0)) + 1) + counts[0]
+        counts, keys = self._summed(counts, keys, lead)
+        ranges = shard_of(keys, self.shards) // span
+        bounds = [*run_starts(ranges), len(keys)]
+        firsts = ranges[bounds[:-1]] * span
+        blocks = [pack(counts[:, start:end]) for start, end in pairwise(bounds)]
         slots = firsts + origin % np.minimum(span, self.shards - firsts)
         return pa.record_batch({"slot": slots, "block": pa.array(blocks, pa.binary())})
 
 
+def count_type(most: int) -> type:
+    """The type for counts and ids up to `most`. The narrow one halves the memory that every step has to move."""
+    return np.int32 if most <= np.iinfo(np.int32).max else np.int64
+
+
 def shards_for(entries: int, shard_rows: int) -> int:
     return math.ceil(entries / shard_rows)
 
@@ -100,22 +125,22 @@ def pack(counts: np.ndarray) -> bytes:
 
     Each field is cut into its lowest bytes, its second bytes and so on, as far as its greatest value needs.
     """
-    fields = counts.astype("<i8", order="C")
+    fields = counts.astype(f"<i{counts.itemsize}", order="C")
     fields[0, 1:] -= counts[0, :-1]
     widths = [max((int(most).bit_length() + 7) // 8, 1) for most in fields.max(axis=1, initial=0)]
-    digits = fields.view(np.uint8).reshape(len(fields), -1, 8)
-    planes = b"".join(field[:, :width].T.tobytes() for field, width in zip(digits, widths))
-    return bytes([len(widths), *widths]) + zstandard.compress(planes, 1)
+    digits = fields.view(np.uint8).reshape(len(fields), -1, fields.itemsize)
+    planes = np.concatenate([field[:, digit] for field, width in zip(digits, widths) for digit in range(width)])
+    return bytes([fields.itemsize, len(widths), *widths]) + zstandard.compress(planes, 1)
 
 
 def unpack(block: bytes) -> np.ndarray:
     """The counts that `pack` compressed."""
-    widths = block[1 : 1 + block[0]]
-    planes = np.frombuffer(zstandard.decompress(block[1 + block[0] :]), np.uint8).reshape(sum(widths), -1)
-    digits = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
+    size, widths = block[0], block[2 : 2 + block[1]]
+    planes = np.frombuffer(zstandard.decompress(block[2 + block[1] :]), np.uint8).reshape(sum(widths), -1)
+    digits = np.zeros((len(widths), planes.shape[1], size), np.uint8)
     places = [(field, digit) for field, width in enumerate(widths) for digit in range(width)]
     for plane, (field, digit) in zip(planes, places):
         digits[field, :, digit] = plane
-    counts = digits.view("<i8")[:, :, 0]
+    counts = digits.view(f"<i{size}")[:, :, 0]
     np.cumsum(counts[0], out=counts[0])
     return counts

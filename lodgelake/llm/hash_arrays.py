@@ -21,6 +21,8 @@ Shard = dict[str, np.ndarray]
 
 # Linux allows a process about 65,000 mappings, and a task may use several tables.
 _MAPPED_SHARDS = 8192
+# With so many keys in a bucket on average, the fullest rarely has more than 32, which five halvings search.
+_BUCKET_KEYS = 12
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -41,6 +43,36 @@ def write_shard(folder: str, shard: int, keys: np.ndarray, **arrays: np.ndarray)
         writer.write_batch(batch)
 
 
+def bucket_index(keys: np.ndarray) -> Shard:
+    """Arrays to store with a shard's sorted keys, which narrow a search to a few neighbouring rows.
+
+    Buckets are equal ranges of keys. The index has each bucket's first row, their width, and the rows of the fullest.
+    """
+    if not len(keys):
+        return {}
+    width = np.uint64(int(keys[-1] - keys[0]) // (len(keys) // _BUCKET_KEYS + 2) + 1)
+    sizes = np.bincount(((keys - keys[0]) // width).view(np.int64))
+    starts = (np.cumsum(sizes) - sizes).astype(np.min_scalar_type(len(keys)))
+    return {"bucket_starts": starts, "bucket_shape": np.array([width, sizes.max()], np.uint64)}
+
+
+def nearest_rows(shard: Shard, keys: np.ndarray) -> np.ndarray:
+    """For each key the row at which a shard of distinct keys holds it, if at all. The shard must not be empty.
+
+    With a `bucket_index` all keys halve their buckets in step, so that their waits for memory overlap.
+    """
+    stored = shard["keys"]
+    if "bucket_starts" in shard:
+        width, fullest = shard["bucket_shape"]
+        buckets = ((keys - stored[0]) // width).view(np.int64)
+        rows = shard["bucket_starts"].take(buckets, mode="clip").astype(np.intp)
+        for power in reversed(range((int(fullest) - 1).bit_length())):
+            rows += (stored[1 << power :].take(rows, mode="clip") <= keys) << power
+    else:
+        rows = np.searchsorted(stored, keys)
+    return np.minimum(rows, len(stored) - 1)
+
+
 def mappable(spark: SparkSession, folder: str) -> str:
     """The name under which tasks can map the files below a finished folder.
 
@@ -60,15 +92,19 @@ class HashArrays:
 
     def find(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Shard]]:
         """Shard by shard: the indexes of the keys found there, their rows in the shard, and its arrays."""
-        if not self.shards:
-            return
         order = np.argsort(keys)
         ascending = keys[order]
+        for part, shard in self.split(ascending):
+            found, rows = positions_in(shard["keys"], ascending[part])
+            yield order[part.start + found], rows, shard
+
+    def split(self, ascending: np.ndarray) -> Iterator[tuple[slice, Shard]]:
+        """Cut sorted keys into the parts that belong to one shard each, with that shard's arrays."""
+        if not self.shards:
+            return
         numbers = shard_of(ascending, self.shards)
-        for start, end in pairwise([*run_starts(numbers), len(keys)]):
-            shard = self._mapped(int(numbers[start]))
-            found, rows = positions_in(shard["keys"], ascending[start:end])
-            yield order[start + found], rows, shard
+        for start, end in pairwise([*run_starts(numbers), len(ascending)]):
+            yield slice(start, end), self._mapped(int(numbers[start]))
 
     @cached_property
     def _mapped(self):

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelake.llm.arrays import Ragged, hash_rows, ranges
-from lodgelake.llm.count_blocks import Batches, CountShuffle, pack, shards_for, unpack
-from lodgelake.llm.hash_arrays import HashArrays, mappable, shard_column, write_shard
+from lodgelake.llm.arrays import Ragged, distinct_keys, hash_rows, mix, ranges, sort_with_order
+from lodgelake.llm.count_blocks import Batches, CountShuffle, count_type, pack, shards_for, unpack
+from lodgelake.llm.hash_arrays import HashArrays, bucket_index, mappable, nearest_rows, shard_column, write_shard
 from lodgelake.llm.tasks import chunks, steps, text_of, with_computed
 from lodgelake.llm.words import word_hashes
 from lodgelake.sources.storage import Storage
@@ -98,7 +98,7 @@ def train_ngram_model(
         rows, entries, totals = texts, tokens, {}
         partial_counts = _occurrences(_open(spark, f"{folder}/words", word_shards), order)
         for length in range(order, 0, -1) if text_count else ():
-            shuffle = CountShuffle(length, shards_for(entries, shard_rows), fan_out)
+            shuffle = CountShuffle(length, shards_for(entries, shard_rows), fan_out, 1 if length == order else _AMOUNTS)
             rows = totals[length] = step(shuffle.sum(rows, partial_counts, _packed_totals(length), _TOTALS))
             ngrams, total, *times = rows.drop("shard", "block").groupBy().sum().first()
             orders[length - 1] = Order(shuffle.shards, ngrams, total, tuple(times))
@@ -125,43 +125,55 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text", additive
     mass = model.tokens + additive * (model.distinct_tokens + 1)
 
     def score(texts: pa.Array):
-        ids, counts, tokens = _token_stream(texts, words, len(tables))
-        counts = np.where(ids == _END, model.texts, counts)[tokens.values]
-        scores = tokens.sums(np.log10(_probabilities(ids, tokens.values, model, tables)))
-        base_scores = tokens.sums(np.log10((counts + additive) / mass))
-        return tokens.lengths, tokens.sums(counts > 0, np.int64), base_scores, scores, 10 ** (-scores / tokens.lengths)
+        ids, counts, stream, tokens = _token_stream(texts, words, len(tables))
+        counts, which = np.where(ids == _END, model.texts, counts), stream.take(tokens.values)
+        scores = tokens.sums(np.log10(_probabilities(ids, stream, model, tables).take(tokens.values)))
+        base_scores = tokens.sums(np.log10((counts + additive) / mass).take(which))
+        known = tokens.sums((counts > 0).take(which), np.int64)
+        return tokens.lengths, known, base_scores, scores, 10 ** (-scores / tokens.lengths)
 
     schema = "n_tokens long, n_known long, base_score double, score double, perplexity double"
     return with_computed(docs, text_of(text), score, schema, _CHUNK_BYTES)
 
 
-def _probabilities(ids: np.ndarray, tokens: np.ndarray, model: NgramModel, tables: list[HashArrays]) -> np.ndarray:
-    """The probability of the ids at the places `tokens`, from the uniform one up through all orders."""
-    probabilities = np.full(len(tokens), 1 / (model.distinct_tokens + 1))
+def _probabilities(ids: np.ndarray, stream: np.ndarray, model: NgramModel, tables: list[HashArrays]) -> np.ndarray:
+    """The probability at each place of a token stream, from the uniform one up through all orders.
+
+    Each distinct n-gram is looked up and discounted once, however often it occurs.
+    """
+    probabilities = np.full(len(stream), 1 / (model.distinct_tokens + 1))
     unigrams = model.orders[0]
     once, twice = unigrams.counts_of_counts[:2]
     context = np.array([[unigrams.total], [once], [twice], [unigrams.ngrams - once - twice]])
+    keys, last_ids, before = hash_rows([ids]), ids.take(stream).view(np.uint64), 0
     for length, (order, table) in enumerate(zip(model.orders, tables), 1):
-        keys = hash_rows(np.roll(ids, back) for back in reversed(range(length)))
-        amounts = _look_up(table, keys, 1 if length == len(tables) else _AMOUNTS)
-        counts, total, discounts = amounts[tokens, 0], context[0], np.array([0, *order.discounts])
-        kept = counts - discounts.take(counts, mode="clip") + discounts[1:] @ context[1:] * probabilities
+        if length > 1:
+            # One more step of `hash_rows`: an n-gram is the shorter one that ends a place earlier, and its last word.
+            keys = mix(np.roll(keys, 1) + last_ids)
+        amounts, which = _look_up(table, keys, 1 if length == len(tables) else _AMOUNTS)
+        if length == 1:
+            keys, which = keys.take(stream), which.take(stream)
+        counts, total, discounts = amounts[0], context[0].take(before), np.array([0, *order.discounts])
+        kept = (counts - discounts.take(counts, mode="clip")).take(which)
+        kept += (discounts[1:] @ context[1:]).take(before) * probabilities
         probabilities = np.where(total > 0, kept / np.maximum(total, 1), probabilities)
-        context = amounts[tokens - 1, 1:].T
+        context, before = amounts[1:], np.roll(which, 1)
     return probabilities
 
 
-def _token_stream(texts: pa.Array, words: HashArrays, order: int) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """The ids of all texts, each between start marks and its end; each word's count; each text's tokens' places."""
+def _token_stream(texts: pa.Array, words: HashArrays, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, Ragged]:
+    """The ids and the counts of the marks and distinct words; a stream of indexes into them; each text's places in it.
+
+    The stream has each text between start marks and its end. A text's places are those of its words and its end.
+    """
     hashes = word_hashes(texts)
-    which, distinct = pd.factorize(hashes.values)
+    fields, which = _look_up(words, hashes.values, 2)
+    ids, counts = np.hstack([[range(_FIRST_WORD), [0] * _FIRST_WORD], fields])
     starts = hashes.offsets[:-1] + order * np.arange(len(hashes)) + order - 1
-    ids = np.full(len(hashes.values) + order * len(hashes), _START)
-    counts = np.zeros_like(ids)
-    places = ranges(starts, hashes.lengths)
-    ids[places], counts[places] = (field.take(which) for field in _look_up(words, distinct, 2).T.copy())
-    ids[starts + hashes.lengths] = _END
-    return ids, counts, Ragged.of_lengths(ranges(starts, hashes.lengths + 1), hashes.lengths + 1)
+    stream = np.full(len(hashes.values) + order * len(hashes), _START)
+    stream[ranges(starts, hashes.lengths)] = which + _FIRST_WORD
+    stream[starts + hashes.lengths] = _END
+    return ids, counts, stream, Ragged.of_lengths(ranges(starts, hashes.lengths + 1), hashes.lengths + 1)
 
 
 def _store_words(texts: DataFrame, folder: str, shard_rows: int) -> tuple[int, int, int]:
@@ -194,9 +206,10 @@ def _occurrences(words: HashArrays, order: int):
 
     def partial_counts(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in _text_chunks(batches):
-            ids, _, tokens = _token_stream(chunk, words, order)
+            ids, _, stream, tokens = _token_stream(chunk, words, order)
+            ids = ids.astype(count_type(ids.max())).take(stream)
             ngrams = [ids[tokens.values - back] for back in reversed(range(order))]
-            yield np.stack([*ngrams, np.ones_like(tokens.values)])
+            yield np.stack([*ngrams, np.ones_like(ngrams[0])])
 
     return partial_counts
 
@@ -206,10 +219,10 @@ def _shortened(length: int):
 
     def partial_counts(batches: Batches) -> Iterator[np.ndarray]:
         for _, totals in _shard_totals(batches):
-            totals = totals[: length + 1, totals[length] > 0]
+            totals = totals[: length + 1].compress(totals[length] > 0, axis=1)
             ids, counts = totals[:length], totals[length]
             nothing = np.zeros_like(counts)
-            yield np.stack([*ids[1:], nothing + 1, *[nothing] * (_AMOUNTS - 1)])
+            yield np.stack([*ids[1:], nothing + 1])
             yield np.stack([*ids[:-1], nothing, counts, counts == 1, counts == 2, counts > 2])
 
     return partial_counts
@@ -218,7 +231,7 @@ def _shortened(length: int):
 def _packed_totals(length: int):
     def finish(shard: int, totals: np.ndarray) -> pa.Table:
         counts = totals[length]
-        block = pack(totals.take(np.argsort(totals[0]), axis=1))
+        block = pack(totals)
         summary = [np.count_nonzero(counts), counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=5)[1:5]]
         names = [field.split()[0] for field in _TOTALS.split(",")]
         return pa.table([[value] for value in (shard, block, *map(int, summary))], names)
@@ -240,17 +253,23 @@ def _store(folder: str, shard: int, keys: np.ndarray, fields: np.ndarray) -> Non
     codes, distinct = pd.factorize(hash_rows(fields))
     examples = np.empty(len(distinct), np.intp)
     examples[codes] = np.arange(len(codes))
-    order = np.argsort(keys)
+    keys, order = sort_with_order(keys)
     codes = codes.astype(np.min_scalar_type(len(distinct)))
-    write_shard(folder, shard, keys[order], codes=codes[order], values=fields[:, examples].T.ravel())
-
-
-def _look_up(table: HashArrays, keys: np.ndarray, width: int) -> np.ndarray:
-    """One row of `width` stored values per key, all 0 for an unknown one."""
-    values = np.zeros((len(keys), width), np.int64)
-    for found, rows, shard in table.find(keys):
-        values[found] = shard["values"].reshape(-1, width).take(shard["codes"].take(rows), axis=0)
-    return values
+    values = fields[:, examples].T.ravel().astype(count_type(fields.max(initial=0)))
+    write_shard(folder, shard, keys, codes=codes[order], values=values, **bucket_index(keys))
+
+
+def _look_up(table: HashArrays, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """One column of `width` stored values per distinct key, all 0 for an unknown one, and which column each key has."""
+    distinct, which = distinct_keys(keys)
+    values, known = np.empty((len(distinct), width), count_type(0)), np.zeros(len(distinct), bool)
+    for part, shard in table.split(distinct):
+        if len(shard["keys"]):
+            rows = nearest_rows(shard, distinct[part])
+            known[part] = shard["keys"].take(rows) == distinct[part]
+            values = values.astype(np.promote_types(values.dtype, shard["values"].dtype), copy=False)
+            values[part] = shard["values"].reshape(-1, width).take(shard["codes"].take(rows), axis=0)
+    return np.multiply(values.T, known, order="C"), which
 
 
 def _open(spark: SparkSession, folder: str, shards: int) -> HashArrays:

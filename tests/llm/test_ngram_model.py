@@ -3,11 +3,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelake.llm import queries
-from lodgelake.llm.count_blocks import pack, unpack
+from lodgelake.llm import ngram_model, queries
+from lodgelake.llm.count_blocks import CountShuffle, pack, unpack
+from lodgelake.llm.hash_arrays import HashArrays, mappable
 from lodgelake.llm.ngram_model import NgramModel, score_texts, train_ngram_model
 from tests.llm.corpus import by_id, documents, words_of
 
@@ -105,11 +107,58 @@ def test_a_stored_model_is_not_overwritten(spark, model):
         train_ngram_model(documents(spark, ["a"]), model.folder)
 
 
+def test_scoring_reads_the_model_no_more_for_a_phrase_that_is_repeated(spark, model, monkeypatch):
+    read, mapped = [], HashArrays._map
+
+    class CountedCodes(np.ndarray):
+        def take(self, rows):
+            read.append(len(rows))
+            return np.asarray(self).take(rows)
+
+    def counted(table, number):
+        shard = mapped(table, number)
+        return shard | {"codes": shard["codes"].view(CountedCodes)}
+
+    def rows_read(text):
+        read.clear()
+        score(pa.array([text]))
+        return sum(read)
+
+    monkeypatch.setattr(HashArrays, "_map", counted)
+    monkeypatch.setattr(ngram_model, "with_computed", lambda docs, texts, compute, *_: compute)
+    score = score_texts(documents(spark, []), model)
+    assert rows_read("w1 w2 " * 1000) == rows_read("w1 w2 " * 3) > 0
+
+
+def test_every_stored_shard_has_a_bucket_index(spark, model):
+    folders = {"words": model.word_shards} | {f"{at}-grams": order.shards for at, order in enumerate(model.orders, 1)}
+    for name, shards in folders.items():
+        table = HashArrays(mappable(spark, f"{model.folder}/{name}"), shards)
+        assert shards and all("bucket_starts" in table._map(number) for number in range(shards))
+
+
 def test_packed_counts_come_back_unchanged():
     counts = np.array([[5, 5, 2**40], [0, 2**62, 255], [0, 0, 0], [256, 1, 1]])
     assert np.array_equal(unpack(pack(counts)), counts)
 
 
+@pytest.mark.parametrize("word", [9, 2**40])
+def test_narrow_partial_counts_add_up_beyond_32_bits(word):
+    narrow = np.array([[5, 7], [2**31 - 1, 1], [0, 2]], np.int32)
+    blocks = pa.table({"block": [pack(narrow), pack(np.array([[word], [4]])), pack(narrow), pack(narrow[:2])]})
+    shuffle = CountShuffle(words=1, shards=1, amounts=2)
+    assert shuffle._totals(blocks).tolist() == [[5, 7, word], [3 * (2**31 - 1), 3, 4], [0, 4, 0]]
+    assert shuffle._totals(blocks[2:]).tolist() == [[5, 7], [2 * (2**31 - 1), 2], [0, 2]]
+
+
+def test_narrow_empty_and_wide_shards_are_read_together(spark, tmp_path):
+    for shard, (keys, counts) in enumerate([([1], [7]), ([], []), ([2**64 - 1], [2**40])]):
+        ngram_model._store(str(tmp_path), shard, np.array(keys, np.uint64), np.array([counts], np.int64))
+    wanted = np.array([2**64 - 1, 2**63, 1, 0, 1], np.uint64)
+    values, which = ngram_model._look_up(HashArrays(mappable(spark, str(tmp_path)), 3), wanted, 1)
+    assert values[0, which].tolist() == [2**40, 0, 7, 0, 7]
+
+
 def test_the_model_explains_held_out_documents_better_than_single_words(spark, folders):
     held_out = queries.document_perplexities(spark, folders["medium"]).where("held_out")
     score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
