Stop the star load from re-reading what it has just written

Symptom: deliveries_to_star_schema read ten times its input, and each further delivery cost more than the one before.
Evidence: of 10,582,031 rows read for 1,039,352 input rows, 4.5 million were facts appended earlier in the same load, which cannot match because rows are already reduced to their first delivery; another full scan only listed crawl days, and each dimension was rescanned per delivery for its highest key.
Fix: compare a delivery only with the facts stored before the load began, and take crawl days and highest keys from the writes that produce them. Deliveries are still appended one by one, members first, under the same numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 878 -> 771 s, shuffle 6.49 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 1.71 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3849 -> 2492 s, shuffle 50.20 -> 17.02 GB, spill 0.00 -> 0.12 GB, read 29.28 -> 9.38 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 772 -> 945 MB; with hot keys, at 1 GB of input CPU 1311 -> 751 s, shuffle 8.00 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 1.79 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,9 +1,10 @@
 """A fact table of offers with hotel and room dimensions, for reporting tools. All three only grow."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -61,9 +62,19 @@ class StarSchema:
         """
         complete = offers.where(all_filled(SILVER.names))
         firsts = complete.groupBy(SILVER.names).agg(F.min(DELIVERY).alias(DELIVERY))
+        seen = Observation()
+        firsts = firsts.observe(seen, crawl_days(per=DELIVERY).alias("days"))
+        # Each row is left in only its first delivery, so no fact that this call appends can match a later one.
+        earlier = self.facts.read_so_far()
+        loaders = [_MemberLoader(*entry) for entry in self.dimensions.items()]
         with staged(firsts, "first-deliveries", partition_by=DELIVERY) as rows:
-            for delivery, days in sorted(rows.groupBy(DELIVERY).agg(crawl_days()).collect()):
-                self._add(rows.where(F.col(DELIVERY) == delivery), self.facts.read().where(crawled_on(days)))
+            days = defaultdict(list)
+            for delivery, day in seen.get["days"]:
+                days[delivery].append(day)
+            for delivery in sorted(days):
+                delivered = rows.where(F.col(DELIVERY) == delivery)
+                concurrently(rows.sparkSession, [partial(loader.add, delivered) for loader in loaders])
+                self._add_facts(delivered, earlier.where(crawled_on(days[delivery])))
 
     def read(self) -> DataFrame:
         """One row per fact, with its two numbers, the silver columns and its first delivery."""
@@ -72,17 +83,24 @@ class StarSchema:
             rows = rows.join(table.read(), dimension.key)
         return rows.select(*(dimension.key for dimension in DIMENSIONS), *SILVER.names, DELIVERY)
 
-    def _add(self, rows: DataFrame, rivals: DataFrame) -> None:
-        concurrently(rows.sparkSession, [partial(_add_members, rows, *entry) for entry in self.dimensions.items()])
+    def _add_facts(self, rows: DataFrame, rivals: DataFrame) -> None:
         for dimension, table in self.dimensions.items():
             rows = attach(rows, table.read(), dimension.attributes)
         self.facts.append(absent(rows, rivals, _FACT.names).sortWithinPartitions("crawled_date"))
 
 
-def _add_members(rows: DataFrame, dimension: Dimension, table: Table) -> None:
-    """Number the new members above all stored ones. Tasks do so on their own, which leaves gaps."""
-    stored = table.read()
-    last = stored.agg(F.coalesce(F.max(dimension.key), F.lit(0))).scalar()
-    number = F.monotonically_increasing_id() % (1 << _ROW_BITS) * _KEY_STEP + F.spark_partition_id()
-    new = absent(rows.select(*dimension.attributes).distinct(), stored, dimension.attributes)
-    table.append(new.withColumn(dimension.key, last + 1 + number))
+class _MemberLoader:
+    """Appends to a dimension during one load. As the table's only writer, it looks up the highest number just once."""
+
+    def __init__(self, dimension: Dimension, table: Table):
+        self._dimension, self._table = dimension, table
+        self._last = table.read().agg(F.max(dimension.key)).first()[0] or 0
+
+    def add(self, rows: DataFrame) -> None:
+        """Number the new members above all stored ones. Tasks do so on their own, which leaves gaps."""
+        key, attributes, given = self._dimension.key, self._dimension.attributes, Observation()
+        number = F.monotonically_increasing_id() % (1 << _ROW_BITS) * _KEY_STEP + F.spark_partition_id()
+        new = absent(rows.select(*attributes).distinct(), self._table.read(), attributes)
+        numbered = new.withColumn(key, self._last + 1 + number).observe(given, F.max(key).alias("last"))
+        if self._table.append(numbered).stored:
+            self._last = given.get["last"]

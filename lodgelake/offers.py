@@ -78,9 +78,13 @@ def deliveries(rows: DataFrame) -> list[date]:
     return sorted(row[DELIVERY] for row in rows.select(DELIVERY).distinct().collect())
 
 
-def crawl_days() -> Column:
-    """Aggregate the distinct UTC days of the crawls, counted from the epoch. The calendar bounds their number."""
-    return F.collect_set(time_slice(F.col("crawled_date"), SECONDS_PER_DAY))
+def crawl_days(per: str | None = None) -> Column:
+    """Aggregate the distinct UTC days of the crawls, counted from the epoch. The calendar bounds their number.
+
+    With the date column `per`, they come as pairs of its value and a day, for an observation, which cannot group.
+    """
+    day = time_slice(F.col("crawled_date"), SECONDS_PER_DAY)
+    return F.collect_set(F.struct(column(per), day) if per else day)
 
 
 def crawled_on(days: Iterable[int]) -> Column:

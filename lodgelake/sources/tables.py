@@ -88,6 +88,10 @@ class Table:
         """The rows, as any other reader gets them."""
         return self.spark.table(self.name)
 
+    def read_so_far(self) -> DataFrame:
+        """The rows, for a job that need not see what it appends afterwards. The frame may or may not gain those."""
+        return self.read()
+
     def read_written(self, written: Written) -> DataFrame:
         """Only the rows that one write stored."""
         if not written.stored:
@@ -165,6 +169,10 @@ class SnapshotTable(Table):
         if not spark.catalog.tableExists(name):
             self._list_in_catalog()
 
+    def read_so_far(self) -> DataFrame:
+        """Only the files that are there now. A scan by name would be refreshed by the next append."""
+        return self.spark.read.load(self.location, self._format, self.schema, recursiveFileLookup=True)
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> Written:
         """Add rows all at once. A `load_id` that is stored already adds nothing."""
         folder = f"{self.location}/load={load_id or uuid.uuid4().hex}"

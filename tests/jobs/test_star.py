@@ -2,10 +2,10 @@ from unittest.mock import patch
 
 import pytest
 
-from lodgelake.jobs.star import DIMENSIONS, StarSchema
+from lodgelake.jobs.star import DIMENSIONS, FACTS, StarSchema
 from lodgelake.plans.loads import deliveries_to_star_schema
 from lodgelake.plans.loads_sql import FIRST_DELIVERY_OF_EACH_OFFER_ROW
-from tests.builders import FEBRUARY, MARCH, offer, offers, rows_of
+from tests.builders import APRIL, FEBRUARY, MARCH, offer, offers, rows_of, utc
 from tests.compare import assert_same_table, run_sql
 
 
@@ -32,3 +32,36 @@ def test_a_stop_and_a_repeat_renumber_no_member_and_double_no_fact(spark, wareho
     first, second = rows_of(star.read(), "hotel_name", "delivered_on", "hotel_key", "room_key")
     assert first[:3] == ("Alba", FEBRUARY, alba) and second[:2] == ("Alba Nova", MARCH)
     assert second[2] != alba and second[3] == first[3]
+
+
+def test_a_load_does_not_read_back_the_facts_that_it_appends(spark, warehouse):
+    star = StarSchema(warehouse)
+    star.add_deliveries(offers(spark, offer()))
+    earlier, append, scanned = set(star.facts.read().inputFiles()), star.facts.append, []
+
+    def watched_append(rows):
+        scanned.append({path for path in rows.inputFiles() if FACTS.name in path})
+        return append(rows)
+
+    with patch.object(star.facts, "append", watched_append):
+        star.add_deliveries(offers(spark, *(offer(delivered_on=day, uniq_id=str(day)) for day in (MARCH, APRIL))))
+    assert earlier and scanned == [earlier, earlier]
+
+
+def test_stored_repeated_late_and_incomplete_rows_give_each_fact_once(spark, warehouse):
+    star = StarSchema(warehouse)
+    late = offer(uniq_id="late", crawled_date=utc(1969, 12, 31, 23), room_type_price=float("nan"))
+    star.add_deliveries(offers(spark, late, offer(room_type_price=0.0)))
+    star.add_deliveries(offers(spark))
+    star.add_deliveries(offers(spark, offer(hotel_id=None)))
+    february = [offer(hotel_id=2), offer(hotel_id=2), offer(hotel_id=9, room_type_name=None)]
+    march = [row | {"delivered_on": MARCH} for row in (late, offer(room_type_price=-0.0), offer(hotel_id=2))]
+    star.add_deliveries(offers(spark, *february, *march, offer(delivered_on=APRIL, hotel_id=3, hotel_name="")))
+    assert rows_of(star.read(), "hotel_id", "uniq_id", "delivered_on") == [
+        (1, "late", FEBRUARY),
+        (1, "visit", FEBRUARY),
+        (2, "visit", FEBRUARY),
+        (3, "visit", APRIL),
+    ]
+    first, second, third = rows_of(star.dimensions[DIMENSIONS[0]].read(), "hotel_id", "hotel_key")
+    assert first[1] < second[1] < third[1]
