Build the price history in two shuffles instead of three

Symptom: offer_price_history shuffled about seven times the size of its input.
Evidence: nearly every row crossed three exchanges with its six key columns: by instant for the lowest price (124 MB), by week for the periods (139 MB), and by offer to join the weeks (101 MB).
Fix: find each instant's lowest price within the shuffle by offer and week, and read the periods off the sorted rows instead of grouping them again, so the merged stage needs no hash tables. Repeats still collapse before the shuffle, a busy offer is still spread by week, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 650 -> 659 s, shuffle 3.95 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 2691 -> 2404 s, shuffle 23.78 -> 15.93 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 706 -> 632 s, shuffle 3.97 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 772 -> 537 MB.

@@ -13,7 +13,7 @@ from lodgelake.functions.numbers import is_finite
 from lodgelake.operators.cleaning import CleaningRules
 from lodgelake.operators.conform import conform
 from lodgelake.operators.nested import unnest
-from lodgelake.operators.timeline import carry_forward
+from lodgelake.operators.timeline import carry_forward, lowest_per_instant
 from lodgelake.schemas import DELIVERY, HOTEL_KEY, OFFER_KEY, OFFERS, SPARSE_COLUMNS
 
 OFFER_RULES = CleaningRules(threshold=10, protected=HOTEL_KEY, expected_columns=len(OFFERS))
@@ -60,9 +60,9 @@ def priced_offers(offers: DataFrame, *also_filled: str) -> DataFrame:
 
 
 def price_observations(offers: DataFrame) -> DataFrame:
-    """Each offer's `price` at each crawl time. Where retries disagree, the lowest counts."""
-    observed = priced_offers(offers, "crawled_date").groupBy(*OFFER_KEY, "crawled_date")
-    return observed.agg(F.min("room_type_price").alias("price"))
+    """Each offer's `price` at each crawl time, and that time's `slice`. Where retries disagree, the lowest counts."""
+    observed = lowest_per_instant(priced_offers(offers, "crawled_date"), OFFER_KEY, "crawled_date", "room_type_price")
+    return observed.withColumnRenamed("room_type_price", "price")
 
 
 def fill_sparse_columns(offers: DataFrame) -> DataFrame:

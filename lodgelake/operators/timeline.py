@@ -51,16 +51,40 @@ def carry_forward(
     )
 
 
-def value_periods(
+def lowest_per_instant(
     rows: DataFrame, key: Sequence[str], time: str, value: str, slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
+    """Each key's lowest value at each instant, partitioned by key and `slice`. No time or value may be null.
+
+    Repeats collapse in each task before the shuffle, so an instant with very many rows overloads none.
+    """
+    # Grouping by the time itself would scatter a slice. A session window groups as finely, but is no part of the
+    # shuffle key. Sessions that touch are merged, so the instants are set twice as far apart.
+    spread = F.pmod(F.unix_micros(column(time)), slice_seconds * 1_000_000) * 2
+    instant = F.session_window(F.timestamp_micros(spread), "1 microsecond")
+    sliced = rows.withColumn("slice", time_slice(column(time), slice_seconds))
+    # Spark finds the least struct while it walks the sorted sessions. Two plain minima would add a hash table.
+    lowest = sliced.groupBy(*columns(key), "slice", instant).agg(F.min(F.struct(columns([time, value]))).alias("_row"))
+    return lowest.select(*columns(key), "slice", "_row.*")
+
+
+def value_periods(
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    value: str,
+    slice_seconds: int = SLICE_SECONDS,
+    sliced_by: str | None = None,
 ) -> DataFrame:
     """Collapse each key's instants into periods of one value: `valid_from`, `valid_to` and `instants`.
 
     `rows` has one row per key and instant, and no null value. The last period's `valid_to` is null.
+    If the rows are partitioned by key and slice already, naming the slice's column in `sliced_by` saves a shuffle.
     """
+    lane = column(sliced_by) if sliced_by else time_slice(column(time), slice_seconds)
     instants = rows.select(
         *columns(key),
-        time_slice(column(time), slice_seconds).alias("_lane"),
+        lane.alias("_lane"),
         column(time).alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         column(value),
@@ -116,17 +140,30 @@ def extend_sessions(stored: DataFrame, slots: DataFrame, key: Sequence[str], gap
 
 
 def _join_periods(periods: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Within a lane, end each open period where the next begins, and join the two if their values agree."""
+    """Within a lane, end each open period where the next begins, and join the two if their values agree.
+
+    Of joined periods only the first row stays. It takes its end and count from the next such row, or else from the
+    end of the lane, so one sort serves every step and no table of groups is kept.
+    """
     lane = Window.partitionBy(*columns(key), "_lane").orderBy("valid_from")
+    so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     continues = F.lag("valid_to").over(lane).isNull() & column(value).eqNullSafe(F.lag(column(value)).over(lane))
-    return (
-        periods.withColumns({"_starts": ~continues, "_end": F.coalesce("valid_to", F.lead("valid_from").over(lane))})
-        .withColumn("_period", F.count_if("_starts").over(lane))
-        .groupBy(*columns(key), "_lane", "_period")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("_end", "valid_from").alias("valid_to"),
-            F.min(column(value)).alias(value),
-            F.sum("instants").alias("instants"),
-        )
+    marked = periods.withColumns(
+        {
+            "_starts": ~continues,
+            "_previous_end": F.coalesce(F.lag("valid_to").over(lane), "valid_from"),
+            "_lane_end": F.last("valid_to").over(whole),
+            "_before": F.sum("instants").over(so_far) - F.col("instants"),
+            "_lane_total": F.sum("instants").over(whole),
+        }
+    )
+    return marked.where("_starts").select(
+        *columns(key),
+        "_lane",
+        F.row_number().over(lane).alias("_period"),
+        "valid_from",
+        F.coalesce(F.lead("_previous_end").over(lane), "_lane_end").alias("valid_to"),
+        column(value),
+        (F.coalesce(F.lead("_before").over(lane), "_lane_total") - F.col("_before")).alias("instants"),
     )

@@ -60,7 +60,7 @@ def outlier_impact(offers: DataFrame, factor: float = 5) -> DataFrame:
 
 def history(offers: DataFrame) -> DataFrame:
     """The periods during which each offer's price held, with the number of crawls that saw it."""
-    periods = value_periods(price_observations(offers), OFFER_KEY, "crawled_date", "price")
+    periods = value_periods(price_observations(offers), OFFER_KEY, "crawled_date", "price", sliced_by="slice")
     return periods.withColumnRenamed("instants", "crawls")
 
 

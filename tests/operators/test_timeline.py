@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelake.operators.frames import local_frame
-from lodgelake.operators.timeline import activity_slots, carry_forward, extend_sessions, sessions, value_periods
+from lodgelake.operators.timeline import (
+    activity_slots,
+    carry_forward,
+    extend_sessions,
+    lowest_per_instant,
+    sessions,
+    value_periods,
+)
 from tests.builders import rows_of, utc
 
 START = utc(1969, 12, 31, 23, 59)
@@ -50,6 +57,15 @@ def test_periods_continue_across_slices(spark, slice_seconds):
     assert rows_of(value_periods(as_frame(spark, by_key), ["key"], "at", "value", slice_seconds)) == expected
 
 
+@pytest.mark.parametrize("slice_seconds", SLICE_LENGTHS)
+def test_instants_a_microsecond_or_a_slice_apart_keep_their_own_lowest_value(spark, slice_seconds):
+    starts = [utc(1970, 1, 1) + timedelta(seconds=number * slice_seconds) for number in (-1, 0, 1)]
+    instants = [start + timedelta(microseconds=micros) for start in starts for micros in range(-2, 3)]
+    events = [(at, lowest + extra) for lowest, at in enumerate(instants) for extra in (5, 0, 0)]
+    found = lowest_per_instant(as_frame(spark, {1: events}), ["key"], "at", "value", slice_seconds)
+    assert rows_of(found, "value", "at") == list(enumerate(instants))
+
+
 def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
     instants = [START + timedelta(seconds=seconds) for seconds in (0, 0, 60, 119, 179.000001, 500)]
     events = local_frame(spark, [("a", at) for at in instants] + [("b", instants[3])], "key string, at timestamp")

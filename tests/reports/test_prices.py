@@ -36,6 +36,20 @@ def test_exactly_five_times_the_median_is_no_outlier(spark):
     assert rows_of(prices.outlier_impact(rows)) == [(1, 9, 4, 1341, 820)]
 
 
+def test_price_periods_ignore_repeats_dearer_retries_and_unusable_rows(spark):
+    quotes = [(1, 100.0), (1, 100.0), (1, 130.0), (2, 100.0), (20, 100.0), (21, 0.0), (22, -0.0), (23, 100.0)]
+    quotes += [(2, -math.inf), (3, None), (4, math.nan)]
+    crawled = [offer(crawled_date=utc(2019, 1, day), room_type_price=price) for day, price in quotes]
+    rows = offers(spark, *crawled, offer(ota=None), offer(crawled_date=None), offer(ota=""))
+    assert rows_of(prices.history(rows), "ota", "valid_from", "valid_to", "price", "crawls") == [
+        ("", utc(2019, 1, 10, 12), None, 100.0, 1),
+        ("north", utc(2019, 1, 1), utc(2019, 1, 21), 100.0, 3),
+        ("north", utc(2019, 1, 21), utc(2019, 1, 23), 0.0, 2),
+        ("north", utc(2019, 1, 23), None, 100.0, 1),
+    ]
+    assert rows_of(prices.history(offers(spark))) == []
+
+
 def test_a_markup_compares_only_offers_that_differ_in_that_one_term(spark):
     rows = offers(
         spark,

@@ -33,7 +33,7 @@ SHUFFLES = {
     "late_and_redelivered_pages": 3,
     "sold_out_rate": 3,
     "best_available_rate": 2,
-    "offer_price_history": 3,
+    "offer_price_history": 2,
     "site_price_parity": 4,
     "fill_from_earlier_crawls": 4,
 }
@@ -82,6 +82,12 @@ def test_top_rooms_are_cut_before_the_shuffle_by_hotel(spark, folders):
     assert steps(all_plans()["top_rooms_per_hotel"](spark, folders["small"])).count("WindowGroupLimit") == 2
 
 
+def test_price_history_collapses_repeats_before_its_first_shuffle_and_keeps_no_hash_table(spark, folders):
+    found = steps(all_plans()["offer_price_history"](spark, folders["small"]))
+    assert found.index("SortAggregate") < found.index("Exchange")
+    assert not {"HashAggregate", "ObjectHashAggregate"} & set(found)
+
+
 def test_known_hotels_are_looked_for_only_among_aggregated_rows(spark, folders):
     silver, stored = read_table(spark, folders["small"], "silver_offers"), stored_gold(spark, folders["small"])
     found = steps(REVENUE_REPORT.missing_from(stored["revenue"], silver))
