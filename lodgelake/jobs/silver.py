@@ -14,6 +14,7 @@ from lodgelake.operators.checks import CORRUPTED_INPUT, TOO_FEW_COLUMNS, TOO_MAN
 from lodgelake.operators.cleaning import Cleaning, CleaningReport, CleaningRules, clean_each, clean_groups
 from lodgelake.operators.conform import conform
 from lodgelake.operators.nested import unnest, unnest_json
+from lodgelake.operators.nulls import nested_tallies
 from lodgelake.schemas import DELIVERY, DELIVERY_FIELD, OFFERS, ROOM_FIELDS, SILVER
 from lodgelake.sources.documents import (
     CRAWL,
@@ -93,9 +94,12 @@ def backfill(
     audit table `unreadable_files`. If no file gives a row, silver stays as it is and the result is None.
     """
     files = read_landing(warehouse.spark, landing, only_loadable=True)
-    with staged(file_pages(files, layout), "pages") as pages:
-        _list_unreadable(pages, warehouse)
-        cleaning = Cleaning(layout.typed_rows(pages), rules, "backfill")
+    typed, tallies, outcome = layout.typed_pages(file_pages(files, layout)), Observation(), Observation()
+    # The pass that parses also converts and counts, so the cleaning reads the pages only to write its rows.
+    typed = typed.observe(tallies, *nested_tallies(typed.schema, layout.nesting, layout.typed_rows(typed).columns))
+    with staged(typed.observe(outcome, F.count("problem").alias("problems")), "pages") as pages:
+        _list_unreadable(pages if outcome.get["problems"] else pages.limit(0), warehouse)
+        cleaning = Cleaning(layout.typed_rows(pages), rules, "backfill", tallies)
         return store_clean(cleaning, warehouse.silver.table(target)) if cleaning.counts.rows else None
 
 

@@ -106,12 +106,17 @@ class CleaningReport:
 
 
 class Cleaning:
-    """The cleaning of one table. Creating it runs the first pass and the checks on the input."""
+    """The cleaning of one table. Creating it runs the first pass and the checks on the input.
 
-    def __init__(self, rows: DataFrame, rules: CleaningRules, subject: str = "input"):
+    The first pass is saved if the tallies for `count_nulls` were `observed` while the rows were made.
+    """
+
+    def __init__(
+        self, rows: DataFrame, rules: CleaningRules, subject: str = "input", observed: Observation | None = None
+    ):
         self.rules = rules
         self.subject = subject
-        self.counts = count_nulls(rows)
+        self.counts = count_nulls(rows, observed)
         check_row_count(self.counts.rows).report(subject, rules.strict)
         if rules.expected_columns is not None:
             check_column_count(len(rows.columns), rules.expected_columns).report(subject, rules.strict)

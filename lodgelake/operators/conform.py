@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     FractionalType,
     IntegralType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -41,6 +43,23 @@ def conform(rows: DataFrame, schema: StructType, patterns: Mapping[str, str] | N
     return rows.withColumns(converted) if converted else rows
 
 
+def conform_nested(
+    field: StructField, nesting: Sequence[str], schema: StructType, patterns: Mapping[str, str]
+) -> Column:
+    """A column converted as by `conform`, also inside the structs and lists that `nesting` names."""
+    wanted = {declared.name: declared.dataType for declared in schema}
+
+    def converted(value: Column, name: str, shape: DataType) -> Column:
+        if name in nesting and isinstance(shape, ArrayType):
+            return F.transform(value, lambda element: converted(element, name, shape.elementType))
+        if name in nesting and isinstance(shape, StructType):
+            members = [converted(value[each.name], each.name, each.dataType).alias(each.name) for each in shape]
+            return F.when(value.isNotNull(), F.struct(members))
+        return value if wanted.get(name, shape) == shape else _convert(value, shape, wanted[name], patterns.get(name))
+
+    return converted(column(field.name), field.name, field.dataType)
+
+
 def is_readable(rows: DataFrame, schema: StructType, patterns: Mapping[str, str] | None = None) -> Column:
     """Whether `conform` would lose no value of the row. A value that is missing already is not lost."""
     conversions = _conversions(rows, schema, patterns or {})

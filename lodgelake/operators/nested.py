@@ -1,8 +1,10 @@
 """Turn nested documents into flat rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lodgelake.functions.columns import column, columns, quoted
 from lodgelake.functions.json_text import parse_strictly, quote_numbers, text_leaves
@@ -27,6 +29,25 @@ def unnest(rows: DataFrame, *path: str, keep_empty: bool = False) -> DataFrame:
     return rows
 
 
+def unnested_count(schema: StructType, path: Sequence[str], filled: str | None = None) -> Column:
+    """How many rows `unnest` would make of a row, or how many of those would have a value in the column `filled`."""
+
+    def count(opened: dict[str, tuple[Column, DataType]], rest: Sequence[str]) -> Column:
+        if not rest:
+            return F.lit(1) if filled is None else opened[filled][0].isNotNull().cast("int")
+        value, shape = opened[rest[0]]
+        if isinstance(shape, ArrayType):
+
+            def add(total: Column, element: Column) -> Column:
+                return total + count(opened | {rest[0]: (element, shape.elementType)}, rest)
+
+            return F.coalesce(F.aggregate(value, F.lit(0).cast("bigint"), add), F.lit(0))
+        members = shape if isinstance(shape, StructType) else []
+        return count(opened | {each.name: (value[each.name], each.dataType) for each in members}, rest[1:])
+
+    return count({field.name: (column(field.name), field.dataType) for field in schema}, path)
+
+
 def unnest_json(rows: DataFrame, name: str, members: StructType) -> DataFrame:
     """Replace a column of JSON objects by the given members, as text. Invalid JSON gives nulls."""
     parsed = parse_strictly(quote_numbers(column(name)), text_leaves(members))

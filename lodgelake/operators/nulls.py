@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgelake.functions.columns import column, columns
 from lodgelake.functions.numbers import exceeds_percent, percent
 from lodgelake.operators.frames import local_frame
+from lodgelake.operators.nested import unnested_count
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +61,16 @@ def share(part: int, whole: int) -> float | None:
     return 100 * part / whole if whole else None
 
 
-def count_nulls(rows: DataFrame) -> NullCounts:
-    """Count all rows and each column's nulls with one aggregate."""
-    return _as_counts(rows.columns, rows.agg(*_tallies(rows.columns)).first())
+def count_nulls(rows: DataFrame, observed: Observation | None = None) -> NullCounts:
+    """Count all rows and each column's nulls with one aggregate, unless an earlier pass has `observed` the tallies."""
+    tallies = list(observed.get.values()) if observed else rows.agg(*_tallies(rows.columns)).first()
+    return _as_counts(rows.columns, tallies)
+
+
+def nested_tallies(schema: StructType, path: Sequence[str], names: Sequence[str]) -> list[Column]:
+    """What to observe on nested rows for `count_nulls` of the columns `names` that unnesting along `path` gives."""
+    totals = [F.sum(unnested_count(schema, path, name)) for name in (None, *names)]
+    return [F.coalesce(total, F.lit(0)).alias(f"tally_{number}") for number, total in enumerate(totals)]
 
 
 def count_nulls_by(rows: DataFrame, day: str) -> dict[date, NullCounts]:

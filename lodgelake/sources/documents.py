@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from lodgelake.functions.json_text import is_valid_json, parse_strictly, quote_numbers, text_leaves, without_mark
-from lodgelake.operators.conform import conform
+from lodgelake.operators.conform import conform, conform_nested
 from lodgelake.operators.nested import unnest
 from lodgelake.schemas import RECORD_FIELDS, ROOM_FIELDS
 
@@ -37,8 +37,13 @@ class DocumentLayout:
             shape = StructType([StructField(name, shape)])
         return shape
 
+    def typed_pages(self, pages: DataFrame) -> DataFrame:
+        """Convert pages of text in their nested form, so that `typed_rows` only has to flatten them."""
+        types, fields = StructType(_leaves(self.page)), pages.select(self.page.names).schema
+        return pages.withColumns({own.name: conform_nested(own, self.nesting, types, self.patterns) for own in fields})
+
     def typed_rows(self, pages: DataFrame) -> DataFrame:
-        """Flatten pages of text. Each level's values are converted before the next level multiplies them."""
+        """Flatten pages. What is still text in a level is converted before the next level multiplies it."""
         types = StructType(_leaves(self.page))
         rows = conform(pages.select(self.page.names), types, self.patterns)
         for name in self.nesting:

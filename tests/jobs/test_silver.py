@@ -18,6 +18,7 @@ from lodgelake.sources.documents import DocumentLayout
 from lodgelake.sources.tables import TableSpec
 from tests.builders import FEBRUARY, MARCH, drop_file, offer, offers, page, room, rows_of, utc
 from tests.compare import assert_same_table, run_sql, sql_rows
+from tests.counters import rows_scanned
 from tests.odd_data import document
 
 UNUSABLE_FILES = {
@@ -92,6 +93,39 @@ def test_backfill_reads_all_files_and_lists_the_unreadable(warehouse, snapshot,
     ]
 
 
+def test_backfill_reads_the_files_once_and_their_pages_once(spark, warehouse, tmp_path):
+    drop_file(tmp_path, "a.json", document(*[page(room_type=[room("80"), room("90")])] * 3))
+    with rows_scanned(spark) as scanned:
+        silver.backfill(str(tmp_path), warehouse)
+    assert scanned == [1, 3]
+
+
+def test_backfill_counts_missing_unreadable_and_repeated_values_per_row(warehouse, tmp_path):
+    shop = StructType.fromDDL("id bigint, opened date, sales array<struct<amount: double>>")
+    shops = [
+        {"id": "1", "opened": "soon", "sales": [{"amount": "2.5"}, {"amount": 2.5}, {"amount": "1,200"}, None]},
+        {"id": "1", "opened": "2019-01-05", "sales": [{"amount": "2.50"}, {"amount": "3"}]},
+        {"sales": [{"amount": "4"}]},
+        {"id": "2", "sales": []},
+        {"id": "3"},
+        None,
+    ]
+    drop_file(tmp_path, "a.json", json.dumps({"shops": shops}))
+    layout, target = DocumentLayout(("shops",), shop, ("sales",)), TableSpec("sales", StructType([shop["id"]]))
+    report = silver.backfill(str(tmp_path), warehouse, CleaningRules(threshold=50), layout, target)
+    assert (report.counts.rows, report.counts.nulls) == (7, {"id": 1, "opened": 5, "amount": 2})
+    assert (report.dropped_columns, report.complete_rows, report.clean_rows) == (["opened"], 4, 2)
+    assert rows_of(warehouse.silver.table(target).read()) == [(1, 2.5), (1, 3.0)]
+
+
+def test_backfill_of_an_empty_folder_keeps_silver_and_clears_the_unreadable_files(warehouse, snapshot, tmp_path):
+    drop_file(tmp_path, "earlier/a.json", UNUSABLE_FILES["cut_off"])
+    for folder, unreadable in [(tmp_path / "earlier", [("a.json",)]), (tmp_path, [])]:
+        assert silver.backfill(str(folder), warehouse) is None
+        assert rows_of(warehouse.audit.table(silver.UNREADABLE_FILES).read(), "file_path") == unreadable
+    assert rows_of(snapshot.read(), "hotel_id") == [(99,)]
+
+
 def test_json_files_of_another_data_set_are_cleaned_the_same_way(warehouse, tmp_path):
     sale = {"day": "2019-01-05", "amount": "2.5", "coupon": None}
     drop_file(tmp_path, "shop.json", json.dumps({"shop": {"city": "Oslo", "sales": [sale, sale]}}, indent=1))

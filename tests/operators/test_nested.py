@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lodgelake.operators.frames import local_frame
-from lodgelake.operators.nested import unnest, unnest_json
+from lodgelake.operators.nested import unnest, unnest_json, unnested_count
 from tests.builders import rows_of
 
 
@@ -36,6 +36,18 @@ def test_lists_of_lists_are_opened_fully(spark):
     assert rows_of(unnest(grid, "cell")) == [(1,), (2,), (3,)]
 
 
+def test_rows_and_values_are_counted_without_unnesting(orders):
+    counts = [unnested_count(orders.schema, ["a.b", "items"], name) for name in (None, "note", "sku")]
+    found = rows_of(orders.select("id", *counts))
+    assert found == [(1, 1, 1, 1), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 0), (5, 3, 3, 2)]
+
+
+def test_lists_of_lists_and_lists_side_by_side_are_counted_as_they_unnest(spark):
+    grid = local_frame(spark, [([[1, None], None, [3]], [7, 8])], "cell array<array<int>>, layer array<int>")
+    counts = [unnested_count(grid.schema, ["cell", "layer"], name) for name in (None, "cell")]
+    assert rows_of(grid.select(counts)) == [(6, 4)]
+
+
 def test_a_flat_column_cannot_be_opened(orders):
     with pytest.raises(TypeError, match="note is neither"):
         unnest(orders, "note")
